@@ -16,22 +16,22 @@ from tallyfold.functions.numbers import percent, ratio
 OFFSET = "months_since_acquisition"
 
 
+def months_by_buyer(purchases: DataFrame, buyer: str, time: str = PURCHASED) -> DataFrame:
+    """The ``months`` in which each non-null ``buyer`` has a purchase."""
+    months = F.collect_set(month_start(time)).alias("months")
+    return purchases.where(F.col(buyer).isNotNull()).groupBy(buyer).agg(months)
+
+
 def months_by_account(orders: DataFrame) -> DataFrame:
     """The ``months`` in which each customer account had a delivered order."""
-    months = F.collect_set(month_start(PURCHASED))
-    return delivered(orders).groupBy("customer_id").agg(months.alias("months"))
+    return months_by_buyer(delivered(orders), "customer_id")
 
 
 def months_by_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The ``months`` in which each known person had a delivered order, through any account."""
-    persons = customers.where(F.col(PERSON).isNotNull())
-    return (
-        months_by_account(orders)
-        .join(persons, "customer_id")
-        .select(PERSON, F.explode("months").alias("month"))
-        .groupBy(PERSON)
-        .agg(F.collect_set("month").alias("months"))
-    )
+    accounts = months_by_account(orders).join(customers, "customer_id")
+    active = accounts.select(PERSON, F.explode("months").alias("month"))
+    return months_by_buyer(active, PERSON, "month")
 
 
 def cohort_memberships(buyers: DataFrame, *keep: str) -> DataFrame:

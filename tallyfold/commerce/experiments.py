@@ -103,7 +103,7 @@ def z_test(assignments: DataFrame, orders: DataFrame, test_name: str) -> DataFra
         .groupBy("user_id")
         .agg(*[F.bool_or(F.col("test_variant") == name).alias(name) for name in "AB"])
     )
-    order_counts = _purchases(orders).groupBy("user_id").agg(F.count("*").alias("orders"))
+    order_counts = purchases(orders).groupBy("user_id").agg(F.count("*").alias("orders"))
     users_a, users_b = (F.sum(F.when(F.col(name), 1)) for name in "AB")
     hits_a, hits_b = (total(F.when(F.col(name), F.col("orders"))) for name in "AB")
     rate_a, rate_b = percent(hits_a, users_a), percent(hits_b, users_b)
@@ -135,7 +135,7 @@ def readout(
     delay = F.col("at") - F.unix_micros("assigned_at")
     arm = ["test_name", "test_variant"]
     converted = (
-        enrolled.join(_purchases(orders), "user_id")
+        enrolled.join(purchases(orders), "user_id")
         .where(delay.between(0, window_days * MICROS_PER_DAY))
         .select(*arm, F.col("user_id").alias("converted_id"))
         .distinct()
@@ -176,17 +176,17 @@ def with_split_check(arms: DataFrame, users: str) -> DataFrame:
     return arms.withColumns(shares).withColumn("split_check", verdict)
 
 
-def _of_test(assignments: DataFrame, test_name: str) -> DataFrame:
-    return assignments.where(F.col("test_name") == test_name)
-
-
-def _purchases(orders: DataFrame) -> DataFrame:
+def purchases(orders: DataFrame) -> DataFrame:
     """Delivered orders by ``user_id``, with the purchase time in microseconds as ``at``."""
     return delivered(orders).select(
         "order_id", F.col("customer_id").alias("user_id"), F.unix_micros(PURCHASED).alias("at")
     )
 
 
+def _of_test(assignments: DataFrame, test_name: str) -> DataFrame:
+    return assignments.where(F.col("test_name") == test_name)
+
+
 def _attribution_timeline(
     assignments: DataFrame, orders: DataFrame, items: DataFrame, window_days: int
 ) -> DataFrame:
@@ -204,14 +204,14 @@ def _attribution_timeline(
         *member, as_rows([{"at": opens, "step": 1}, {"at": ends + 1, "step": -1}])
     )
     spans = assignments.groupBy(*member).agg(F.min(opens).alias("opens"), F.max(ends).alias("ends"))
-    purchases = (
-        _purchases(orders)
+    candidates = (
+        purchases(orders)
         .join(spans, "user_id")
         .where(F.col("at").between(F.col("opens"), F.col("ends")))
         .join(line_totals(items), "order_id", "left")
     )
     moments = (
-        stack([steps, purchases])
+        stack([steps, candidates])
         .groupBy(*member, "at")
         .agg(
             total("step").alias("step"),

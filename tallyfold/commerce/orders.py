@@ -33,6 +33,9 @@ EXPORT_COLUMNS = (
     "customer_state",
 )
 
+# The columns of the order master from which all dashboard exports can be made.
+DASHBOARD_COLUMNS = tuple(name for name in EXPORT_COLUMNS if name != "order_month")
+
 
 def delivered(orders: DataFrame) -> DataFrame:
     """The orders that reached their customer; only these count as revenue."""

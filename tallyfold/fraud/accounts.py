@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.fraud.alerts import FALSE_POSITIVE
 from tallyfold.functions.columns import flag
 from tallyfold.functions.dates import look_back
 from tallyfold.functions.numbers import cents, denoised, percent, total
-from tallyfold.fraud.alerts import FALSE_POSITIVE
 from tallyfold.operators.reshape import stack
 from tallyfold.session import materialize
 
@@ -24,18 +24,14 @@ MODERATE_FACTOR = 1.5
 NORMAL = "Normal"
 
 
-def chargebacks_by_transaction(chargebacks: DataFrame) -> DataFrame:
-    """Number, amount and recovered amount of each transaction's chargebacks."""
+def chargeback_totals() -> list[Column]:
+    """Aggregates: the number of chargebacks, their amount and the amount recovered."""
     recovered = F.when(F.col("is_recovered") == 1, F.col("chargeback_amount"))
-    return (
-        chargebacks.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(
-            F.count("*").alias("chargebacks"),
-            total("chargeback_amount").alias("charged"),
-            total(recovered).alias("recovered"),
-        )
-    )
+    return [
+        F.count("chargeback_id").alias("chargebacks"),
+        total("chargeback_amount").alias("charged"),
+        total(recovered).alias("recovered"),
+    ]
 
 
 def chargeback_anomaly(
@@ -45,10 +41,11 @@ def chargeback_anomaly(
 
     A transaction counts once for each of its chargebacks, and once if it has none.
     """
+    disputes = chargebacks.groupBy("transaction_id").agg(*chargeback_totals())
     entries = F.coalesce("chargebacks", F.lit(1))
     accounts = (
         transactions.where(F.col("transaction_time") >= look_back(as_of, months=months))
-        .join(chargebacks_by_transaction(chargebacks), "transaction_id", "left")
+        .join(disputes, "transaction_id", "left")
         .groupBy("account_id")
         .agg(
             F.sum(entries).alias("total_transactions"),

@@ -20,6 +20,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of finite doubles, built in one call however long it is."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
 def lookup(key: ColumnOrName, entries: Mapping[object, object]) -> Column:
     """The entry for ``key`` in a short fixed mapping, null for any other key."""
     cases = [F.when(as_column(key) == known, F.lit(value)) for known, value in entries.items()]

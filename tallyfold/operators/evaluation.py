@@ -14,7 +14,7 @@ from tallyfold.functions.bands import grid_step
 from tallyfold.functions.columns import as_rows
 from tallyfold.functions.formats import count_text, decimal_text, percent_text
 from tallyfold.functions.numbers import ratio, ratio_or_zero, total
-from tallyfold.operators.reshape import with_every_number
+from tallyfold.operators.reshape import name_value_rows, with_every_number
 from tallyfold.operators.running import SLICE, range_slices
 from tallyfold.operators.sketches import limit_partial_sketches, quantile_estimates
 
@@ -183,9 +183,7 @@ def detection_kpis(sweep: DataFrame, auc: DataFrame) -> DataFrame:
         "False Positives (Noise)": count_text(noise),
         "Missed Fraud (FN)": count_text("false_negatives"),
     }
-    values = F.array(*kpis.values()).alias("kpi_value")
-    best = sweep.where("is_best").select(F.lit(list(kpis)).alias("kpi"), values)
-    return best.select(F.inline(F.arrays_zip("kpi", "kpi_value")))
+    return name_value_rows(sweep.where("is_best"), kpis, "kpi", "kpi_value")
 
 
 def _class_counts() -> list[Column]:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,14 @@ def long_form(
     return typed.unpivot(list(keep), list(columns), "series", "value")
 
 
+def name_value_rows(
+    rows: DataFrame, figures: Mapping[str, Column], name: str, value: str
+) -> DataFrame:
+    """Figures of one row, or aggregates of all rows, as a two-column table in the given order."""
+    listed = rows.select(F.lit(list(figures)).alias(name), F.array(*figures.values()).alias(value))
+    return listed.select(F.inline(F.arrays_zip(name, value)))
+
+
 def with_every_number(rows: DataFrame, column: str, numbers: range) -> DataFrame:
     """Add an otherwise null row for each number, so that grouping also yields the empty groups."""
     spine = rows.sparkSession.range(numbers.start, numbers.stop, numPartitions=1)

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import ColumnOrName, as_column
+from tallyfold.functions.columns import ColumnOrName, as_column, double_array
 
 # 2**14 registers take 8 KB and give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -44,5 +44,4 @@ def distinct_estimate(sketch: ColumnOrName) -> Column:
 
 def quantile_estimates(value: ColumnOrName, fractions: Iterable[float]) -> Column:
     """Aggregate: an array with a value close to each quantile, null without values."""
-    wanted = F.expr(f"array({', '.join(f'{float(fraction)!r}D' for fraction in fractions)})")
-    return F.percentile_approx(value, wanted, QUANTILE_ACCURACY)
+    return F.percentile_approx(value, double_array(fractions), QUANTILE_ACCURACY)

@@ -47,7 +47,18 @@ class OutputFolder:
         """Write a short, aggregated result as one headed CSV file that keeps its row order."""
         return self.write_export(name, rows.coalesce(1))
 
-    def write_summaries(self, summaries: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write several short results at once."""
-        writes = [partial(self.write_summary, name, rows) for name, rows in summaries.items()]
-        return dict(zip(summaries, run_together(self.spark, *writes), strict=True))
+    def write_all(
+        self,
+        *,
+        tables: Mapping[str, DataFrame] | None = None,
+        exports: Mapping[str, DataFrame] | None = None,
+        summaries: Mapping[str, DataFrame] | None = None,
+    ) -> dict[str, DataFrame]:
+        """Write several named results of each kind at once."""
+        kinds = {self.write_table: tables, self.write_export: exports, self.write_summary: summaries}
+        writes = {
+            name: partial(write, name, rows)
+            for write, results in kinds.items()
+            for name, rows in (results or {}).items()
+        }
+        return dict(zip(writes, run_together(self.spark, *writes.values()), strict=True))

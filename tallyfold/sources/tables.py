@@ -40,6 +40,16 @@ def load_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
     return [load_table(spark, source, name) for name in names]
 
 
+def stream_table(
+    spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The input table ``name`` as a stream of the Parquet files that land in ``source/name``."""
+    reader = prepare(spark).readStream.schema(ddl(SCHEMAS[name]))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{source.rstrip('/')}/{name}", recursiveFileLookup=True)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as labels or model coefficients, as a table held in the query plan."""
     struct = StructType.fromDDL(schema)
