@@ -25,7 +25,6 @@ from tallyfold.operators.reshape import stack
 from tallyfold.operators.scaling import Standardiser
 from tallyfold.operators.splitting import ClassCounts
 from tallyfold.session import materialize, run_together
-from tallyfold.sources.outputs import OutputFolder
 from tallyfold.sources.tables import small_table
 
 # The measures that are not on the components' scale, and the names of their standardised forms.
@@ -58,7 +57,8 @@ class ModelInput:
     def training_set(self) -> TrainingSet:
         """The training rows, laid out once for all models."""
         train = splitting.training_rows(self.rows)
-        return TrainingSet.of(train, _scaled_features(), self.counts, F.col("class_weight"))
+        weight = F.col("class_weight")
+        return TrainingSet.of(train, self.counts.rows, _scaled_features(), LABEL, weight)
 
     def scores(self, model: ProbabilisticClassificationModel) -> DataFrame:
         """Every payment with its fraud probability and predicted label."""
@@ -123,18 +123,16 @@ def strongest_signals(
     return classifiers.top_features(spark, MEASURES, forest.featureImportances.toArray(), count)
 
 
-def save_scoring_forest(payments: DataFrame, out: OutputFolder) -> str:
-    """Fit a forest on all distinct labelled payments, save it and return its path.
+def fit_scoring_forest(payments: DataFrame) -> RandomForestClassificationModel:
+    """A forest fitted on all distinct labelled payments.
 
-    It takes the measures unscaled, which makes no difference to trees, so nothing else is needed
-    to score with it.
+    It takes the measures unscaled, which makes no difference to trees, so the saved forest is all
+    that scoring needs.
     """
     drawn = drawn_payments(materialize(labelled(payments).distinct()))
     counts = ClassCounts.of(drawn, LABEL)
-    training = TrainingSet.of(drawn, F.array(*MEASURES), counts, counts.balanced_weight())
-    path = out.path("scoring_forest")
-    classifiers.fit_forest(training).write().overwrite().save(path)
-    return path
+    features, weight = F.array(*MEASURES), counts.balanced_weight()
+    return classifiers.fit_forest(TrainingSet.of(drawn, counts.rows, features, LABEL, weight))
 
 
 def score_payments(payments: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:

@@ -9,6 +9,7 @@ from tallyfold.cards import models, quality
 from tallyfold.cards.models import ModelInput
 from tallyfold.operators import classifiers, evaluation, profiling, splitting
 from tallyfold.session import materialize
+from tallyfold.sources.outputs import OutputFolder
 from tallyfold.sources.tables import load_table
 
 SPLIT_COLUMNS = ("payment_id", "time_s", "amount", quality.LABEL, "split_name")
@@ -100,6 +101,13 @@ def feature_importance(spark: SparkSession, source: str) -> DataFrame:
     return models.strongest_signals(spark, forest)
 
 
+def train_scoring_forest(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Save a forest for scoring new payments as ``scoring_forest``; return its strongest signals."""
+    forest = models.fit_scoring_forest(_payments(spark, source))
+    forest.write().overwrite().save(OutputFolder(spark, out_dir).path("scoring_forest"))
+    return models.strongest_signals(spark, forest)
+
+
 def _payments(spark: SparkSession, source: str) -> DataFrame:
     return load_table(spark, source, "card_payments")
 

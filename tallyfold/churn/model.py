@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -11,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.churn import subscribers
-from tallyfold.churn.subscribers import LABEL, MEASURES
+from tallyfold.churn.subscribers import CATEGORIES, LABEL, MEASURES
 from tallyfold.functions.columns import flag
 from tallyfold.functions.formats import decimal_text, percent_text
 from tallyfold.functions.numbers import ratio
 from tallyfold.operators import classifiers, splitting, tiers
+from tallyfold.operators.binning import QuantileBins
 from tallyfold.operators.classifiers import TrainingSet
 from tallyfold.operators.encoding import OneHotEncoding
 from tallyfold.operators.evaluation import DEFAULT_THRESHOLD
@@ -31,31 +31,38 @@ ENCODING_SCHEMA = "layout string"
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Everything needed to score a cleaned subscriber.
-
-    MLlib's trees take no nulls, so a missing number is replaced by its training mean in ``fills``.
-    """
+    """Everything needed to score a cleaned subscriber."""
 
+    bins: QuantileBins
     encoding: OneHotEncoding
-    fills: Mapping[str, float]
     trees: GBTClassificationModel
 
     @classmethod
     def fit(cls, split: DataFrame, **boosting: float) -> ChurnModel:
         """Learn from the training rows of :func:`split_subscribers`.
 
+        Trees see a number only as its bin, so subscribers who agree in all bins, levels and the
+        label are merged into one row with their summed weight. The fit is the same, and its more
+        than a thousand passes then cover the distinct profiles instead of the subscribers.
         ``boosting`` overrides the settings of :func:`classifiers.fit_boosted_trees`.
         """
         train = splitting.training_rows(split)
-        means = [F.coalesce(F.round(F.avg(name), 6), F.lit(0.0)).alias(name) for name in MEASURES]
-        encoding, fills, counts = run_together(
+        bins, encoding, counts = run_together(
             split.sparkSession,
+            lambda: QuantileBins.fit(train, MEASURES),
             lambda: subscribers.fit_encoding(train),
-            lambda: train.agg(*means).first().asDict(),
             lambda: ClassCounts.of(train, LABEL),
         )
-        training = TrainingSet.of(train, encoding.features(fills), counts, counts.positive_weight())
-        return cls(encoding, fills, classifiers.fit_boosted_trees(training, **boosting))
+        profile = [*MEASURES, *CATEGORIES, LABEL]
+        profiles = materialize(train.withColumns(bins.numbers()).groupBy(*profile).count())
+        training = TrainingSet.of(
+            splitting.with_draw(profiles, profile),
+            profiles.count(),
+            encoding.features(),
+            LABEL,
+            F.col("count") * counts.positive_weight(),
+        )
+        return cls(bins, encoding, classifiers.fit_boosted_trees(training, **boosting))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> ChurnModel:
@@ -63,17 +70,18 @@ class ChurnModel:
         stored = folder.spark.read.schema(ENCODING_SCHEMA).parquet(folder.path(ENCODING_FOLDER))
         layout = json.loads(stored.first()[0])
         trees = GBTClassificationModel.load(folder.path(TREES_FOLDER))
-        return cls(OneHotEncoding(**layout["encoding"]), layout["fills"], trees)
+        return cls(QuantileBins(**layout["bins"]), OneHotEncoding(**layout["encoding"]), trees)
 
     def save(self, folder: OutputFolder) -> None:
         """Store the trees and their encoding, replacing an earlier model."""
-        layout = json.dumps({"encoding": asdict(self.encoding), "fills": self.fills})
+        layout = json.dumps({"bins": asdict(self.bins), "encoding": asdict(self.encoding)})
         folder.write_table(ENCODING_FOLDER, small_table(folder.spark, [(layout,)], ENCODING_SCHEMA))
         self.trees.write().overwrite().save(folder.path(TREES_FOLDER))
 
     def with_score(self, cleaned: DataFrame) -> DataFrame:
         """Add ``score``, the probability of churn."""
-        return classifiers.with_score(cleaned, self.trees, self.encoding.features(self.fills))
+        features = self.encoding.features(**self.bins.numbers())
+        return classifiers.with_score(cleaned, self.trees, features)
 
     def importance_share(self, category: str) -> float:
         """The share of the split gain that all indicators of one category column hold."""

@@ -67,13 +67,19 @@ def risk_tiers(spark: SparkSession, source: str) -> DataFrame:
     return model.risk_tiers(model.held_out_scores(split, ChurnModel.fit(split)))
 
 
-def retention_targets(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save the churn model, then tier the remaining subscribers with the saved copy."""
+def retention_targets(
+    spark: SparkSession, source: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Write the remaining subscribers in risk tiers, scored by a saved churn model.
+
+    Without ``model_dir``, a model is trained and saved beside the result first.
+    """
     out = OutputFolder.for_job(spark, out_dir, "retention-targets")
     cleaned = _cleaned(spark, source)
-    ChurnModel.fit(model.split_subscribers(cleaned)).save(out)
-    targets = model.retention_targets(cleaned, ChurnModel.load(out))
-    return out.write_table("retention_targets", targets)
+    if model_dir is None:
+        ChurnModel.fit(model.split_subscribers(cleaned)).save(out)
+    saved = ChurnModel.load(OutputFolder(spark, model_dir or out.root))
+    return out.write_table("retention_targets", model.retention_targets(cleaned, saved))
 
 
 def _raw(spark: SparkSession, source: str) -> DataFrame:

@@ -28,7 +28,7 @@ def double_array(values: Iterable[float]) -> Column:
 def lookup(key: ColumnOrName, entries: Mapping[object, object]) -> Column:
     """The entry for ``key`` in a short fixed mapping, null for any other key."""
     cases = [F.when(as_column(key) == known, F.lit(value)) for known, value in entries.items()]
-    return F.coalesce(*cases)
+    return F.coalesce(*cases, F.lit(None))
 
 
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:

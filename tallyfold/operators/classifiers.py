@@ -19,7 +19,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.operators.splitting import SEED, ClassCounts
+from tallyfold.operators.binning import BINS
+from tallyfold.operators.splitting import SEED
 from tallyfold.session import materialize
 from tallyfold.sources.tables import small_table
 
@@ -32,37 +33,43 @@ LARGE_PARTITION_ROWS = 500_000
 MAX_TREE_DEPTH = 30
 MIN_LEAF_SHARE = 1e-4
 
+# Tells MLlib the number of classes, which saves it a scan and holds even if one class is absent.
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``features``, ``label`` and ``weight`` of the training rows, stored for many passes."""
+    """``features``, ``label`` and ``weight`` of ``size`` training rows, stored for many passes."""
 
     rows: DataFrame
-    counts: ClassCounts
+    size: int
 
     @classmethod
     def of(
-        cls, drawn: DataFrame, features: Column, counts: ClassCounts, weight: Column
+        cls, drawn: DataFrame, size: int, features: Column, label: str, weight: Column
     ) -> TrainingSet:
         """Lay the rows out by their ``draw``.
 
         MLlib seeds its sampling per partition. A layout that depends on the rows alone makes the
         same rows give the same model on any cluster, and is even however skewed the input is.
         """
-        if not (counts.negatives and counts.positives):
-            raise ValueError(f"training needs rows with both values of {counts.label}")
+        if not size:
+            raise ValueError("there are no rows to train on")
         partitions = max(
-            min(math.ceil(counts.rows / SMALL_PARTITION_ROWS), MAX_SMALL_PARTITIONS),
-            math.ceil(counts.rows / LARGE_PARTITION_ROWS),
+            min(math.ceil(size / SMALL_PARTITION_ROWS), MAX_SMALL_PARTITIONS),
+            math.ceil(size / LARGE_PARTITION_ROWS),
         )
-        label = F.col(counts.label).cast("double").alias("label")
         rows = (
             drawn.select("draw", features.alias("features"), label, weight.alias("weight"))
             .repartition(partitions, "draw")
             .sortWithinPartitions("draw")
-            .select(array_to_vector("features").alias("features"), "label", "weight")
+            .select(
+                array_to_vector("features").alias("features"),
+                F.col(label).cast("double").alias("label", metadata=TWO_CLASSES),
+                "weight",
+            )
         )
-        return cls(materialize(rows), counts)
+        return cls(materialize(rows), size)
 
 
 def fit_logistic(training: TrainingSet, max_iterations: int = 1000) -> LogisticRegressionModel:
@@ -73,7 +80,7 @@ def fit_logistic(training: TrainingSet, max_iterations: int = 1000) -> LogisticR
     """
     return LogisticRegression(
         weightCol="weight",
-        regParam=1 / training.counts.rows,
+        regParam=1 / training.size,
         standardization=False,
         maxIter=max_iterations,
         tol=1e-8,
@@ -98,9 +105,17 @@ def fit_forest(
 def fit_boosted_trees(
     training: TrainingSet, trees: int = 300, depth: int = 4, rate: float = 0.05, seed: int = SEED
 ) -> GBTClassificationModel:
-    """Fit gradient-boosted trees; MLlib checkpoints its residuals in the shared folder."""
+    """Fit gradient-boosted trees that can split between any two quantile bins or at the null bin.
+
+    MLlib checkpoints the residuals in the shared folder every ten trees.
+    """
     return GBTClassifier(
-        weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed
+        weightCol="weight",
+        maxIter=trees,
+        maxDepth=depth,
+        stepSize=rate,
+        maxBins=BINS + 1,
+        seed=seed,
     ).fit(training.rows)
 
 

@@ -50,13 +50,12 @@ class OneHotEncoding:
         numbered = enumerate(self._indicators, start=len(self.numeric))
         return [position for position, (name, _) in numbered if name == category]
 
-    def features(self, fills: Mapping[str, float] | None = None) -> Column:
-        """The feature array.
+    def features(self, **stand_ins: Column) -> Column:
+        """The feature array; ``stand_ins`` take the place of numeric columns by name.
 
-        A null number takes its value in ``fills``, if any. A null or unknown level sets no
-        indicator.
+        Null numbers stay null. A null or unknown level sets no indicator.
         """
-        numbers = [F.coalesce(name, F.lit((fills or {}).get(name))) for name in self.numeric]
+        numbers = [stand_ins.get(name, name) for name in self.numeric]
         indicators = [flag(F.col(name) == level) for name, level in self._indicators]
         return F.array(*numbers, *indicators).cast("array<double>")
 

@@ -11,7 +11,7 @@ The points must be standardised and have few dimensions.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -86,33 +86,41 @@ def fit_kmeans(
     starts: int = STARTS,
     seed: int = SEED,
 ) -> dict[int, Clustering]:
-    """For each k, the clustering with the least inertia among ``starts`` converged starts.
+    """For each k, the clustering with the least inertia among ``starts`` starts.
 
-    ``points`` is scanned once per iteration and should be materialized. The result for one k does
-    not depend on which others are fitted with it.
+    Every start converges on the grid. On the points, the starts of one k then advance together
+    until the one with the least inertia has converged there too. ``points`` is scanned once per
+    iteration and should be materialized. The result for one k does not depend on the other ks.
     """
     cells, weights = _grid_summary(points, features)
+    if not len(cells):
+        return {k: _clustering(features, np.zeros((k, len(features))), []) for k in cluster_counts}
     moving = {
         (k, start): _initial_centres(cells, weights, k, np.random.default_rng([seed, k, start]))
         for k in cluster_counts
         for start in range(starts)
     }
-    fitted = {}
+    fitted = {k: {} for k, _ in moving}
     for iteration in range(1, MAX_ITERATIONS + 1):
         log.debug("k-means iteration %d advances %d starts", iteration, len(moving))
         sums = _cluster_sums(points, features, list(moving.values()))
-        for (run, centres), clusters in zip(list(moving.items()), sums, strict=True):
-            fitted[run], moving[run] = _advance(features, centres, clusters)
-            if moving[run] is None:
-                del moving[run]
+        advanced = {}
+        for ((k, start), centres), clusters in zip(moving.items(), sums, strict=True):
+            fitted[k][start] = _clustering(features, centres, clusters)
+            following = _next_centres(fitted[k][start], clusters[0]["farthest"])
+            if following is not None:
+                advanced[k, start] = following
+        unsettled = {k for k in fitted if (k, _leader(fitted[k])) in advanced}
+        moving = {run: centres for run, centres in advanced.items() if run[0] in unsettled}
         if not moving:
             break
-    best = {}
-    for (k, _), clustering in fitted.items():
-        # The margin keeps the choice among equally good starts free of summation order.
-        if k not in best or clustering.inertia < best[k].inertia * (1 - 1e-9):
-            best[k] = clustering
-    return best
+    return {k: own[_leader(own)] for k, own in fitted.items()}
+
+
+def _leader(starts: Mapping[int, Clustering]) -> int:
+    """The first start with the least inertia, allowing for the order of summation."""
+    least = min(clustering.inertia for clustering in starts.values())
+    return min(start for start, own in starts.items() if own.inertia <= least * (1 + 1e-9))
 
 
 def _grid_summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -124,9 +132,7 @@ def _grid_summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarra
     ]
     means = [F.round(F.avg(name), 9) for name in features]
     summary = points.groupBy(*cell).agg(F.array(*means, F.count("*")).alias("cell")).select("cell")
-    table = np.array(sorted(summary.toArrow()["cell"].to_pylist()))
-    if not len(table):
-        raise ValueError("there are no points to cluster")
+    table = np.array(sorted(summary.toArrow()["cell"].to_pylist())).reshape(-1, len(features) + 1)
     return table[:, :-1], table[:, -1]
 
 
@@ -203,20 +209,22 @@ def _cluster_sums(
     return [list(rows) for _, rows in groupby(sorted(clusters), key=lambda row: row["run"])]
 
 
-def _advance(
-    features: Sequence[str], centres: np.ndarray, clusters: Sequence[Row]
-) -> tuple[Clustering, np.ndarray | None]:
-    """The clustering that ``centres`` gave, and the next centres, or None once converged."""
+def _clustering(features: Sequence[str], centres: np.ndarray, sums: Sequence[Row]) -> Clustering:
+    """The clusters that ``centres`` gave, from the sums of the occupied ones."""
     sizes, scatter, means = np.zeros(len(centres)), np.zeros(len(centres)), centres.copy()
-    for row in clusters:
+    for row in sums:
         shift = np.array(row["offsets"]) / row["size"]
         sizes[row["cluster"]] = row["size"]
         means[row["cluster"]] += shift
         scatter[row["cluster"]] = max(row["squares"] - row["size"] * shift @ shift, 0.0)
-    clustering = Clustering(features, centres, sizes, means, scatter)
-    distance, *outlier = clusters[0]["farthest"]
-    if not sizes.all() and distance > COINCIDENT:
-        refilled = means.copy()
-        refilled[sizes.argmin()] = outlier
-        return clustering, refilled
-    return clustering, means if ((means - centres) ** 2).sum() > TOLERANCE else None
+    return Clustering(features, centres, sizes, means, scatter)
+
+
+def _next_centres(clustering: Clustering, farthest: Sequence[float]) -> np.ndarray | None:
+    """The centres to try next, or None once converged. An empty cluster takes the farthest point."""
+    distance, *outlier = farthest
+    centres = clustering.means.copy()
+    if not clustering.sizes.all() and distance > COINCIDENT:
+        centres[clustering.sizes.argmin()] = outlier
+        return centres
+    return centres if ((centres - clustering.centres) ** 2).sum() > TOLERANCE else None

@@ -7,23 +7,24 @@ count, both as subjects and as neighbours, and the work grows linearly with thei
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import as_rows, double_array
 from tallyfold.operators.kmeans import Clustering
+from tallyfold.sources.tables import small_table
 
-# A cell's edge is this share of its cluster's root-mean-square radius. The grid runs GRID_REACH
-# cells to each side of the cluster's mean, so a cluster has at most 17 cells per dimension.
-CELL_SIZE = 0.5
-GRID_REACH = 8
+# A cluster's grid runs GRID_REACH root-mean-square radii to each side of its mean, in GRID_STEPS
+# steps plus one at each end for everything beyond. That bounds the cells, which are broadcast.
+GRID_REACH = 4.0
+GRID_STEPS = 16
 
 # The most point-to-cell distances that a task holds at once.
-BLOCK_DISTANCES = 250_000
+BLOCK_DISTANCES = 100_000
 
 
 def silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) -> list[Column]:
@@ -32,8 +33,9 @@ def silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) -> list[Co
     A point that is alone in its cluster, or has no other cluster, scores 0.
     """
     cells = _cell_summaries(points, clusterings)
+    context = points.sparkSession.sparkContext
     return [
-        _silhouette(points, clustering, cells[cells[:, 0] == number, 1:])
+        _silhouette(clustering, context.broadcast(cells[cells[:, 0] == number, 1:]))
         for number, clustering in enumerate(clusterings)
     ]
 
@@ -41,63 +43,61 @@ def silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) -> list[Co
 def _cell_summaries(points: DataFrame, clusterings: Sequence[Clustering]) -> np.ndarray:
     """One scan: rows of clustering, cluster, points, variance and mean point for every cell."""
     features = clusterings[0].features
-    placed = points.select(
-        *features, F.array(*[clustering.nearest() for clustering in clusterings]).alias("clusters")
+    shapes = small_table(
+        points.sparkSession,
+        [
+            (number, cluster, mean.tolist(), float(np.sqrt(scatter / max(size, 1))) or 1.0)
+            for number, own in enumerate(clusterings)
+            for cluster, (mean, scatter, size) in enumerate(zip(own.means, own.scatter, own.sizes))
+        ],
+        "number int, cluster int, mean array<double>, radius double",
     )
-    memberships = []
-    for number, clustering in enumerate(clusterings):
-        cluster = F.col("clusters")[number]
-        memberships.append({"number": number, "cluster": cluster, "cell": _cell(clustering, cluster)})
+    clusters = F.posexplode(F.array(*[clustering.nearest() for clustering in clusterings]))
+    cell = [
+        F.width_bucket(
+            (F.col(name) - F.col("mean")[index]) / F.col("radius"),
+            F.lit(-GRID_REACH),
+            F.lit(GRID_REACH),
+            GRID_STEPS,
+        )
+        for index, name in enumerate(features)
+    ]
     variance = sum(F.var_pop(name) for name in features)
     figures = F.array("number", "cluster", F.count("*"), variance, *map(F.avg, features))
     summary = (
-        placed.select(*features, as_rows(memberships))
-        .groupBy("number", "cluster", "cell")
+        points.select(*features, clusters.alias("number", "cluster"))
+        .join(F.broadcast(shapes), ["number", "cluster"])
+        .groupBy("number", "cluster", *cell)
         .agg(figures.alias("figures"))
+        .select("figures")
     )
-    return np.array(sorted(summary.select("figures").toArrow()["figures"].to_pylist()))
-
-
-def _cell(clustering: Clustering, cluster: Column) -> Column:
-    """The number of a point's cell in the grid around its cluster."""
-    radii = np.sqrt(clustering.scatter / np.maximum(clustering.sizes, 1))
-    edge = double_array(np.where(radii > 0, radii * CELL_SIZE, 1.0))[cluster]
-    number = F.lit(0)
-    for name, means in zip(clustering.features, clustering.means.T, strict=True):
-        step = F.floor((F.col(name) - double_array(means)[cluster]) / edge)
-        step = F.least(F.greatest(step, F.lit(-GRID_REACH)), F.lit(GRID_REACH))
-        number = number * (2 * GRID_REACH + 1) + step
-    return number
+    return np.array(sorted(summary.toArrow()["figures"].to_pylist())).reshape(-1, len(features) + 4)
 
 
-def _silhouette(points: DataFrame, clustering: Clustering, cells: np.ndarray) -> Column:
-    shared = points.sparkSession.sparkContext.broadcast(cells)
+def _silhouette(clustering: Clustering, cells: Broadcast) -> Column:
     clusters = np.arange(len(clustering.centres))
-    block_rows = max(BLOCK_DISTANCES // len(cells), 1)
 
     @F.arrow_udf("double")
-    def silhouette(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        owner, count, variance = shared.value[:, :3].T
-        means = shared.value[:, 3:]
+    def silhouette(cluster: pa.Array, *coordinates: pa.Array) -> pa.Array:
+        (owner, count, variance), means = cells.value[:, :3].T, cells.value[:, 3:]
         members = (owner[:, None] == clusters) * count[:, None]
         sizes = members.sum(axis=0)
         # Seen from outside, only a cell's variance across the line of sight adds to the distance.
-        constant = (means**2).sum(axis=1) + variance * (1 - 1 / means.shape[1])
+        constant = (means**2).sum(axis=1) + variance * (1 - 1 / len(coordinates))
 
         def summed_distances(block: np.ndarray) -> np.ndarray:
             squares = block @ (-2 * means.T) + constant + (block**2).sum(axis=1)[:, None]
             return np.sqrt(np.maximum(squares, 0)) @ members
 
-        for own, *coordinates in batches:
-            own, rows = own.to_numpy(), np.arange(len(own))
-            block = np.column_stack([column.to_numpy() for column in coordinates])
-            parts = np.array_split(block, len(block) // block_rows + 1)
-            sums = np.vstack([summed_distances(part) for part in parts])
-            inside = sums[rows, own] / np.maximum(sizes[own] - 1, 1)
-            others = (sizes > 0) & (clusters != own[:, None])
-            outside = np.where(others, sums / np.maximum(sizes, 1), np.inf).min(axis=1)
-            scale = np.maximum(inside, outside)
-            defined = (sizes[own] > 1) & np.isfinite(outside) & (scale > 0)
-            yield pa.array(np.divide(outside - inside, scale, np.zeros(len(own)), where=defined))
+        own = cluster.to_numpy()
+        batch = np.column_stack([column.to_numpy() for column in coordinates])
+        blocks = np.array_split(batch, len(batch) * len(means) // BLOCK_DISTANCES + 1)
+        sums = np.vstack([summed_distances(block) for block in blocks])
+        inside = sums[np.arange(len(own)), own] / np.maximum(sizes[own] - 1, 1)
+        others = (sizes > 0) & (clusters != own[:, None])
+        outside = np.where(others, sums / np.maximum(sizes, 1), np.inf).min(axis=1)
+        scale = np.maximum(inside, outside)
+        defined = (sizes[own] > 1) & np.isfinite(outside) & (scale > 0)
+        return pa.array(np.divide(outside - inside, scale, np.zeros(len(own)), where=defined))
 
     return silhouette(clustering.nearest(), *clustering.features)

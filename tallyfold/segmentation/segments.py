@@ -101,7 +101,7 @@ def segment_labels(assigned: DataFrame) -> DataFrame:
 def with_label(assigned: DataFrame) -> DataFrame:
     """Add the name of each customer's segment, looked up among one row per segment."""
     names = dict(segment_labels(assigned).select("segment", "segment_label").collect())
-    return assigned.withColumn("segment_label", lookup("segment", names))
+    return assigned.withColumn("segment_label", lookup("segment", names).cast("string"))
 
 
 def segment_profiles(customers: DataFrame) -> DataFrame:

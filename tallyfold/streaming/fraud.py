@@ -97,7 +97,11 @@ class SlaBreaches(StreamJob):
 
     def read(self) -> DataFrame:
         """All breaches so far."""
-        return self.spark.read.parquet(self.path("breaches"))
+        schema = """
+            alert_id bigint, case_id bigint, priority_tier string, opened_at timestamp,
+            sla_target_hours int, case_hours bigint, still_open boolean
+        """
+        return self.spark.read.schema(schema).parquet(self.path("breaches"))
 
 
 class ChargebackRates(StreamJob):
@@ -182,4 +186,8 @@ class CardScoring(StreamJob):
 
     def read(self) -> DataFrame:
         """All scored payments so far."""
-        return self.spark.read.parquet(self.path("scored"))
+        schema = """
+            payment_id bigint, time_s bigint, amount double, class_label int,
+            fraud_probability double, flagged boolean
+        """
+        return self.spark.read.schema(schema).parquet(self.path("scored"))

@@ -7,7 +7,7 @@ import time
 
 import pytest
 
-from tallyfold.session import build_session
+from tallyfold.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,13 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles spread over several tasks, as large ones would be."""
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

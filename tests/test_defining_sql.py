@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from tallyfold.cards import queries as cards
+from tallyfold.churn import queries as churn
 from tallyfold.commerce import queries as commerce
 from tallyfold.fraud import queries as fraud
+from tallyfold.plans import churn_exploration, commerce_reports, dashboard_export, fraud_monitoring
+from tallyfold.segmentation import queries as segmentation
 from tallyfold.sqltext import defining_sql
 from tests.support import assert_matches_sql
 
@@ -44,6 +48,24 @@ REPORTS = {
     "commerce/monthly_kpis": commerce.monthly_kpis,
     "commerce/seller_delivery": commerce.seller_delivery,
     "commerce/seller_scorecard": commerce.export_seller_scorecard,
+    "cards/quality_report": cards.quality_report,
+    "cards/distinct_payments": cards.distinct_payments,
+    "cards/class_balance": cards.class_balance,
+    "cards/amount_histogram": cards.amount_histogram,
+    "cards/measure_summary": cards.describe_measures,
+    "churn/clean_subscribers": churn.clean_subscribers,
+    "churn/encoded_subscribers": churn.encoded_subscribers,
+    "churn/column_profile": churn.column_profile,
+    "churn/value_counts": churn.value_counts,
+    "churn/churn_by_attribute": churn.churn_by_attribute,
+    "churn/churn_by_tenure": churn.churn_by_tenure,
+    "segmentation/clean_lines": segmentation.clean_lines,
+    "segmentation/rfm_by_customer": segmentation.rfm_by_customer,
+    "segmentation/scaled_rfm": segmentation.scaled_rfm,
+    "plans/monthly_export": dashboard_export.run,
+    "plans/churn_findings": churn_exploration.run,
+    "plans/fraud_report_sizes": fraud_monitoring.run,
+    "plans/commerce_report_sizes": commerce_reports.run,
 }
 
 
