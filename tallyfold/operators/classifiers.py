@@ -76,15 +76,18 @@ def fit_logistic(training: TrainingSet, max_iterations: int = 1000) -> LogisticR
     """Minimise the weighted sum of log losses plus half the squared coefficients.
 
     MLlib divides the loss by the total weight, which for balanced weights is the number of rows,
-    so the penalty is divided likewise.
+    so the penalty is divided likewise. With only one label there is no minimum.
     """
-    return LogisticRegression(
+    model = LogisticRegression(
         weightCol="weight",
         regParam=1 / training.size,
         standardization=False,
         maxIter=max_iterations,
         tol=1e-8,
     ).fit(training.rows)
+    if not math.isfinite(model.intercept):
+        raise ValueError("a logistic regression needs training rows of both labels")
+    return model
 
 
 def fit_forest(

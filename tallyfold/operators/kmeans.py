@@ -107,7 +107,7 @@ def fit_kmeans(
         advanced = {}
         for ((k, start), centres), clusters in zip(moving.items(), sums, strict=True):
             fitted[k][start] = _clustering(features, centres, clusters)
-            following = _next_centres(fitted[k][start], clusters[0]["farthest"])
+            following = _next_centres(fitted[k][start], max(row["farthest"] for row in clusters))
             if following is not None:
                 advanced[k, start] = following
         unsettled = {k for k in fitted if (k, _leader(fitted[k])) in advanced}
