@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.fraud.alerts import FALSE_POSITIVE
 from tallyfold.functions.columns import flag
 from tallyfold.functions.dates import look_back
 from tallyfold.functions.numbers import cents, denoised, percent, total
+from tallyfold.operators.joins import join_totals
 from tallyfold.operators.reshape import stack
 from tallyfold.session import materialize
 
@@ -43,9 +44,9 @@ def chargeback_anomaly(
     """
     disputes = chargebacks.groupBy("transaction_id").agg(*chargeback_totals())
     entries = F.coalesce("chargebacks", F.lit(1))
+    recent = transactions.where(F.col("transaction_time") >= look_back(as_of, months=months))
     accounts = (
-        transactions.where(F.col("transaction_time") >= look_back(as_of, months=months))
-        .join(disputes, "transaction_id", "left")
+        join_totals(recent, disputes, "transaction_id")
         .groupBy("account_id")
         .agg(
             F.sum(entries).alias("total_transactions"),
@@ -82,13 +83,15 @@ def account_watchlist(
             F.count_if(F.isnotnull("case_id") & F.isnull("resolved_at")).alias("open_cases"),
         )
     )
-    disputed = F.count_if(F.col("chargebacks") > 0)
-    accounts = (
+    distinct = (
         transactions.where(F.col("account_id").isNotNull())
         .where(F.col("transaction_time") >= look_back(as_of, months=months))
         .groupBy("transaction_id", "account_id")
         .agg(F.max(flag(F.col("is_fraud") == 1)).alias("is_fraud"))
-        .join(signals, "transaction_id", "left")
+    )
+    disputed = F.count_if(F.col("chargebacks") > 0)
+    accounts = (
+        join_totals(distinct, signals, "transaction_id")
         .groupBy("account_id")
         .agg(
             F.count("*").alias("total_transactions"),

@@ -124,32 +124,41 @@ def histogram(rows: DataFrame, value: str, by: str, bins: int) -> DataFrame:
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact figures per table and column with which a load can be checked against its source."""
-    spark = next(iter(tables.values())).sparkSession
+    layout = [(name, column, kind) for name, rows in tables.items() for column, kind in rows.dtypes]
     columns = small_table(
-        spark,
-        [(name, column, kind) for name, rows in tables.items() for column, kind in rows.dtypes],
-        "table_name string, series string, kind string",
+        next(iter(tables.values())).sparkSession,
+        [(place, *column) for place, column in enumerate(layout)],
+        "place int, table_name string, column_name string, kind string",
     )
-    cells = stack(
-        long_form(rows, rows.columns, "string").withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
+    cells = {name: [] for name in tables}
+    for place, (name, column, kind) in enumerate(layout):
+        cells[name].append({"place": place, **_number_or_text(column, kind)})
+    missing = F.isnull("number") & F.isnull("text")
+    figures = (
+        stack(rows.select(as_rows(cells[name])) for name, rows in tables.items())
+        .groupBy("place", "number", "text")
+        .count()
+        .groupBy("place")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(missing, F.col("count"))).alias("null_count"),
+            F.count_if(~missing).alias("distinct_count"),
+            F.sum(F.length("text") * F.col("count")).alias("text_length"),
+            F.min("number").alias("earliest"),
+            F.max("number").alias("latest"),
+        )
     )
-    keys = ["table_name", "series"]
-    values = cells.groupBy(*keys, "value").count().join(F.broadcast(columns), keys)
-    time = F.when(F.col("kind") == "timestamp", F.col("value").try_cast("timestamp"))
-    length = total(F.length("value") * F.col("count"))
+    counts, times = ["row_count", "null_count", "distinct_count"], ["earliest", "latest"]
     return (
-        stack([values, columns])
-        .groupBy("table_name", F.col("series").alias("column_name"), "kind")
-        .agg(
-            total("count").alias("row_count"),
-            total(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.when(F.col("kind") == "string", length).alias("text_length"),
-            F.min(time).alias("earliest"),
-            F.max(time).alias("latest"),
+        columns.join(F.broadcast(figures), "place", "left")
+        .fillna(0, [*counts, "text_length"])
+        .select(
+            "table_name",
+            "column_name",
+            *counts,
+            F.when(F.col("kind") == "string", F.col("text_length")).alias("text_length"),
+            *[F.when(F.col("kind") == "timestamp", F.timestamp_micros(t)).alias(t) for t in times],
         )
-        .drop("kind")
     )
 
 
@@ -161,6 +170,14 @@ def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     )
 
 
+def _number_or_text(name: str, kind: str) -> dict[str, Column]:
+    """A value as a whole ``number`` if it has one, which is far cheaper to group than ``text``."""
+    if kind not in ("int", "bigint", "timestamp"):
+        return {"number": F.lit(None).cast("bigint"), "text": F.col(name).cast("string")}
+    number = F.unix_micros(name) if kind == "timestamp" else F.col(name).cast("bigint")
+    return {"number": number, "text": F.lit(None).cast("string")}
+
+
 def _extremes() -> list[Column]:
     return [F.min("value").alias("min_value"), F.max("value").alias("max_value")]
 

@@ -1,8 +1,8 @@
 """Exact quantiles without gathering a column in one task.
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer. Here a sketch first
-brackets each wanted position. A second scan counts what lies below the bracket and keeps only the
-values inside it, a fraction of a percent, and those are ranked by a distributed running total.
+brackets each wanted position. A second scan keeps only the values inside the brackets, a fraction
+of a percent, and merely counts those between them. A distributed running total ranks what is kept.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import as_rows
 from tallyfold.operators.running import running_total
 from tallyfold.operators.sketches import (
     QUANTILE_ACCURACY,
@@ -34,25 +33,33 @@ def exact_quantiles(
     """Quantiles of ``value`` in each ``series``, of which there are few, such as columns or labels.
 
     Returns one row per series that has a non-null value, with ``value_count``, the further
-    aggregates in ``also``, and two arrays that run parallel to ``fractions``: ``quantiles``,
-    interpolated linearly at position ``fraction * (value_count - 1)``, and ``floors``, the values
-    at or just before those positions.
+    aggregates in ``also``, and two arrays that run parallel to the ascending ``fractions``:
+    ``quantiles``, interpolated linearly at position ``fraction * (value_count - 1)``, and
+    ``floors``, the values at or just before those positions.
     """
+    if list(fractions) != sorted(fractions):
+        raise ValueError("the fractions must ascend")
     values = values.where(F.col("value").isNotNull())
     summary = materialize(
         limit_partial_sketches(values)
         .groupBy("series")
         .agg(F.count("*").alias("value_count"), _brackets(fractions).alias("brackets"), *also)
     )
-    targets = summary.select("series", _targets(fractions))
     candidates = (
-        values.join(F.broadcast(targets), "series")
-        .where(F.col("value") <= F.col("high"))
-        .groupBy("series", "target", "position", "part", F.greatest("value", "low").alias("value"))
+        values.join(F.broadcast(summary.select("series", "brackets")), "series")
+        .select("series", _lifted_into_bracket(len(fractions)).alias("value"))
+        .groupBy("series", "value")
         .count()
+        .where(F.col("value").isNotNull())
+    )
+    ranked = running_total(candidates, ["value"], "count", restart_by=["series"])
+    figures = summary.drop("brackets")
+    floors, quantiles = zip(*map(_read_off, fractions), strict=True)
+    return (
+        ranked.join(F.broadcast(figures), "series")
+        .groupBy(*figures.columns)
+        .agg(F.array(*floors).alias("floors"), F.array(*quantiles).alias("quantiles"))
     )
-    ranked = running_total(candidates, ["value"], "count", restart_by=["series", "target"])
-    return summary.drop("brackets").join(F.broadcast(_read_off(ranked, len(fractions))), "series")
 
 
 def _brackets(fractions: Sequence[Fraction]) -> Column:
@@ -63,33 +70,21 @@ def _brackets(fractions: Sequence[Fraction]) -> Column:
     return F.when(is_short, whole_series).otherwise(quantile_estimates("value", ends))
 
 
-def _targets(fractions: Sequence[Fraction]) -> Column:
-    """One row per fraction with its bracket and the whole and broken part of its position."""
-    rows = []
-    for index, fraction in enumerate(fractions):
-        steps = f"(value_count - 1) * {fraction.numerator}"
-        rows.append(
-            {
-                "target": index,
-                "low": F.col("brackets")[2 * index],
-                "high": F.col("brackets")[2 * index + 1],
-                "position": F.expr(f"{steps} div {fraction.denominator}"),
-                "part": F.expr(f"{steps} % {fraction.denominator} / {fraction.denominator}"),
-            }
-        )
-    return as_rows(rows)
-
-
-def _read_off(ranked: DataFrame, targets: int) -> DataFrame:
-    """Pick the two neighbours of each position from the ranked candidates."""
-    floors, quantiles = [], []
-    for index in range(targets):
-        own = F.col("target") == index
-        beyond = F.col("running_total") - F.col("position")
-        floor = F.min(F.when(own & (beyond > 0), F.col("value")))
-        ceiling = F.coalesce(F.min(F.when(own & (beyond > 1), F.col("value"))), floor)
-        floors.append(floor)
-        quantiles.append(floor + (ceiling - floor) * F.max(F.when(own, F.col("part"))))
-    return ranked.groupBy("series").agg(
-        F.array(*floors).alias("floors"), F.array(*quantiles).alias("quantiles")
-    )
+def _lifted_into_bracket(brackets: int) -> Column:
+    """A value itself inside a bracket, else the low end of the next one; null above the last.
+
+    This keeps the order of the values, so the value at any position inside a bracket is unchanged.
+    """
+    value, ends = F.col("value"), F.col("brackets")
+    lows = range(0, 2 * brackets, 2)
+    return F.coalesce(*[F.when(value <= ends[at + 1], F.greatest(value, ends[at])) for at in lows])
+
+
+def _read_off(fraction: Fraction) -> tuple[Column, Column]:
+    """Aggregates over the ranked values: the floor and the quantile at one fraction."""
+    steps = f"(value_count - 1) * {fraction.numerator}"
+    beyond = F.expr(f"running_total - {steps} div {fraction.denominator}")
+    broken_part = F.expr(f"{steps} % {fraction.denominator} / {fraction.denominator}")
+    floor = F.min(F.when(beyond > 0, F.col("value")))
+    ceiling = F.coalesce(F.min(F.when(beyond > 1, F.col("value"))), floor)
+    return floor, floor + (ceiling - floor) * broken_part

@@ -84,10 +84,11 @@ def _silhouette(clustering: Clustering, cells: Broadcast) -> Column:
         sizes = members.sum(axis=0)
         # Seen from outside, only a cell's variance across the line of sight adds to the distance.
         constant = (means**2).sum(axis=1) + variance * (1 - 1 / len(coordinates))
+        terms = np.vstack([-2 * means.T, constant, np.ones(len(means))])
 
         def summed_distances(block: np.ndarray) -> np.ndarray:
-            squares = block @ (-2 * means.T) + constant + (block**2).sum(axis=1)[:, None]
-            return np.sqrt(np.maximum(squares, 0)) @ members
+            squares = np.column_stack([block, np.ones(len(block)), (block**2).sum(axis=1)]) @ terms
+            return np.sqrt(np.abs(squares, out=squares), out=squares) @ members
 
         own = cluster.to_numpy()
         batch = np.column_stack([column.to_numpy() for column in coordinates])

@@ -5,10 +5,22 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyfold.commerce import experiments, orders
 from tallyfold.commerce import queries as commerce
 from tallyfold.fraud import queries as fraud
-from tallyfold.session import temporary_settings
+from tallyfold.operators.joins import join_totals
+from tallyfold.session import materialize, temporary_settings
+from tallyfold.sources.tables import load_tables
+
+# Thresholds at which a few thousand rows are treated as a cluster would treat billions.
+SCALED_DOWN = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
 
 
 @pytest.fixture
@@ -70,3 +82,19 @@ def test_first_orders_are_picked_before_each_shuffle(plan):
 @pytest.mark.parametrize("report", [fraud.alert_best_threshold, commerce.cohort_retention_long])
 def test_the_table_is_scanned_once(plan, report):
     assert plan(report).count("ReadSchema") == 1
+
+
+def test_a_customer_with_half_of_the_orders_is_split_among_tasks(spark, large_source, capsys):
+    names = ("ab_test_assignments", *commerce.ORDER_TABLES)
+    assignments, placed, customers, items = load_tables(spark, large_source, *names)
+    hot = F.when(F.hash("order_id") > 0, 1).otherwise(F.col("customer_id"))
+    placed = materialize(placed.withColumn("customer_id", hot).repartition(4))
+    with temporary_settings(spark, SCALED_DOWN):
+        for joined in (
+            orders.order_master(placed, customers, items),
+            experiments.readout(assignments, placed),
+            join_totals(placed, customers.groupBy("customer_id").count(), "customer_id"),
+        ):
+            joined.collect()
+            joined.explain()
+            assert "skew=true" in capsys.readouterr().out
