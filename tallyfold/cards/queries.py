@@ -102,7 +102,7 @@ def feature_importance(spark: SparkSession, source: str) -> DataFrame:
 
 
 def train_scoring_forest(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Save a forest for scoring new payments as ``scoring_forest``; return its strongest signals."""
+    """Save a forest for scoring new payments, and return its strongest signals."""
     forest = models.fit_scoring_forest(_payments(spark, source))
     forest.write().overwrite().save(OutputFolder(spark, out_dir).path("scoring_forest"))
     return models.strongest_signals(spark, forest)

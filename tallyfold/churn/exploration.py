@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.churn.subscribers import CATEGORIES, LABEL, churned
+from tallyfold.churn.subscribers import CATEGORIES, LABEL, MEASURES, churned, with_numeric_charges
 from tallyfold.functions.bands import band_label, band_number
 from tallyfold.functions.columns import as_rows
 from tallyfold.functions.numbers import percent, total
@@ -25,6 +25,11 @@ def value_counts(subscribers: DataFrame, columns: Sequence[str]) -> DataFrame:
     return profiling.value_counts(subscribers, columns).withColumnRenamed("row_count", "customers")
 
 
+def describe_measures(subscribers: DataFrame) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of the numbers, total charges included."""
+    return profiling.describe(with_numeric_charges(subscribers), MEASURES)
+
+
 def churn_by_attribute(subscribers: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Customers and churn for every level of the attributes, from one scan, worst level first."""
     return (

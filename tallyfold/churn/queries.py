@@ -27,6 +27,11 @@ def column_profile(spark: SparkSession, source: str) -> DataFrame:
     return profiling.column_profile(_raw(spark, source))
 
 
+def describe_measures(spark: SparkSession, source: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the subscribers' numbers."""
+    return exploration.describe_measures(_raw(spark, source))
+
+
 def value_counts(spark: SparkSession, source: str) -> DataFrame:
     """The frequency of every value of the churn label and the category columns."""
     return exploration.value_counts(_raw(spark, source), [*subscribers.CATEGORIES, "churn"])

@@ -5,7 +5,8 @@ WITH texts AS (
     UNPIVOT (SELECT typeof(any_value(COLUMNS(*))) FROM telco_customers)
     ON COLUMNS(*) INTO NAME column_name VALUE kind
 ), cells AS (
-    SELECT *, true AS present FROM texts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    SELECT *, true AS present
+    FROM texts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name,
        CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(kind) END

@@ -24,8 +24,8 @@ from tallyfold.plans import (
     fraud_monitoring,
     ingest,
 )
-from tallyfold.session import build_session
-from tallyfold.sources.tables import load_table, stream_table
+from tallyfold.session import build_session, temporary_settings
+from tallyfold.sources.tables import ID_TYPE_SETTING, load_table, stream_table
 from tallyfold.streaming.customers import CohortCounts, CustomerPurchases, DailyFunnel
 from tallyfold.streaming.experiments import Conversions, SplitMonitor
 from tallyfold.streaming.fraud import (
@@ -43,12 +43,18 @@ class BatchCommand:
     """A batch job and the names of the options that it takes."""
 
     job: Callable[..., DataFrame]
-    options: Sequence[str] = ()
+    job_options: Sequence[str] = ()
+
+    @property
+    def options(self) -> Sequence[str]:
+        """The names of all options that the command takes."""
+        return (*self.job_options, "text_ids")
 
     def run(self, spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         """Run the job to its end."""
-        chosen = {name: getattr(given, name) for name in self.options}
-        return self.job(spark, given.source, given.out, **chosen)
+        chosen = {name: getattr(given, name) for name in self.job_options}
+        with temporary_settings(spark, {ID_TYPE_SETTING: "string"} if given.text_ids else {}):
+            return self.job(spark, given.source, given.out, **chosen)
 
 
 @dataclass(frozen=True)
@@ -111,6 +117,7 @@ def parse_time(text: str) -> datetime:
 OPTIONS = {
     "as_of": {"type": parse_time, "default": "now", "help": "the reports' time, ISO 8601 in UTC"},
     "test_name": {"default": DEFAULT_TEST, "help": "the experiment to read out"},
+    "text_ids": {"action": "store_true", "help": "read ids as text instead of as numbers"},
     "model_dir": {"help": "output folder of churn-prediction; without it a model is trained"},
     "forest": {"required": True, "help": "the scoring_forest folder of train-scoring-forest"},
     "interval": {"help": "keep running with a batch per interval, such as '5 minutes'"},

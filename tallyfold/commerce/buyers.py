@@ -99,6 +99,6 @@ def active_buyers(daily_sketches: DataFrame) -> DataFrame:
 
 
 def _first_two(orders: DataFrame, buyer: str) -> DataFrame:
-    """Each buyer's two earliest orders. Spark applies the limit in every task before it shuffles."""
+    """Each buyer's two earliest orders. Spark picks them in every task before it shuffles."""
     turn = F.row_number().over(Window.partitionBy(buyer).orderBy(PURCHASED, "order_id"))
     return orders.withColumn("turn", turn).where(F.col("turn") <= 2)

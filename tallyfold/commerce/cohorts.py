@@ -64,6 +64,15 @@ def retention_long(cells: DataFrame) -> DataFrame:
     ).orderBy("cohort_month", OFFSET)
 
 
+def count_matrix(cells: DataFrame) -> DataFrame:
+    """Active buyers per cohort, with a column ``m0``, ``m1``, ... per offset that occurs.
+
+    The cells are read twice, first for the offsets, and should be materialized.
+    """
+    wide = cells.groupBy(_cohort_month()).pivot(OFFSET).sum("customers").orderBy("cohort_month")
+    return wide.withColumnsRenamed({offset: f"m{offset}" for offset in wide.columns[1:]})
+
+
 def retention_matrix(cells: DataFrame) -> DataFrame:
     """One row per cohort, with arrays over all offsets that occur; null where nobody ordered."""
     by_cohort = cells.groupBy("cohort").agg(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfold.commerce import buyers, cohorts, experiments, funnel, orders, sellers
 from tallyfold.commerce.experiments import DEFAULT_TEST
 from tallyfold.functions.dates import DEFAULT_AS_OF
+from tallyfold.session import materialize
 from tallyfold.sources.outputs import OutputFolder
 from tallyfold.sources.tables import load_table, load_tables
 
@@ -58,6 +59,11 @@ def cohort_counts(spark: SparkSession, source: str) -> DataFrame:
     return cohorts.cohort_counts(_person_cells(spark, source))
 
 
+def cohort_count_matrix(spark: SparkSession, source: str) -> DataFrame:
+    """Active persons pivoted to one column per month since the first purchase."""
+    return cohorts.count_matrix(materialize(_person_cells(spark, source)))
+
+
 def cohort_retention_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Active persons and retention as one wide row per cohort."""
     return cohorts.retention_matrix(_person_cells(spark, source))
@@ -78,13 +84,19 @@ def repeat_rate_by_channel(spark: SparkSession, source: str) -> DataFrame:
     return buyers.repeat_rate_by_channel(*load_tables(spark, source, *ORDER_TABLES))
 
 
+def repeat_order_rate_by_channel(spark: SparkSession, source: str) -> DataFrame:
+    """The repeat-purchase rate when only a second order, not a second line, makes a repeat."""
+    tables = load_tables(spark, source, *ORDER_TABLES)
+    return buyers.repeat_rate_by_channel(*tables, distinct_orders=True)
+
+
 def repeat_buyers_by_channel(spark: SparkSession, source: str) -> DataFrame:
     """Persons who place a second order, ever and within 30 days, per channel."""
     return buyers.repeat_buyers_by_channel(*load_tables(spark, source, *BUYER_TABLES))
 
 
 def active_buyers(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each day's buyers and estimate every week, month and the total from them."""
+    """Distinct buyers per week, per month and overall, estimated from stored daily sketches."""
     daily = buyers.daily_buyer_sketches(*load_tables(spark, source, *BUYER_TABLES))
     out = OutputFolder.for_job(spark, out_dir, "active-buyers")
     return buyers.active_buyers(out.write_table("daily_buyer_sketches", daily))

@@ -74,15 +74,12 @@ class DailyKpiTable:
         self._table = KeyedTable(spark, folder, schema, ["report_date"])
 
     def refresh(self, transactions: DataFrame) -> bool:
-        """Merge in the loads that the table lacks; return whether there were any."""
+        """Build the table or merge in the loads that it lacks; return whether it changed."""
         batch_id = self._table.next_batch_id()
-        if batch_id:
-            latest = self._table.read().agg(F.unix_micros(F.max("loaded_through"))).first()[0]
-            unseen = F.col("loaded_at") > F.timestamp_micros(F.lit(latest))
-            transactions = transactions.where(unseen)
-        added = daily_counters(transactions, F.max("loaded_at").alias("loaded_through"))
-        added = materialize(added)
-        if added.isEmpty():
+        is_first_build = batch_id == 0
+        unseen = transactions if is_first_build else self._unseen(transactions)
+        added = materialize(daily_counters(unseen, F.max("loaded_at").alias("loaded_through")))
+        if not is_first_build and added.isEmpty():
             return False
         merged = (
             stack([added, self._table.lookup(added, batch_id)])
@@ -90,7 +87,7 @@ class DailyKpiTable:
             .agg(
                 *[F.sum(name).alias(name) for name in COUNTERS],
                 F.max("loaded_through").alias("loaded_through"),
-                F.lit(batch_id > 0).alias("refreshed"),
+                F.lit(not is_first_build).alias("refreshed"),
             )
         )
         self._table.upsert(with_rates(merged), batch_id)
@@ -99,3 +96,10 @@ class DailyKpiTable:
     def read(self) -> DataFrame:
         """The KPIs of all days; ``refreshed`` marks those that changed after the first build."""
         return self._table.read().select(*KPI_COLUMNS, "refreshed")
+
+    def _unseen(self, transactions: DataFrame) -> DataFrame:
+        """The later loads. Their start is a constant, so the scan skips the older files."""
+        latest = self._table.read().agg(F.unix_micros(F.max("loaded_through"))).first()[0]
+        if latest is None:
+            return transactions
+        return transactions.where(F.col("loaded_at") > F.timestamp_micros(F.lit(latest)))

@@ -40,7 +40,9 @@ class QuantileBins:
             .max("top")
             .collect()
         )
-        return cls({name: sorted(top for of, _, top in tops if of == name)[:-1] for name in columns})
+        return cls(
+            {name: sorted(top for owner, _, top in tops if owner == name)[:-1] for name in columns}
+        )
 
     def numbers(self) -> dict[str, Column]:
         """Each column's bin number, counted from 1. Nulls have a bin of their own."""

@@ -61,7 +61,9 @@ class OneHotEncoding:
 
     def active_levels(self) -> Column:
         """The names of the indicators that are 1."""
-        names = [F.when(F.col(name) == level, f"{name}_{level}") for name, level in self._indicators]
+        names = [
+            F.when(F.col(name) == level, f"{name}_{level}") for name, level in self._indicators
+        ]
         return F.array_compact(F.array(*names).cast("array<string>"))
 
     @property

@@ -221,7 +221,7 @@ def _clustering(features: Sequence[str], centres: np.ndarray, sums: Sequence[Row
 
 
 def _next_centres(clustering: Clustering, farthest: Sequence[float]) -> np.ndarray | None:
-    """The centres to try next, or None once converged. An empty cluster takes the farthest point."""
+    """The next centres, or None once converged. An empty cluster takes the farthest point."""
     distance, *outlier = farthest
     centres = clustering.means.copy()
     if not clustering.sizes.all() and distance > COINCIDENT:

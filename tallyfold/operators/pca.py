@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import mul
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,5 @@ class PrincipalAxes:
     def projections(self) -> list[Column]:
         """A point's coordinates on the axes, named ``pc1``, ``pc2``, ..."""
         centred = [F.col(name) - mean for name, mean in zip(self.features, self.means, strict=True)]
-        return [
-            sum(value * loading for value, loading in zip(centred, axis, strict=True)).alias(f"pc{n}")
-            for n, axis in enumerate(self.loadings, start=1)
-        ]
+        coordinates = [sum(map(mul, centred, axis)) for axis in self.loadings]
+        return [value.alias(f"pc{number}") for number, value in enumerate(coordinates, start=1)]

@@ -45,14 +45,13 @@ def exact_quantiles(
         .groupBy("series")
         .agg(F.count("*").alias("value_count"), _brackets(fractions).alias("brackets"), *also)
     )
+    lifted = _lifted_into_bracket(len(fractions))
     candidates = (
         values.join(F.broadcast(summary.select("series", "brackets")), "series")
-        .select("series", _lifted_into_bracket(len(fractions)).alias("value"))
-        .groupBy("series", "value")
+        .groupBy("series", lifted.alias("value"), (lifted == F.col("value")).alias("genuine"))
         .count()
-        .where(F.col("value").isNotNull())
     )
-    ranked = running_total(candidates, ["value"], "count", restart_by=["series"])
+    ranked = running_total(candidates, ["value", "genuine"], "count", restart_by=["series"])
     figures = summary.drop("brackets")
     floors, quantiles = zip(*map(_read_off, fractions), strict=True)
     return (
@@ -71,20 +70,28 @@ def _brackets(fractions: Sequence[Fraction]) -> Column:
 
 
 def _lifted_into_bracket(brackets: int) -> Column:
-    """A value itself inside a bracket, else the low end of the next one; null above the last.
+    """A value itself inside a bracket, else the low end of the next one, or infinity.
 
     This keeps the order of the values, so the value at any position inside a bracket is unchanged.
     """
     value, ends = F.col("value"), F.col("brackets")
     lows = range(0, 2 * brackets, 2)
-    return F.coalesce(*[F.when(value <= ends[at + 1], F.greatest(value, ends[at])) for at in lows])
+    cases = [F.when(value <= ends[low + 1], F.greatest(value, ends[low])) for low in lows]
+    return F.coalesce(*cases, F.lit(float("inf")))
 
 
 def _read_off(fraction: Fraction) -> tuple[Column, Column]:
     """Aggregates over the ranked values: the floor and the quantile at one fraction."""
     steps = f"(value_count - 1) * {fraction.numerator}"
-    beyond = F.expr(f"running_total - {steps} div {fraction.denominator}")
+    position = F.expr(f"{steps} div {fraction.denominator}")
     broken_part = F.expr(f"{steps} % {fraction.denominator} / {fraction.denominator}")
-    floor = F.min(F.when(beyond > 0, F.col("value")))
-    ceiling = F.coalesce(F.min(F.when(beyond > 1, F.col("value"))), floor)
+    floor, ceiling = _value_at(position), _value_at(position + F.ceil(broken_part))
     return floor, floor + (ceiling - floor) * broken_part
+
+
+def _value_at(position: Column) -> Column:
+    """Aggregate: the value at a position. Were the sketch to miss it, this fails the query."""
+    found = F.min(F.when(F.col("running_total") > position, F.struct("value", "genuine")))
+    return F.when(found["genuine"], found["value"]).otherwise(
+        F.raise_error("a quantile lies outside its bracket")
+    )

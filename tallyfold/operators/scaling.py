@@ -23,8 +23,9 @@ class Standardiser:
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Standardiser:
         """Measure the columns in one scan. A column without spread gets deviation 1."""
         measures = [F.array(F.avg(name), F.stddev_pop(name), F.min(name)) for name in columns]
+        measured = rows.agg(*measures).first()
         means, deviations = {}, {}
-        for name, (mean, deviation, least) in zip(columns, rows.agg(*measures).first(), strict=True):
+        for name, (mean, deviation, least) in zip(columns, measured, strict=True):
             spread = mean is not None and deviation > NOISE * abs(mean)
             means[name], deviations[name] = (mean, deviation) if spread else (least or 0.0, 1.0)
         return cls(means, deviations)

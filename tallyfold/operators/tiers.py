@@ -1,4 +1,4 @@
-"""Five risk tiers cut at the quintiles of a ``score``. A score on an edge goes to the lower tier."""
+"""Five risk tiers cut at the quintiles of a ``score``. A score on an edge goes lower."""
 
 from __future__ import annotations
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.churn import exploration, subscribers
+from tallyfold.churn import exploration
 from tallyfold.operators import profiling
 from tallyfold.session import run_together
 from tallyfold.sources.outputs import OutputFolder
@@ -18,7 +18,9 @@ def run(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFra
     out = OutputFolder.for_job(spark, out_dir, "churn-exploration")
     raw = load_table(spark, source, "telco_customers")
     findings, _ = run_together(
-        spark, lambda: _publish_counts(raw, out), lambda: _publish_measures(raw, out)
+        spark,
+        lambda: _publish_counts(raw, out),
+        lambda: out.write_summary("numeric_summary", exploration.describe_measures(raw)),
     )
     return findings
 
@@ -37,8 +39,3 @@ def _publish_counts(raw: DataFrame, out: OutputFolder) -> DataFrame:
     gaps = written["column_profile"].where("has_missing").select("column_name", "null_count")
     out.write_summary("missing_values", gaps)
     return written["key_findings"]
-
-
-def _publish_measures(raw: DataFrame, out: OutputFolder) -> None:
-    measures = profiling.describe(subscribers.with_numeric_charges(raw), subscribers.MEASURES)
-    out.write_summary("numeric_summary", measures)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.sources.schemas import ddl
+from tallyfold.sources.schemas import HEADING_ALIASES, OPTIONAL_COLUMNS, ddl
 
 DIALECT = {
     "header": True,
@@ -20,9 +20,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read CSV files with the given column types. Empty fields and NaN become null.
+    """Read CSV files that have exactly the given columns. Empty fields and NaN become null.
 
-    A wrong header or a value that does not fit its type fails the read rather than turning into
+    Another header or a value that does not fit its type fails the read rather than turning into
     null. Text may hold line breaks, so files with text columns are read one per task; purely
     numeric files are split among tasks.
     """
@@ -34,15 +34,38 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
         mode="FAILFAST",
         **DIALECT,
     )
-    cleaned = {
-        "double": lambda name: F.nanvl(name, F.lit(None).cast("double")),
-        "string": lambda name: F.nullif(name, F.lit("")),
-    }
+    blanks = {"double": float("nan"), "string": ""}
     return rows.withColumns(
-        {name: cleaned[kind](name) for name, kind in columns.items() if kind in cleaned}
+        {
+            name: F.nullif(F.col(f"`{name}`"), F.lit(blanks[kind]))
+            for name, kind in columns.items()
+            if kind in blanks
+        }
+    )
+
+
+def read_foreign_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read another system's CSV export, finding the given columns by their headings.
+
+    Order, case, spaces and underscores do not matter, so ``TotalCharges`` is ``total_charges``.
+    Further columns are ignored, and a missing one is an error unless it is optional.
+    """
+    wanted = {_plain(name): name for name in columns}
+    wanted |= {alias: name for alias, name in HEADING_ALIASES.items() if name in columns}
+    names = {head: wanted.get(_plain(head)) for head in spark.read.csv(path, **DIALECT).columns}
+    found = {name: F.col(f"`{head}`") for head, name in names.items() if name}
+    if missing := columns.keys() - found.keys() - OPTIONAL_COLUMNS:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    as_exported = {head: columns.get(name, "string") for head, name in names.items()}
+    return read_csv(spark, path, as_exported).select(
+        *[found.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in columns.items()]
     )
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV files with nulls as empty fields and timestamps to the microsecond."""
     rows.write.csv(path, mode=mode, timestampFormat=TIMESTAMP_FORMAT, **DIALECT)
+
+
+def _plain(heading: str) -> str:
+    return "".join(filter(str.isalnum, heading)).lower()

@@ -55,10 +55,14 @@ class OutputFolder:
         summaries: Mapping[str, DataFrame] | None = None,
     ) -> dict[str, DataFrame]:
         """Write several named results of each kind at once."""
-        kinds = {self.write_table: tables, self.write_export: exports, self.write_summary: summaries}
+        kinds = [
+            (self.write_table, tables),
+            (self.write_export, exports),
+            (self.write_summary, summaries),
+        ]
         writes = {
             name: partial(write, name, rows)
-            for write, results in kinds.items()
+            for write, results in kinds
             for name, rows in (results or {}).items()
         }
         return dict(zip(writes, run_together(self.spark, *writes.values()), strict=True))

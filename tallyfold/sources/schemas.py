@@ -129,7 +129,13 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# Other headings under which CSV exports carry a column, in lower case.
+HEADING_ALIASES = {"time": "time_s", "class": "class_label"}
+
+# Columns that some exports do not have; they are read as null.
+OPTIONAL_COLUMNS = {"payment_id", "acquisition_channel"}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as the schema string that Spark's readers take."""
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

@@ -12,11 +12,14 @@ from pyspark.sql.types import StructType
 
 from tallyfold.session import prepare
 from tallyfold.sources import storage
-from tallyfold.sources.csv_files import read_csv
+from tallyfold.sources.csv_files import read_foreign_csv
 from tallyfold.sources.schemas import SCHEMAS, ddl
 
 CATALOG_PREFIX = "catalog:"
 
+# Set this to "string" for batch jobs whose sources have text ids, such as hashes.
+ID_TYPE_SETTING = "spark.tallyfold.idType"
+
 
 def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The input table ``name``.
@@ -24,14 +27,17 @@ def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     ``source`` is a folder that holds ``<name>.parquet`` or ``<name>.csv``, the path of the one
     ``.parquet`` or ``.csv`` input itself, or ``catalog:<database>`` for warehouse tables.
     """
-    prepare(spark)
-    columns = SCHEMAS[name]
+    id_type = prepare(spark).conf.get(ID_TYPE_SETTING, "bigint")
+    columns = {
+        column: id_type if column.endswith("_id") and kind == "bigint" else kind
+        for column, kind in SCHEMAS[name].items()
+    }
     if source.startswith(CATALOG_PREFIX):
         table = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
         return table.select(*[F.col(column).cast(kind) for column, kind in columns.items()])
     path = _table_path(spark, source.rstrip("/"), name)
     if path.endswith(".csv"):
-        return read_csv(spark, path, columns)
+        return read_foreign_csv(spark, path, columns)
     return spark.read.schema(ddl(columns)).parquet(path)
 
 

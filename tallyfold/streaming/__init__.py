@@ -1 +1 @@
-"""Structured Streaming jobs whose results depend on neither batching, arrival order nor restarts."""
+"""Streaming jobs whose results depend on neither batching, arrival order nor restarts."""

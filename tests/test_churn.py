@@ -25,16 +25,12 @@ def telco(spark, rows):
 @pytest.fixture(scope="module")
 def split(spark):
     """Most monthly contracts and most subscribers of unknown tenure leave; few others do."""
-    rows = [
-        {
-            "contract": contract,
-            "tenure": tenure,
-            "churn": "Yes" if copy < (17 if contract == "Month-to-month" or not tenure else 2) else None,
-        }
-        for contract in ("Month-to-month", "One year", "Two year", None)
-        for tenure in (None, 1, 20, 60)
-        for copy in range(20)
-    ]
+    rows = []
+    for contract in ("Month-to-month", "One year", "Two year", None):
+        for tenure in (None, 1, 20, 60):
+            leavers = 17 if contract == "Month-to-month" or tenure is None else 2
+            labels = ["Yes"] * leavers + [None] * (20 - leavers)
+            rows += [{"contract": contract, "tenure": tenure, "churn": label} for label in labels]
     return model.split_subscribers(subscribers.clean(telco(spark, rows)))
 
 

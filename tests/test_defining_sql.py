@@ -11,7 +11,7 @@ from tallyfold.fraud import queries as fraud
 from tallyfold.plans import churn_exploration, commerce_reports, dashboard_export, fraud_monitoring
 from tallyfold.segmentation import queries as segmentation
 from tallyfold.sqltext import defining_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 
 REPORTS = {
     "fraud/daily_kpis": fraud.daily_kpis,
@@ -37,6 +37,7 @@ REPORTS = {
     "commerce/cohort_retention_matrix": commerce.cohort_retention_matrix,
     "commerce/cohort_heatmap": commerce.cohort_heatmap,
     "commerce/repeat_rate_by_channel": commerce.repeat_rate_by_channel,
+    "commerce/repeat_order_rate_by_channel": commerce.repeat_order_rate_by_channel,
     "commerce/repeat_buyers_by_channel": commerce.repeat_buyers_by_channel,
     "commerce/split_check": commerce.split_check,
     "commerce/variant_metrics": commerce.variant_metrics,
@@ -56,6 +57,7 @@ REPORTS = {
     "churn/clean_subscribers": churn.clean_subscribers,
     "churn/encoded_subscribers": churn.encoded_subscribers,
     "churn/column_profile": churn.column_profile,
+    "churn/measure_summary": churn.describe_measures,
     "churn/value_counts": churn.value_counts,
     "churn/churn_by_attribute": churn.churn_by_attribute,
     "churn/churn_by_tenure": churn.churn_by_tenure,
@@ -72,3 +74,14 @@ REPORTS = {
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_its_sql(spark, source, name):
     assert_matches_sql(REPORTS[name](spark, source), source, defining_sql(*name.split("/")))
+
+
+def test_the_count_matrix_is_the_pivot_of_the_cohort_counts(spark, source):
+    cells = run_sql(source, defining_sql("commerce", "cohort_counts")).fetchall()
+    counts = {(cohort, offset): customers for cohort, offset, customers in cells}
+    cohorts, offsets = (sorted(set(axis)) for axis in zip(*counts, strict=True))
+    matrix = commerce.cohort_count_matrix(spark, source)
+    assert matrix.columns == ["cohort_month", *[f"m{offset}" for offset in offsets]]
+    assert matrix.collect() == [
+        (cohort, *[counts.get((cohort, offset)) for offset in offsets]) for cohort in cohorts
+    ]

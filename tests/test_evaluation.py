@@ -20,8 +20,8 @@ def scored(spark, rows):
 
 
 def kpis(table):
-    summary = evaluation.detection_kpis(evaluation.threshold_sweep(table), evaluation.roc_auc(table))
-    return [row["kpi_value"] for row in summary.collect()]
+    sweep, auc = evaluation.threshold_sweep(table), evaluation.roc_auc(table)
+    return [row["kpi_value"] for row in evaluation.detection_kpis(sweep, auc).collect()]
 
 
 def test_sweep_is_exact_on_and_beside_every_threshold(spark):
@@ -65,7 +65,8 @@ def test_approximate_roc_auc_holds_its_bound_on_any_scale(spark):
             f"tied {size}": (labels, noisy.round()),
         }
     rows = [(name, int(y), float(s)) for name, own in groups.items() for y, s in zip(*own)]
-    table = small_table(spark, [*rows, ("one class", 1, 0.5)], "name string, label int, score double")
+    rows.append(("one class", 1, 0.5))
+    table = small_table(spark, rows, "name string, label int, score double")
     found = by_key(evaluation.approximate_roc_auc(table, "name"), "name")
     assert found["one class"][1:] == (1, 0, None)
     for name, (labels, scores) in groups.items():

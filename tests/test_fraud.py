@@ -88,7 +88,7 @@ def test_an_unknown_priority_is_neither_within_nor_beyond_its_target(spark):
     cases = make_table(
         spark,
         "fraud_alerts",
-        [{"priority_tier": "P1"}, {"priority_tier": "P4"}, {"priority_tier": "P2", "case_id": None}],
+        [{"priority_tier": "P1"}, {"priority_tier": "P4"}, {"case_id": None}],
         case_id=1,
         opened_at="2024-05-10 09:00",
         resolved_at="2024-05-10 13:59",

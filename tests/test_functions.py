@@ -68,7 +68,8 @@ def test_only_finite_decimal_text_is_a_number(spark, text, number):
 
 
 def test_a_value_on_an_edge_goes_to_the_chosen_side(spark):
-    sides = [bands.band_number(F.lit(50), [50, 200], edge_goes_lower=side) for side in (True, False)]
+    value, edges = F.lit(50), [50, 200]
+    sides = [bands.band_number(value, edges, edge_goes_lower=side) for side in (True, False)]
     assert evaluate(spark, *sides) == [1, 2]
 
 

@@ -25,8 +25,9 @@ def run(command, source, out, *options):
 
 
 def read(folder: Path) -> pd.DataFrame:
-    files = sorted(folder.glob("*.csv"))
-    return pd.concat(map(pd.read_csv, files), ignore_index=True) if files else pd.read_parquet(folder)
+    if files := sorted(folder.glob("*.csv")):
+        return pd.concat(map(pd.read_csv, files), ignore_index=True)
+    return pd.read_parquet(folder)
 
 
 def sizes(out: Path) -> dict[str, int]:
@@ -124,10 +125,22 @@ def test_dashboard_exports_are_replaced_on_a_rerun(medium_source, tmp_path):
     assert counts["delivered_orders"] == orders["order_id"].nunique() == len(orders)
     assert counts["persons"] == orders["customer_unique_id"].nunique()
     assert read(tmp_path / "cohort_heatmap").shape == (18, 13)
-    grid = run_sql(medium_source, defining_sql("commerce", "cohort_retention_grid") + "ORDER BY ALL")
+    statement = defining_sql("commerce", "cohort_retention_grid")
+    grid = run_sql(medium_source, f"{statement} ORDER BY ALL")
     pd.testing.assert_frame_equal(read(tmp_path / "cohort_retention"), grid.df(), check_dtype=False)
 
 
+def test_text_ids_give_the_same_dashboard(medium_source, tmp_path):
+    for name in ingest.SHOP_TABLES:
+        table = pd.read_parquet(f"{medium_source}/{name}.parquet", dtype_backend="pyarrow")
+        ids = table.filter(regex="_id$").astype("string")
+        table.assign(**("id-" + ids)).to_csv(tmp_path / f"{name}.csv", index=False)
+    run("dashboard-export", tmp_path, tmp_path / "text", "--text-ids")
+    run("dashboard-export", medium_source, tmp_path / "numbers")
+    for name in ("monthly_kpis", "cohort_retention"):
+        assert read(tmp_path / "text" / name).equals(read(tmp_path / "numbers" / name))
+
+
 def test_monitoring_follows_its_as_of_time_and_replaces_earlier_reports(medium_source, tmp_path):
     run("fraud-monitoring", medium_source, tmp_path, "--as-of", "2024-05-31")
     assert [size > 0 for size in sizes(tmp_path).values()] == [True] * 5
@@ -138,7 +151,7 @@ def test_monitoring_follows_its_as_of_time_and_replaces_earlier_reports(medium_s
 def test_the_split_check_precedes_and_warns_about_the_results(medium_source, tmp_path, caplog):
     options = ["--as-of", "2024-05-31", "--test-name", "free_shipping_banner"]
     run("commerce-reports", medium_source, tmp_path, *options)
-    finished = {marker.parent.name: marker.stat().st_mtime for marker in tmp_path.glob("*/_SUCCESS")}
+    finished = {mark.parent.name: mark.stat().st_mtime for mark in tmp_path.glob("*/_SUCCESS")}
     assert len(finished) == 9
     assert finished["ab_srm_check"] < min(finished["ab_variant_metrics"], finished["ab_z_test"])
     assert "free_shipping_banner has a sample ratio mismatch" in caplog.text
@@ -150,8 +163,9 @@ def test_shop_csv_files_become_named_tables(spark, medium_source, tmp_path):
     run("load-shop", tmp_path, tmp_path / "from_csv")
     assert all("from_csv" in spark.table(name).inputFiles()[0] for name in ingest.SHOP_TABLES)
     run("load-shop", medium_source, tmp_path / "from_tables")
+    keys = ["table_name", "column_name"]
     loaded, original = (
-        read(tmp_path / out / "control_totals").set_index(["table_name", "column_name"]).sort_index()
+        read(tmp_path / out / "control_totals").set_index(keys).sort_index()
         for out in ("from_csv", "from_tables")
     )
     figures = ["row_count", "text_length", "earliest", "latest"]

@@ -36,10 +36,12 @@ def awkward_series():
     }
 
 
-def test_exact_quantiles_equal_numpy(spark):
+@pytest.mark.parametrize("partitions", [1, 150])
+def test_exact_quantiles_equal_numpy(spark, partitions):
     series = awkward_series()
     rows = [(name, value) for name, values in series.items() for value in [*values.tolist(), None]]
     values = small_table(spark, [*rows, ("all null", None)], "series string, value double")
+    values = values.repartitionByRange(partitions, "value")
     fractions = [Fraction(0), Fraction(1, 5), Fraction(1, 4), Fraction(1, 2), Fraction(1)]
     found = by_key(exact_quantiles(values, fractions), "series")
     assert found.keys() == series.keys()

@@ -51,7 +51,8 @@ def test_recency_counts_whole_days_and_only_real_sales(spark):
         {"customer_id": 3, "invoice_date": "2024-09-09", "invoice": "C1"},
         {"customer_id": None, "invoice_date": "2024-09-09"},
     ]
-    lines = make_table(spark, "retail_lines", rows, invoice="1", description="", quantity=2, price=1.5)
+    sale = {"invoice": "1", "description": "", "quantity": 2, "price": 1.5}
+    lines = make_table(spark, "retail_lines", rows, **sale)
     found = rfm.rfm_by_customer(rfm.clean_lines(lines))
     assert sorted(found.collect()) == [(1, 1, 1, 3.0), (2, 2, 2, 9.0)]
     assert rfm.cleaning_summary(lines).first() == (2, 4, 2)

@@ -12,8 +12,8 @@ from tallyfold import session
 from tallyfold.sources.csv_files import write_csv
 from tallyfold.sources.incremental import BatchedTable, KeyedTable
 from tallyfold.sources.outputs import OutputFolder
-from tallyfold.sources.schemas import SCHEMAS
-from tallyfold.sources.tables import load_table, small_table
+from tallyfold.sources.schemas import CARD_COMPONENTS, SCHEMAS
+from tallyfold.sources.tables import ID_TYPE_SETTING, load_table, small_table
 from tests.support import assert_same_rows, make_table
 
 # Made up for the test: comments that a careless CSV dialect would damage.
@@ -62,6 +62,29 @@ def test_csv_from_another_tool_is_parsed(spark, tmp_path):
     )
 
 
+def test_headings_are_matched_by_name_and_ids_may_be_text(spark, tmp_path):
+    heading = "Customer State,zip.code,customerID,CustomerUniqueId,customer_city"
+    (tmp_path / "shop_customers.csv").write_text(f"\ufeff{heading}\nSP,123,0a-f1,9e,Springfield\n")
+    with session.temporary_settings(spark, {ID_TYPE_SETTING: "string"}):
+        found = load_table(spark, str(tmp_path), "shop_customers")
+    assert found.columns == list(SCHEMAS["shop_customers"])
+    assert found.collect() == [("0a-f1", "9e", "Springfield", "SP", None)]
+
+
+def test_a_card_export_needs_no_payment_id(spark, tmp_path):
+    headings = ["Time", *map(str.upper, CARD_COMPONENTS), "Amount", "Class"]
+    lines = [",".join(f'"{name}"' for name in headings), ",".join(["7", *["0.5"] * 29, '"1"'])]
+    (tmp_path / "cards.csv").write_text("\n".join(lines))
+    found = load_table(spark, f"{tmp_path}/cards.csv", "card_payments")
+    assert found.collect() == [(None, 7, *[0.5] * 29, 1)]
+
+
+def test_a_missing_column_is_named(spark, tmp_path):
+    (tmp_path / "ab_test_assignments.csv").write_text("user_id,test_name,assigned_at\n")
+    with pytest.raises(ValueError, match="lacks the columns test_variant"):
+        load_table(spark, str(tmp_path), "ab_test_assignments")
+
+
 def test_a_malformed_value_fails_the_read(spark, tmp_path):
     # Deliberately corrupted for the test.
     (tmp_path / "chargebacks.csv").write_text(",".join(SCHEMAS["chargebacks"]) + "\n1,two,3,0,\n")

@@ -36,7 +36,8 @@ def run(spark, tmp_path):
 
         for step in zip(*steps.values(), strict=True):
             for name, rows in zip(steps, step, strict=True):
-                make_table(spark, name, rows).coalesce(1).write.parquet(f"{tmp_path}/{name}", "append")
+                arrivals = make_table(spark, name, rows).coalesce(1)
+                arrivals.write.parquet(f"{tmp_path}/{name}", mode="append")
             commits = Path(resume().path("checkpoint")) / "commits"
             last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
             for name in (f"{last}", f".{last}.crc"):
@@ -66,7 +67,8 @@ def test_drift_equals_the_backfill_whatever_the_arrival_order(spark, run):
         for _ in range(300)
     ]
     history = drift.drift_history(make_table(spark, "account_transactions", rows))
-    latest = {row[0]: row for row in history.dropna(subset="account_id").sort("week_start").collect()}
+    latest = {row["account_id"]: row for row in history.orderBy("week_start").collect()}
+    del latest[None]
     found = run(fraud.ThresholdDrift, {"account_transactions": [rows[n::3] for n in range(3)]})
     assert_same_rows(found, list(latest.values()))
 
