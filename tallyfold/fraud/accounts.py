@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyfold.fraud.alerts import FALSE_POSITIVE
 from tallyfold.functions.columns import flag
 from tallyfold.functions.dates import look_back
-from tallyfold.functions.numbers import cents, denoised, percent, total
+from tallyfold.functions.numbers import cents, denoised, percent, sums, total
 from tallyfold.operators.joins import join_totals
 from tallyfold.operators.reshape import stack
 from tallyfold.session import materialize
@@ -98,7 +98,7 @@ def account_watchlist(
             F.sum("is_fraud").alias("fraud_transactions"),
             disputed.alias("disputed_transactions"),
             percent(disputed, F.count("*")).alias("dispute_rate_pct"),
-            *[total(name).alias(name) for name in ("alerts", "false_positives", "open_cases")],
+            *sums("alerts", "false_positives", "open_cases"),
         )
     )
     return _with_anomaly_flag(accounts, "dispute_rate_pct").where(F.col("anomaly_flag") != NORMAL)

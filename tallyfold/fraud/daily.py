@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import days_crossed, look_back
-from tallyfold.functions.numbers import percent, ratio, total
+from tallyfold.functions.numbers import percent, ratio, sums, total
 from tallyfold.operators.reshape import stack
 from tallyfold.session import materialize
 from tallyfold.sources.incremental import KeyedTable
@@ -85,7 +85,7 @@ class DailyKpiTable:
             stack([added, self._table.lookup(added, batch_id)])
             .groupBy("report_date")
             .agg(
-                *[F.sum(name).alias(name) for name in COUNTERS],
+                *sums(*COUNTERS),
                 F.max("loaded_through").alias("loaded_through"),
                 F.lit(not is_first_build).alias("refreshed"),
             )

@@ -50,6 +50,11 @@ def total(amount: ColumnOrName) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the :func:`total` of each column under its own name."""
+    return [total(name).alias(name) for name in names]
+
+
 def denoised(value: ColumnOrName) -> Column:
     """Drop floating-point noise, so that a value exactly on a limit is not taken to exceed it."""
     return F.round(value, 9)

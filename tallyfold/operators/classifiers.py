@@ -20,14 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.binning import BINS
+from tallyfold.operators.layout import spread_evenly
 from tallyfold.operators.splitting import SEED
 from tallyfold.session import materialize
 from tallyfold.sources.tables import small_table
 
-# Training rows are spread over a few small partitions first, then over as many large as needed.
-SMALL_PARTITION_ROWS, MAX_SMALL_PARTITIONS = 4_000, 8
-LARGE_PARTITION_ROWS = 500_000
-
 # MLlib grows no tree deeper than 30. The least share of the total weight in a leaf limits a tree
 # to 10,000 leaves, which bounds the model that is sent to the executors whatever the input size.
 MAX_TREE_DEPTH = 30
@@ -55,14 +52,10 @@ class TrainingSet:
         """
         if not size:
             raise ValueError("there are no rows to train on")
-        partitions = max(
-            min(math.ceil(size / SMALL_PARTITION_ROWS), MAX_SMALL_PARTITIONS),
-            math.ceil(size / LARGE_PARTITION_ROWS),
-        )
+        named = drawn.select("draw", features.alias("features"), label, weight.alias("weight"))
         rows = (
-            drawn.select("draw", features.alias("features"), label, weight.alias("weight"))
-            .repartition(partitions, "draw")
-            .sortWithinPartitions("draw")
+            spread_evenly(named, size, "draw")
+            .sortWithinPartitions("draw", "features")
             .select(
                 array_to_vector("features").alias("features"),
                 F.col(label).cast("double").alias("label", metadata=TWO_CLASSES),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.bands import grid_step
 from tallyfold.functions.columns import as_rows
 from tallyfold.functions.formats import count_text, decimal_text, percent_text
-from tallyfold.functions.numbers import ratio, ratio_or_zero, total
+from tallyfold.functions.numbers import ratio, ratio_or_zero, sums
 from tallyfold.operators.reshape import name_value_rows, with_every_number
 from tallyfold.operators.running import SLICE, range_slices
 from tallyfold.operators.sketches import limit_partial_sketches, quantile_estimates
@@ -97,12 +97,10 @@ def roc_auc(scored: DataFrame) -> DataFrame:
         range_slices(by_score, ["score"])
         .withColumn("wins", _wins([SLICE], "score", tie_credit=0.5))
         .groupBy(SLICE)
-        .agg(*[F.sum(name).alias(name) for name in ("positives", "negatives", "wins")])
+        .agg(*sums("positives", "negatives", "wins"))
     )
     return by_slice.withColumn("wins", F.col("wins") + _wins([], SLICE, tie_credit=0.0)).agg(
-        total("positives").alias("positives"),
-        total("negatives").alias("negatives"),
-        _share_won().alias("roc_auc"),
+        *sums("positives", "negatives"), _share_won().alias("roc_auc")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.columns import lookup
 from tallyfold.functions.numbers import cents, percent
 from tallyfold.operators.kmeans import Clustering, fit_kmeans
+from tallyfold.operators.layout import spread_evenly
 from tallyfold.operators.pca import PrincipalAxes
 from tallyfold.operators.silhouette import silhouettes
 from tallyfold.segmentation import rfm
@@ -38,7 +39,8 @@ FEW_INVOICES, MANY_INVOICES = 2, 10
 
 def customer_points(lines: DataFrame) -> DataFrame:
     """Every customer's measures and scaled point, stored for the passes of clustering."""
-    return materialize(rfm.with_points(rfm.rfm_by_customer(rfm.clean_lines(lines))))
+    customers = rfm.rfm_by_customer(rfm.clean_lines(lines))
+    return materialize(spread_evenly(rfm.with_points(customers), customers.count(), "customer_id"))
 
 
 def fit_segments(points: DataFrame, segments: int = SEGMENTS) -> Clustering:

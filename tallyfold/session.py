@@ -19,7 +19,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Settings that can only be chosen when Spark starts. Beyond 2,000 shuffle partitions Spark
+# averages block sizes, which would hide a hot key unless skewed blocks are recorded accurately.
 STARTUP_SETTINGS = {
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -13,7 +13,8 @@ from tallyfold.cards.models import score_payments
 from tallyfold.fraud import daily, drift
 from tallyfold.fraud.accounts import chargeback_totals
 from tallyfold.fraud.alerts import sla_breaches
-from tallyfold.functions.numbers import percent, ratio, total
+from tallyfold.functions.numbers import percent, ratio, sums, total
+from tallyfold.operators.joins import join_totals
 from tallyfold.operators.reshape import stack
 from tallyfold.session import materialize
 from tallyfold.sources.incremental import BatchedTable, KeyedTable
@@ -62,7 +63,7 @@ class ThresholdDrift(StreamJob):
             stack([earlier, arrived])
             .repartition("account_id")
             .groupBy("account_id", "week_start")
-            .agg(*[F.sum(name).alias(name) for name in ("total_txns", "fraud_txns")])
+            .agg(*sums("total_txns", "fraud_txns"))
             .groupBy("account_id")
             .agg(F.slice(latest_first, 1, drift.BASELINE_WEEKS + 1).alias("weeks"))
         )
@@ -111,6 +112,8 @@ class ChargebackRates(StreamJob):
     chargebacks that one batch brought for a transaction id.
     """
 
+    DISPUTE_FIGURES = ("chargebacks", "charged", "recovered")
+
     def start(self, transactions: DataFrame, chargebacks: DataFrame) -> StreamingQuery:
         """Add each batch's new transactions and new matches to their accounts."""
         events = stack(
@@ -136,29 +139,39 @@ class ChargebackRates(StreamJob):
     def _merge(self, events: DataFrame, batch_id: int) -> None:
         arrived = events.groupBy("transaction_id", "account_id").agg(*chargeback_totals())
         known = record_and_recall(self._ledger, arrived, batch_id, ["transaction_id"])
-        links = (
-            known.where(F.col("account_id").isNotNull())
-            .groupBy("transaction_id", "account_id")
-            .agg(F.bool_and("is_new").alias("new_link"))
-        )
-        dispute_sums = [total(name).alias(name) for name in ("chargebacks", "charged", "recovered")]
-        disputes = (
-            known.where(F.col("account_id").isNull())
-            .groupBy("transaction_id", "is_new")
-            .agg(*dispute_sums)
-        )
-        matches = links.join(disputes, "transaction_id").where(F.col("new_link") | F.col("is_new"))
-        new_transactions = links.where("new_link").withColumn("transactions", F.lit(1))
-        sums = [total("transactions").alias("transactions"), *dispute_sums]
-        gains = materialize(stack([matches, new_transactions]).groupBy("account_id").agg(*sums))
+        gains = materialize(self._gains(known))
         accounts = (
             stack([gains, self._accounts.lookup(gains, batch_id)])
             .groupBy("account_id")
-            .agg(*sums)
+            .agg(*sums("transactions", *self.DISPUTE_FIGURES))
             .withColumn("chargeback_rate_pct", percent("chargebacks", "transactions"))
         )
         self._accounts.upsert(accounts, batch_id)
 
+    def _gains(self, known: DataFrame) -> DataFrame:
+        """Per account: new transactions with all their chargebacks, and others' new ones."""
+        of_account = F.col("account_id").isNotNull()
+        transactions = (
+            known.where(of_account)
+            .groupBy("transaction_id", "account_id")
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        new = [total(F.when(F.col("is_new"), F.col(n))).alias(n) for n in self.DISPUTE_FIGURES]
+        disputes = (
+            known.where(~of_account)
+            .groupBy("transaction_id")
+            .agg(F.struct(*sums(*self.DISPUTE_FIGURES)).alias("all"), F.struct(*new).alias("new"))
+        )
+        gained = F.when(F.col("is_new"), F.col("all")).otherwise(F.col("new"))
+        return (
+            join_totals(transactions, disputes, "transaction_id")
+            .groupBy("account_id")
+            .agg(
+                F.count_if("is_new").alias("transactions"),
+                *[total(gained[name]).alias(name) for name in self.DISPUTE_FIGURES],
+            )
+        )
+
     @property
     def _ledger(self) -> BatchedTable:
         schema = """

@@ -14,6 +14,7 @@ from tallyfold.commerce.orders import CHANNEL
 from tallyfold.fraud import queries as fraud
 from tallyfold.functions.dates import DEFAULT_AS_OF
 from tallyfold.sources.tables import load_table
+from tallyfold.sqltext import defining_sql
 from tests.support import by_key, pairwise_auc, run_sql
 
 
@@ -37,21 +38,7 @@ def test_funnel_estimates_ignore_repeats_and_row_order(spark, large_source):
 
 
 def test_active_buyers_from_daily_sketches(spark, large_source, tmp_path):
-    exact = run_sql(
-        large_source,
-        """
-        SELECT kind, start, count(*), count(DISTINCT customer_unique_id)
-        FROM (
-            SELECT customer_unique_id, order_purchase_timestamp AS bought,
-                   unnest(['week', 'month', 'all']) AS kind,
-                   unnest([date_trunc('week', bought), date_trunc('month', bought),
-                           min(bought) OVER ()])::DATE AS start
-            FROM shop_orders LEFT JOIN shop_customers USING (customer_id)
-            WHERE order_status = 'delivered'
-        )
-        GROUP BY ALL
-        """,
-    ).fetchall()
+    exact = run_sql(large_source, defining_sql("commerce", "exact_active_buyers")).fetchall()
     estimates = commerce.active_buyers(spark, large_source, str(tmp_path))
     assert all("daily_buyer_sketches" in file for file in estimates.inputFiles())
     found = by_key(estimates, "period_type", "period_start")
