@@ -1,4 +1,4 @@
-"""Train and judge fraud models on card payments. Test rows never influence a fit.
+"""Train and evaluate fraud models on card payments. Test rows never influence a fit.
 
 Preparing a model's input scans the distinct payments several times, so pass them materialized.
 """

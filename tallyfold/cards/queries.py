@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from tallyfold.cards.models import ModelInput
 from tallyfold.operators import classifiers, evaluation, profiling, splitting
 from tallyfold.session import materialize
 from tallyfold.sources.outputs import OutputFolder
+from tallyfold.sources.schemas import CARD_COMPONENTS
 from tallyfold.sources.tables import load_table
 
-SPLIT_COLUMNS = ("payment_id", "time_s", "amount", quality.LABEL, "split_name")
+SPLIT_COLUMNS = ("payment_id", "time_s", "amount", quality.LABEL)
+MODEL_COLUMNS = (*SPLIT_COLUMNS, *CARD_COMPONENTS)
 
 
 def quality_report(spark: SparkSession, source: str) -> DataFrame:
@@ -47,18 +51,17 @@ def approximate_quartiles(spark: SparkSession, source: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, source: str) -> DataFrame:
     """The labelled payments, split 80/20 within each class."""
-    return models.split_payments(_usable(spark, source)).select(*SPLIT_COLUMNS)
+    return _split(spark, source, SPLIT_COLUMNS).drop("draw")
 
 
 def training_features(spark: SparkSession, source: str) -> DataFrame:
     """Standardised time and amount and the class weights, learned from training rows only."""
-    rows = _model_input(spark, source).rows
-    return rows.select(*SPLIT_COLUMNS, *models.SCALED.values(), "class_weight")
+    return ModelInput.of(_split(spark, source, SPLIT_COLUMNS)).rows.drop("draw")
 
 
 def logistic_coefficients(spark: SparkSession, source: str) -> DataFrame:
     """The coefficients of the class-balanced logistic baseline, fitted on all labelled payments."""
-    drawn = models.drawn_payments(_usable(spark, source))
+    drawn = _drawn(spark, source, MODEL_COLUMNS)
     data = ModelInput.of(drawn.withColumn("split_name", F.lit(splitting.TRAIN)))
     return models.coefficients(spark, classifiers.fit_logistic(data.training_set))
 
@@ -112,9 +115,15 @@ def _payments(spark: SparkSession, source: str) -> DataFrame:
     return load_table(spark, source, "card_payments")
 
 
-def _usable(spark: SparkSession, source: str) -> DataFrame:
-    return materialize(quality.labelled(distinct_payments(spark, source)))
+def _drawn(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
+    """The usable payments with their draw, storing only the columns that later passes need."""
+    drawn = models.drawn_payments(distinct_payments(spark, source))
+    return materialize(drawn.select(*columns, "draw"))
+
+
+def _split(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
+    return splitting.stratified_split(_drawn(spark, source, columns), quality.LABEL)
 
 
 def _model_input(spark: SparkSession, source: str) -> ModelInput:
-    return ModelInput.of(models.split_payments(_usable(spark, source)))
+    return ModelInput.of(_split(spark, source, MODEL_COLUMNS))

@@ -46,7 +46,7 @@ def training_rows(split: DataFrame) -> DataFrame:
 
 
 def held_out_rows(split: DataFrame) -> DataFrame:
-    """The rows that are kept for judging a model."""
+    """The rows that are kept for evaluating a model."""
     return split.where(F.col("split_name") == TEST)
 
 

@@ -14,7 +14,10 @@ TELLING_ATTRIBUTES = ("contract", "internet_service", "senior_citizen")
 
 
 def run(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table's profile and the churn rates, and return the key findings."""
+    """Profile the subscribers and their churn.
+
+    Writes the table's profile and the churn rates by group, and returns the key findings.
+    """
     out = OutputFolder.for_job(spark, out_dir, "churn-exploration")
     raw = load_table(spark, source, "telco_customers")
     findings, _ = run_together(

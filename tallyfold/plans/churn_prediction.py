@@ -17,7 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def run(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
-    """Write the data overview, the model and its reports, and return the metrics summary."""
+    """Train, evaluate and save the churn model.
+
+    Writes the data overview, the model and its reports, and returns the metrics summary.
+    """
     out = OutputFolder.for_job(spark, out_dir, "churn-prediction")
     raw = load_table(spark, source, "telco_customers")
     split = model.split_subscribers(subscribers.clean(raw))

@@ -25,7 +25,10 @@ def run(
     as_of: datetime = DEFAULT_AS_OF,
     test_name: str = DEFAULT_TEST,
 ) -> DataFrame:
-    """Write each report as a table of its own, and return the rows read back from each."""
+    """Publish the nine shop and experiment reports.
+
+    Writes each as a table of its own, and returns the number of rows read back from each.
+    """
     out = OutputFolder.for_job(spark, out_dir, "commerce-reports")
     shop, experiment = run_together(
         spark,

@@ -17,7 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def run(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
-    """Write the sweep, the projection, the profiles and the customers; return the customers."""
+    """Sort the retail customers into five named segments.
+
+    Writes the sweep, the projection, the profiles and the customers, and returns the customers.
+    """
     out = OutputFolder.for_job(spark, out_dir, "customer-segmentation")
     lines = load_table(spark, source, "retail_lines")
     points = segments.customer_points(lines)

@@ -17,7 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def run(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
-    """Export orders, cohort retention, the heat map and the monthly KPIs; return the last."""
+    """Export orders, cohort retention and monthly KPIs for the dashboard.
+
+    Returns the monthly KPIs as read back from their file.
+    """
     out = OutputFolder.for_job(spark, out_dir, "dashboard-export")
     inputs = {name: load_table(spark, source, name) for name in ORDER_TABLES}
     master = materialize(orders.order_master(*inputs.values()).select(*orders.DASHBOARD_COLUMNS))

@@ -17,7 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def run(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
-    """Write the data and model reports, and return the forest's KPI summary."""
+    """Train and evaluate the card fraud models.
+
+    Writes the data and model reports, and returns the forest's KPI summary.
+    """
     out = OutputFolder.for_job(spark, out_dir, "fraud-detection")
     counted = materialize(quality.count_copies(load_table(spark, source, "card_payments")))
     payments = counted.drop("copies")

@@ -23,7 +23,10 @@ REPORTS = {
 def run(
     spark: SparkSession, source: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Write each report as a table of its own, and return the rows read back from each."""
+    """Publish the five fraud operations reports.
+
+    Writes each as a table of its own, and returns the number of rows read back from each.
+    """
     out = OutputFolder.for_job(spark, out_dir, "fraud-monitoring")
     reports = {name: report(spark, source, as_of) for name, report in REPORTS.items()}
     return row_counts(out.write_all(tables=reports), "report_name")

@@ -1,4 +1,4 @@
-"""Cluster customers, judge the clusters, and give them business names and profiles."""
+"""Cluster customers, measure the clusters, and give them business names and profiles."""
 
 from __future__ import annotations
 
@@ -58,13 +58,13 @@ def sweep_report(
     points: DataFrame, clusterings: Mapping[int, Clustering], chosen: int = SEGMENTS
 ) -> DataFrame:
     """Inertia and mean silhouette for each k; both null unless distinct points outnumber k."""
-    judged = {k: clustering for k, clustering in clusterings.items() if clustering.has_spread}
+    scored = {k: clustering for k, clustering in clusterings.items() if clustering.has_spread}
     means = {}
-    if judged:
-        averages = points.agg(*map(F.avg, silhouettes(points, list(judged.values())))).first()
-        means = dict(zip(judged, averages, strict=True))
+    if scored:
+        averages = points.agg(*map(F.avg, silhouettes(points, list(scored.values())))).first()
+        means = dict(zip(scored, averages, strict=True))
     rows = [
-        (k, clustering.inertia if k in judged else None, means.get(k), k == chosen)
+        (k, clustering.inertia if k in scored else None, means.get(k), k == chosen)
         for k, clustering in clusterings.items()
     ]
     schema = "k int, inertia double, silhouette double, chosen boolean"

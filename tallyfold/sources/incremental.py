@@ -66,6 +66,8 @@ class BatchedTable:
         typed = [F.col(field.name).cast(field.dataType) for field in self.fields]
         writer = rows.select(*typed, F.lit(batch_id).cast("bigint").alias(BATCH_ID)).write
         if storage.exists(self.spark, f"{path}/_SUCCESS"):
+            if batch_id + 1 < self.next_batch_id():
+                raise ValueError(f"{self.folder} is ahead of batch {batch_id}; was a job reset?")
             # A replayed streaming batch must still be computed, or its state is not committed.
             writer.save(format="noop", mode="append")
         else:

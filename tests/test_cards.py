@@ -135,6 +135,24 @@ def test_tuning_marks_one_best_threshold(spark, medium_source):
     assert sweep["f1_score"].max() >= 0.4
 
 
+def test_both_models_find_a_planted_signal_among_odd_rows(spark):
+    random = np.random.default_rng(8)
+    rows = []
+    for number in range(500):
+        row = dict(zip(CARD_COMPONENTS, random.normal(size=28).tolist(), strict=True))
+        row |= {"payment_id": number // 2, "amount": number - 5.0, LABEL: int(number % 10 == 0)}
+        rows.append(row | {"v3": row["v3"] + 5 * row[LABEL]})
+    odd = [rows[0], rows[1] | {"amount": None}, rows[2] | {LABEL: None}, rows[3] | {LABEL: 2}]
+    payments = make_table(spark, "card_payments", rows + odd, time_s=0)
+    data = ModelInput.of(models.split_payments(payments.distinct()))
+    fitted = models.fit_both(data)
+    for model in fitted.values():
+        labels, scores = zip(*data.held_out_scores(model).collect(), strict=True)
+        assert (len(labels), sum(labels)) == (100, 10)
+        assert pairwise_auc(labels, scores) > 0.95
+    assert models.strongest_signals(spark, fitted[models.FOREST]).first()["feature_name"] == "v3"
+
+
 def test_without_any_fraud_the_forest_scores_zero_and_the_baseline_refuses(spark):
     rows = [{"payment_id": number, "time_s": number, "amount": 1.0} for number in range(10)]
     usual = {LABEL: 0, **dict.fromkeys(CARD_COMPONENTS, 0.0)}

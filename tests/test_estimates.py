@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.cards import queries as cards
-from tallyfold.commerce import funnel
+from tallyfold.commerce import buyers, funnel
 from tallyfold.commerce import queries as commerce
-from tallyfold.commerce.orders import CHANNEL
+from tallyfold.commerce.orders import CHANNEL, PERSON, PURCHASED
 from tallyfold.fraud import queries as fraud
 from tallyfold.functions.dates import DEFAULT_AS_OF
-from tallyfold.sources.tables import load_table
+from tallyfold.operators import profiling, tiers
+from tallyfold.sources.tables import load_table, small_table
 from tallyfold.sqltext import defining_sql
-from tests.support import by_key, pairwise_auc, run_sql
+from tests.support import by_key, make_table, pairwise_auc, run_sql
 
 
 def test_funnel_estimates(spark, large_source):
@@ -83,3 +86,36 @@ def test_review_queue_tiers(spark, large_source):
         lower = queue["fraud_score"][queue["tier_order"] <= tier]
         assert len(lower) / len(queue) >= tier / 5 - 0.001
         assert (lower < lower.max()).sum() / len(queue) <= tier / 5 + 0.001
+
+
+def test_an_empty_session_id_counts_and_an_unreached_stage_is_zero(spark):
+    rows = [{"session_id": ""}, {"session_id": "", "viewed_product": 1}, {"session_id": "a"}] * 2
+    sessions = make_table(spark, "user_sessions", rows, session_date="2024-05-01")
+    found = funnel.approximate_funnel(sessions, DEFAULT_AS_OF)
+    assert found.collect() == [(None, 6, 2, 1, 0, 0, 0, 0.0)]
+
+
+def test_a_person_counts_once_per_period_and_unknown_buyers_not_at_all(spark):
+    days = {1: "2024-04-30", 2: "2024-05-01", 3: "2024-06-03"}
+    rows = [{"customer_id": account, PURCHASED: day} for account, day in days.items()]
+    orders = make_table(spark, "shop_orders", rows, order_status="delivered")
+    accounts = [{"customer_id": account, PERSON: 7} for account in (1, 2)]
+    sketches = buyers.daily_buyer_sketches(orders, make_table(spark, "shop_customers", accounts))
+    found = by_key(buyers.active_buyers(sketches), "period_type", "period_start")
+    assert found["week", date(2024, 4, 29)][2:] == (2, 1)
+    assert found["month", date(2024, 6, 1)][2:] == (1, 0)
+    assert found["all", date(2024, 4, 30)][2:] == (3, 1)
+
+
+def test_quartile_estimates_of_constant_and_empty_columns(spark):
+    table = small_table(spark, [(2.5, None)] * 3, "constant double, empty double")
+    assert sorted(profiling.approximate_quartiles(table, table.columns).collect()) == [
+        ("constant", 3, *[2.5] * 5),
+        ("empty", 0, *[None] * 5),
+    ]
+
+
+def test_a_hot_score_stays_in_one_approximate_tier(spark):
+    table = small_table(spark, [(0.1,)] * 70 + [(n / 100,) for n in range(20, 50)], "score double")
+    sizes = tiers.with_approximate_tiers(table).groupBy("risk_tier").count()
+    assert dict(sizes.collect()) == {"Low": 70, "Mid-High": 10, "High": 20}

@@ -1,4 +1,4 @@
-"""Whole jobs, run through the command line and judged by the files that they leave."""
+"""Whole jobs, run through the command line and checked by the files that they leave."""
 
 from __future__ import annotations
 
@@ -181,9 +181,24 @@ def test_card_ingest_stores_each_row_once_and_only_warns(medium_source, tmp_path
     assert "check duplicate_rows failed" in caplog.text
 
 
-def test_a_stream_runs_from_the_command_line(medium_source, tmp_path, capsys):
-    landing = tmp_path / "ab_test_assignments"
-    landing.mkdir()
-    shutil.copy(f"{medium_source}/ab_test_assignments.parquet", landing)
-    run("stream-split-monitor", tmp_path, tmp_path / "out")
-    assert "Sample Ratio Mismatch" in capsys.readouterr().out
+def test_a_second_refresh_leaves_the_daily_kpis_unchanged(medium_source, tmp_path):
+    run("refresh-daily-kpis", medium_source, tmp_path)
+    files = sorted(tmp_path.rglob("*.parquet"))
+    run("refresh-daily-kpis", medium_source, tmp_path)
+    assert sorted(tmp_path.rglob("*.parquet")) == files != []
+
+
+@pytest.mark.parametrize("name", [name for name in cli.COMMANDS if name.startswith("stream-")])
+def test_every_stream_runs_from_the_command_line(spark, data_root, tmp_path, name):
+    command, tables = cli.COMMANDS[name], Path(data_root, "sf0.001")
+    for table in command.streamed:
+        (tmp_path / table).mkdir()
+        shutil.copy(tables / f"{table}.parquet", tmp_path / table)
+    for table in command.fixed:
+        shutil.copy(tables / f"{table}.parquet", tmp_path)
+    options = []
+    if "forest" in command.options:
+        run("train-scoring-forest", tables, tmp_path)
+        options = ["--forest", str(tmp_path / "scoring_forest")]
+    run(name, tmp_path, tmp_path / "out", *options)
+    assert not command.job(spark, str(tmp_path / "out")).read().isEmpty()

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tallyfold.operators.kmeans import fit_kmeans
+from tallyfold.operators.pca import PrincipalAxes
 from tallyfold.operators.silhouette import silhouettes
 from tallyfold.segmentation import queries, rfm, segments
 from tallyfold.segmentation.rfm import FEATURES
@@ -122,6 +123,15 @@ def test_principal_axes_equal_the_singular_vectors(spark, source):
     assert np.allclose(projected[["pc1", "pc2"]], points @ axes.T)
 
 
+def test_points_on_a_line_have_one_principal_axis(spark):
+    table = point_table(spark, [[3 * step, -4 * step, 9] for step in (0, 1, 1, 2)])
+    axes = PrincipalAxes.fit(table, FEATURES)
+    assert axes.loadings[0] == pytest.approx([-0.6, 0.8, 0])
+    assert axes.explained_ratios == pytest.approx([1, 0])
+    projected = sorted(table.select(*axes.projections()).collect())
+    assert np.allclose(projected, [(-5, 0), (0, 0), (0, 0), (5, 0)])
+
+
 def test_the_first_matching_rule_names_a_segment(spark):
     means = [(59, 11, 1.0), (151, 20, 9.0), (59, 2, 8.0), (60, 11, 8.0), (150, 2, 8.5)]
     schema = "segment int, recency int, frequency bigint, monetary double"

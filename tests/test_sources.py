@@ -150,6 +150,8 @@ def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_not_doubled(spar
     for _ in range(2):
         table.append(pairs(spark, {"b": 2}), 1)
     assert_same_rows(table.read().collect(), [("a", 1), ("b", 2)])
+    with pytest.raises(ValueError, match="ahead of batch 0"):
+        table.append(pairs(spark, {"c": 3}), 0)
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):

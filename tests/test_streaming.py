@@ -208,3 +208,21 @@ def test_a_late_first_order_moves_a_person_and_empties_their_cells(spark, run):
     fixed = make_table(spark, "shop_customers", accounts)
     found = run(customers.CohortCounts, {"shop_orders": steps}, fixed)
     assert sorted(found) == [("2024-01", 0, 1), ("2024-01", 2, 1), ("2024-01", 3, 1)]
+
+
+def test_a_running_job_keeps_its_table_current(spark, tmp_path):
+    def land(day):
+        rows = make_table(spark, "account_transactions", [{"transaction_time": day}])
+        rows.write.parquet(f"{tmp_path}/account_transactions", mode="append")
+
+    land("2024-05-01")
+    job = fraud.DailyKpis(spark, f"{tmp_path}/job", interval="100 milliseconds")
+    query = job.start(stream_table(spark, str(tmp_path), "account_transactions"))
+    try:
+        query.processAllAvailable()
+        assert job.read().count() == 1
+        land("2024-04-01")
+        query.processAllAvailable()
+        assert job.read().count() == 2
+    finally:
+        query.stop()
