@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -31,11 +32,12 @@ ENCODING_SCHEMA = "layout string"
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Everything needed to score a cleaned subscriber."""
+    """Everything needed to score a cleaned subscriber, and each feature's importance."""
 
     bins: QuantileBins
     encoding: OneHotEncoding
     trees: GBTClassificationModel
+    importances: Sequence[float]
 
     @classmethod
     def fit(cls, split: DataFrame, **boosting: float) -> ChurnModel:
@@ -62,19 +64,30 @@ class ChurnModel:
             LABEL,
             F.col("count") * counts.positive_weight(),
         )
-        return cls(bins, encoding, classifiers.fit_boosted_trees(training, **boosting))
+        trees = classifiers.fit_boosted_trees(training, **boosting)
+        return cls(bins, encoding, trees, classifiers.boosting_importances(trees, training))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> ChurnModel:
         """The model that was saved in ``folder``."""
         stored = folder.spark.read.schema(ENCODING_SCHEMA).parquet(folder.path(ENCODING_FOLDER))
         layout = json.loads(stored.first()[0])
-        trees = GBTClassificationModel.load(folder.path(TREES_FOLDER))
-        return cls(QuantileBins(**layout["bins"]), OneHotEncoding(**layout["encoding"]), trees)
+        return cls(
+            QuantileBins(**layout["bins"]),
+            OneHotEncoding(**layout["encoding"]),
+            GBTClassificationModel.load(folder.path(TREES_FOLDER)),
+            layout["importances"],
+        )
 
     def save(self, folder: OutputFolder) -> None:
         """Store the trees and their encoding, replacing an earlier model."""
-        layout = json.dumps({"bins": asdict(self.bins), "encoding": asdict(self.encoding)})
+        layout = json.dumps(
+            {
+                "bins": asdict(self.bins),
+                "encoding": asdict(self.encoding),
+                "importances": self.importances,
+            }
+        )
         folder.write_table(ENCODING_FOLDER, small_table(folder.spark, [(layout,)], ENCODING_SCHEMA))
         self.trees.write().overwrite().save(folder.path(TREES_FOLDER))
 
@@ -85,13 +98,11 @@ class ChurnModel:
 
     def importance_share(self, category: str) -> float:
         """The share of the split gain that all indicators of one category column hold."""
-        importances = self.trees.featureImportances.toArray()
-        return float(importances[self.encoding.positions(category)].sum())
+        return sum((self.importances[place] for place in self.encoding.positions(category)), 0.0)
 
     def top_features(self, spark: SparkSession, count: int = 12) -> DataFrame:
         """The features with the most split gain, beside the share that the contract type holds."""
-        importances = self.trees.featureImportances.toArray()
-        top = classifiers.top_features(spark, self.encoding.feature_names, importances, count)
+        top = classifiers.top_features(spark, self.encoding.feature_names, self.importances, count)
         return top.withColumn("contract_share", F.lit(self.importance_share("contract")))
 
 

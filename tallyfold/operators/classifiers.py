@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -33,6 +34,9 @@ MIN_LEAF_SHARE = 1e-4
 # Tells MLlib the number of classes, which saves it a scan and holds even if one class is absent.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# MLlib's boosting loss, twice the log loss, before any tree has been added.
+UNINFORMED_LOSS = 2 * math.log(2)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -115,6 +119,19 @@ def fit_boosted_trees(
     ).fit(training.rows)
 
 
+def boosting_importances(model: GBTClassificationModel, training: TrainingSet) -> list[float]:
+    """Each feature's share of the split gain, measured in training loss.
+
+    MLlib applies the first tree in full and the others at the learning rate, yet its own
+    importances add up their gains alike, which understates the strongest features. Here each
+    tree's gains count by the loss that the tree removed.
+    """
+    losses = [UNINFORMED_LOSS, *model.evaluateEachIteration(training.rows)]
+    by_tree = np.array([tree.featureImportances.toArray() for tree in model.trees])
+    gains = np.maximum(-np.diff(losses), 0) @ by_tree
+    return (gains / (gains.sum() or 1.0)).tolist()
+
+
 def with_score(
     rows: DataFrame, model: ProbabilisticClassificationModel, features: Column
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,7 +69,7 @@ def test_merging_equal_profiles_leaves_the_fit_unchanged(split, fitted):
     trees = classifiers.fit_boosted_trees(unmerged, trees=FEW_TREES)
     assert_same_rows(
         model.churn_scores(split, fitted).collect(),
-        model.churn_scores(split, ChurnModel(fitted.bins, fitted.encoding, trees)).collect(),
+        model.churn_scores(split, replace(fitted, trees=trees)).collect(),
     )
 
 
@@ -106,3 +108,15 @@ def test_the_contract_share_sums_its_indicators(spark, fitted):
     of_contract = ranked["importance"][ranked["feature_name"].str.startswith("contract_")]
     assert ranked["importance"].sum() == pytest.approx(1)
     assert ranked["contract_share"][0] == pytest.approx(of_contract.sum())
+
+
+def test_what_the_first_tree_learns_keeps_its_importance(spark):
+    """The contract moves churn by 60 points and being senior by 20; stumps learn them in turn."""
+    rows = []
+    for contract, usual_leavers in (("Month-to-month", 70), ("Two year", 10)):
+        for senior in (0, 1):
+            group = {"contract": contract, "senior_citizen": senior}
+            leavers = usual_leavers + 20 * senior
+            rows += [{**group, "churn": "Yes"}] * leavers + [group] * (100 - leavers)
+    split = model.split_subscribers(subscribers.clean(telco(spark, rows)))
+    assert ChurnModel.fit(split, trees=20, depth=1).importance_share("contract") > 0.8
