@@ -81,9 +81,9 @@ def record_and_recall(
 
     ``is_new`` tells the two apart. This matches two streams across any delay. A stream-stream join
     would keep every row in state for good, with all rows of a hot key in one task. The first key
-    should rise with time: its range is pushed into the scan and skips the ledger's older files.
+    should rise with time: the ledger is sorted by it, and its range lets the scan skip older rows.
     """
-    arrived = ledger.append(arrived, batch_id)
+    arrived = ledger.append(arrived.sortWithinPartitions(*keys), batch_id)
     lowest, highest = arrived.agg(F.min(keys[0]), F.max(keys[0])).first()
     earlier = (
         ledger.read(before=batch_id)
