@@ -15,7 +15,7 @@ from tallyfold.functions.columns import as_rows
 from tallyfold.functions.formats import count_text, decimal_text, percent_text
 from tallyfold.functions.numbers import ratio, ratio_or_zero, sums
 from tallyfold.operators.reshape import name_value_rows, with_every_number
-from tallyfold.operators.running import SLICE, range_slices
+from tallyfold.operators.running import SLICE, range_slices, task_per_slice
 from tallyfold.operators.sketches import limit_partial_sketches, quantile_estimates
 
 # Decision thresholds in hundredths: 0.10, 0.11, ..., 0.89.
@@ -94,7 +94,7 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     """
     by_score = scored.groupBy("score").agg(*_class_counts())
     by_slice = (
-        range_slices(by_score, ["score"])
+        task_per_slice(range_slices(by_score, ["score"]))
         .withColumn("wins", _wins([SLICE], "score", tie_credit=0.5))
         .groupBy(SLICE)
         .agg(*sums("positives", "negatives", "wins"))
@@ -108,7 +108,7 @@ def approximate_roc_auc(scored: DataFrame, by: str) -> DataFrame:
     """Exact class counts and the ROC-AUC within 0.005 for each group, from one scan.
 
     Each class is replaced by evenly spaced quantiles of its scores. That moves its distribution
-    function by at most 0.0015 anywhere, whatever the scale of the scores and however many tie.
+    function by at most 0.002 anywhere, whatever the scale of the scores and however many tie.
     """
     fractions = [(index + 0.5) / STAND_INS for index in range(STAND_INS)]
     stand_ins = (

@@ -70,7 +70,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approximate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count and extremes with quartiles within 0.05% in rank, from one scan."""
+    """Exact count and extremes with quartiles within 0.1% in rank, from one scan."""
     summary = (
         long_form(limit_partial_sketches(rows), columns, "double")
         .groupBy("series")

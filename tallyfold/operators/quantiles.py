@@ -14,17 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.running import running_total
-from tallyfold.operators.sketches import (
-    QUANTILE_ACCURACY,
-    limit_partial_sketches,
-    quantile_estimates,
-)
+from tallyfold.operators.sketches import limit_partial_sketches, quantile_estimates
 from tallyfold.session import materialize
 
-# A bracket reaches this share of the rows to each side of its position: four times the sketch's
-# guaranteed error. In a series of fewer than QUANTILE_ACCURACY values that is too few rows to
-# cover both neighbours of the position, so the bracket is the whole series.
-MARGIN = 4 / QUANTILE_ACCURACY
+# A bracket reaches this share of the rows to each side of its position, about six times the
+# sketch's error bound. In a short series that is too few rows to cover both neighbours of the
+# position, so its bracket is the whole series.
+MARGIN = 0.002
+SHORT_SERIES = 2000
 
 
 def exact_quantiles(
@@ -65,7 +62,7 @@ def _brackets(fractions: Sequence[Fraction]) -> Column:
     """Aggregate: the low and the high end of each fraction's bracket, in turn."""
     ends = [min(max(fraction + side, 0), 1) for fraction in fractions for side in (-MARGIN, MARGIN)]
     whole_series = F.array(*[F.min("value"), F.max("value")] * len(fractions))
-    is_short = F.count("*") < QUANTILE_ACCURACY
+    is_short = F.count("*") < SHORT_SERIES
     return F.when(is_short, whole_series).otherwise(quantile_estimates("value", ends))
 
 

@@ -18,6 +18,12 @@ def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Partition for a window over each slice. Hashing would put several slices into one task."""
+    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(partitions, SLICE)
+
+
 def running_total(
     rows: DataFrame, order: Sequence[str], amount: str, *, restart_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -39,6 +45,6 @@ def running_total(
         .agg(total(amount).alias("own"))
         .select(*section, (F.sum("own").over(across) - F.col("own")).alias("carried"))
     )
-    return sliced.join(F.broadcast(carried), section).select(
+    return task_per_slice(sliced.join(F.broadcast(carried), section)).select(
         *rows.columns, (F.col("carried") + F.sum(amount).over(within)).alias("running_total")
     )

@@ -12,8 +12,9 @@ from tallyfold.functions.columns import ColumnOrName, as_column, double_array
 # 2**14 registers take 8 KB and give a standard error of 0.8%.
 REGISTER_BITS = 14
 
-# A quantile estimate is off by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size is exact up to as many values. Beyond that it takes 200 KB and is
+# within 0.035% in rank 99 times in 100; the odds of three times that error are negligible.
+QUANTILE_SKETCH_SIZE = 8192
 
 MAX_PARTIAL_SKETCHES = 8192
 
@@ -44,4 +45,6 @@ def distinct_estimate(sketch: ColumnOrName) -> Column:
 
 def quantile_estimates(value: ColumnOrName, fractions: Iterable[float]) -> Column:
     """Aggregate: an array with a value close to each quantile, null without values."""
-    return F.percentile_approx(value, double_array(fractions), QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(sketch, double_array(fractions))
+    return F.when(F.count(value) > 0, estimates)

@@ -32,7 +32,7 @@ def with_exact_tiers(scored: DataFrame) -> DataFrame:
 
 
 def with_approximate_tiers(scored: DataFrame) -> DataFrame:
-    """Add ``tier_order`` and ``risk_tier`` by quintiles that are within 0.05% in rank."""
+    """Add ``tier_order`` and ``risk_tier`` by quintiles that are within 0.1% in rank."""
     edges = limit_partial_sketches(scored).agg(quantile_estimates("score", QUINTILES)).first()[0]
     return _with_tiers(scored, edges or [])
 
