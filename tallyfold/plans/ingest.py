@@ -1,4 +1,4 @@
-"""Bring CSV exports of the source systems into typed tables."""
+"""Bring CSV exports of the source systems into typed tables that other jobs can read."""
 
 from __future__ import annotations
 
@@ -13,8 +13,9 @@ from tallyfold.operators.profiling import control_totals
 from tallyfold.operators.reshape import stack
 from tallyfold.plans.fraud_detection import publish_quality_report
 from tallyfold.session import materialize, run_together
+from tallyfold.sources import storage
 from tallyfold.sources.outputs import OutputFolder
-from tallyfold.sources.tables import load_table
+from tallyfold.sources.tables import CATALOG_PREFIX, load_table
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ def load_shop(spark: SparkSession, source: str, out_dir: str | None = None) -> D
 
     Each table also becomes a temporary view under its own name.
     """
-    out = OutputFolder.for_job(spark, out_dir, "shop-load")
+    out = _apart_from(spark, source, out_dir, "shop-load")
     tables = out.write_all(tables={name: load_table(spark, source, name) for name in SHOP_TABLES})
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
@@ -37,7 +38,7 @@ def load_shop(spark: SparkSession, source: str, out_dir: str | None = None) -> D
 
 def ingest_card_payments(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """Check the card payment export, store it without exact copies, and reconcile each class."""
-    out = OutputFolder.for_job(spark, out_dir, "card-ingest")
+    out = _apart_from(spark, source, out_dir, "card-ingest")
     counted = materialize(quality.count_copies(load_table(spark, source, "card_payments")))
     stored, _ = run_together(
         spark,
@@ -56,3 +57,11 @@ def ingest_card_payments(spark: SparkSession, source: str, out_dir: str | None =
             F.sum("amount").alias("total_amount"),
         )
     )
+
+
+def _apart_from(spark: SparkSession, source: str, out_dir: str | None, job: str) -> OutputFolder:
+    """The output folder. Its tables are named like the inputs, which they must not replace."""
+    from_files = not source.startswith(CATALOG_PREFIX)
+    if out_dir and from_files and storage.same_place(spark, source, out_dir):
+        raise ValueError("the output folder must differ from the source")
+    return OutputFolder.for_job(spark, out_dir, job)

@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def same_place(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are equal once both are made absolute."""
+    located = [_locate(spark, path) for path in (one, other)]
+    first, second = (file_system.makeQualified(location) for file_system, location in located)
+    return first.equals(second)
+
+
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders of ``folder`` whose Spark write ran to its end, sorted."""
     file_system, pattern = _locate(spark, f"{folder}/*/_SUCCESS")

@@ -24,8 +24,9 @@ ID_TYPE_SETTING = "spark.tallyfold.idType"
 def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The input table ``name``.
 
-    ``source`` is a folder that holds ``<name>.parquet`` or ``<name>.csv``, the path of the one
-    ``.parquet`` or ``.csv`` input itself, or ``catalog:<database>`` for warehouse tables.
+    ``source`` is a folder that holds ``<name>.parquet``, ``<name>.csv`` or a Parquet folder
+    ``<name>``; the path of the one ``.parquet`` or ``.csv`` input itself; or ``catalog:<database>``
+    for warehouse tables.
     """
     id_type = prepare(spark).conf.get(ID_TYPE_SETTING, "bigint")
     columns = {
@@ -67,7 +68,7 @@ def _table_path(spark: SparkSession, source: str, name: str) -> str:
     suffixes = (".parquet", ".csv")
     if source.endswith(suffixes):
         return source
-    for suffix in suffixes:
+    for suffix in (*suffixes, ""):
         if storage.exists(spark, f"{source}/{name}{suffix}"):
             return f"{source}/{name}{suffix}"
-    raise FileNotFoundError(f"{source} holds neither {name}.parquet nor {name}.csv")
+    raise FileNotFoundError(f"{source} holds no {name}.parquet, {name}.csv or {name}")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfold.cards import queries as cards
 from tallyfold.churn import queries as churn
@@ -10,6 +12,7 @@ from tallyfold.commerce import queries as commerce
 from tallyfold.fraud import queries as fraud
 from tallyfold.plans import churn_exploration, commerce_reports, dashboard_export, fraud_monitoring
 from tallyfold.segmentation import queries as segmentation
+from tallyfold.sources.tables import load_table
 from tallyfold.sqltext import defining_sql
 from tests.support import assert_matches_sql, run_sql
 
@@ -70,6 +73,53 @@ REPORTS = {
     "plans/commerce_report_sizes": commerce_reports.run,
 }
 
+# The reports that join tables, and the keys that may repeat in those tables.
+JOINING_REPORTS = [
+    "fraud/chargeback_anomaly",
+    "fraud/account_watchlist",
+    "commerce/channel_scorecard",
+    "commerce/cohort_counts",
+    "commerce/repeat_buyers_by_channel",
+    "commerce/variant_metrics",
+    "commerce/experiment_readout",
+    "commerce/monthly_kpis",
+    "commerce/seller_delivery",
+    "commerce/seller_scorecard",
+]
+REPEATING_KEYS = {
+    "account_transactions": ["transaction_id", "account_id"],
+    "chargebacks": ["transaction_id"],
+    "fraud_alerts": ["transaction_id"],
+    "user_sessions": ["session_id"],
+    "shop_orders": ["customer_id"],
+    "shop_customers": ["customer_unique_id"],
+    "order_items": ["order_id", "seller_id"],
+    "order_reviews": ["order_id"],
+    "ab_test_assignments": ["user_id"],
+}
+
+
+@pytest.fixture(scope="module")
+def skewed_source(spark, data_root, tmp_path_factory):
+    """A copy of the tables in which one value holds a third of every key that may repeat."""
+    original, folder = f"{data_root}/sf0.001", tmp_path_factory.mktemp("skewed")
+    order = load_table(spark, original, "shop_orders").where("order_status = 'delivered'").first()
+    buyer = order["customer_id"]
+    hot = {"order_id": order["order_id"], "customer_id": buyer, "user_id": buyer, "session_id": "s"}
+    for name, keys in REPEATING_KEYS.items():
+        rows = spark.read.parquet(f"{original}/{name}.parquet")
+        for key in keys:
+            chosen = F.pmod(F.hash(F.lit(key), *rows.columns), F.lit(3)) == 0
+            rows = rows.withColumn(key, F.when(chosen, hot.get(key, 1)).otherwise(F.col(key)))
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", JOINING_REPORTS)
+def test_report_matches_its_sql_with_hot_keys_on_both_sides(spark, skewed_source, name):
+    statement = defining_sql(*name.split("/"))
+    assert_matches_sql(REPORTS[name](spark, skewed_source), skewed_source, statement)
+
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_its_sql(spark, source, name):

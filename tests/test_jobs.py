@@ -14,6 +14,7 @@ from tallyfold.commerce.orders import EXPORT_COLUMNS
 from tallyfold.operators.tiers import RISK_TIERS
 from tallyfold.plans import ingest
 from tallyfold.segmentation.segments import RECOMMENDATIONS
+from tallyfold.sources.tables import load_table
 from tallyfold.sqltext import defining_sql
 from tests.support import run_sql
 
@@ -172,11 +173,16 @@ def test_shop_csv_files_become_named_tables(spark, medium_source, tmp_path):
     pd.testing.assert_frame_equal(loaded[figures], original[figures])
 
 
-def test_card_ingest_stores_each_row_once_and_only_warns(medium_source, tmp_path, caplog):
+def test_an_ingest_will_not_replace_its_own_source(tmp_path):
+    with pytest.raises(ValueError, match="must differ"):
+        run("ingest-cards", tmp_path, f"file:{tmp_path}/")
+
+
+def test_card_ingest_stores_each_row_once_and_only_warns(spark, medium_source, tmp_path, caplog):
     for _ in range(2):
         run("ingest-cards", export_csv(medium_source, "card_payments", tmp_path), tmp_path / "out")
     original = pd.read_parquet(f"{medium_source}/card_payments.parquet").drop_duplicates()
-    stored = read(tmp_path / "out" / "card_payments")
+    stored = load_table(spark, str(tmp_path / "out"), "card_payments").toPandas()
     assert len(stored) == len(original) == len(stored.merge(original))
     assert "check duplicate_rows failed" in caplog.text
 
