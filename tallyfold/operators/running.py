@@ -31,8 +31,8 @@ def running_total(
 
     A window over the whole order would run in one task. Here each range slice is summed on its
     own and gets the total of the slices before it. ``order`` must identify a row, and
-    ``restart_by`` must name a bounded set of groups: the carried totals are broadcast, and there
-    is at most one per slice plus one per group.
+    ``restart_by`` must name a bounded set of non-null groups: the carried totals are broadcast,
+    and there is at most one per slice plus one per group.
     """
     # The slice boundaries are sampled, so both readers must see one and the same cut.
     sliced = materialize(range_slices(rows, [*restart_by, *order]))

@@ -149,14 +149,19 @@ class ChargebackRates(StreamJob):
         self._accounts.upsert(accounts, batch_id)
 
     def _gains(self, known: DataFrame) -> DataFrame:
-        """Per account: new transactions with all their chargebacks, and others' new ones."""
+        """What a batch adds to each account.
+
+        A new transaction brings all chargebacks of its id; a known one brings only the new ones.
+        """
         of_account = F.col("account_id").isNotNull()
         transactions = (
             known.where(of_account)
             .groupBy("transaction_id", "account_id")
             .agg(F.bool_and("is_new").alias("is_new"))
         )
-        new = [total(F.when(F.col("is_new"), F.col(n))).alias(n) for n in self.DISPUTE_FIGURES]
+        new = [
+            total(F.when(F.col("is_new"), F.col(name))).alias(name) for name in self.DISPUTE_FIGURES
+        ]
         disputes = (
             known.where(~of_account)
             .groupBy("transaction_id")
