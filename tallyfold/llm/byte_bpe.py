@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from tallyfold.llm.batches import as_strings, bounds_of, lists, records, sliced_udf
 from tallyfold.llm.corpus import whole_text, with_fields
 
-# The split pattern published with the GPT-2 vocabulary.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern of the GPT-2 vocabulary in its possessive form. It finds the same matches, and
+# takes white space at the end of a chunk without backtracking, however much of it there is.
+SPLIT_PATTERN = (
+    r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+)
 
 # Places that no match of that pattern spans or looks across: before the last white space character
 # ahead of other text, and between a letter or digit and punctuation.
@@ -101,7 +104,8 @@ def decode(rows: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(id_lists: pa.Array) -> pa.Array:
-        found = (vocabulary.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in id_lists)
+        by_row = (row.values for row in id_lists)
+        found = [None if ids is None else vocabulary.decode(ids.to_numpy()) for ids in by_row]
         return pa.array(found, pa.binary())
 
     return rows.withColumn("decoded", decoded("token_ids"))

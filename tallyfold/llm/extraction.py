@@ -21,8 +21,6 @@ from tallyfold.llm.html_examples import page_examples
 from tallyfold.llm.html_features import FEATURES, block_vectors
 
 TRAINING_TASKS = 6
-EXAMPLES_SCHEMA = "array<struct<vectors: binary, labels: binary>>"
-EXAMPLES_TYPE = pa.list_(pa.struct({"vectors": pa.binary(), "labels": pa.binary()}))
 
 
 def fit(
@@ -32,7 +30,7 @@ def fit(
     max_training_blocks: int = 64,
     layouts: int = 1500,
     hidden: int = 24,
-    updates: int = 500,
+    updates: int = 300,
 ) -> lstm.BiLstm | None:
     """Train the labeller on what the markup of some pages gives away; None if all are blank.
 
@@ -45,16 +43,22 @@ def fit(
     layouts_each = layouts // max(sample.count(), 1)
 
     def make_examples(htmls: pa.Array) -> pa.Array:
-        made = (page_examples(html, layouts_each, max_training_blocks) for html in as_strings(htmls))
-        packed = [[(vectors.tobytes(), labels.tobytes()) for vectors, labels in page] for page in made]
-        return pa.array(packed, EXAMPLES_TYPE)
-
-    made = sample.select("priority", sliced_udf(make_examples, EXAMPLES_SCHEMA)("html"))
-    examples = [
-        (np.frombuffer(vectors, np.float32).reshape(-1, FEATURES), np.frombuffer(labels, np.float32))
-        for _, page in sorted(made.collect())
-        for vectors, labels in page
+        packed = [
+            [
+                np.column_stack(example).tobytes()
+                for example in page_examples(html, layouts_each, max_training_blocks)
+            ]
+            for html in as_strings(htmls)
+        ]
+        return pa.array(packed, pa.list_(pa.binary()))
+
+    made = sample.select("priority", sliced_udf(make_examples, "array<binary>")("html")).collect()
+    tables = [
+        np.frombuffer(example, np.float32).reshape(-1, FEATURES + 1)
+        for _, page in sorted(made)
+        for example in page
     ]
+    examples = [(table[:, :-1], table[:, -1]) for table in tables]
     return lstm.train(examples, hidden=hidden, updates=updates) if examples else None
 
 

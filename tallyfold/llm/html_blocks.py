@@ -5,22 +5,22 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements by how they take part in the flow of text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_TAGS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr ul".split()
+    """blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr
+    ul""".split()
 )
-LAYOUT_TAGS = frozenset(
+BLOCK_TAGS = TEXT_TAGS | frozenset(
     """address article aside body center details dialog div fieldset footer form header hgroup html
     legend main menu nav section summary""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+BREAK_TAGS = frozenset(["br", "hr"])
+VOID_TAGS = BREAK_TAGS | frozenset("area base col embed img input link meta source track wbr".split())
+UNSEEN_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
 
 # Elements whose end tag may be left out, by the start tag that then ends them.
 ENDED_BY = {
@@ -51,8 +51,18 @@ DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|tag)[-_]\S*|\b(?:has|no|with|
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Markup that the page breaks off in runs to its end, as in a browser. Nothing here backtracks.
+MARKUP = re.compile(
+    r"""<(?: (?P<raw>script|style|textarea|title)(?![^\s/>]) .*? (?:</(?P=raw)\b[^>]*+>|\Z)
+           | (?P<tag>/?[a-z][^\s/>]*+) (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?
+           | !(?=--) .*? (?:-->|\Z)
+           | [!?/] [^>]*+ >? )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """A block-level element. ``is_furniture`` and ``declared`` are inherited along the path."""
 
@@ -94,96 +104,87 @@ class Block(NamedTuple):
 
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space collapsed."""
-    parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
-    return parser.blocks
-
-
-class _Open(NamedTuple):
+    outline = _Outline()
+    first, *rest = MARKUP.split(html)
+    outline.add_text(first)
+    for tag, attributes, text in zip(rest[1::4], rest[2::4], rest[3::4], strict=True):
+        if tag and tag[0] == "/":
+            outline.close(tag[1:].lower())
+        elif tag:
+            outline.open(tag.lower(), attributes)
+        if text:
+            outline.add_text(text)
+    outline.end_block()
+    return outline.blocks
+
+
+@dataclass(slots=True)
+class _Open:
     tag: str
     element: Element
     is_unseen: bool
     in_link: bool
 
 
-class _BlockParser(HTMLParser):
+class _Outline:
     """Keeps the stack of open elements, mending the usual omitted and stray end tags."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Open("", Element(""), False, False)]
+        self._stack = [_Open("", Element(""), False, False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag, attrs):
-        if tag in VOID_TAGS:
-            if tag in ("br", "hr") and not self._open[-1].is_unseen:
-                self._end_block()
+    def open(self, tag: str, attributes: str) -> None:
+        is_block = tag in BLOCK_TAGS
+        if (is_block or tag in BREAK_TAGS) and not self._stack[-1].is_unseen:
+            self.end_block()
+        if tag in VOID_TAGS or (tag in UNSEEN_TAGS and attributes.endswith("/")):
             return
-        is_block = tag in TEXT_TAGS or tag in LAYOUT_TAGS
-        if is_block and not self._open[-1].is_unseen:
-            self._end_block()
-            while (inner := self._open[-1].element.tag) == "p" or inner in ENDED_BY.get(tag, ()):
-                self.handle_endtag(inner)
-        elif tag == "a":
-            self.handle_endtag(tag)
-        _, element, is_unseen, in_link = self._open[-1]
-        attributes = dict(attrs)
-        is_unseen = is_unseen or tag in UNSEEN_TAGS or _is_hidden(attributes)
-        if is_block and not is_unseen:
-            element = element.child(tag, _name_words(attributes))
-        self._open.append(_Open(tag, element, is_unseen, in_link or "href" in attributes))
+        if tag == "a" or is_block:
+            self.close("p" if is_block else "a")
+        while (inner := self._stack[-1]).element.tag in ENDED_BY.get(tag, ()):
+            self.close(inner.element.tag)
+        names, is_hidden, is_link = _read(attributes) if attributes else (frozenset(), False, False)
+        element = inner.element.child(tag, names) if is_block else inner.element
+        is_unseen = inner.is_unseen or is_hidden or tag in UNSEEN_TAGS
+        self._stack.append(_Open(tag, element, is_unseen, inner.in_link or is_link))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag):
-        if not self._open_tags[tag]:
-            return
-        while True:
-            closed = self._open[-1]
-            if closed.element is not self._open[-2].element:
-                self._end_block()
-            self._open_tags[self._open.pop().tag] -= 1
+    def close(self, tag: str) -> None:
+        while self._open_tags.get(tag):
+            closed = self._stack[-1]
+            if closed.tag in BLOCK_TAGS and not closed.is_unseen:
+                self.end_block()
+            self._open_tags[self._stack.pop().tag] -= 1
             if closed.tag == tag:
                 return
 
-    def handle_data(self, data):
-        inner = self._open[-1]
+    def add_text(self, text: str) -> None:
+        inner = self._stack[-1]
         if not inner.is_unseen:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if inner.in_link else 0
-
-    def parse_marked_section(self, i, report=1):
-        """Skip ``<![...>`` as browsers do. The base class raises an error on unknown keywords."""
-        end = self.rawdata.find(">", i)
-        return end + 1 if end >= 0 else -1
-
-    def close(self):
-        """Drop a tag or comment that the page breaks off in, rather than reading it as text."""
-        if re.match(r"<[a-zA-Z/!?]", self.rawdata):
-            self.rawdata = ""
-        super().close()
-        self._end_block()
-
-    def _end_block(self):
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            self._pieces.append(text := unescape(text))
+            if inner.in_link:
+                self._link_chars += len(text.strip())
+
+    def end_block(self) -> None:
+        if not self._pieces:
+            return
+        if text := " ".join("".join(self._pieces).split()):
             share = min(self._link_chars / len(text), 1.0)
-            self.blocks.append(Block(text, share, self._open[-1].element))
+            self.blocks.append(Block(text, share, self._stack[-1].element))
         self._pieces, self._link_chars = [], 0
 
 
-def _is_hidden(attributes: dict) -> bool:
-    return bool(attributes) and (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+def _read(attributes: str) -> tuple[frozenset[str], bool, bool]:
+    """The words that name an element, whether it is hidden, and whether it is a link."""
+    values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
+    named = " ".join([values[key] for key in ("class", "id", "role", "itemprop") if key in values])
+    words = NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", named)) if named else ()
+    is_hidden = (
+        "hidden" in values
+        or values.get("aria-hidden") == "true"
+        or ("style" in values and bool(HIDING_STYLE.search(values["style"])))
     )
-
-
-def _name_words(attributes: dict) -> frozenset[str]:
-    if not attributes:
-        return frozenset()
-    named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-    return frozenset(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_NAME.sub("", named))))
+    return frozenset(map(str.lower, words)), is_hidden, "href" in values

@@ -47,6 +47,7 @@ ARTICLE_SHAPES = (
     "<table><tr><th>{phrase}</th><td>{text}</td></tr></table>",
     "{text}<br>",
 )
+FURNITURE_REPEATS = (1, 1, 1, 1, 2, 3, 5, 10)
 FURNITURE_SHAPES = (
     '<li><a href="#">{phrase}</a></li>',
     '<ul><li><a href="#">{phrase}</a></li><li><a href="#">{phrase}</a></li></ul>',
@@ -63,21 +64,24 @@ FURNITURE_SHAPES = (
 
 
 def markup_labels(blocks: Sequence[Block]) -> np.ndarray:
-    """Which blocks the markup declares to be article; failing that, those of the fullest container."""
+    """The blocks that the markup declares to be article, or else those of the fullest container."""
     firmest = firmest_declaration(blocks)
     prose = prose_by_container([block for block in blocks if not block.element.is_furniture])
     fullest = max(prose, key=prose.get, default=None)
 
     def is_article(block: Block) -> bool:
         element = block.element
-        inside = element.declared == firmest if firmest > UNDECLARED else container(block) is fullest
+        is_declared = firmest > UNDECLARED
+        inside = element.declared == firmest if is_declared else container(block) is fullest
         is_prose = block.link_share <= MAX_LINK_SHARE or element.tag in HEADINGS
         return inside and not element.is_furniture and (is_prose or firmest == BY_ARTICLE)
 
     return np.array([is_article(block) for block in blocks], np.float32)
 
 
-def page_examples(html: str, layouts: int, max_blocks: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def page_examples(
+    html: str, layouts: int, max_blocks: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Block vectors and labels of a page and of its article in ``layouts`` other layouts.
 
     Of a sequence longer than ``max_blocks``, the two ends are the example.
@@ -106,7 +110,8 @@ def _random_layout(texts: Sequence[str], rng: random.Random) -> str:
     def furniture(most: int) -> str:
         parts = []
         for shape in rng.choices(FURNITURE_SHAPES, k=rng.randint(0, most)):
-            inner = "".join(fill(shape, rng.randint(5, 60)) for _ in range(rng.choice([1, 1, 3, 5])))
+            repeats = rng.choice(FURNITURE_REPEATS)
+            inner = "".join(fill(shape, rng.randint(5, 60)) for _ in range(repeats))
             parts.append(enclose(inner, sorted(FURNITURE_TAGS), sorted(FURNITURE_NAMES)))
         return "".join(parts)
 

@@ -19,11 +19,12 @@ from tallyfold.llm.html_blocks import (
 )
 from tallyfold.llm.words import Words
 
-PATH_DEPTH, PATH_BUCKETS, WORD_BUCKETS, MEASURES = 4, 64, 32, 13
+PATH_DEPTH, PATH_BUCKETS, WORD_BUCKETS = 4, 64, 32
+MEASURES, MARKUP_MEASURES = 13, 5
 FEATURES = PATH_BUCKETS + WORD_BUCKETS + MEASURES
 
-# Hashed inputs are scaled down, so that the network tries the measures first and overfits less.
-HASHED_SCALE = 0.25
+# Scaled like this, inputs lead the network to heed explicit markup first and hashed ones last.
+HASHED_SCALE, MARKUP_SCALE = 0.25, 3.0
 
 
 def block_vectors(pages: Sequence[Sequence[Block]], *, anonymous: bool = False) -> np.ndarray:
@@ -36,7 +37,8 @@ def block_vectors(pages: Sequence[Sequence[Block]], *, anonymous: bool = False)
     if blocks:
         vectors[:, :PATH_BUCKETS] = HASHED_SCALE * _tag_paths(blocks, anonymous)
         vectors[:, PATH_BUCKETS:-MEASURES] = HASHED_SCALE * _hashed_words(blocks)
-        vectors[:, -MEASURES:] = [row for page in pages for row in _measures(page, anonymous)]
+        vectors[:, -MEASURES:] = [row for page in pages for row in _measures(page)]
+        vectors[:, -MARKUP_MEASURES:] *= 0 if anonymous else MARKUP_SCALE
     return vectors
 
 
@@ -96,32 +98,27 @@ def _hashed_words(blocks: Sequence[Block]) -> np.ndarray:
     return np.sqrt(counts / np.maximum(words.counts, 1)[:, None])
 
 
-def _measures(blocks: Sequence[Block], anonymous: bool) -> list[tuple]:
+def _measures(blocks: Sequence[Block]) -> list[tuple]:
+    """For each block its size and place in the page, then what the markup says of it."""
     prose, firmest = prose_by_container(blocks), firmest_declaration(blocks)
     total, most = sum(prose.values()) + 1, max(prose.values(), default=0)
-    members = Counter(map(container, blocks))
-    rows, previous = [], None
-    for block in blocks:
-        element, box = block.element, container(block)
-        markup = (
+    boxes = [container(block) for block in blocks]
+    members = Counter(boxes)
+    return [
+        (
+            math.log1p(len(text)) / 5,
+            link_share,
+            element.tag in HEADINGS,
+            element.tag in TEXT_TAGS,
+            box is not previous,
+            prose[box] / total,
+            prose[box] == most,
+            1 / members[box],
             element.is_furniture,
-            element.declared / BY_ARTICLE,
+            0 if element.is_furniture else element.declared / BY_ARTICLE,
             element.declared < firmest,
             element.declared == firmest > UNDECLARED and not element.is_furniture,
             firmest > UNDECLARED,
         )
-        rows.append(
-            (
-                *((0,) * len(markup) if anonymous else markup),
-                math.log1p(len(block.text)) / 5,
-                block.link_share,
-                element.tag in HEADINGS,
-                element.tag in TEXT_TAGS,
-                box is not previous,
-                prose[box] / total,
-                prose[box] == most,
-                1 / members[box],
-            )
-        )
-        previous = box
-    return rows
+        for (text, link_share, element), box, previous in zip(blocks, boxes, [None, *boxes])
+    ]
