@@ -58,7 +58,7 @@ def fit(
     the calibration, unless that would leave either part with one label only.
     """
     sample = _training_sample(docs, labels, max_training_rows)
-    counted = {(fold, label): n for fold, label, n in sample.groupBy("fold", "label").count().collect()}
+    counted = {row[:2]: row["count"] for row in sample.groupBy("fold", "label").count().collect()}
     sizes = np.array([counted.get(cell, 0) for cell in CELLS]).reshape(FOLDS, 2)
     prior = float(sizes[:, 1].sum() / max(sizes.sum(), 1))
     if prior in (0, 1):
@@ -81,8 +81,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` for every row: the chance that its whole ``text`` is toxic.
 
     Nothing but the text enters a score, and nothing is shuffled. A null text is scored as an empty
-    one, which has all features 0. Hit counts stand beside densities, so that a very long text does
-    not dilute its insults. Repeated rows and null ids each get their row, other columns are
+    one, which has all features 0. A text's strongest words count beside the densities, so
+    length does not dilute insults. Repeated rows and null ids each get their row, other columns are
     ignored, and an empty table gives an empty result.
     """
     if model.trees is None:
@@ -135,7 +135,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = plain_words(as_bytes(part["text"]))
             numbers, terms = word_terms(words)
             distinct, term_numbers = np.unique(terms, return_inverse=True)
-            word, text = np.divmod(_distinct(numbers * np.int64(len(part)) + words.owners()), len(part))
+            used = numbers * np.int64(len(part)) + words.owners()
+            word, text = np.divmod(_distinct(used), len(part))
             held = term_numbers.reshape(terms.shape)[word] * len(part) + text[:, None]
             term, text = np.divmod(_distinct(held.ravel()), len(part))
             cell = 2 * part["fold"].to_numpy() + part["label"].to_numpy()

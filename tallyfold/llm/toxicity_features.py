@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tallyfold.llm.batches import as_bytes, run_sums
+from tallyfold.llm.batches import as_bytes
 from tallyfold.llm.words import Words, mix
 
 # Common insults in English, German, French and Spanish. They help where labels are few.
@@ -39,11 +39,13 @@ FOLD = bytes.maketrans(STAND_INS + SEPARATORS, MEANT + b" " * len(SEPARATORS))
 # Curly quotes, dashes, inverted marks and the like, in UTF-8.
 WIDE_PUNCTUATION = re.compile(rb"\xe2\x80.|\xc2[\xa0\xa1\xab\xbb\xbf]")
 
-STEM_BYTES = (4, 5, 6, 7)
+STEM_BYTES = (4, 5, 6, 7, 8)
 TIERS = (0.3, 0.5, 0.7, 0.85)
 STRONGEST, NEARBY_WORDS = 3, 4
 
 FEATURE_NAMES = (
+    *(f"strongest_{place + 1}" for place in range(STRONGEST)),
+    *(f"lexicon_density_{tier}" for tier in TIERS),
     "words",
     "capitals_rate",
     "punctuation_rate",
@@ -54,8 +56,6 @@ FEATURE_NAMES = (
     "second_person_density",
     "second_person_proximity",
     "insult_density",
-    *(f"lexicon_{measure}_{tier}" for tier in TIERS for measure in ("hits", "density")),
-    *(f"strongest_{place + 1}" for place in range(STRONGEST)),
 )
 
 
@@ -89,14 +89,14 @@ def plain_words(texts: list[bytes]) -> Words:
 def word_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The number of each word among the distinct ones, and their terms: the word, then its stems.
 
-    A word that is too short for a stem repeats its own term in that place.
+    A stem is the start of a longer word. Other words repeat their own term in its place.
     """
     encoded = pa.array(words.hashes()).dictionary_encode()
     numbers, whole = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
     example = np.zeros(len(whole), np.int64)
     example[numbers] = np.arange(len(numbers))
     heads, lengths = words.heads()[example], words.lengths[example]
-    stems = [np.where(lengths >= size, mix(heads << (64 - 8 * size)), whole) for size in STEM_BYTES]
+    stems = [np.where(lengths > size, mix(heads << (64 - 8 * size)), whole) for size in STEM_BYTES]
     return numbers, np.stack([whole, *stems], axis=1)
 
 
@@ -113,16 +113,15 @@ def dense_features(texts: pa.Array, editions: np.ndarray, lexicon: Lexicon) -> n
     def count(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(owners[chosen], minlength=len(raw))
 
-    hits = [count(marked[strength[marked] >= tier]) for tier in TIERS]
     columns = [
+        *_strongest(strength[marked], owners[marked], len(raw)),
+        *(count(marked[strength[marked] >= tier]) / size for tier in TIERS),
         words.counts,
         *(_byte_rate(raw, kind) for kind in (string.ascii_uppercase, string.punctuation, "!?")),
         *(found / size for found in _obfuscations(words, owners)),
         count(is_address) / size,
         count(marked[_has_neighbour(marked, is_address, owners)]) / size,
         count(is_insult) / size,
-        *(measure for found in hits for measure in (found, found / size)),
-        *_strongest(strength[marked], owners[marked], len(raw)),
     ]
     return np.stack(columns, axis=1, dtype=np.float64)
 

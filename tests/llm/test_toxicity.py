@@ -34,7 +34,9 @@ def model(spark):
     labels = [(number, int(number % 5 == 0)) for number in range(900)]
     odd = [(None, 1), (1, None), (5, 0), (9003, 0), (9003, 0), (9000, 0), (77_777, 1)]
     docs = with_clashing_columns(documents(spark, [*invented(1, 900), *odd_rows()]))
-    return toxicity.fit(docs, small_table(spark, labels + odd, LABELS), max_training_rows=600, rounds=4)
+    return toxicity.fit(
+        docs, small_table(spark, labels + odd, LABELS), max_training_rows=600, rounds=4
+    )
 
 
 def test_features_equal_counting_by_hand():
@@ -54,7 +56,7 @@ def test_features_equal_counting_by_hand():
         "second_person_proximity": [1 / 8, 0, 0, 0],
         "insult_density": [1 / 8, 0, 0, 0],
         "lexicon_density_0.7": [1 / 8, 0, 0, 0],
-        "lexicon_hits_0.85": [0, 0, 0, 0],
+        "lexicon_density_0.85": [0, 0, 0, 0],
         "strongest_1": [0.75, 0, 0, 0],
     }
     assert found[list(expected)].to_dict("list") == expected
@@ -93,7 +95,9 @@ def test_two_labels_are_too_few_to_calibrate_but_still_rank(spark):
 def test_held_out_documents_are_ranked_and_calibrated(spark, large_source):
     found = queries.toxicity_scores(spark, large_source).toPandas()
     assert len(found) == len(pd.read_parquet(f"{large_source}/documents.parquet"))
-    assert found["held_out"].tolist() == [zlib.crc32(b"%d" % own) % 4 == 2 for own in found["doc_id"]]
+    assert found["held_out"].tolist() == [
+        zlib.crc32(b"%d" % own) % 4 == 2 for own in found["doc_id"]
+    ]
     held_out = found[found["held_out"]].merge(pd.read_parquet(f"{large_source}/labels.parquet"))
     assert pairwise_auc(held_out["toxic"], held_out["score"]) >= 0.97
     assert (held_out["predicted"] == held_out["toxic"]).mean() >= 0.98
