@@ -33,7 +33,9 @@ COUNTED_BYTES = 1 << 23
 # Longer words never leave the vocabulary table, which bounds what tasks are sent.
 SHIPPED_WORD_BYTES = 32
 
-PARTS_SCHEMA = "n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>"
+PARTS_SCHEMA = """
+    n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>
+"""
 
 
 @dataclass(frozen=True)

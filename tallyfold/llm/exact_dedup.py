@@ -93,8 +93,8 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     )
 
     def cut(text: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.col("width") - 1)
-        return F.transform(positions, lambda at: F.substring(text, at * block_bytes + 1, block_bytes))
+        starts = F.sequence(F.lit(1), F.col("width") * block_bytes, F.lit(block_bytes))
+        return F.transform(starts, lambda start: F.substring(text, start, block_bytes))
 
     # Bound to a lambda variable, the text is not copied out of its row again for every block.
     blocks = F.transform(F.array("text"), cut)[0]

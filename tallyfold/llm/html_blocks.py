@@ -19,8 +19,12 @@ BLOCK_TAGS = TEXT_TAGS | frozenset(
     legend main menu nav section summary""".split()
 )
 BREAK_TAGS = frozenset(["br", "hr"])
-VOID_TAGS = BREAK_TAGS | frozenset("area base col embed img input link meta source track wbr".split())
-UNSEEN_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
+VOID_TAGS = BREAK_TAGS | frozenset(
+    "area base col embed img input link meta source track wbr".split()
+)
+UNSEEN_TAGS = frozenset(
+    "audio button canvas iframe noscript object select svg template video".split()
+)
 
 # Elements whose end tag may be left out, by the start tag that then ends them.
 ENDED_BY = {

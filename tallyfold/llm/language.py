@@ -132,9 +132,8 @@ def fit(docs: DataFrame, *, max_training_rows: int = 6000, ftrl: Ftrl = Ftrl())
     vector = sliced_udf(vectors, "features array<int>, values array<float>")("text").alias("vector")
     sample = lowest(labelled, priority, max_training_rows, "lang", vector).toArrow()
     features, values = sample["vector"].combine_chunks().flatten()
-    rows = SparseRows(
-        bounds_of(features.value_lengths()), features.flatten().to_numpy(), values.flatten().to_numpy()
-    )
+    bounds = bounds_of(features.value_lengths())
+    rows = SparseRows(bounds, features.flatten().to_numpy(), values.flatten().to_numpy())
     labels = np.array([languages.index(language) for language in sample["lang"].to_pylist()])
     calibrates = _every_nth_of_a_class(labels, CALIBRATE_ONE_IN)
     order = np.random.default_rng(0).permutation(np.flatnonzero(~calibrates))

@@ -35,14 +35,15 @@ class Recipe:
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(weights) < 0 or self.budget_share < 0 or self.max_epochs < 1:
-            raise ValueError("a mix needs weights and a budget of 0 or more, and at least one epoch")
+            raise ValueError("a mix needs weights and a budget of 0 or more, and an epoch")
 
     def weight(self, source: Column, place: Column) -> Column:
         """The weight of a source that stands at ``place``, from 0, among the sources."""
         if isinstance(self.weights, Mapping):
             named = [F.when(source.eqNullSafe(name), float(w)) for name, w in self.weights.items()]
             return F.coalesce(*named, F.lit(0.0))
-        return F.get(F.lit([float(w) for w in self.weights]), (place % len(self.weights)).cast("int"))
+        turn = (place % len(self.weights)).cast("int")
+        return F.get(F.lit([float(weight) for weight in self.weights]), turn)
 
 
 def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:

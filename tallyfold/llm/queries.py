@@ -38,7 +38,8 @@ def languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's language, learned from the documents not ``held_out``."""
     docs = load(spark, source, "documents")
     model = language.fit(docs.where(~_held_out_quarter()))
-    return language.identify(docs, model).select("doc_id", _held_out_quarter(), "lang_pred", "score")
+    identified = language.identify(docs, model)
+    return identified.select("doc_id", _held_out_quarter(), "lang_pred", "score")
 
 
 def document_token_counts(
@@ -54,7 +55,8 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of each page."""
     pages = load(spark, source, "pages")
     extracted = extraction.extract(pages, extraction.fit(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:

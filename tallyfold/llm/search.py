@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyfold.llm.batches import lists, spans
@@ -93,12 +93,9 @@ def top_k(
 
     distinct = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
     blocks, n_blocks = _deal(distinct, block_rows, "block")
-    # Groups are small in bytes but heavy in work, so their partitions must not be merged by size.
-    tasks = min(n_blocks * index.n_shards, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shards, blocks = (
-        side.withColumn(name, _each_of(count)).repartition(tasks, "shard", "block").groupBy("shard", "block")
-        for side, name, count in ((index.shards, "block", n_blocks), (blocks, "shard", index.n_shards))
-    )
+    n_groups = n_blocks * index.n_shards
+    shards = _meetings(index.shards.withColumn("block", _each_of(n_blocks)), n_groups)
+    blocks = _meetings(blocks.withColumn("shard", _each_of(index.n_shards)), n_groups)
     found = shards.cogroup(blocks).applyInArrow(
         search_block, "query_id long, slot long, vec_id long, score long"
     )
@@ -118,6 +115,12 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
 
 
+def _meetings(rows: DataFrame, n_groups: int) -> GroupedData:
+    """Groups are small in bytes but heavy in work, so their partitions are not merged by size."""
+    tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, "shard", "block").groupBy("shard", "block")
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     vectors = vectors.combine_chunks()
     lengths = vectors.value_lengths().to_numpy()

@@ -35,13 +35,16 @@ def by_definition(training, rows, class_of):
     total, sizes, types = counts.total(), Counter(), Counter(map(class_of.get, counts))
     for token, count in counts.items():
         sizes[class_of[token]] += count
-    steps = Counter(p for text in training for p in pairwise(map(class_of.get, [END, *tokens_of(text)])))
+    steps = Counter(
+        p for text in training for p in pairwise(map(class_of.get, [END, *tokens_of(text)]))
+    )
 
     def chance(previous, token):
         before, own = class_of[previous], class_of[token]
         lean = CLASSES * (sizes[own] + 1) / (total + CLASSES)
-        emitted = 1 if token == END else (counts[token] + 0.1) / (sizes[own] + 0.1 * (types[own] + 1))
-        return (steps[before, own] + lean) / (sizes[before] + CLASSES) * emitted
+        step = (steps[before, own] + lean) / (sizes[before] + CLASSES)
+        emission = (counts[token] + 0.1) / (sizes[own] + 0.1 * (types[own] + 1))
+        return step if token == END else step * emission
 
     for doc_id, text, *_ in rows:
         tokens = tokens_of(text)
@@ -98,7 +101,9 @@ def test_odd_rows_are_scored_by_the_definition_whatever_is_shipped(spark, shippe
     class_of = dict(zip(words, model.tables.classes[model.tables.units.of(pa.array(words))]))
     found = class_lm.score(with_clashing_columns(documents(spark, rows)), model)
     assert len(model.tables.common_words) <= shipped_words
-    assert_same_rows(found.collect(), list(by_definition([row[1] for row in training], rows, class_of)))
+    assert_same_rows(
+        found.collect(), list(by_definition([row[1] for row in training], rows, class_of))
+    )
 
 
 def test_empty_tables_give_a_flat_model_and_no_rows(spark):
@@ -110,9 +115,15 @@ def test_empty_tables_give_a_flat_model_and_no_rows(spark):
 
 def test_held_out_texts_are_likelier_than_under_unigrams(spark, medium_source):
     docs = pd.read_parquet(f"{medium_source}/documents.parquet")
-    found = docs.merge(queries.language_model_scores(spark, medium_source).toPandas(), validate="1:1")
-    assert found["held_out"].tolist() == [zlib.crc32(b"%d" % own) % 10 == 0 for own in docs["doc_id"]]
-    counts = Counter(token for text in found["text"][~found["held_out"]] for token in tokens_of(text))
+    found = docs.merge(
+        queries.language_model_scores(spark, medium_source).toPandas(), validate="1:1"
+    )
+    assert found["held_out"].tolist() == [
+        zlib.crc32(b"%d" % own) % 10 == 0 for own in docs["doc_id"]
+    ]
+    counts = Counter(
+        token for text in found["text"][~found["held_out"]] for token in tokens_of(text)
+    )
     total = counts.total()
     assert (found["train_tokens"] == total).all()
     expected = [unigram_score(counts, total, tokens_of(text)) for text in found["text"]]

@@ -31,7 +31,9 @@ def grouped_by_text(rows):
 def test_texts_of_shared_blocks_are_told_apart(spark, many_partitions):
     """Three-byte blocks cut through characters, and texts differ only in order or length."""
     rng = Random(1)
-    texts = ["".join(rng.choices(["abc", "ABC", "é", "É", "\0"], k=rng.randrange(6))) for _ in range(400)]
+    texts = [
+        "".join(rng.choices(["abc", "ABC", "é", "É", "\0"], k=rng.randrange(6))) for _ in range(400)
+    ]
     rows = list(enumerate([*texts, *("abc" * count for count in range(8))]))
     found = exact_duplicates(documents(spark, rows), block_bytes=3).drop("row_key")
     assert_same_rows(found.collect(), list(grouped_by_text(rows)))

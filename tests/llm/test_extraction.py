@@ -30,13 +30,15 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5)
 REMARK = "<p>I have lived here for thirty years and never saw anything like it.</p>"
 SITES = {
     "semantic": f"""<header><h1>The Gazette</h1>{LINKS}</header><main><article>{ARTICLE}
-        <aside>{REMARK}</aside></article><section id=comments><article>{REMARK * 9}</article></section>
+        <aside>{REMARK}</aside></article>
+        <section id=comments><article>{REMARK * 9}</article></section>
         </main><form><label>Mail</label><button>Send</button></form><footer>{REMARK}</footer>""",
     "named": f"""<div class="page has-sidebar"><div class=cookieNotice>{REMARK}</div>
         <div id=top-menu>{LINKS}</div><div class="post tag-social">{ARTICLE}</div>
         <div class=comment-list>{REMARK * 3}</div><div class=sidebar>{REMARK}</div></div>""",
     "nameless": f"""<div><div>{LINKS}</div><div>{ARTICLE}</div><div><div><b>Ann</b>{REMARK}</div>
-        <div><b>Bo</b>{REMARK}</div></div><div>All rights reserved. <a href="/t">Terms</a></div></div>""",
+        <div><b>Bo</b>{REMARK}</div></div>
+        <div>All rights reserved. <a href="/t">Terms</a></div></div>""",
 }
 
 
@@ -65,7 +67,9 @@ def test_blocks_of_untidy_markup(page, expected):
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     network = lstm.BiLstm(*(part.astype(float) for part in lstm.BiLstm.random(3, 2, rng)))
-    lengths, inputs, labels = np.array([2, 0, 5, 1]), rng.normal(size=(8, 3)), rng.integers(2, size=8)
+    lengths, inputs, labels = np.array(
+        [2, 0, 5, 1]
+    ), rng.normal(size=(8, 3)), rng.integers(2, size=8)
 
     def loss():
         return -np.log(np.abs(1 - labels - network.predict(inputs, lengths))).mean()
@@ -106,7 +110,9 @@ def test_odd_pages_have_defined_texts(spark, labeller):
 @pytest.mark.parametrize("rows", [[], [(1, "a", None), (2, "b", "<script>x</script>")]])
 def test_blank_pages_need_no_labeller(spark, rows):
     pages = small_table(spark, rows, PAGES)
-    assert extraction.extract(pages, extraction.fit(pages)).collect() == [(*row, "") for row in rows]
+    assert extraction.extract(
+        pages, extraction.fit(pages)
+    ).collect() == [(*row, "") for row in rows]
 
 
 def test_pages_beyond_the_sample_give_their_article(spark, large_source):

@@ -34,9 +34,8 @@ def test_ngram_counts_equal_counting_by_hand():
     texts = ["Aba aba, b", "", "7", "éÉé"]
     bounds, _, counts = language.ngram_counts(pa.array(texts))
     for row, words in enumerate([["aba", "aba", "b"], [], [], ["ééé"]]):
-        grams = Counter(
-            f" {word} "[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) + 3 - n)
-        )
+        edged = [(f" {word} ", n) for word in words for n in (1, 2, 3)]
+        grams = Counter(word[at : at + n] for word, n in edged for at in range(len(word) + 1 - n))
         del grams[" "]
         assert sorted(counts[bounds[row] : bounds[row + 1]]) == sorted(grams.values())
 
@@ -80,7 +79,9 @@ def test_odd_rows_without_a_letter_are_undetermined_and_rejected(spark, model):
 def test_without_labels_no_language_is_known(spark, model):
     docs = documents(spark, [(1, "words"), (2, "123")])
     unlearned = language.fit(docs)
-    assert language.identify(docs, unlearned).select("lang_pred", "score").collect() == [("und", 0)] * 2
+    assert language.identify(docs, unlearned).select(
+        "lang_pred", "score"
+    ).collect() == [("und", 0)] * 2
     assert language.keep_identified(docs, unlearned).select("doc_id").collect() == [(1,)]
     assert language.identify(documents(spark, []), model).collect() == []
 

@@ -20,14 +20,18 @@ def reshared_targets(sizes, weights, budget, epochs):
     while open_weights := {name: weights[name] for name in sizes if name not in targets}:
         rate = (budget - sum(targets.values())) / sum(open_weights.values())
         shares = {name: rate * weight for name, weight in open_weights.items()}
-        full = {name: epochs * sizes[name] for name in shares if shares[name] > epochs * sizes[name]}
+        full = {
+            name: epochs * sizes[name] for name in shares if shares[name] > epochs * sizes[name]
+        }
         targets |= full or shares
     return targets
 
 
 def training_targets(sizes):
     in_order = sorted(sizes, key=lambda name: (name is None, name or ""))
-    return reshared_targets(sizes, dict(zip(in_order, cycle([5, 2, 1]))), 1.5 * sum(sizes.values()), 2)
+    return reshared_targets(
+        sizes, dict(zip(in_order, cycle([5, 2, 1]))), 1.5 * sum(sizes.values()), 2
+    )
 
 
 def skewed_rows():
@@ -55,7 +59,9 @@ def test_the_queue_equals_a_sequential_one(spark, many_partitions):
 
 def test_every_prefix_of_the_mix_has_the_named_weights(spark):
     rows = [(number, "one two", None, "abc"[number % 3]) for number in range(300)]
-    mixed = mix_documents(documents(spark, rows), Recipe({"a": 3, "b": 1}, budget_share=0.4)).collect()
+    mixed = mix_documents(
+        documents(spark, rows), Recipe({"a": 3, "b": 1}, budget_share=0.4)
+    ).collect()
     assert Counter(row["source"] for row in mixed) == {"a": 90, "b": 30}
     of_b = accumulate(row["source"] == "b" for row in mixed)
     assert all(abs(count - length / 4) <= 1 for length, count in enumerate(of_b, 1))
@@ -85,7 +91,9 @@ def test_a_recipe_without_weights_is_refused():
 
 def test_each_source_comes_near_its_target(spark, large_source):
     found = queries.source_mix(spark, large_source).toPandas()
-    assert sorted(found["doc_id"]) == sorted(pd.read_parquet(f"{large_source}/documents.parquet")["doc_id"])
+    assert sorted(found["doc_id"]) == sorted(
+        pd.read_parquet(f"{large_source}/documents.parquet")["doc_id"]
+    )
     assert (found["taken"] <= 2 * found["size"]).all()
     targets = training_targets(found.groupby("source")["size"].sum().to_dict())
     for source, own in found.groupby("source"):

@@ -80,8 +80,12 @@ def test_estimates_are_unbiased_from_tiny_sets_to_large_ones(size, shared):
 
 
 def test_chance_agreements_are_as_frequent_as_the_correction_says():
-    sketches = hyperminhash.sketches(pa.array([numbered(n, n + 999) for n in range(0, 300_000, 1000)]), 1)
-    registers = np.array([np.frombuffer(own, "<u2") for own in sketches.field("registers").to_pylist()])
+    sketches = hyperminhash.sketches(
+        pa.array([numbered(n, n + 999) for n in range(0, 300_000, 1000)]), 1
+    )
+    registers = np.array(
+        [np.frombuffer(own, "<u2") for own in sketches.field("registers").to_pylist()]
+    )
     agreeing = [((one == other) & (one > 0)).sum() for one, other in combinations(registers, 2)]
     expected = hyperminhash.expected_collisions(np.array([999]), np.array([999]))[0]
     assert np.mean(agreeing) == pytest.approx(expected, rel=0.15)
@@ -90,7 +94,9 @@ def test_chance_agreements_are_as_frequent_as_the_correction_says():
 def test_components_of_long_paths_and_stars_across_tasks(spark, many_partitions):
     rng = Random(3)
     path = rng.sample(range(300), 300)
-    links = [*zip(path, path[1:]), *((1999, leaf) for leaf in range(1000, 1500)), (7, 7), (4000, 4000)]
+    links = [
+        *zip(path, path[1:]), *((1999, leaf) for leaf in range(1000, 1500)), (7, 7), (4000, 4000)
+    ]
     links += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(200)]
     groups = groups_of({node for link in links for node in link}, links)
     found = connected_components(small_table(spark, links, "node long, other long")).collect()

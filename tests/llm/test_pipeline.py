@@ -13,15 +13,21 @@ from tests.support import assert_same_rows
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = Random(6)
-    clean = [(n, prose(rng, 90, lang), lang, f"s{n % 4}") for n, lang in enumerate([*SYLLABLES] * 30)]
+    clean = [
+        (n, prose(rng, 90, lang), lang, f"s{n % 4}") for n, lang in enumerate([*SYLLABLES] * 30)
+    ]
     copy, near_copy = (100, clean[0][1].upper(), "ka", "s0"), (101, f"{clean[1][1]} lu", "lu", "s0")
     long = (102, prose(rng, 3000), "ka", "s1")
-    docs = with_clashing_columns(documents(spark, [*clean, copy, near_copy, long, *odd_rows()[:-1]]))
+    docs = with_clashing_columns(
+        documents(spark, [*clean, copy, near_copy, long, *odd_rows()[:-1]])
+    )
     docs.write.parquet(f"{tmp_path}/documents.parquet")
 
     encoded = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
 
-    tables = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    tables = [
+        spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]
+    ]
     assert all(table.dtypes == docs.dtypes for table in tables)
     known, distinct, distant, mixed = (Counter(row[0] for row in own.collect()) for own in tables)
     assert known == Counter([*range(90), 100, 101, 102, 9003, 9003, 9003, None])

@@ -23,7 +23,9 @@ def test_a_shard_returns_the_exact_best_with_ties_to_the_smaller_id(spread):
     vectors[:600] = vectors[0]
     shard = Shard.build(ids, vectors)
     for own, query in [*zip(ids[595:620], vectors[595:620]), (-1, np.zeros(12, int))]:
-        expected = sorted((-score, other) for other, score in zip(ids, vectors @ query) if other != own)
+        expected = sorted(
+            (-score, other) for other, score in zip(ids, vectors @ query) if other != own
+        )
         hits = shard.search(query, 10, own)
         assert list(zip(-hits.scores, hits.ids)) == expected[:10]
 
@@ -39,21 +41,29 @@ def test_odd_rows_over_many_shards_and_blocks(spark):
     rng = np.random.default_rng(1)
     rows = list(enumerate(rng.normal(size=(150, 5)).astype(np.float32).tolist()))
     rows += [rows[3], (200, rows[4][1]), (201, []), (202, [-0.0001]), (203, [1.0] * 9)]
-    unusable = [(None, [9.0]), (300, None), (301, [9.0, None]), (302, [math.nan]), (303, [-math.inf])]
+    unusable = [
+        (None, [9.0]), (300, None), (301, [9.0, None]), (302, [math.nan]), (303, [-math.inf])
+    ]
     table = with_clashing_columns(small_table(spark, rows + unusable, EMBEDDINGS))
     vectors = search.integer_vectors(table)
     found = search.top_k(search.build_index(vectors, shard_rows=40), vectors, 3, block_rows=60)
     whole = [(own, tuple(math.floor(1024 * x) for x in vector)) for own, vector in rows]
     expected = []
     for own, query in set(whole):
-        scored = [(-sum(map(math.prod, zip(query, v))), other) for other, v in whole if other != own]
-        expected += [(own, rank, other, -s) for rank, (s, other) in enumerate(sorted(scored)[:3], 1)]
+        scored = [
+            (-sum(map(math.prod, zip(query, v))), other) for other, v in whole if other != own
+        ]
+        expected += [
+            (own, rank, other, -s) for rank, (s, other) in enumerate(sorted(scored)[:3], 1)
+        ]
     assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_few_candidates_are_all_returned(spark, size):
-    vectors = search.integer_vectors(small_table(spark, [(n, [1.0]) for n in range(size)], EMBEDDINGS))
+    vectors = search.integer_vectors(
+        small_table(spark, [(n, [1.0]) for n in range(size)], EMBEDDINGS)
+    )
     assert len(search.top_k(search.build_index(vectors), vectors).collect()) == size * (size - 1)
 
 

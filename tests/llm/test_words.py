@@ -28,7 +28,9 @@ def test_every_byte_of_a_long_word_counts():
 
 def test_slices_cover_all_rows_and_give_a_long_text_its_own():
     texts = pa.array(["ab", "cd", "", "x" * 50, "ef", "ghi", "j"])
-    assert [(part.start, part.stop) for part in slices(texts, 4)] == [(0, 3), (3, 4), (4, 5), (5, 7)]
+    assert [
+        (part.start, part.stop) for part in slices(texts, 4)
+    ] == [(0, 3), (3, 4), (4, 5), (5, 7)]
 
 
 def test_empty_runs_sum_to_zero():
