@@ -35,30 +35,32 @@ LOGISTIC, FOREST = "Logistic Regression", "Random Forest"
 
 @dataclass(frozen=True)
 class ModelInput:
-    """Payments with ``split_name``, and with scales and weights learned from the training rows."""
+    """Payments with ``split_name``, scaled by the training rows, whose labels ``counts`` holds.
+
+    Models are fitted on at most ``max_training_rows`` of those, or on all of them if it is None.
+    Scales, scores and reports cover every row either way.
+    """
 
     rows: DataFrame
     counts: ClassCounts
+    max_training_rows: int | None = None
 
     @classmethod
-    def of(cls, split: DataFrame) -> ModelInput:
+    def of(cls, split: DataFrame, max_training_rows: int | None = None) -> ModelInput:
         """Standardise time and amount in all rows, and weight the training rows."""
-        train = splitting.training_rows(split)
-        scaler, counts = run_together(
-            split.sparkSession,
-            lambda: Standardiser.fit(train, list(SCALED)),
-            lambda: ClassCounts.of(train, LABEL),
-        )
+        aggregates = [*ClassCounts.aggregates(LABEL), *Standardiser.aggregates(list(SCALED))]
+        negatives, positives, *measured = splitting.training_rows(split).agg(*aggregates).first()
+        scaler = Standardiser.of(list(SCALED), measured)
+        counts = ClassCounts(LABEL, negatives, positives)
         scaled = {name: scaler.scaled(measure) for measure, name in SCALED.items()}
         weight = F.when(F.col("split_name") == splitting.TRAIN, counts.balanced_weight())
-        return cls(split.withColumns({**scaled, "class_weight": weight}), counts)
+        return cls(split.withColumns({**scaled, "class_weight": weight}), counts, max_training_rows)
 
     @cached_property
     def training_set(self) -> TrainingSet:
-        """The training rows, laid out once for all models."""
+        """The rows to fit on, laid out once for all models."""
         train = splitting.training_rows(self.rows)
-        weight = F.col("class_weight")
-        return TrainingSet.of(train, self.counts.rows, _scaled_features(), LABEL, weight)
+        return _balanced(train, self.counts, _scaled_features(), self.max_training_rows)
 
     def scores(self, model: ProbabilisticClassificationModel) -> DataFrame:
         """Every payment with its fraud probability and predicted label."""
@@ -71,10 +73,12 @@ class ModelInput:
             flag(_predicts_fraud()).alias("predicted_label"),
         )
 
-    def held_out_scores(self, model: ProbabilisticClassificationModel) -> DataFrame:
-        """``label`` and ``score`` of the test rows."""
-        test = splitting.held_out_rows(self.rows)
-        scored = classifiers.with_score(test, model, _scaled_features())
+    def held_out_scores(
+        self, model: ProbabilisticClassificationModel, part: str = splitting.TEST
+    ) -> DataFrame:
+        """``label`` and ``score`` of the test rows, or of another held-out ``part``."""
+        held_out = self.rows.where(F.col("split_name") == part)
+        scored = classifiers.with_score(held_out, model, _scaled_features())
         return scored.select(F.col(LABEL).alias("label"), "score")
 
 
@@ -123,16 +127,17 @@ def strongest_signals(
     return classifiers.top_features(spark, MEASURES, forest.featureImportances.toArray(), count)
 
 
-def fit_scoring_forest(payments: DataFrame) -> RandomForestClassificationModel:
-    """A forest fitted on all distinct labelled payments.
+def fit_scoring_forest(
+    payments: DataFrame, max_training_rows: int | None = None
+) -> RandomForestClassificationModel:
+    """A forest fitted on the distinct labelled payments: all, or at most ``max_training_rows``.
 
     It takes the measures unscaled, which makes no difference to trees, so the saved forest is all
     that scoring needs.
     """
     drawn = drawn_payments(materialize(labelled(payments).distinct()))
-    counts = ClassCounts.of(drawn, LABEL)
-    features, weight = F.array(*MEASURES), counts.balanced_weight()
-    return classifiers.fit_forest(TrainingSet.of(drawn, counts.rows, features, LABEL, weight))
+    training = _balanced(drawn, ClassCounts.of(drawn, LABEL), F.array(*MEASURES), max_training_rows)
+    return classifiers.fit_forest(training)
 
 
 def score_payments(payments: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
@@ -148,6 +153,13 @@ def score_payments(payments: DataFrame, forest: RandomForestClassificationModel)
     )
 
 
+def _balanced(
+    drawn: DataFrame, counts: ClassCounts, features: Column, max_rows: int | None
+) -> TrainingSet:
+    sample, counts = splitting.bounded_sample(drawn, counts, max_rows)
+    return TrainingSet.of(sample, counts.rows, features, LABEL, counts.balanced_weight())
+
+
 def _scaled_features() -> Column:
     return F.array(*[SCALED.get(measure, measure) for measure in MEASURES])
 

@@ -1,4 +1,7 @@
-"""The card payment reports and models, bound to their input table."""
+"""The card payment reports and models, bound to their input table.
+
+``max_training_rows`` bounds the rows that a model is fitted on. By default it learns from all.
+"""
 
 from __future__ import annotations
 
@@ -10,77 +13,85 @@ from pyspark.sql import functions as F
 from tallyfold.cards import models, quality
 from tallyfold.cards.models import ModelInput
 from tallyfold.operators import classifiers, evaluation, profiling, splitting
-from tallyfold.session import materialize
+from tallyfold.session import store
 from tallyfold.sources.outputs import OutputFolder
 from tallyfold.sources.schemas import CARD_COMPONENTS
-from tallyfold.sources.tables import load_table
+from tallyfold.sources.tables import Source, load_table
 
 SPLIT_COLUMNS = ("payment_id", "time_s", "amount", quality.LABEL)
 MODEL_COLUMNS = (*SPLIT_COLUMNS, *CARD_COMPONENTS)
 
 
-def quality_report(spark: SparkSession, source: str) -> DataFrame:
+def quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Flag duplicate rows, negative amounts and unexpected labels, dropping nothing."""
     return quality.quality_report(quality.count_copies(_payments(spark, source)))
 
 
-def distinct_payments(spark: SparkSession, source: str) -> DataFrame:
+def distinct_payments(spark: SparkSession, source: Source) -> DataFrame:
     """The payments without exact copies; rows that share only an id all stay."""
     return _payments(spark, source).distinct()
 
 
-def class_balance(spark: SparkSession, source: str) -> DataFrame:
+def class_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Class counts, the fraud rate and the weights that balance the classes."""
     return quality.class_balance(distinct_payments(spark, source))
 
 
-def amount_histogram(spark: SparkSession, source: str) -> DataFrame:
+def amount_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Fifty-bin density histograms of legitimate and fraudulent amounts."""
     return quality.amount_histogram(distinct_payments(spark, source))
 
 
-def describe_measures(spark: SparkSession, source: str) -> DataFrame:
+def describe_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of all 30 measures."""
     return profiling.describe(_payments(spark, source), quality.MEASURES)
 
 
-def approximate_quartiles(spark: SparkSession, source: str) -> DataFrame:
+def approximate_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """The quartiles of all 30 measures from one scan, within a known rank error."""
     return profiling.approximate_quartiles(_payments(spark, source), quality.MEASURES)
 
 
-def stratified_split(spark: SparkSession, source: str) -> DataFrame:
+def stratified_split(spark: SparkSession, source: Source) -> DataFrame:
     """The labelled payments, split 80/20 within each class."""
     return _split(spark, source, SPLIT_COLUMNS).drop("draw")
 
 
-def training_features(spark: SparkSession, source: str) -> DataFrame:
+def training_features(spark: SparkSession, source: Source) -> DataFrame:
     """Standardised time and amount and the class weights, learned from training rows only."""
     return ModelInput.of(_split(spark, source, SPLIT_COLUMNS)).rows.drop("draw")
 
 
-def logistic_coefficients(spark: SparkSession, source: str) -> DataFrame:
+def logistic_coefficients(
+    spark: SparkSession, source: Source, max_training_rows: int | None = None
+) -> DataFrame:
     """The coefficients of the class-balanced logistic baseline, fitted on all labelled payments."""
     drawn = _drawn(spark, source, MODEL_COLUMNS)
-    data = ModelInput.of(drawn.withColumn("split_name", F.lit(splitting.TRAIN)))
+    data = ModelInput.of(drawn.withColumn("split_name", F.lit(splitting.TRAIN)), max_training_rows)
     return models.coefficients(spark, classifiers.fit_logistic(data.training_set))
 
 
-def logistic_scores(spark: SparkSession, source: str) -> DataFrame:
+def logistic_scores(
+    spark: SparkSession, source: Source, max_training_rows: int | None = None
+) -> DataFrame:
     """Every labelled payment's fraud probability under the logistic baseline."""
-    data = _model_input(spark, source)
+    data = _model_input(spark, source, max_training_rows)
     return data.scores(classifiers.fit_logistic(data.training_set))
 
 
-def forest_scores(spark: SparkSession, source: str) -> DataFrame:
+def forest_scores(
+    spark: SparkSession, source: Source, max_training_rows: int | None = None
+) -> DataFrame:
     """Every labelled payment's fraud probability under the random forest."""
-    data = _model_input(spark, source)
+    data = _model_input(spark, source, max_training_rows)
     return data.scores(classifiers.fit_forest(data.training_set))
 
 
-def model_comparison(spark: SparkSession, source: str) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, source: Source, max_training_rows: int | None = None
+) -> DataFrame:
     """The baseline and the forest, class by class, on the same held-out payments."""
-    data = _model_input(spark, source)
+    data = _model_input(spark, source, max_training_rows)
     held_out = {name: data.held_out_scores(model) for name, model in models.fit_both(data).items()}
     return (
         models.classification_reports(held_out)
@@ -90,40 +101,67 @@ def model_comparison(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def threshold_tuning(spark: SparkSession, source: str) -> DataFrame:
+def threshold_tuning(
+    spark: SparkSession, source: Source, max_training_rows: int | None = None
+) -> DataFrame:
     """Eighty decision thresholds over the forest's held-out scores, the best F1 marked."""
-    data = _model_input(spark, source)
+    data = _model_input(spark, source, max_training_rows)
     scored = data.held_out_scores(classifiers.fit_forest(data.training_set))
     sweep = evaluation.threshold_sweep(scored)
     return sweep.select(*evaluation.SWEEP_COLUMNS, "is_best", "fp_change")
 
 
-def feature_importance(spark: SparkSession, source: str) -> DataFrame:
+def threshold_validation(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    max_training_rows: int | None = None,
+) -> DataFrame:
+    """Choose the forest's threshold on validation payments and measure it on test payments.
+
+    Writes both sweeps, which it returns, and a summary of the chosen threshold against 0.50.
+    """
+    out = OutputFolder.for_job(spark, out_dir, "threshold-validation")
+    drawn = _drawn(spark, source, MODEL_COLUMNS)
+    split = splitting.stratified_split(drawn, quality.LABEL, splitting.TEST_AND_VALIDATION)
+    data = ModelInput.of(split, max_training_rows)
+    forest = classifiers.fit_forest(data.training_set)
+    parts = [data.held_out_scores(forest, part) for part in (splitting.VALIDATION, splitting.TEST)]
+    sweeps = out.write_summary("threshold_sweeps", evaluation.validated_sweep(*parts))
+    out.write_summary("chosen_threshold", evaluation.validation_summary(sweeps))
+    return sweeps
+
+
+def feature_importance(
+    spark: SparkSession, source: Source, max_training_rows: int | None = None
+) -> DataFrame:
     """The forest's 15 strongest fraud signals."""
-    forest = classifiers.fit_forest(_model_input(spark, source).training_set)
+    forest = classifiers.fit_forest(_model_input(spark, source, max_training_rows).training_set)
     return models.strongest_signals(spark, forest)
 
 
-def train_scoring_forest(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+def train_scoring_forest(
+    spark: SparkSession, source: Source, out_dir: str, max_training_rows: int | None = None
+) -> DataFrame:
     """Save a forest for scoring new payments, and return its strongest signals."""
-    forest = models.fit_scoring_forest(_payments(spark, source))
+    forest = models.fit_scoring_forest(_payments(spark, source), max_training_rows)
     forest.write().overwrite().save(OutputFolder(spark, out_dir).path("scoring_forest"))
     return models.strongest_signals(spark, forest)
 
 
-def _payments(spark: SparkSession, source: str) -> DataFrame:
+def _payments(spark: SparkSession, source: Source) -> DataFrame:
     return load_table(spark, source, "card_payments")
 
 
-def _drawn(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
+def _drawn(spark: SparkSession, source: Source, columns: Sequence[str]) -> DataFrame:
     """The usable payments with their draw, storing only the columns that later passes need."""
     drawn = models.drawn_payments(distinct_payments(spark, source))
-    return materialize(drawn.select(*columns, "draw"))
+    return store(drawn.select(*columns, "draw"), "drawn-payments")
 
 
-def _split(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
+def _split(spark: SparkSession, source: Source, columns: Sequence[str]) -> DataFrame:
     return splitting.stratified_split(_drawn(spark, source, columns), quality.LABEL)
 
 
-def _model_input(spark: SparkSession, source: str) -> ModelInput:
-    return ModelInput.of(_split(spark, source, MODEL_COLUMNS))
+def _model_input(spark: SparkSession, source: Source, max_training_rows: int | None) -> ModelInput:
+    return ModelInput.of(_split(spark, source, MODEL_COLUMNS), max_training_rows)

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.churn import subscribers
-from tallyfold.churn.subscribers import CATEGORIES, LABEL, MEASURES
+from tallyfold.churn.subscribers import LABEL
 from tallyfold.functions.columns import flag
 from tallyfold.functions.formats import decimal_text, percent_text
 from tallyfold.functions.numbers import ratio
 from tallyfold.operators import classifiers, splitting, tiers
-from tallyfold.operators.binning import QuantileBins
 from tallyfold.operators.classifiers import TrainingSet
 from tallyfold.operators.encoding import OneHotEncoding
 from tallyfold.operators.evaluation import DEFAULT_THRESHOLD
@@ -24,84 +22,66 @@ from tallyfold.operators.reshape import name_value_rows
 from tallyfold.operators.splitting import ClassCounts
 from tallyfold.session import materialize, run_together
 from tallyfold.sources.outputs import OutputFolder
-from tallyfold.sources.tables import small_table
 
 TREES_FOLDER, ENCODING_FOLDER = "model_trees", "model_encoding"
-ENCODING_SCHEMA = "layout string"
+
+# Stands in for a null number. It lies below all real ones, so that a split can set nulls apart.
+MISSING = -1e300
 
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Everything needed to score a cleaned subscriber, and each feature's importance."""
+    """Everything needed to score a cleaned subscriber."""
 
-    bins: QuantileBins
     encoding: OneHotEncoding
     trees: GBTClassificationModel
-    importances: Sequence[float]
 
     @classmethod
-    def fit(cls, split: DataFrame, **boosting: float) -> ChurnModel:
+    def fit(
+        cls, split: DataFrame, max_training_rows: int | None = None, **boosting: float
+    ) -> ChurnModel:
         """Learn from the training rows of :func:`split_subscribers`.
 
-        Trees see a number only as its bin, so subscribers who agree in all bins, levels and the
-        label are merged into one row with their summed weight. The fit is the same, and its more
-        than a thousand passes then cover the distinct profiles instead of the subscribers.
+        The trees are fitted on at most ``max_training_rows`` of them, or on all if it is None.
         ``boosting`` overrides the settings of :func:`classifiers.fit_boosted_trees`.
         """
         train = splitting.training_rows(split)
-        bins, encoding, counts = run_together(
+        encoding, counts = run_together(
             split.sparkSession,
-            lambda: QuantileBins.fit(train, MEASURES),
             lambda: subscribers.fit_encoding(train),
             lambda: ClassCounts.of(train, LABEL),
         )
-        profile = [*MEASURES, *CATEGORIES, LABEL]
-        profiles = materialize(train.withColumns(bins.numbers()).groupBy(*profile).count())
-        training = TrainingSet.of(
-            splitting.with_draw(profiles, profile),
-            profiles.count(),
-            encoding.features(),
-            LABEL,
-            F.col("count") * counts.positive_weight(),
-        )
-        trees = classifiers.fit_boosted_trees(training, **boosting)
-        return cls(bins, encoding, trees, classifiers.boosting_importances(trees, training))
+        sample, counts = splitting.bounded_sample(train, counts, max_training_rows)
+        features, weight = encoding.features(MISSING), counts.positive_weight()
+        training = TrainingSet.of(sample, counts.rows, features, LABEL, weight)
+        return cls(encoding, classifiers.fit_boosted_trees(training, **boosting))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> ChurnModel:
         """The model that was saved in ``folder``."""
-        stored = folder.spark.read.schema(ENCODING_SCHEMA).parquet(folder.path(ENCODING_FOLDER))
-        layout = json.loads(stored.first()[0])
-        return cls(
-            QuantileBins(**layout["bins"]),
-            OneHotEncoding(**layout["encoding"]),
-            GBTClassificationModel.load(folder.path(TREES_FOLDER)),
-            layout["importances"],
-        )
+        encoding = OneHotEncoding(**folder.read_settings(ENCODING_FOLDER))
+        return cls(encoding, GBTClassificationModel.load(folder.path(TREES_FOLDER)))
 
     def save(self, folder: OutputFolder) -> None:
         """Store the trees and their encoding, replacing an earlier model."""
-        layout = json.dumps(
-            {
-                "bins": asdict(self.bins),
-                "encoding": asdict(self.encoding),
-                "importances": self.importances,
-            }
-        )
-        folder.write_table(ENCODING_FOLDER, small_table(folder.spark, [(layout,)], ENCODING_SCHEMA))
+        folder.write_settings(ENCODING_FOLDER, asdict(self.encoding))
         self.trees.write().overwrite().save(folder.path(TREES_FOLDER))
 
     def with_score(self, cleaned: DataFrame) -> DataFrame:
         """Add ``score``, the probability of churn."""
-        features = self.encoding.features(**self.bins.numbers())
-        return classifiers.with_score(cleaned, self.trees, features)
+        return classifiers.with_score(cleaned, self.trees, self.encoding.features(MISSING))
+
+    @cached_property
+    def importances(self) -> list[float]:
+        """Each feature's mean gain per split, as a share of all features' means."""
+        return classifiers.mean_split_gains(self.trees)
 
     def importance_share(self, category: str) -> float:
-        """The share of the split gain that all indicators of one category column hold."""
+        """The summed importance of all indicators of one category column."""
         return sum((self.importances[place] for place in self.encoding.positions(category)), 0.0)
 
     def top_features(self, spark: SparkSession, count: int = 12) -> DataFrame:
-        """The features with the most split gain, beside the share that the contract type holds."""
+        """The most important features, beside the share that the contract type holds."""
         top = classifiers.top_features(spark, self.encoding.feature_names, self.importances, count)
         return top.withColumn("contract_share", F.lit(self.importance_share("contract")))
 

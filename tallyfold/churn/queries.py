@@ -1,53 +1,62 @@
-"""The subscriber reports and the churn model, bound to their input table."""
+"""The subscriber reports and the churn model, bound to their input table.
+
+``max_training_rows`` bounds the rows that the model is fitted on. By default it learns from all.
+"""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallyfold.churn import exploration, model, subscribers
 from tallyfold.churn.model import ChurnModel
-from tallyfold.operators import profiling
+from tallyfold.operators import evaluation, profiling
 from tallyfold.sources.outputs import OutputFolder
-from tallyfold.sources.tables import load_table
+from tallyfold.sources.tables import Source, load_table, small_table
 
 log = logging.getLogger(__name__)
 
 
-def clean_subscribers(spark: SparkSession, source: str) -> DataFrame:
-    """Subscribers with their total charges as a number; logs what was dropped and kept."""
-    raw = _raw(spark, source)
-    log.info("cleaned subscribers: %s", subscribers.cleaning_summary(raw).first().asDict())
-    return subscribers.clean(raw)
+def clean_subscribers(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Write the subscribers whose total charges are a number, and return them.
+
+    The same scan yields a summary of what was dropped and kept, which is written beside them.
+    """
+    out, counts = OutputFolder.for_job(spark, out_dir, "clean-subscribers"), Observation()
+    raw = _raw(spark, source).observe(counts, *subscribers.cleaning_counts())
+    cleaned = out.write_table("clean_subscribers", subscribers.clean(raw))
+    schema = "rows_dropped bigint, customers_kept bigint, churn_rate_pct double"
+    out.write_summary("cleaning_summary", small_table(spark, [counts.get.values()], schema))
+    return cleaned
 
 
-def column_profile(spark: SparkSession, source: str) -> DataFrame:
+def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each column of the subscriber table with its type and its missing values."""
     return profiling.column_profile(_raw(spark, source))
 
 
-def describe_measures(spark: SparkSession, source: str) -> DataFrame:
+def describe_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the subscribers' numbers."""
     return exploration.describe_measures(_raw(spark, source))
 
 
-def value_counts(spark: SparkSession, source: str) -> DataFrame:
+def value_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The frequency of every value of the churn label and the category columns."""
     return exploration.value_counts(_raw(spark, source), [*subscribers.CATEGORIES, "churn"])
 
 
-def churn_by_attribute(spark: SparkSession, source: str) -> DataFrame:
+def churn_by_attribute(spark: SparkSession, source: Source) -> DataFrame:
     """The churn rate of every level of every subscriber attribute."""
     return exploration.churn_by_attribute(_raw(spark, source))
 
 
-def churn_by_tenure(spark: SparkSession, source: str) -> DataFrame:
+def churn_by_tenure(spark: SparkSession, source: Source) -> DataFrame:
     """The churn rate in four bands of tenure."""
     return exploration.churn_by_tenure(_raw(spark, source))
 
 
-def encoded_subscribers(spark: SparkSession, source: str) -> DataFrame:
+def encoded_subscribers(spark: SparkSession, source: Source) -> DataFrame:
     """Cleaned subscribers as numeric features, whose names are logged and kept as metadata."""
     cleaned = _cleaned(spark, source)
     encoding = subscribers.fit_encoding(cleaned)
@@ -55,25 +64,42 @@ def encoded_subscribers(spark: SparkSession, source: str) -> DataFrame:
     return subscribers.encode(cleaned, encoding)
 
 
-def churn_scores(spark: SparkSession, source: str) -> DataFrame:
+def churn_scores(
+    spark: SparkSession, source: Source, max_training_rows: int | None = None
+) -> DataFrame:
     """Every cleaned subscriber's churn probability under the boosted trees."""
-    split = model.split_subscribers(_cleaned(spark, source))
-    return model.churn_scores(split, ChurnModel.fit(split))
+    return model.churn_scores(*_trained(spark, source, max_training_rows))
 
 
-def top_features(spark: SparkSession, source: str) -> DataFrame:
-    """The 12 features that matter most to the churn model."""
-    return ChurnModel.fit(model.split_subscribers(_cleaned(spark, source))).top_features(spark)
+def top_features(
+    spark: SparkSession, source: Source, max_training_rows: int | None = None
+) -> DataFrame:
+    """The 12 features with the highest mean gain per split in the churn model."""
+    _, fitted = _trained(spark, source, max_training_rows)
+    return fitted.top_features(spark)
 
 
-def risk_tiers(spark: SparkSession, source: str) -> DataFrame:
+def risk_tiers(
+    spark: SparkSession, source: Source, max_training_rows: int | None = None
+) -> DataFrame:
     """Actual churn in five tiers of predicted risk among held-out subscribers."""
-    split = model.split_subscribers(_cleaned(spark, source))
-    return model.risk_tiers(model.held_out_scores(split, ChurnModel.fit(split)))
+    return model.risk_tiers(model.held_out_scores(*_trained(spark, source, max_training_rows)))
+
+
+def threshold_sweep(
+    spark: SparkSession, source: Source, max_training_rows: int | None = None
+) -> DataFrame:
+    """Eighty decision thresholds over the held-out churn scores, the best F1 marked."""
+    held_out = model.held_out_scores(*_trained(spark, source, max_training_rows))
+    return evaluation.threshold_sweep(held_out).select(*evaluation.SWEEP_COLUMNS, "is_best")
 
 
 def retention_targets(
-    spark: SparkSession, source: str, out_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Write the remaining subscribers in risk tiers, scored by a saved churn model.
 
@@ -82,14 +108,21 @@ def retention_targets(
     out = OutputFolder.for_job(spark, out_dir, "retention-targets")
     cleaned = _cleaned(spark, source)
     if model_dir is None:
-        ChurnModel.fit(model.split_subscribers(cleaned)).save(out)
+        ChurnModel.fit(model.split_subscribers(cleaned), max_training_rows).save(out)
     saved = ChurnModel.load(OutputFolder(spark, model_dir or out.root))
     return out.write_table("retention_targets", model.retention_targets(cleaned, saved))
 
 
-def _raw(spark: SparkSession, source: str) -> DataFrame:
+def _raw(spark: SparkSession, source: Source) -> DataFrame:
     return load_table(spark, source, "telco_customers")
 
 
-def _cleaned(spark: SparkSession, source: str) -> DataFrame:
+def _cleaned(spark: SparkSession, source: Source) -> DataFrame:
     return subscribers.clean(_raw(spark, source))
+
+
+def _trained(
+    spark: SparkSession, source: Source, max_training_rows: int | None
+) -> tuple[DataFrame, ChurnModel]:
+    split = model.split_subscribers(_cleaned(spark, source))
+    return split, ChurnModel.fit(split, max_training_rows)

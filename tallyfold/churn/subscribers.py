@@ -34,12 +34,17 @@ def clean(subscribers: DataFrame) -> DataFrame:
 
 def cleaning_summary(subscribers: DataFrame) -> DataFrame:
     """One row: what :func:`clean` drops and keeps, and the churn rate of those kept."""
-    kept = F.col("total_charges").isNotNull()
-    return with_numeric_charges(subscribers).agg(
+    return subscribers.agg(*cleaning_counts())
+
+
+def cleaning_counts() -> list[Column]:
+    """The aggregates of :func:`cleaning_summary`, over raw subscribers."""
+    kept = finite_number("total_charges").isNotNull()
+    return [
         F.count_if(~kept).alias("rows_dropped"),
         F.count_if(kept).alias("customers_kept"),
         percent(F.sum(F.when(kept, churned())), F.count_if(kept)).alias("churn_rate_pct"),
-    )
+    ]
 
 
 def fit_encoding(cleaned: DataFrame) -> OneHotEncoding:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,23 +22,19 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.operators.binning import BINS
 from tallyfold.operators.layout import spread_evenly
 from tallyfold.operators.splitting import SEED
 from tallyfold.session import materialize
 from tallyfold.sources.tables import small_table
 
-# MLlib grows no tree deeper than 30. The least share of the total weight in a leaf limits a tree
-# to 10,000 leaves, which bounds the model that is sent to the executors whatever the input size.
+log = logging.getLogger(__name__)
+
+# MLlib grows no tree deeper than this.
 MAX_TREE_DEPTH = 30
-MIN_LEAF_SHARE = 1e-4
 
 # Tells MLlib the number of classes, which saves it a scan and holds even if one class is absent.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# MLlib's boosting loss, twice the log loss, before any tree has been added.
-UNINFORMED_LOSS = 2 * math.log(2)
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -73,7 +71,8 @@ def fit_logistic(training: TrainingSet, max_iterations: int = 1000) -> LogisticR
     """Minimise the weighted sum of log losses plus half the squared coefficients.
 
     MLlib divides the loss by the total weight, which for balanced weights is the number of rows,
-    so the penalty is divided likewise. With only one label there is no minimum.
+    so the penalty is divided likewise. With only one label there is no minimum, and the model
+    gives every row that label.
     """
     model = LogisticRegression(
         weightCol="weight",
@@ -83,7 +82,7 @@ def fit_logistic(training: TrainingSet, max_iterations: int = 1000) -> LogisticR
         tol=1e-8,
     ).fit(training.rows)
     if not math.isfinite(model.intercept):
-        raise ValueError("a logistic regression needs training rows of both labels")
+        log.warning("the training rows have one label only, so the logistic score is constant")
     return model
 
 
@@ -96,16 +95,20 @@ def fit_forest(
         numTrees=trees,
         featureSubsetStrategy="sqrt",
         maxDepth=MAX_TREE_DEPTH,
-        minWeightFractionPerNode=MIN_LEAF_SHARE,
         cacheNodeIds=True,
         seed=seed,
     ).fit(training.rows)
 
 
 def fit_boosted_trees(
-    training: TrainingSet, trees: int = 300, depth: int = 4, rate: float = 0.05, seed: int = SEED
+    training: TrainingSet,
+    trees: int = 300,
+    depth: int = 4,
+    rate: float = 0.05,
+    max_bins: int = 256,
+    seed: int = SEED,
 ) -> GBTClassificationModel:
-    """Fit gradient-boosted trees that can split between any two quantile bins or at the null bin.
+    """Fit gradient-boosted trees that choose among ``max_bins`` quantiles of each feature.
 
     MLlib checkpoints the residuals in the shared folder every ten trees.
     """
@@ -114,22 +117,20 @@ def fit_boosted_trees(
         maxIter=trees,
         maxDepth=depth,
         stepSize=rate,
-        maxBins=BINS + 1,
+        maxBins=max_bins,
         seed=seed,
     ).fit(training.rows)
 
 
-def boosting_importances(model: GBTClassificationModel, training: TrainingSet) -> list[float]:
-    """Each feature's share of the split gain, measured in training loss.
+def mean_split_gains(model: GBTClassificationModel) -> list[float]:
+    """Each feature's mean gain per split over all trees, 0 if unused, scaled to sum to 1.
 
-    MLlib applies the first tree in full and the others at the learning rate, yet its own
-    importances add up their gains alike, which understates the strongest features. Here each
-    tree's gains count by the loss that the tree removed.
+    MLlib's importances are the summed gains, which favour the features that offer many splits.
     """
-    losses = [UNINFORMED_LOSS, *model.evaluateEachIteration(training.rows)]
-    by_tree = np.array([tree.featureImportances.toArray() for tree in model.trees])
-    gains = np.maximum(-np.diff(losses), 0) @ by_tree
-    return (gains / (gains.sum() or 1.0)).tolist()
+    used = np.array(re.findall(r"If \(feature (\d+)", model.toDebugString), int)
+    splits = np.bincount(used, minlength=model.numFeatures)
+    means = model.featureImportances.toArray() / np.maximum(splits, 1)
+    return (means / (means.sum() or 1.0)).tolist()
 
 
 def with_score(

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.columns import flag
 from tallyfold.operators.reshape import long_form
 
-MAX_LEVELS = 5000
-
 
 @dataclass(frozen=True)
 class OneHotEncoding:
@@ -23,20 +21,10 @@ class OneHotEncoding:
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        numeric: Sequence[str],
-        categories: Sequence[str],
-        max_levels: int = MAX_LEVELS,
+        cls, rows: DataFrame, numeric: Sequence[str], categories: Sequence[str]
     ) -> OneHotEncoding:
-        """Find the levels of all columns in one scan, and sort them by code point.
-
-        Every level widens every row, so a column of ids or free text is refused outright.
-        """
-        pairs = long_form(rows, categories, "string").dropna().distinct()
-        found = pairs.orderBy("series", "value").take(max_levels + 1)
-        if len(found) > max_levels:
-            raise ValueError(f"the category columns have more than {max_levels} levels")
+        """Find the levels of all columns in one scan, and sort them by code point."""
+        found = sorted(long_form(rows, categories, "string").dropna().distinct().collect())
         levels = {name: [level for owner, level in found if owner == name] for name in categories}
         return cls(list(numeric), {name: own[1:] for name, own in levels.items()})
 
@@ -50,22 +38,36 @@ class OneHotEncoding:
         numbered = enumerate(self._indicators, start=len(self.numeric))
         return [position for position, (name, _) in numbered if name == category]
 
-    def features(self, **stand_ins: Column) -> Column:
-        """The feature array; ``stand_ins`` take the place of numeric columns by name.
+    def features(self, missing: float | None = None) -> Column:
+        """The feature array, with ``missing`` in place of null numbers.
 
-        Null numbers stay null. A null or unknown level sets no indicator.
+        A null or unknown level sets no indicator. The expression does not grow with the levels.
         """
-        numbers = [stand_ins.get(name, name) for name in self.numeric]
-        indicators = [flag(F.col(name) == level) for name, level in self._indicators]
-        return F.array(*numbers, *indicators).cast("array<double>")
+        numbers = [F.coalesce(name, F.lit(missing)) for name in self.numeric]
+        parts = [F.array(*numbers).cast("array<double>")]
+        for name, own in self.levels.items():
+            place = self._place(name)
+            hot = F.concat(_zeros(place), F.lit([1.0]), _zeros(len(own) - 1 - place))
+            parts.append(F.coalesce(hot, _zeros(F.lit(len(own)))))
+        return F.concat(*parts)
 
     def active_levels(self) -> Column:
         """The names of the indicators that are 1."""
         names = [
-            F.when(F.col(name) == level, f"{name}_{level}") for name, level in self._indicators
+            F.when(self._place(name).isNotNull(), F.concat(F.lit(f"{name}_"), name))
+            for name in self.levels
         ]
         return F.array_compact(F.array(*names).cast("array<string>"))
 
+    def _place(self, category: str) -> Column:
+        """Which of a category's indicators a row sets, looked up in one constant map."""
+        places = json.dumps({level: place for place, level in enumerate(self.levels[category])})
+        return F.from_json(F.lit(places), "map<string, int>")[F.col(category).cast("string")]
+
     @property
     def _indicators(self) -> list[tuple[str, str]]:
         return [(name, level) for name, own in self.levels.items() for level in own]
+
+
+def _zeros(count: Column) -> Column:
+    return F.array_repeat(F.lit(0.0), count)

@@ -14,9 +14,10 @@ from tallyfold.functions.bands import grid_step
 from tallyfold.functions.columns import as_rows
 from tallyfold.functions.formats import count_text, decimal_text, percent_text
 from tallyfold.functions.numbers import ratio, ratio_or_zero, sums
-from tallyfold.operators.reshape import name_value_rows, with_every_number
+from tallyfold.operators.reshape import name_value_rows, stack, with_every_number
 from tallyfold.operators.running import SLICE, range_slices, task_per_slice
 from tallyfold.operators.sketches import limit_partial_sketches, quantile_estimates
+from tallyfold.operators.splitting import TEST, VALIDATION
 
 # Decision thresholds in hundredths: 0.10, 0.11, ..., 0.89.
 THRESHOLD_STEPS = range(10, 90)
@@ -85,6 +86,38 @@ def threshold_tradeoff(sweep: DataFrame) -> DataFrame:
     return sweep.select(setting, *SWEEP_COLUMNS, "recall_change", "fp_change").orderBy("setting")
 
 
+def validated_sweep(validation: DataFrame, test: DataFrame) -> DataFrame:
+    """The sweeps of two parts by ``split_name``. ``is_chosen`` marks the validation part's best."""
+    sweeps = stack(
+        threshold_sweep(scored).withColumn("split_name", F.lit(name))
+        for name, scored in ((VALIDATION, validation), (TEST, test))
+    )
+    wins = F.col("is_best") & (F.col("split_name") == VALIDATION)
+    is_chosen = F.bool_or(wins).over(Window.partitionBy("threshold")).alias("is_chosen")
+    counts = ("true_positives", "false_positives", "false_negatives", "true_negatives")
+    return sweeps.select("split_name", "threshold", *counts, *SCORES, is_chosen).orderBy(
+        F.desc("split_name"), "threshold"
+    )
+
+
+def validation_summary(sweeps: DataFrame) -> DataFrame:
+    """One row: the chosen threshold's validation F1, and its test figures beside the default's."""
+
+    def at(part: str, threshold: Column, name: str) -> Column:
+        return F.max(F.when((F.col("split_name") == part) & threshold, F.col(name)))
+
+    settings = {"chosen": F.col("is_chosen"), "default": F.col("threshold") == DEFAULT_THRESHOLD}
+    return sweeps.agg(
+        at(VALIDATION, settings["chosen"], "threshold").alias("chosen_threshold"),
+        at(VALIDATION, settings["chosen"], "f1_score").alias("validation_f1_score"),
+        *[
+            at(TEST, threshold, name).alias(f"{setting}_test_{name}")
+            for name in ("f1_score", "recall_score", "false_positives")
+            for setting, threshold in settings.items()
+        ],
+    )
+
+
 def roc_auc(scored: DataFrame) -> DataFrame:
     """One row with the class counts and the exact ROC-AUC, null without both classes.
 

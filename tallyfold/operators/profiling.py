@@ -13,6 +13,7 @@ from tallyfold.functions.columns import as_rows
 from tallyfold.functions.numbers import percent, ratio, total
 from tallyfold.operators.quantiles import exact_quantiles
 from tallyfold.operators.reshape import long_form, stack
+from tallyfold.operators.running import running_total
 from tallyfold.operators.sketches import limit_partial_sketches, quantile_estimates
 from tallyfold.session import materialize
 from tallyfold.sources.tables import small_table
@@ -43,22 +44,21 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, share of all rows and frequency rank of each non-null value of category columns."""
-    column = Window.partitionBy("series")
-    return (
-        long_form(rows, columns, "string")
-        .groupBy("series", "value")
-        .count()
-        .withColumn("share_pct", percent("count", F.sum("count").over(column)))
-        .where(F.col("value").isNotNull())
-        .select(
-            F.col("series").alias("column_name"),
-            F.col("value").alias("column_value"),
-            F.col("count").alias("row_count"),
-            "share_pct",
-            F.row_number().over(column.orderBy(F.desc("count"), "value")).alias("frequency_rank"),
-        )
+    """Count, share of all rows and frequency rank of each non-null value of the given columns.
+
+    Ranks come from a distributed running total, so a column of free text fills no single task.
+    """
+    counts = materialize(long_form(rows, columns, "string").groupBy("series", "value").count())
+    size = counts.where(F.col("series") == columns[0]).agg(F.sum("count")).scalar()
+    values = counts.dropna().withColumns({"rarity": -F.col("count"), "one": F.lit(1)})
+    ranked = running_total(values, ["rarity", "value"], "one", restart_by=["series"]).select(
+        F.col("series").alias("column_name"),
+        F.col("value").alias("column_value"),
+        F.col("count").alias("row_count"),
+        percent("count", size).alias("share_pct"),
+        F.col("running_total").cast("int").alias("frequency_rank"),
     )
+    return ranked.orderBy("column_name", "frequency_rank")
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 Spark's ``percentile`` keeps every distinct value of a group in one buffer. Here a sketch first
 brackets each wanted position. A second scan keeps only the values inside the brackets, a fraction
 of a percent, and merely counts those between them. A distributed running total ranks what is kept.
+Should the randomised sketch miss a position, the search is repeated with wider brackets.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tallyfold.session import materialize
 # position, so its bracket is the whole series.
 MARGIN = 0.002
 SHORT_SERIES = 2000
+WIDENING = 8
 
 
 def exact_quantiles(
@@ -36,11 +38,26 @@ def exact_quantiles(
     """
     if list(fractions) != sorted(fractions):
         raise ValueError("the fractions must ascend")
-    values = values.where(F.col("value").isNotNull())
+    values, margin = values.where(F.col("value").isNotNull()), MARGIN
+    while True:
+        attempt = _within_brackets(values, fractions, also, margin)
+        found = attempt.toArrow()
+        if not found["quantiles"].combine_chunks().flatten().null_count:
+            return values.sparkSession.createDataFrame(found, attempt.schema)
+        if margin >= 1:
+            raise RuntimeError("the values changed between two scans")
+        margin *= WIDENING
+
+
+def _within_brackets(
+    values: DataFrame, fractions: Sequence[Fraction], also: Sequence[Column], margin: float
+) -> DataFrame:
+    """One attempt. A quantile that lies outside its bracket comes out as null."""
+    brackets = _brackets(fractions, margin).alias("brackets")
     summary = materialize(
         limit_partial_sketches(values)
         .groupBy("series")
-        .agg(F.count("*").alias("value_count"), _brackets(fractions).alias("brackets"), *also)
+        .agg(F.count("*").alias("value_count"), brackets, *also)
     )
     lifted = _lifted_into_bracket(len(fractions))
     candidates = (
@@ -58,9 +75,9 @@ def exact_quantiles(
     )
 
 
-def _brackets(fractions: Sequence[Fraction]) -> Column:
+def _brackets(fractions: Sequence[Fraction], margin: float) -> Column:
     """Aggregate: the low and the high end of each fraction's bracket, in turn."""
-    ends = [min(max(fraction + side, 0), 1) for fraction in fractions for side in (-MARGIN, MARGIN)]
+    ends = [min(max(fraction + side, 0), 1) for fraction in fractions for side in (-margin, margin)]
     whole_series = F.array(*[F.min("value"), F.max("value")] * len(fractions))
     is_short = F.count("*") < SHORT_SERIES
     return F.when(is_short, whole_series).otherwise(quantile_estimates("value", ends))
@@ -79,16 +96,14 @@ def _lifted_into_bracket(brackets: int) -> Column:
 
 def _read_off(fraction: Fraction) -> tuple[Column, Column]:
     """Aggregates over the ranked values: the floor and the quantile at one fraction."""
-    steps = f"(value_count - 1) * {fraction.numerator}"
+    steps = f"CAST(value_count - 1 AS DECIMAL(19)) * {fraction.numerator}"
     position = F.expr(f"{steps} div {fraction.denominator}")
-    broken_part = F.expr(f"{steps} % {fraction.denominator} / {fraction.denominator}")
+    broken_part = F.expr(f"DOUBLE({steps} % {fraction.denominator}) / {fraction.denominator}")
     floor, ceiling = _value_at(position), _value_at(position + F.ceil(broken_part))
     return floor, floor + (ceiling - floor) * broken_part
 
 
 def _value_at(position: Column) -> Column:
-    """Aggregate: the value at a position. Were the sketch to miss it, this fails the query."""
+    """Aggregate: the value at a position, or null if the brackets missed it."""
     found = F.min(F.when(F.col("running_total") > position, F.struct("value", "genuine")))
-    return F.when(found["genuine"], found["value"]).otherwise(
-        F.raise_error("a quantile lies outside its bracket")
-    )
+    return F.when(found["genuine"], found["value"])

@@ -21,9 +21,17 @@ class Standardiser:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Standardiser:
-        """Measure the columns in one scan. A column without spread gets deviation 1."""
-        measures = [F.array(F.avg(name), F.stddev_pop(name), F.min(name)) for name in columns]
-        measured = rows.agg(*measures).first()
+        """Measure the columns in one scan."""
+        return cls.of(columns, rows.agg(*cls.aggregates(columns)).first())
+
+    @staticmethod
+    def aggregates(columns: Sequence[str]) -> list[Column]:
+        """What :meth:`of` needs, for callers that measure other things in the same scan."""
+        return [F.array(F.avg(name), F.stddev_pop(name), F.min(name)) for name in columns]
+
+    @classmethod
+    def of(cls, columns: Sequence[str], measured: Sequence[Sequence[float]]) -> Standardiser:
+        """The scales from the :meth:`aggregates`. A column without spread gets deviation 1."""
         means, deviations = {}, {}
         for name, (mean, deviation, least) in zip(columns, measured, strict=True):
             spread = mean is not None and deviation > NOISE * abs(mean)

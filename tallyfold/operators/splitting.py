@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,11 @@ from tallyfold.functions.numbers import ratio
 from tallyfold.operators.quantiles import exact_quantiles
 
 SEED = 42
-TEST_SHARE = Fraction(1, 5)
-TRAIN, TEST = "train", "test"
+TRAIN, VALIDATION, TEST = "train", "validation", "test"
+
+# The held-out parts of a split, each with its share of every label.
+TEST_ONLY = {TEST: Fraction(1, 5)}
+TEST_AND_VALIDATION = {**TEST_ONLY, VALIDATION: Fraction(1, 5)}
 
 
 def with_draw(rows: DataFrame, identity: Sequence[str], seed: int = SEED) -> DataFrame:
@@ -27,17 +31,44 @@ def with_draw(rows: DataFrame, identity: Sequence[str], seed: int = SEED) -> Dat
     return rows.withColumn("draw", F.shiftrightunsigned(digest, 11).cast("double"))
 
 
-def stratified_split(drawn: DataFrame, label: str, test_share: Fraction = TEST_SHARE) -> DataFrame:
-    """Add ``split_name``: each label's lowest draws are test rows, its share to within one row.
+def stratified_split(
+    drawn: DataFrame, label: str, held_out: Mapping[str, Fraction] = TEST_ONLY
+) -> DataFrame:
+    """Add ``split_name``: each label's lowest draws are held out, each share to within one row.
 
-    The cut is an exact quantile of the draws, so no class is sorted or numbered, and the rows
+    The cuts are exact quantiles of the draws, so no class is sorted or numbered, and the rows
     themselves are not shuffled. ``drawn`` is scanned three times. A label's only row is trained on.
     """
-    draws = drawn.select(F.col(label).alias("series"), F.col("draw").alias("value"))
-    is_test = F.lit(False)
-    for cut in exact_quantiles(draws, [test_share]).where(F.col("value_count") > 1).collect():
-        is_test |= (F.col(label) == cut["series"]) & (F.col("draw") <= cut["floors"][0])
-    return drawn.withColumn("split_name", F.when(is_test, TEST).otherwise(TRAIN))
+    cuts = exact_quantiles(_draws(drawn, label), list(accumulate(held_out.values())))
+    parts = [
+        F.when((F.col(label) == cut["series"]) & (F.col("draw") <= last), name)
+        for cut in cuts.where(F.col("value_count") > 1).collect()
+        for name, last in zip(held_out, cut["floors"], strict=True)
+    ]
+    return drawn.withColumn("split_name", F.coalesce(*parts, F.lit(TRAIN)))
+
+
+def bounded_sample(
+    drawn: DataFrame, counts: ClassCounts, max_rows: int | None
+) -> tuple[DataFrame, ClassCounts]:
+    """At most ``max_rows`` rows, each class's lowest draws, with their counts; all if it is None.
+
+    The rarer class may fill half of the sample, so that little of it is lost.
+    """
+    if max_rows is not None and max_rows < 2:
+        raise ValueError("a training sample needs room for a row of each label")
+    if max_rows is None or counts.rows <= max_rows:
+        return drawn, counts
+    positives = min(counts.positives, max(max_rows // 2, max_rows - counts.negatives))
+    quotas = [(max_rows - positives, counts.negatives), (positives, counts.positives)]
+    sample = drawn
+    for kind, (quota, size) in enumerate(quotas):
+        if quota < size:
+            is_own = F.col(counts.label) == kind
+            own_draws = _draws(drawn.where(is_own), counts.label)
+            (last,) = exact_quantiles(own_draws, [Fraction(quota - 1, size - 1)]).first()["floors"]
+            sample = sample.where(~is_own | (F.col("draw") <= last))
+    return sample, ClassCounts(counts.label, max_rows - positives, positives)
 
 
 def training_rows(split: DataFrame) -> DataFrame:
@@ -61,7 +92,12 @@ class ClassCounts:
     @classmethod
     def of(cls, rows: DataFrame, label: str) -> ClassCounts:
         """Count the labels of ``rows``."""
-        return cls(label, *rows.agg(*[F.count_if(F.col(label) == kind) for kind in (0, 1)]).first())
+        return cls(label, *rows.agg(*cls.aggregates(label)).first())
+
+    @staticmethod
+    def aggregates(label: str) -> list[Column]:
+        """The negatives and the positives, for callers that measure more in the same scan."""
+        return [F.count_if(F.col(label) == kind) for kind in (0, 1)]
 
     @property
     def rows(self) -> int:
@@ -77,3 +113,7 @@ class ClassCounts:
         """Weight 1 for negatives and ``negatives / positives`` for positives."""
         odds = ratio(F.lit(self.negatives), F.lit(self.positives))
         return F.when(F.col(self.label) == 1, odds).otherwise(1.0)
+
+
+def _draws(drawn: DataFrame, label: str) -> DataFrame:
+    return drawn.select(F.col(label).alias("series"), F.col("draw").alias("value"))

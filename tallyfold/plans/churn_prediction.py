@@ -11,21 +11,27 @@ from tallyfold.churn.model import ChurnModel
 from tallyfold.operators import evaluation
 from tallyfold.session import run_together
 from tallyfold.sources.outputs import OutputFolder
-from tallyfold.sources.tables import load_table
+from tallyfold.sources.tables import Source, load_table
 
 log = logging.getLogger(__name__)
 
 
-def run(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    max_training_rows: int | None = None,
+) -> DataFrame:
     """Train, evaluate and save the churn model.
 
     Writes the data overview, the model and its reports, and returns the metrics summary.
+    ``max_training_rows`` bounds the rows that the trees are fitted on.
     """
     out = OutputFolder.for_job(spark, out_dir, "churn-prediction")
     raw = load_table(spark, source, "telco_customers")
     split = model.split_subscribers(subscribers.clean(raw))
     fitted, _ = run_together(
-        spark, lambda: ChurnModel.fit(split), lambda: _publish_overview(raw, out)
+        spark, lambda: ChurnModel.fit(split, max_training_rows), lambda: _publish_overview(raw, out)
     )
     metrics, _ = run_together(
         spark, lambda: _publish_model_reports(split, fitted, out), lambda: fitted.save(out)

@@ -8,27 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.cards import models, quality
 from tallyfold.cards.models import ModelInput
-from tallyfold.operators import evaluation
-from tallyfold.session import materialize, run_together
+from tallyfold.operators import evaluation, splitting
+from tallyfold.session import materialize, run_together, store
 from tallyfold.sources.outputs import OutputFolder
-from tallyfold.sources.tables import load_table
+from tallyfold.sources.tables import Source, load_table
 
 log = logging.getLogger(__name__)
 
 
-def run(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    max_training_rows: int | None = None,
+) -> DataFrame:
     """Train and evaluate the card fraud models.
 
-    Writes the data and model reports, and returns the forest's KPI summary.
+    Writes the data and model reports, and returns the forest's KPI summary, in which an undefined
+    ratio is 0. ``max_training_rows`` bounds the rows that the models are fitted on.
     """
     out = OutputFolder.for_job(spark, out_dir, "fraud-detection")
-    counted = materialize(quality.count_copies(load_table(spark, source, "card_payments")))
-    payments = counted.drop("copies")
+    raw = load_table(spark, source, "card_payments")
+    payments = store(splitting.with_draw(quality.count_copies(raw), raw.columns), "drawn-payments")
     *_, kpis = run_together(
         spark,
-        lambda: publish_quality_report(counted, out),
+        lambda: publish_quality_report(payments, out),
         lambda: _publish_class_overview(payments, out),
-        lambda: _publish_model_reports(payments, out),
+        lambda: _publish_model_reports(payments, out, max_training_rows),
     )
     return kpis
 
@@ -49,18 +55,22 @@ def _publish_class_overview(payments: DataFrame, out: OutputFolder) -> None:
     )
 
 
-def _publish_model_reports(payments: DataFrame, out: OutputFolder) -> DataFrame:
-    data = ModelInput.of(models.split_payments(payments))
+def _publish_model_reports(
+    drawn: DataFrame, out: OutputFolder, max_training_rows: int | None
+) -> DataFrame:
+    split = splitting.stratified_split(quality.labelled(drawn), quality.LABEL)
+    data = ModelInput.of(split, max_training_rows)
     fitted = models.fit_both(data)
     held_out = {name: materialize(data.held_out_scores(model)) for name, model in fitted.items()}
     forest_scores = held_out[models.FOREST]
     sweep = evaluation.threshold_sweep(forest_scores)
+    auc = evaluation.roc_auc(forest_scores).fillna(0.0, "roc_auc")
     written = out.write_all(
         summaries={
             "classification_reports": models.classification_reports(held_out),
             "threshold_sweep": sweep,
             "threshold_tradeoff": evaluation.threshold_tradeoff(sweep),
-            "kpi_summary": evaluation.detection_kpis(sweep, evaluation.roc_auc(forest_scores)),
+            "kpi_summary": evaluation.detection_kpis(sweep, auc),
             "feature_importance": models.strongest_signals(out.spark, fitted[models.FOREST]),
         }
     )

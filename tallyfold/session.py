@@ -89,6 +89,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for wide rows of which most passes need a part."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order.
 

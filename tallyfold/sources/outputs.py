@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.session import run_together, scratch_folder
 from tallyfold.sources.csv_files import read_csv, write_csv
+from tallyfold.sources.tables import small_table
+
+SETTINGS_SCHEMA = "settings string"
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,15 @@ class OutputFolder:
         """Write a short, aggregated result as one headed CSV file that keeps its row order."""
         return self.write_export(name, rows.coalesce(1))
 
+    def write_settings(self, name: str, settings: Mapping) -> None:
+        """Write the few fitted values of a model, such as its scales or levels, as JSON."""
+        self.write_table(name, small_table(self.spark, [(json.dumps(settings),)], SETTINGS_SCHEMA))
+
+    def read_settings(self, name: str) -> dict:
+        """What :meth:`write_settings` wrote."""
+        stored = self.spark.read.schema(SETTINGS_SCHEMA).parquet(self.path(name))
+        return json.loads(stored.first()[0])
+
     def write_all(
         self,
         *,

@@ -36,6 +36,8 @@ def many_partitions(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

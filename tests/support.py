@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import duckdb
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.sources.schemas import MONEY, SCHEMAS, ddl
@@ -82,6 +83,20 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float((gaps > 0).mean() + (gaps == 0).mean() / 2)
 
 
+def assert_sweep_matches(
+    sweep: pd.DataFrame, labels: Sequence[int], scores: Sequence[float]
+) -> None:
+    """A sweep has all 80 thresholds, with the counts that flagging the rows one by one gives."""
+    is_positive, scores = np.asarray(labels) == 1, np.asarray(scores)
+    assert sweep["threshold"].tolist() == [step / 100 for step in range(10, 90)]
+    for row in sweep.itertuples():
+        flagged = scores >= row.threshold
+        hits = (flagged & is_positive).sum()
+        expected = (hits, flagged.sum() - hits, is_positive.sum() - hits)
+        assert (row.true_positives, row.false_positives, row.false_negatives) == expected
+        assert math.isclose(row.f1_score, 2 * hits / (flagged.sum() + is_positive.sum()))
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 from tallyfold.cards import models, quality, queries
 from tallyfold.cards.models import ModelInput
 from tallyfold.cards.quality import LABEL, MEASURES
-from tallyfold.operators import classifiers
+from tallyfold.operators import classifiers, splitting
+from tallyfold.plans import fraud_detection
 from tallyfold.sources.schemas import CARD_COMPONENTS
-from tests.support import assert_same_rows, make_table, pairwise_auc
+from tests.support import assert_same_rows, assert_sweep_matches, make_table, pairwise_auc
 
 
 def usable_payments(source):
@@ -153,11 +156,81 @@ def test_both_models_find_a_planted_signal_among_odd_rows(spark):
     assert models.strongest_signals(spark, fitted[models.FOREST]).first()["feature_name"] == "v3"
 
 
-def test_without_any_fraud_the_forest_scores_zero_and_the_baseline_refuses(spark):
-    rows = [{"payment_id": number, "time_s": number, "amount": 1.0} for number in range(10)]
-    usual = {LABEL: 0, **dict.fromkeys(CARD_COMPONENTS, 0.0)}
-    data = ModelInput.of(models.split_payments(make_table(spark, "card_payments", rows, **usual)))
-    scores = data.scores(classifiers.fit_forest(data.training_set))
-    assert [row["fraud_probability"] for row in scores.collect()] == [0.0] * 10
-    with pytest.raises(ValueError, match="both labels"):
-        classifiers.fit_logistic(data.training_set)
+def plain_payments(spark, frauds):
+    rows = [
+        {"payment_id": n, "time_s": n, "amount": 1.0, LABEL: int(n < frauds)} for n in range(10)
+    ]
+    return make_table(spark, "card_payments", rows, **dict.fromkeys(CARD_COMPONENTS, 0.0))
+
+
+def test_without_any_fraud_both_models_score_zero(spark, caplog):
+    data = ModelInput.of(models.split_payments(plain_payments(spark, frauds=0)))
+    for model in models.fit_both(data).values():
+        assert [row["fraud_probability"] for row in data.scores(model).collect()] == [0.0] * 10
+    assert "one label only" in caplog.text
+
+
+@pytest.mark.parametrize("frauds", [0, 1])
+def test_the_job_has_all_its_kpis_without_a_held_out_fraud(spark, tmp_path, frauds):
+    plain_payments(spark, frauds).write.parquet(f"{tmp_path}/card_payments.parquet")
+    kpis = dict(fraud_detection.run(spark, str(tmp_path)).collect())
+    assert list(kpis.values()) == ["0.00%", "0.00%", "0.0000%", "0.0000", "0.0000", "0", "0", "0"]
+
+
+def test_a_bounded_fit_is_balanced_anew_and_scores_every_payment(spark, medium_source):
+    split = models.split_payments(queries.distinct_payments(spark, medium_source))
+    data = ModelInput.of(split, max_training_rows=400)
+    weights = dict(data.training_set.rows.groupBy("label").sum("weight").collect())
+    assert weights == pytest.approx({0: 200, 1: 200})
+    scores = data.scores(classifiers.fit_forest(data.training_set, trees=5))
+    assert scores.dropna().count() == len(usable_payments(medium_source))
+
+
+def test_the_split_ignores_copies_and_row_order(spark, medium_source, tmp_path):
+    payments = spark.read.parquet(f"{medium_source}/card_payments.parquet")
+    payments.union(payments).repartition(3).write.parquet(f"{tmp_path}/card_payments.parquet")
+    split = queries.stratified_split(spark, medium_source)
+    assert split.schema.simpleString() == (
+        "struct<payment_id:bigint,time_s:bigint,amount:double,class_label:int,split_name:string>"
+    )
+    assert_same_rows(queries.stratified_split(spark, str(tmp_path)).collect(), split.collect())
+    sizes = split.toPandas().value_counts([LABEL, "split_name"]).unstack()
+    assert sizes.to_numpy().sum() == len(usable_payments(medium_source))
+    assert ((sizes["test"] - sizes.sum(axis=1) / 5).abs() <= 1).all()
+
+
+@pytest.fixture
+def small_forest(monkeypatch):
+    """Let the reports grow ten trees instead of a hundred."""
+    monkeypatch.setattr(classifiers, "fit_forest", partial(classifiers.fit_forest, trees=10))
+
+
+@pytest.mark.usefixtures("small_forest")
+def test_shuffled_labels_cannot_be_predicted(spark, large_source, tmp_path):
+    table = pd.read_parquet(f"{large_source}/card_payments.parquet", dtype_backend="pyarrow")
+    table[LABEL] = table[LABEL].array[np.random.default_rng(0).permutation(len(table))]
+    table.to_parquet(tmp_path / "card_payments.parquet")
+    test = queries.forest_scores(spark, str(tmp_path)).where("split_name = 'test'").toPandas()
+    assert pairwise_auc(test[LABEL], test["fraud_probability"]) == pytest.approx(0.5, abs=0.07)
+
+
+@pytest.mark.usefixtures("small_forest")
+def test_the_threshold_is_chosen_on_one_part_and_measured_on_another(
+    spark, medium_source, tmp_path
+):
+    sweeps = queries.threshold_validation(spark, medium_source, str(tmp_path)).toPandas()
+    drawn = models.drawn_payments(queries.distinct_payments(spark, medium_source))
+    data = ModelInput.of(splitting.stratified_split(drawn, LABEL, splitting.TEST_AND_VALIDATION))
+    scores = data.scores(classifiers.fit_forest(data.training_set)).toPandas()
+    parts = dict(list(sweeps.groupby("split_name")))
+    assert parts.keys() == {"validation", "test"}
+    best = sweeps["threshold"][parts["validation"]["f1_score"].idxmax()]
+    for name, sweep in parts.items():
+        own = scores[scores["split_name"] == name]
+        assert ((own[LABEL].value_counts() - scores[LABEL].value_counts() / 5).abs() <= 1).all()
+        assert_sweep_matches(sweep, own[LABEL], own["fraud_probability"])
+        assert sweep["threshold"][sweep["is_chosen"]].tolist() == [best]
+    (summary,) = map(pd.read_csv, (tmp_path / "chosen_threshold").glob("*.csv"))
+    test_f1 = parts["test"].set_index("threshold")["f1_score"]
+    found = summary.loc[0, ["chosen_threshold", "chosen_test_f1_score", "default_test_f1_score"]]
+    assert found.tolist() == pytest.approx([best, test_f1[best], test_f1[0.5]])

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import partial
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.churn import exploration, model, queries, subscribers
 from tallyfold.churn.model import ChurnModel
 from tallyfold.churn.subscribers import LABEL
-from tallyfold.operators import classifiers, splitting
-from tallyfold.operators.classifiers import TrainingSet
+from tallyfold.operators import classifiers
+from tallyfold.operators.tiers import RISK_TIERS
 from tallyfold.sources.outputs import OutputFolder
-from tests.support import assert_same_rows, make_table
+from tests.support import assert_same_rows, assert_sweep_matches, make_table, pairwise_auc
 
 # The mechanics are the same for any number of trees; the full model is tested with its job.
 FEW_TREES = 6
@@ -24,6 +26,12 @@ def telco(spark, rows):
     return make_table(spark, "telco_customers", numbered, total_charges="1", churn="No")
 
 
+def saved_nodes(spark, fitted, folder):
+    fitted.save(OutputFolder(spark, str(folder)))
+    trees = pd.read_parquet(folder / model.TREES_FOLDER / "data")
+    return pd.json_normalize(trees["nodeData"])
+
+
 @pytest.fixture(scope="module")
 def split(spark):
     """Most monthly contracts and most subscribers of unknown tenure leave; few others do."""
@@ -41,6 +49,21 @@ def fitted(split):
     return ChurnModel.fit(split, trees=FEW_TREES)
 
 
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Let the reports boost a few trees instead of all."""
+    shortened = partial(classifiers.fit_boosted_trees, trees=FEW_TREES)
+    monkeypatch.setattr(classifiers, "fit_boosted_trees", shortened)
+
+
+def test_cleaning_publishes_its_summary(spark, source, tmp_path):
+    cleaned = queries.clean_subscribers(spark, source, str(tmp_path)).toPandas()
+    (file,) = (tmp_path / "cleaning_summary").glob("*.csv")
+    dropped = len(pd.read_parquet(f"{source}/telco_customers.parquet")) - len(cleaned)
+    expected = [dropped, len(cleaned), 100 * (cleaned["churn"] == "Yes").mean()]
+    assert pd.read_csv(file).iloc[0].tolist() == pytest.approx(expected)
+
+
 def test_cleaning_reports_what_it_drops(spark):
     rows = [{"total_charges": " "}, {"total_charges": " 5 ", "churn": "Yes"}, {"churn": "yes"}]
     assert subscribers.cleaning_summary(telco(spark, rows)).first() == (1, 2, 50.0)
@@ -61,16 +84,23 @@ def test_feature_names_travel_with_the_features(spark, medium_source):
     assert [name for name, value in indicators if value] == row["active_levels"]
 
 
-def test_merging_equal_profiles_leaves_the_fit_unchanged(split, fitted):
-    train = splitting.training_rows(split)
-    counts = splitting.ClassCounts.of(train, LABEL)
-    features = fitted.encoding.features(**fitted.bins.numbers())
-    unmerged = TrainingSet.of(train, counts.rows, features, LABEL, counts.positive_weight())
-    trees = classifiers.fit_boosted_trees(unmerged, trees=FEW_TREES)
-    assert_same_rows(
-        model.churn_scores(split, fitted).collect(),
-        model.churn_scores(split, replace(fitted, trees=trees)).collect(),
-    )
+def test_trees_tell_close_large_values_apart(spark):
+    rows = [
+        {"total_charges": str(charges), "churn": "Yes" if 10_007 <= charges < 10_013 else "No"}
+        for charges in [*range(10_000, 10_040)] * 8
+    ]
+    split = model.split_subscribers(subscribers.clean(telco(spark, rows)))
+    scores = model.churn_scores(split, ChurnModel.fit(split, trees=1)).collect()
+    assert all(row["predicted_label"] == row[LABEL] for row in scores)
+
+
+@pytest.mark.parametrize("max_training_rows", [None, 100])
+def test_a_bounded_fit_still_scores_everyone(spark, split, tmp_path, max_training_rows):
+    bounded = ChurnModel.fit(split, max_training_rows, trees=1)
+    nodes = saved_nodes(spark, bounded, tmp_path)
+    training_rows = split.where("split_name = 'train'").count()
+    assert nodes["rawCount"].max() == (max_training_rows or training_rows)
+    assert model.churn_scores(split, bounded).dropna().count() == split.count()
 
 
 def test_nulls_and_unseen_levels_are_scored(spark, fitted):
@@ -110,13 +140,53 @@ def test_the_contract_share_sums_its_indicators(spark, fitted):
     assert ranked["contract_share"][0] == pytest.approx(of_contract.sum())
 
 
-def test_what_the_first_tree_learns_keeps_its_importance(spark):
-    """The contract moves churn by 60 points and being senior by 20; stumps learn them in turn."""
-    rows = []
-    for contract, usual_leavers in (("Month-to-month", 70), ("Two year", 10)):
-        for senior in (0, 1):
-            group = {"contract": contract, "senior_citizen": senior}
-            leavers = usual_leavers + 20 * senior
-            rows += [{**group, "churn": "Yes"}] * leavers + [group] * (100 - leavers)
-    split = model.split_subscribers(subscribers.clean(telco(spark, rows)))
-    assert ChurnModel.fit(split, trees=20, depth=1).importance_share("contract") > 0.8
+def test_importances_are_the_mean_gains_of_the_saved_splits(spark, fitted, tmp_path):
+    splits = saved_nodes(spark, fitted, tmp_path).query("leftChild >= 0")
+    gains = splits["gain"] * splits["impurityStats"].str[0]
+    means = gains.groupby(splits["split.featureIndex"]).mean()
+    expected = means.reindex(range(len(fitted.importances)), fill_value=0) / means.sum()
+    assert fitted.importances == pytest.approx(expected.tolist())
+
+
+@pytest.mark.usefixtures("few_trees")
+def test_the_model_reports_follow_from_the_scores(spark, medium_source, tmp_path):
+    report = queries.churn_scores(spark, medium_source)
+    assert report.schema.simpleString() == (
+        "struct<customer_id:bigint,churn_label:int,split_name:string,"
+        "churn_probability:double,predicted_label:int>"
+    )
+    scores = report.toPandas().set_index("customer_id", verify_integrity=True)
+    assert (scores["predicted_label"] == (scores["churn_probability"] >= 0.5)).all()
+    test = scores[scores["split_name"] == "test"]
+    assert ((test[LABEL].value_counts() - scores[LABEL].value_counts() / 5).abs() <= 1).all()
+    assert pairwise_auc(test[LABEL], test["churn_probability"]) >= 0.7
+
+    sweep = queries.threshold_sweep(spark, medium_source).toPandas()
+    assert_sweep_matches(sweep, test[LABEL], test["churn_probability"])
+    assert sweep.index[sweep["is_best"]].tolist() == [sweep["f1_score"].idxmax()]
+
+    tiers = queries.risk_tiers(spark, medium_source).toPandas()
+    quintile = pd.qcut(test["churn_probability"], 5, labels=False)
+    assert tiers["risk_tier"].tolist() == list(RISK_TIERS)
+    expected = test[LABEL].groupby(quintile).agg(["size", "sum"]).to_numpy()
+    assert (tiers[["customers", "churned"]].to_numpy() == expected).all()
+
+    targets = queries.retention_targets(spark, medium_source, str(tmp_path)).toPandas()
+    staying = scores["churn_probability"][scores[LABEL] == 0]
+    assert targets.set_index("customer_id")["churn_probability"].to_dict() == staying.to_dict()
+
+    ranked = queries.top_features(spark, medium_source)
+    assert ranked.schema.simpleString() == (
+        "struct<importance_rank:int,feature_name:string,importance:double,contract_share:double>"
+    )
+    saved = ChurnModel.load(OutputFolder(spark, str(tmp_path)))
+    assert_same_rows(ranked.collect(), saved.top_features(spark).collect())
+
+
+@pytest.mark.usefixtures("few_trees")
+def test_shuffled_labels_cannot_be_predicted(spark, medium_source, tmp_path):
+    table = pd.read_parquet(f"{medium_source}/telco_customers.parquet", dtype_backend="pyarrow")
+    table["churn"] = table["churn"].array[np.random.default_rng(0).permutation(len(table))]
+    table.to_parquet(tmp_path / "telco_customers.parquet")
+    test = queries.churn_scores(spark, str(tmp_path)).where("split_name = 'test'").toPandas()
+    assert pairwise_auc(test[LABEL], test["churn_probability"]) == pytest.approx(0.5, abs=0.09)

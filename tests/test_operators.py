@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfold.operators import profiling, splitting, tiers
-from tallyfold.operators.binning import QuantileBins
+from tallyfold.operators import profiling, quantiles, splitting, tiers
 from tallyfold.operators.encoding import OneHotEncoding
 from tallyfold.operators.quantiles import exact_quantiles
 from tallyfold.operators.running import running_total
 from tallyfold.operators.scaling import Standardiser
+from tallyfold.operators.splitting import ClassCounts
 from tallyfold.sources.tables import small_table
 from tests.support import by_key
 
@@ -129,15 +129,31 @@ def test_standardiser_uses_the_population_deviation(spark):
     assert scaled == [(-1.0, 0.0), (1.0, 0.0), (None, 0.0)]
 
 
-def test_quantile_bins_are_even_and_keep_rare_values_apart(spark):
-    table = spark.range(3200).select(F.when(F.col("id") > 0, F.col("id") * 1.5).alias("wide"))
-    table = table.withColumn("on", (F.col("wide") > 4780).cast("int"))
-    binned = table.withColumns(QuantileBins.fit(table, table.columns).numbers())
-    sizes = dict(binned.groupBy("wide").count().collect())
-    assert sizes.pop(0) == 1
-    assert sorted(sizes) == list(range(1, 33))
-    assert all(80 <= size <= 120 for size in sizes.values())
-    assert dict(binned.groupBy("on").count().collect()) == {0: 1, 1: 3186, 2: 13}
+@pytest.mark.parametrize(
+    "max_rows, expected", [(None, (950, 50)), (1000, (950, 50)), (300, (250, 50)), (41, (21, 20))]
+)
+def test_a_bounded_sample_spares_the_rare_class(spark, max_rows, expected):
+    rows = spark.range(1000).withColumn("label", (F.col("id") < 50).cast("int"))
+    drawn = splitting.with_draw(rows, ["id"])
+    sample, counts = splitting.bounded_sample(drawn, ClassCounts.of(drawn, "label"), max_rows)
+    assert counts == ClassCounts.of(sample, "label") == ClassCounts("label", *expected)
+
+
+def test_brackets_that_miss_are_widened(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MARGIN", 1e-7)
+    monkeypatch.setattr(quantiles, "WIDENING", 10**5)
+    values = spark.range(50_000).select(
+        F.lit("x").alias("series"), (F.col("id") * 1.0).alias("value")
+    )
+    assert exact_quantiles(values, [Fraction(1, 2)]).first()["quantiles"] == [24_999.5]
+
+
+def test_value_counts_rank_many_values_across_tasks(spark):
+    table = spark.range(3000).select(F.when(F.col("id") > 0, F.floor(F.sqrt("id"))).alias("root"))
+    found = profiling.value_counts(table, ["root"]).collect()
+    assert found == sorted(found, key=lambda row: (-row["row_count"], row["column_value"]))
+    assert [row["frequency_rank"] for row in found] == list(range(1, 55))
+    assert found[0][1:4] == ("53", 107, 100 * 107 / 3000)
 
 
 def test_encoding_drops_the_first_level_by_code_point(spark):
@@ -152,6 +168,10 @@ def test_encoding_drops_the_first_level_by_code_point(spark):
     assert list(features.values()) == [[None, 0, 0]] * 3
 
 
-def test_encoding_refuses_a_column_of_ids(spark):
-    with pytest.raises(ValueError, match="more than 10 levels"):
-        OneHotEncoding.fit(spark.range(11), [], ["id"], max_levels=10)
+def test_encoding_takes_thousands_of_levels(spark):
+    table = spark.range(6000).select(F.format_string("%04d", "id").alias("code"))
+    encoding = OneHotEncoding.fit(table, [], ["code"])
+    encoded = table.select("code", encoding.features().alias("features"), encoding.active_levels())
+    code, features, active = encoded.where("code = '5432'").first()
+    assert (len(features), sum(features)) == (5999, 1)
+    assert [encoding.feature_names[features.index(1)]] == active == [f"code_{code}"]
