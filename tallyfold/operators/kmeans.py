@@ -1,9 +1,8 @@
 """K-means with many starts and many values of k in the same passes over the points.
 
 MLlib fits one start at a time, so ten starts for each of nine values of k would scan the points
-thousands of times. Here Spark first sums all points into a bounded grid, on which each start finds
-its initial centres. Every Lloyd iteration is then one scan that advances all unfinished starts,
-and only a few are needed because the initial centres are already close.
+thousands of times. Here one scan draws the next k-means++ seed of every start, and then one scan
+per Lloyd iteration advances every start that has not converged yet.
 
 The points must be standardised and have few dimensions.
 """
@@ -11,7 +10,7 @@ The points must be standardised and have few dimensions.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -33,10 +32,13 @@ TOLERANCE = 1e-4
 # Points whose squared distance is below this are the same point.
 COINCIDENT = 1e-18
 
-# The grid has at most GRID_CELLS cells and spans GRID_REACH deviations to each side of the mean;
-# its outermost cells take in everything beyond.
-GRID_CELLS = 32_768
-GRID_REACH = 4.0
+# Centres move this many times the way to their cluster's mean. Any factor below 2 lowers the
+# inertia, and overshooting takes fewer scans than plain Lloyd steps.
+OVERSHOOT = 1.6
+
+# Points are rounded to this many decimals for their random draw, which must not depend on the
+# order in which their measures were summed.
+DRAW_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -62,21 +64,24 @@ class Clustering:
         """Whether there are more distinct points than clusters."""
         return self.inertia > COINCIDENT * self.sizes.sum()
 
+    @property
+    def has_converged(self) -> bool:
+        """Whether the centres are their clusters' means, within the tolerance."""
+        return ((self.means - self.centres) ** 2).sum() <= TOLERANCE
+
     def nearest(self) -> Column:
         """The number of a point's cluster."""
-        distances = self._squared_distances(self.centres)
-        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+        return nearest(self.features, self.centres.tolist())
 
     def squared_distance(self, cluster: Column) -> Column:
         """A point's squared distance to the mean of the given cluster."""
-        return self._squared_distances(self.means)[cluster]
+        return _squared_distances(self.features, self.means.tolist())[cluster]
 
-    def _squared_distances(self, targets: np.ndarray) -> Column:
-        def to(target: list[float]) -> str:
-            gaps = [f"(`{name}` - {at!r}D)" for name, at in zip(self.features, target, strict=True)]
-            return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-        return F.expr(f"array({', '.join(map(to, targets.tolist()))})")
+def nearest(features: Sequence[str], targets: Sequence[Sequence[float]]) -> Column:
+    """The number of the target that is nearest to a point, the lowest on ties."""
+    distances = _squared_distances(features, targets)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def fit_kmeans(
@@ -86,23 +91,30 @@ def fit_kmeans(
     starts: int = STARTS,
     seed: int = SEED,
 ) -> dict[int, Clustering]:
-    """For each k, the clustering with the least inertia among ``starts`` starts.
+    """For each k, the clustering with the least inertia among those of :func:`fit_starts`."""
+    fitted = fit_starts(points, features, cluster_counts, starts, seed)
+    return {k: _best(own) for k, own in fitted.items()}
+
+
+def fit_starts(
+    points: DataFrame,
+    features: Sequence[str],
+    cluster_counts: Iterable[int],
+    starts: int = STARTS,
+    seed: int = SEED,
+) -> dict[int, list[Clustering]]:
+    """For each k, the outcome of each start, seeded from all points and run to convergence.
 
-    Every start converges on the grid. On the points, the starts of one k then advance together
-    until the one with the least inertia has converged there too. ``points`` is scanned once per
-    iteration and should be materialized. The result for one k does not depend on the other ks.
+    ``points`` is scanned once per seed and iteration, and should be materialized. The result for
+    one k depends neither on the other ks nor on how the points are partitioned.
     """
-    cells, weights = _grid_summary(points, features)
-    if not len(cells):
-        return {k: _clustering(features, np.zeros((k, len(features))), []) for k in cluster_counts}
-    moving = {
-        (k, start): _initial_centres(cells, weights, k, np.random.default_rng([seed, k, start]))
-        for k in cluster_counts
-        for start in range(starts)
-    }
-    fitted = {k: {} for k, _ in moving}
-    for iteration in range(1, MAX_ITERATIONS + 1):
-        log.debug("k-means iteration %d advances %d starts", iteration, len(moving))
+    unfilled = {k: _clustering(features, np.zeros((k, len(features))), []) for k in cluster_counts}
+    fitted = {k: [clustering] * starts for k, clustering in unfilled.items()}
+    moving = _seeds(points, features, [(k, start) for k in fitted for start in range(starts)], seed)
+    for _ in range(MAX_ITERATIONS):
+        if not moving:
+            return fitted
+        log.debug("a k-means scan advances %d starts", len(moving))
         sums = _cluster_sums(points, features, list(moving.values()))
         advanced = {}
         for ((k, start), centres), clusters in zip(moving.items(), sums, strict=True):
@@ -110,56 +122,67 @@ def fit_kmeans(
             following = _next_centres(fitted[k][start], max(row["farthest"] for row in clusters))
             if following is not None:
                 advanced[k, start] = following
-        unsettled = {k for k in fitted if (k, _leader(fitted[k])) in advanced}
-        moving = {run: centres for run, centres in advanced.items() if run[0] in unsettled}
-        if not moving:
-            break
-    return {k: own[_leader(own)] for k, own in fitted.items()}
+        moving = advanced
+    log.warning("%d k-means starts still moved after %d scans", len(moving), MAX_ITERATIONS)
+    return fitted
+
+
+def _squared_distances(features: Sequence[str], targets: Sequence[Sequence[float]]) -> Column:
+    def to(target: Sequence[float]) -> str:
+        gaps = [f"(`{name}` - {at!r}D)" for name, at in zip(features, target, strict=True)]
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
+    return F.expr(f"array({', '.join(map(to, targets))})")
 
-def _leader(starts: Mapping[int, Clustering]) -> int:
+
+def _best(starts: Sequence[Clustering]) -> Clustering:
     """The first start with the least inertia, allowing for the order of summation."""
-    least = min(clustering.inertia for clustering in starts.values())
-    return min(start for start, own in starts.items() if own.inertia <= least * (1 + 1e-9))
-
-
-def _grid_summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the number of points of every occupied grid cell."""
-    steps = int(GRID_CELLS ** (1 / len(features)) + 1e-9)
-    cell = [
-        F.width_bucket(name, F.lit(-GRID_REACH), F.lit(GRID_REACH), max(steps - 2, 1))
-        for name in features
-    ]
-    means = [F.round(F.avg(name), 9) for name in features]
-    summary = points.groupBy(*cell).agg(F.array(*means, F.count("*")).alias("cell")).select("cell")
-    table = np.array(sorted(summary.toArrow()["cell"].to_pylist())).reshape(-1, len(features) + 1)
-    return table[:, :-1], table[:, -1]
-
-
-def _initial_centres(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on the grid, settled by Lloyd steps."""
-    norms = (cells**2).sum(axis=1)
-
-    def squared_distances(targets: np.ndarray) -> np.ndarray:
-        return np.maximum(norms - 2 * targets @ cells.T + (targets**2).sum(axis=1)[:, None], 0)
-
-    centres = cells[random.choice(len(cells), 1, p=weights / weights.sum())]
-    while len(centres) < k:
-        gaps = squared_distances(centres).min(axis=0)
-        odds = weights * (gaps + COINCIDENT)
-        trials = cells[random.choice(len(cells), 2 + int(np.log(k)), p=odds / odds.sum())]
-        costs = np.minimum(squared_distances(trials), gaps) @ weights
-        centres = np.vstack([centres, trials[costs.argmin()]])
-    for _ in range(MAX_ITERATIONS):
-        shares = (squared_distances(centres).argmin(axis=0) == np.arange(k)[:, None]) * weights
-        sizes = shares.sum(axis=1, keepdims=True)
-        means = np.where(sizes > 0, shares @ cells / np.maximum(sizes, 1), centres)
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres[np.lexsort(centres.T)]
+    least = min(own.inertia for own in starts)
+    return next(own for own in starts if own.inertia <= least * (1 + 1e-9))
+
+
+def _seeds(
+    points: DataFrame, features: Sequence[str], runs: Sequence[tuple[int, int]], seed: int
+) -> dict[tuple[int, int], np.ndarray]:
+    """K-means++ (Arthur and Vassilvitskii, 2007) for each k and start; nothing without points."""
+    chosen = {run: np.empty((0, len(features))) for run in runs}
+    while growing := [run for run in runs if len(chosen[run]) < run[0]]:
+        salts = [np.random.default_rng([seed, *run, len(chosen[run])]) for run in growing]
+        drawn = _draw_points(points, features, [chosen[run] for run in growing], salts)
+        if not drawn:
+            return {}
+        for run, point in zip(growing, drawn, strict=True):
+            chosen[run] = np.vstack([chosen[run], point])
+    return {run: centres[np.lexsort(centres.T)] for run, centres in chosen.items()}
+
+
+def _draw_points(
+    points: DataFrame,
+    features: Sequence[str],
+    runs: Sequence[np.ndarray],
+    salts: Sequence[np.random.Generator],
+) -> list[list[float]]:
+    """One scan: for each run a point, drawn by its squared distance to the run's nearest centre.
+
+    Each point waits an exponential time at that rate, and the first to arrive wins. The times come
+    from a hash of the point, so any task can compute them and a retry draws the same.
+    """
+    multipliers = [salt.integers(2**64, dtype=np.uint64) | 1 for salt in salts]
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            hashes, *columns = (column.to_numpy() for column in batch.columns)
+            block, winners = np.column_stack(columns), []
+            for centres, multiplier in zip(runs, multipliers, strict=True):
+                uniform = ((hashes.view(np.uint64) * multiplier >> 12) + 0.5) / 2**52
+                gaps = [((block - centre) ** 2).sum(axis=1) for centre in centres] or [1.0]
+                waits = -np.log(uniform) / (np.min(gaps, axis=0) + COINCIDENT)
+                winners.append([waits.min(), *block[waits.argmin()]])
+            yield pa.record_batch({"run": range(len(runs)), "winner": winners})
+
+    identity = F.xxhash64(*[F.round(name, DRAW_DECIMALS) for name in features])
+    raced = points.select(identity, *features).mapInArrow(race, "run bigint, winner array<double>")
+    return [winner[1:] for _, winner in sorted(raced.groupBy("run").agg(F.min("winner")).collect())]
 
 
 def _cluster_sums(
@@ -223,8 +246,10 @@ def _clustering(features: Sequence[str], centres: np.ndarray, sums: Sequence[Row
 def _next_centres(clustering: Clustering, farthest: Sequence[float]) -> np.ndarray | None:
     """The next centres, or None once converged. An empty cluster takes the farthest point."""
     distance, *outlier = farthest
-    centres = clustering.means.copy()
     if not clustering.sizes.all() and distance > COINCIDENT:
+        centres = clustering.means.copy()
         centres[clustering.sizes.argmin()] = outlier
         return centres
-    return centres if ((centres - clustering.centres) ** 2).sum() > TOLERANCE else None
+    if clustering.has_converged:
+        return None
+    return clustering.centres + OVERSHOOT * (clustering.means - clustering.centres)

@@ -11,24 +11,24 @@ from tallyfold.operators.pca import PrincipalAxes
 from tallyfold.segmentation import rfm, segments
 from tallyfold.session import run_together
 from tallyfold.sources.outputs import OutputFolder
-from tallyfold.sources.tables import load_table
+from tallyfold.sources.tables import Source, load_table
 
 log = logging.getLogger(__name__)
 
 
-def run(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Sort the retail customers into five named segments.
 
     Writes the sweep, the projection, the profiles and the customers, and returns the customers.
     """
     out = OutputFolder.for_job(spark, out_dir, "customer-segmentation")
-    lines = load_table(spark, source, "retail_lines")
-    points = segments.customer_points(lines)
+    tally = rfm.CleaningTally(load_table(spark, source, "retail_lines"))
+    points = segments.customer_points(tally.lines)
     clusterings, axes, cleaning = run_together(
         spark,
         lambda: fit_kmeans(points, rfm.FEATURES, segments.SWEEP_COUNTS),
         lambda: PrincipalAxes.fit(points, rfm.FEATURES),
-        lambda: out.write_summary("cleaning_summary", rfm.cleaning_summary(lines)),
+        lambda: out.write_summary("cleaning_summary", tally.summary(points.count())),
     )
     log.info("cleaned invoice lines: %s", cleaning.first().asDict())
     named = segments.with_label(segments.with_segment(points, clusterings[segments.SEGMENTS]))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.operators.kmeans import fit_kmeans
@@ -12,40 +10,44 @@ from tallyfold.operators.silhouette import silhouettes
 from tallyfold.segmentation import rfm, segments
 from tallyfold.segmentation.rfm import FEATURES
 from tallyfold.sources.outputs import OutputFolder
-from tallyfold.sources.tables import load_table
+from tallyfold.sources.tables import Source, load_table
 
-log = logging.getLogger(__name__)
 
+def clean_lines(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Write the real sales to known customers, and return them.
 
-def clean_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The real sales to known customers; logs the rows removed and kept and the customers."""
-    lines = _lines(spark, source)
-    log.info("cleaned invoice lines: %s", rfm.cleaning_summary(lines).first().asDict())
-    return rfm.clean_lines(lines)
+    The same scan counts the rows removed and kept, for a summary that is written beside them.
+    """
+    out = OutputFolder.for_job(spark, out_dir, "clean-lines")
+    tally = rfm.CleaningTally(_lines(spark, source))
+    sales = out.write_table("clean_lines", rfm.clean_lines(tally.lines))
+    customers = sales.select("customer_id").distinct().count()
+    out.write_summary("cleaning_summary", tally.summary(customers))
+    return sales
 
 
-def rfm_by_customer(spark: SparkSession, source: str) -> DataFrame:
+def rfm_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Recency, frequency and monetary value of every customer."""
     return rfm.rfm_by_customer(rfm.clean_lines(_lines(spark, source)))
 
 
-def scaled_rfm(spark: SparkSession, source: str) -> DataFrame:
+def scaled_rfm(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's measures as standardised logarithms."""
     return rfm.with_points(rfm_by_customer(spark, source)).select("customer_id", *FEATURES)
 
 
-def cluster_assignments(spark: SparkSession, source: str) -> DataFrame:
+def cluster_assignments(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's point and segment under the best of ten five-cluster starts."""
     return _assigned(spark, source).drop(*rfm.MEASURES)
 
 
-def cluster_sweep(spark: SparkSession, source: str) -> DataFrame:
+def cluster_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Inertia and silhouette for 2 to 10 clusters."""
     points = segments.customer_points(_lines(spark, source))
     return segments.sweep_report(points, fit_kmeans(points, FEATURES, segments.SWEEP_COUNTS))
 
 
-def customer_silhouettes(spark: SparkSession, source: str) -> DataFrame:
+def customer_silhouettes(spark: SparkSession, source: Source) -> DataFrame:
     """How well each customer fits their segment, from -1 to 1."""
     points = segments.customer_points(_lines(spark, source))
     clustering = segments.fit_segments(points)
@@ -54,33 +56,33 @@ def customer_silhouettes(spark: SparkSession, source: str) -> DataFrame:
     return assigned.select("customer_id", "segment", fit.alias("silhouette"))
 
 
-def principal_components(spark: SparkSession, source: str) -> DataFrame:
+def principal_components(spark: SparkSession, source: Source) -> DataFrame:
     """The two principal axes of the scaled measures and the variance that they explain."""
     return segments.component_table(spark, PrincipalAxes.fit(scaled_rfm(spark, source), FEATURES))
 
 
-def principal_projection(spark: SparkSession, source: str) -> DataFrame:
+def principal_projection(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's place on the two principal axes."""
     points = scaled_rfm(spark, source)
     return points.select("customer_id", *PrincipalAxes.fit(points, FEATURES).projections())
 
 
-def segment_labels(spark: SparkSession, source: str) -> DataFrame:
+def segment_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Each segment's mean measures and business name."""
     return segments.segment_labels(_assigned(spark, source))
 
 
-def segment_profiles(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def segment_profiles(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Write the business profile of each named segment as CSV and return it as read back."""
     profiles = segments.segment_profiles(segments.with_label(_assigned(spark, source)))
     out = OutputFolder.for_job(spark, out_dir, "segment-profiles")
     return out.write_summary("segment_profiles", profiles)
 
 
-def _lines(spark: SparkSession, source: str) -> DataFrame:
+def _lines(spark: SparkSession, source: Source) -> DataFrame:
     return load_table(spark, source, "retail_lines")
 
 
-def _assigned(spark: SparkSession, source: str) -> DataFrame:
+def _assigned(spark: SparkSession, source: Source) -> DataFrame:
     points = segments.customer_points(_lines(spark, source))
     return segments.with_segment(points, segments.fit_segments(points))

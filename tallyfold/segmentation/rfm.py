@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import elapsed_days
 from tallyfold.operators.scaling import Standardiser
 from tallyfold.session import materialize
+from tallyfold.sources.tables import small_table
 
 MEASURES = ("recency", "frequency", "monetary")
 FEATURES = tuple(f"{measure}_z" for measure in MEASURES)
@@ -18,14 +19,20 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.where(_is_sale()).withColumn("revenue", F.col("quantity") * F.col("price"))
 
 
-def cleaning_summary(lines: DataFrame) -> DataFrame:
-    """One row: the lines that :func:`clean_lines` removes and keeps, and the customers left."""
-    kept = F.count_if(_is_sale())
-    return lines.agg(
-        (F.count("*") - kept).alias("rows_removed"),
-        kept.alias("rows_kept"),
-        F.count_distinct(F.when(_is_sale(), F.col("customer_id"))).alias("customers"),
-    )
+class CleaningTally:
+    """Counts what :func:`clean_lines` removes and keeps while a job first scans ``lines``."""
+
+    def __init__(self, lines: DataFrame) -> None:
+        self._counts = Observation()
+        counts = F.count("*").alias("seen"), F.count_if(_is_sale()).alias("kept")
+        self.lines = lines.observe(self._counts, *counts)
+
+    def summary(self, customers: int) -> DataFrame:
+        """One row, once that scan has run: the lines removed and kept, and the customers left."""
+        # Spark drops the observations of a plan that turns out to be empty.
+        seen, kept = self._counts.get.values() if customers else (self.lines.count(), 0)
+        schema = "rows_removed bigint, rows_kept bigint, customers bigint"
+        return small_table(self.lines.sparkSession, [(seen - kept, kept, customers)], schema)
 
 
 def rfm_by_customer(sales: DataFrame) -> DataFrame:
@@ -47,11 +54,22 @@ def with_recency(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("recency", elapsed_days("last_purchase", latest) + 1)
 
 
-def with_points(rfm: DataFrame) -> DataFrame:
-    """Add the standardised logarithms of the measures, in which big spenders do not dominate."""
-    logs = rfm.withColumns(dict(zip(FEATURES, map(F.log1p, MEASURES), strict=True)))
-    scaler = Standardiser.fit(logs, FEATURES)
-    return logs.withColumns({name: scaler.scaled(name) for name in FEATURES})
+def fit_scaler(rfm: DataFrame) -> Standardiser:
+    """The means and deviations of the measures' logarithms."""
+    return Standardiser.fit(_with_logarithms(rfm), FEATURES)
+
+
+def with_points(rfm: DataFrame, scaler: Standardiser | None = None) -> DataFrame:
+    """Add the standardised logarithms of the measures, in which big spenders do not dominate.
+
+    The scales are those of the rows themselves unless a ``scaler`` is given.
+    """
+    scaler = scaler or fit_scaler(rfm)
+    return _with_logarithms(rfm).withColumns({name: scaler.scaled(name) for name in FEATURES})
+
+
+def _with_logarithms(rfm: DataFrame) -> DataFrame:
+    return rfm.withColumns(dict(zip(FEATURES, map(F.log1p, MEASURES), strict=True)))
 
 
 def _is_sale() -> Column:

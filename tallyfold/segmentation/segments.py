@@ -12,6 +12,7 @@ from tallyfold.functions.numbers import cents, percent
 from tallyfold.operators.kmeans import Clustering, fit_kmeans
 from tallyfold.operators.layout import spread_evenly
 from tallyfold.operators.pca import PrincipalAxes
+from tallyfold.operators.scaling import Standardiser
 from tallyfold.operators.silhouette import silhouettes
 from tallyfold.segmentation import rfm
 from tallyfold.segmentation.rfm import FEATURES, MEASURES
@@ -39,8 +40,13 @@ FEW_INVOICES, MANY_INVOICES = 2, 10
 
 def customer_points(lines: DataFrame) -> DataFrame:
     """Every customer's measures and scaled point, stored for the passes of clustering."""
-    customers = rfm.rfm_by_customer(rfm.clean_lines(lines))
-    return materialize(spread_evenly(rfm.with_points(customers), customers.count(), "customer_id"))
+    return stored_points(rfm.rfm_by_customer(rfm.clean_lines(lines)))
+
+
+def stored_points(customers: DataFrame, scaler: Standardiser | None = None) -> DataFrame:
+    """Like :func:`customer_points`, from measures that are already computed."""
+    points = rfm.with_points(customers, scaler)
+    return materialize(spread_evenly(points, customers.count(), "customer_id"))
 
 
 def fit_segments(points: DataFrame, segments: int = SEGMENTS) -> Clustering:
@@ -100,10 +106,15 @@ def segment_labels(assigned: DataFrame) -> DataFrame:
     )
 
 
+def segment_names(assigned: DataFrame) -> dict[int, str]:
+    """The name of each occupied segment, in the order of their numbers."""
+    return dict(sorted(segment_labels(assigned).select("segment", "segment_label").collect()))
+
+
 def with_label(assigned: DataFrame) -> DataFrame:
-    """Add the name of each customer's segment, looked up among one row per segment."""
-    names = dict(segment_labels(assigned).select("segment", "segment_label").collect())
-    return assigned.withColumn("segment_label", lookup("segment", names).cast("string"))
+    """Add the name of each customer's segment."""
+    name = lookup("segment", segment_names(assigned))
+    return assigned.withColumn("segment_label", name.cast("string"))
 
 
 def segment_profiles(customers: DataFrame) -> DataFrame:

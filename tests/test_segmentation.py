@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tallyfold.operators.kmeans import fit_kmeans
+from tallyfold.operators.kmeans import TOLERANCE, fit_kmeans, fit_starts
 from tallyfold.operators.pca import PrincipalAxes
 from tallyfold.operators.silhouette import silhouettes
+from tallyfold.plans import segment_migration
 from tallyfold.segmentation import queries, rfm, segments
 from tallyfold.segmentation.rfm import FEATURES
 from tallyfold.session import materialize
@@ -54,9 +56,10 @@ def test_recency_counts_whole_days_and_only_real_sales(spark):
     ]
     sale = {"invoice": "1", "description": "", "quantity": 2, "price": 1.5}
     lines = make_table(spark, "retail_lines", rows, **sale)
-    found = rfm.rfm_by_customer(rfm.clean_lines(lines))
+    tally = rfm.CleaningTally(lines)
+    found = rfm.rfm_by_customer(rfm.clean_lines(tally.lines))
     assert sorted(found.collect()) == [(1, 1, 1, 3.0), (2, 2, 2, 9.0)]
-    assert rfm.cleaning_summary(lines).first() == (2, 4, 2)
+    assert tally.summary(customers=2).first() == (2, 4, 2)
 
 
 def test_assignments_are_a_good_and_settled_clustering(spark, source):
@@ -79,6 +82,74 @@ def test_the_sweep_is_close_to_brute_force(spark, source):
         assert chosen == (k == 5)
 
 
+def test_every_start_converges_on_the_points_and_the_best_wins(spark, medium_source):
+    table = segments.customer_points(load_table(spark, medium_source, "retail_lines"))
+    points = table.select(*FEATURES).toPandas().to_numpy()
+    starts = fit_starts(table, FEATURES, [8])[8]
+    for start in starts:
+        own = distances(points, start.centres).argmin(axis=1)
+        means = np.array([points[own == cluster].mean(axis=0) for cluster in range(8)])
+        assert ((means - start.centres) ** 2).sum() <= TOLERANCE
+    assert len(starts) == 10
+    assert len({round(start.inertia, 6) for start in starts}) > 5
+    sweep = queries.cluster_sweep(spark, medium_source)
+    assert sweep.schema.simpleString() == (
+        "struct<k:int,inertia:double,silhouette:double,chosen:boolean>"
+    )
+    assert list(by_k := by_key(sweep, "k")) == list(range(2, 11))
+    assert by_k[8]["inertia"] == pytest.approx(min(start.inertia for start in starts))
+
+
+def test_the_segment_reports_describe_one_clustering(spark, medium_source):
+    measures = queries.rfm_by_customer(spark, medium_source).toPandas()
+    rows = queries.cluster_assignments(spark, medium_source).toPandas().merge(measures)
+    rows = rows.merge(queries.customer_silhouettes(spark, medium_source).toPandas(), validate="1:1")
+    assert len(rows) == len(measures)
+    exact = exact_silhouettes(rows[list(FEATURES)].to_numpy(), rows["segment"].to_numpy())
+    assert np.allclose(rows["silhouette"], exact, atol=0.03)
+    labels = queries.segment_labels(spark, medium_source).toPandas().sort_values("segment")
+    means = rows.groupby("segment")[list(rfm.MEASURES)].mean()
+    assert np.allclose(labels[[f"avg_{name}" for name in rfm.MEASURES]], means)
+    assert np.allclose(labels["median_monetary"], means["monetary"].median())
+    profiles = queries.segment_profiles(spark, medium_source).toPandas()
+    assert profiles["label_order"].tolist() == [1, 2, 3, 4, 5]
+    sizes = profiles.set_index("segment_label")["customers"].dropna()
+    assert sizes.to_dict() == labels.groupby("segment_label")["customers"].sum().to_dict()
+
+
+def test_customers_are_placed_in_the_segments_of_the_cut_off(spark, medium_source, tmp_path):
+    lines = load_table(spark, medium_source, "retail_lines")
+    lines.where("invoice_date < '2024-02-29'").write.parquet(f"{tmp_path}/retail_lines.parquet")
+    earlier = queries.cluster_assignments(spark, str(tmp_path)).toPandas().set_index("customer_id")
+    logs = np.log1p(queries.rfm_by_customer(spark, str(tmp_path)).toPandas()[list(rfm.MEASURES)])
+    found = segment_migration.run(spark, medium_source, f"{tmp_path}/out").toPandas()
+    found = found.set_index("customer_id", verify_integrity=True)
+    assert found["previous_segment"].dropna().to_dict() == earlier["segment"].to_dict()
+    points = (np.log1p(found[list(rfm.MEASURES)]) - logs.mean()) / logs.std(ddof=0)
+    centres = earlier.groupby("segment")[list(FEATURES)].mean().to_numpy()
+    assert (distances(points.to_numpy(), centres).argmin(axis=1) == found["segment"]).all()
+    names = found.groupby("previous_segment")["previous_label"].first()
+    assert (found["segment"].map(names) == found["segment_label"]).all()
+    (moves,) = map(pd.read_csv, (tmp_path / "out" / "segment_moves").glob("*.csv"))
+    newcomers = moves["customers"][moves["previous_label"].isna()].sum()
+    assert (moves["customers"].sum(), newcomers) == (len(found), len(found) - len(earlier))
+
+
+def test_without_earlier_customers_nobody_has_a_segment(spark, tmp_path):
+    sale = {"invoice": "1", "description": "", "quantity": 2, "price": 1.5, "customer_id": 1}
+    lines = make_table(spark, "retail_lines", [{"invoice_date": "2024-02-29"}], **sale)
+    lines.write.parquet(f"{tmp_path}/retail_lines.parquet")
+    assert segment_migration.run(spark, str(tmp_path)).collect() == [(1, 1, 1, 3.0, *[None] * 4)]
+
+
+@pytest.mark.parametrize("lines", [[], [{"invoice": "C1"}]])
+def test_cleaning_without_sales_publishes_its_summary(spark, tmp_path, lines):
+    make_table(spark, "retail_lines", lines).write.parquet(f"{tmp_path}/retail_lines.parquet")
+    assert queries.clean_lines(spark, str(tmp_path), f"{tmp_path}/out").collect() == []
+    (summary,) = map(pd.read_csv, (tmp_path / "out" / "cleaning_summary").glob("*.csv"))
+    assert summary.iloc[0].tolist() == [len(lines), 0, 0]
+
+
 def test_clusters_ignore_layout_and_the_other_values_of_k(spark, medium_source):
     table = segments.customer_points(load_table(spark, medium_source, "retail_lines"))
     alone = fit_kmeans(table, FEATURES, [5])[5]
