@@ -90,7 +90,7 @@ class DailyKpiTable:
                 F.lit(not is_first_build).alias("refreshed"),
             )
         )
-        self._table.upsert(with_rates(merged), batch_id)
+        self._table.write(with_rates(merged), batch_id)
         return True
 
     def read(self) -> DataFrame:

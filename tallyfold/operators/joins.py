@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "left") -> DataFrame:
+def join_totals(
+    rows: DataFrame, totals: DataFrame, key: str | list[str], how: str = "left"
+) -> DataFrame:
     """Join rows to ``totals``, which were aggregated to one row per ``key``.
 
     Adaptive execution splits a hot key only if both sides of the join read straight from a

@@ -1,28 +1,36 @@
-"""Parquet tables that grow by numbered batches and ignore a batch that is delivered again.
+"""Parquet tables that grow by batches numbered from 0 and ignore a batch that is delivered again.
 
 Each batch is written to a folder of its own and counts only once Spark has marked that write as
 finished. A job that stops halfway therefore leaves the table as it was, and can redo its batch
 against ``read(before=batch_id)``. One job writes to a table at a time.
+
+Every eight folders of one size are merged into one, as digits carry in a counter. So a table is a
+few folders however old it is, their names follow from the batch number, and none is ever listed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyfold.operators.joins import join_totals
 from tallyfold.sources import storage
 from tallyfold.sources.tables import small_table
 
 BATCH_ID = "batch_id"
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
+MERGED_AT_ONCE, MERGE_LEVELS = 8, 12
+
+# A lookup reads whole files, so small ones keep its cost near the number of keys looked up.
+ROWS_PER_FILE = 1_000_000
 
 
 class BatchedTable:
-    """A table to which each batch adds rows, or which a batch replaces as a whole."""
+    """A table to which each batch adds rows."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         self.spark = spark
@@ -30,97 +38,149 @@ class BatchedTable:
         self.schema = schema
         self.fields = StructType.fromDDL(schema).fields
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add the rows of one batch and return them as stored."""
-        return self._write(rows, batch_id, CHANGES)
-
-    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Make ``rows`` the whole table; readers see the old rows until the new are complete."""
-        return self._write(rows, batch_id, SNAPSHOT)
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of one batch and return them as stored."""
+        due = self.next_batch_id()
+        if batch_id not in (due - 1, due):
+            side = "ahead of" if batch_id < due else "behind"
+            raise ValueError(f"{self.folder} is {side} batch {batch_id}; was a job reset?")
+        typed = [F.col(field.name).cast(field.dataType) for field in self.fields]
+        rows = rows.select(*typed, F.lit(batch_id).cast("bigint").alias(BATCH_ID))
+        end, span = batch_id + 1, 1
+        if batch_id == due:
+            _write_marked(rows, self._path(batch_id, span))
+        else:
+            # A replayed streaming batch must still be computed, or its state is not committed.
+            rows.write.save(format="noop", mode="append")
+        while end % (wider := span * MERGED_AT_ONCE) == 0:
+            if not self._is_finished(merged := self._path(end - wider, wider)):
+                parts = [self._path(first, span) for first in range(end - wider, end, span)]
+                _write_marked(self._merged(parts), merged)
+            span = wider
+        return self._scan([self._path(batch_id, 1)]).drop(BATCH_ID)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before the batch ``before``."""
-        return self._scan(self._live(before)).drop(BATCH_ID)
+        return self._combined([self._path(*run) for run in self._runs(before)]).drop(BATCH_ID)
 
     def next_batch_id(self) -> int:
         """The number after that of the latest finished batch."""
-        live = self._live(None)
-        return _batch_id(live[-1]) + 1 if live else 0
-
-    def _live(self, before: int | None) -> list[str]:
-        """The folders from the latest snapshot onwards."""
-        finished = storage.finished_writes(self.spark, self.folder)
-        names = [name for name in finished if before is None or _batch_id(name) < before]
-        snapshots = [index for index, name in enumerate(names) if name.endswith(SNAPSHOT)]
-        return names[max(snapshots, default=0) :]
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
+        return sum(span for _, span in self._runs(None))
+
+    def _runs(self, before: int | None) -> list[tuple[int, int]]:
+        """The first batch and the span of each folder that makes up the table, oldest first."""
+        runs, first = [], 0
+        for span in (MERGED_AT_ONCE**level for level in reversed(range(MERGE_LEVELS))):
+            while (before is None or first + span <= before) and self._is_finished(
+                self._path(first, span)
+            ):
+                runs.append((first, span))
+                first += span
+        return runs
+
+    def _combined(self, folders: Sequence[str]) -> DataFrame:
+        """The rows that consecutive folders stand for."""
+        return self._scan(folders)
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        """Those rows, laid out for the one folder that takes their place."""
+        return self._combined(folders)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, {BATCH_ID} bigint"
-        if not names:
+        if not paths:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{name}" for name in names])
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> DataFrame:
-        name = f"{batch_id:012d}-{kind}"
-        path = f"{self.folder}/{name}"
-        typed = [F.col(field.name).cast(field.dataType) for field in self.fields]
-        writer = rows.select(*typed, F.lit(batch_id).cast("bigint").alias(BATCH_ID)).write
-        if storage.exists(self.spark, f"{path}/_SUCCESS"):
-            if batch_id + 1 < self.next_batch_id():
-                raise ValueError(f"{self.folder} is ahead of batch {batch_id}; was a job reset?")
-            # A replayed streaming batch must still be computed, or its state is not committed.
-            writer.save(format="noop", mode="append")
-        else:
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(path, mode="overwrite")
-        return self._scan([name]).drop(BATCH_ID)
+    def _path(self, first: int, span: int) -> str:
+        return f"{self.folder}/{first:012d}-{first + span - 1:012d}"
+
+    def _is_finished(self, path: str) -> bool:
+        return storage.exists(self.spark, f"{path}/_SUCCESS")
+
+
+class ReplacedTable(BatchedTable):
+    """A short table that each batch writes whole. Readers see the old rows until it has done so."""
+
+    def _combined(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders[-1:])
 
 
-class KeyedTable(BatchedTable):
-    """A table with one row per key. A batch writes only the rows it changes; the latest wins.
+class Ledger(BatchedTable):
+    """A table to which each batch adds rows, and in which rows are found by their ``keys``.
 
-    After ``snapshot_every`` batches the table is written out whole, which bounds the number of
-    folders that a read has to merge. Older folders are never read again.
+    Merged folders are sorted by key. A lookup reads the fewer than eight batches that are not
+    merged yet, and of all earlier history only the files whose key range holds a wanted key.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        keys: Sequence[str],
-        snapshot_every: int = 24,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> None:
         super().__init__(spark, folder, schema)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Insert or replace ``rows``, which hold each key at most once; return them as stored."""
-        stored = self.append(rows, batch_id)
-        if len(self._live(batch_id + 1)) > self.snapshot_every:
-            self.replace(self.read(batch_id + 1), batch_id)
-        return stored
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows that the non-null keys of ``wanted`` had before the batch ``before``."""
+        return self._matching(wanted, before).drop(BATCH_ID)
+
+    def _matching(self, wanted: DataFrame, before: int) -> DataFrame:
+        keys, runs = wanted.select(*self.keys).dropna().distinct(), self._runs(before)
+        recent = [self._path(first, span) for first, span in runs if span == 1]
+        merged = [self._key_ranges(self._path(first, span)) for first, span in runs if span > 1]
+        stored = self._scan([*_files_holding(keys, merged), *recent])
+        return join_totals(stored, keys, self.keys, "left_semi")
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._combined(folders)
+        # Sorting by the whole row as well spreads a hot key over several tasks.
+        return rows.orderBy(*self.keys, F.xxhash64(*rows.columns))
+
+    def _key_ranges(self, folder: str) -> list[tuple[tuple, tuple, str]]:
+        """The least key, the greatest key and the path of each file of a merged folder, in order.
+
+        They are measured on first use and kept in the folder.
+        """
+        path, key = f"{folder}/.ranges/files", F.struct(*self.keys)
+        if not self._is_finished(path):
+            rows = self._scan([folder]).select(*self.keys, "_metadata.file_name").dropna()
+            ends = F.min(key).alias("least"), F.max(key).alias("greatest")
+            _write_marked(rows.groupBy("file_name").agg(*ends), path)
+        files = self.spark.read.parquet(path).collect()
+        return sorted((tuple(low), tuple(high), f"{folder}/{name}") for name, low, high in files)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before the batch ``before``."""
-        live = self._live(before)
-        return self._latest(self._scan(live), len(live))
+
+class KeyedTable(Ledger):
+    """A table with one row per key. A batch writes the rows it changes, and the latest wins."""
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows that the non-null keys of ``wanted`` had before the batch ``before``."""
-        live = self._live(before)
-        versions = self._scan(live).join(wanted.select(*self.keys), self.keys, "left_semi")
-        return self._latest(versions, len(live))
+        """The row that each non-null key of ``wanted`` had before the batch ``before``."""
+        return self._latest(self._matching(wanted, before)).drop(BATCH_ID)
+
+    def _combined(self, folders: Sequence[str]) -> DataFrame:
+        return self._latest(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        names = [*(field.name for field in self.fields), BATCH_ID]
+        values = F.struct(*[name for name in names if name not in self.keys])
+        latest = versions.groupBy(*self.keys).agg(F.max_by(values, BATCH_ID).alias("latest"))
+        return latest.select(*self.keys, "latest.*").select(*names)
+
+
+def _write_marked(rows: DataFrame, path: str) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, mode="overwrite")
+
 
-    def _latest(self, versions: DataFrame, folders: int) -> DataFrame:
-        names = [field.name for field in self.fields]
-        if folders > 1:
-            values = F.struct(*[name for name in names if name not in self.keys])
-            latest = versions.groupBy(*self.keys).agg(F.max_by(values, BATCH_ID).alias("latest"))
-            versions = latest.select(*self.keys, "latest.*")
-        return versions.select(*names)
+def _files_holding(keys: DataFrame, folders: Sequence[Sequence[tuple]]) -> list[str]:
+    """The files whose key range holds one of ``keys``, given each folder's sorted ranges."""
+    indexes = [list(zip(*ranges, strict=True)) for ranges in folders if ranges]
+    if not indexes:
+        return []
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        touched = set()
+        for batch in batches:
+            for key in zip(*batch.to_pydict().values(), strict=True):
+                for least, greatest, files in indexes:
+                    touched.update(files[bisect_left(greatest, key) : bisect_right(least, key)])
+        yield pa.record_batch({"file": pa.array(list(touched), pa.string())})
 
-def _batch_id(folder_name: str) -> int:
-    return int(folder_name.partition("-")[0])
+    return sorted(file for (file,) in keys.mapInArrow(find, "file string").distinct().collect())

@@ -13,7 +13,7 @@ from tallyfold.commerce.orders import CHANNEL, PERSON
 from tallyfold.operators.reshape import stack
 from tallyfold.segmentation import rfm
 from tallyfold.session import materialize
-from tallyfold.sources.incremental import BatchedTable, KeyedTable
+from tallyfold.sources.incremental import KeyedTable, ReplacedTable
 from tallyfold.streaming.job import StreamJob, first_seen
 
 
@@ -35,7 +35,7 @@ class DailyFunnel(StreamJob):
             .agg(*counts)
             .withColumn("overall_cvr_pct", stage_rate("orders", "sessions"))
         )
-        return self._start_batches(funnel, self._funnel.upsert, "update")
+        return self._start_batches(funnel, self._funnel.write, "update")
 
     def read(self) -> DataFrame:
         """The funnel of every day and channel so far."""
@@ -64,7 +64,7 @@ class CustomerPurchases(StreamJob):
                 F.sum("revenue").alias("monetary"),
             )
         )
-        return self._start_batches(purchases, self._customers.upsert, "update")
+        return self._start_batches(purchases, self._customers.write, "update")
 
     def read(self) -> DataFrame:
         """Every customer's measures. Recency moves with each new sale, so it is derived here."""
@@ -95,7 +95,7 @@ class CohortCounts(StreamJob):
         arrived = materialize(cohorts.months_by_person(orders, customers))
         known = self._persons.lookup(arrived, batch_id).select(PERSON, F.col("months").alias("old"))
         months = F.coalesce(F.array_union("old", "months"), "months")
-        changed = self._persons.upsert(
+        changed = self._persons.write(
             known.join(arrived, PERSON, "right")
             .withColumn("months", months)
             .where(~F.array_size("months").eqNullSafe(F.array_size("old"))),
@@ -110,7 +110,7 @@ class CohortCounts(StreamJob):
             .groupBy("cohort", OFFSET)
             .agg(F.sum("customers").alias("customers"))
         )
-        self._cells.replace(cells.where(F.col("customers") > 0), batch_id)
+        self._cells.write(cells.where(F.col("customers") > 0), batch_id)
 
     @property
     def _persons(self) -> KeyedTable:
@@ -118,6 +118,6 @@ class CohortCounts(StreamJob):
         return KeyedTable(self.spark, self.path("person_months"), schema, [PERSON])
 
     @property
-    def _cells(self) -> BatchedTable:
+    def _cells(self) -> ReplacedTable:
         schema = f"cohort date, {OFFSET} int, customers bigint"
-        return BatchedTable(self.spark, self.path("cohort_counts"), schema)
+        return ReplacedTable(self.spark, self.path("cohort_counts"), schema)

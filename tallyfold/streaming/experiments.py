@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyfold.commerce import experiments
 from tallyfold.commerce.orders import PURCHASED
 from tallyfold.functions.columns import as_rows
+from tallyfold.operators.joins import join_totals
 from tallyfold.operators.reshape import stack
-from tallyfold.sources.incremental import BatchedTable
+from tallyfold.sources.incremental import BatchedTable, Ledger, ReplacedTable
 from tallyfold.streaming.job import StreamJob, first_seen, record_and_recall
 
 ARM = ("test_name", "test_variant")
@@ -31,15 +32,15 @@ class SplitMonitor(StreamJob):
         return self._report.read()
 
     def _publish(self, arms: DataFrame, batch_id: int) -> None:
-        self._report.replace(experiments.with_split_check(arms, "users_assigned"), batch_id)
+        self._report.write(experiments.with_split_check(arms, "users_assigned"), batch_id)
 
     @property
-    def _report(self) -> BatchedTable:
+    def _report(self) -> ReplacedTable:
         schema = """
             test_name string, test_variant string, users_assigned bigint,
             pct_of_total double, expected_pct double, split_check string
         """
-        return BatchedTable(self.spark, self.path("split_report"), schema)
+        return ReplacedTable(self.spark, self.path("split_report"), schema)
 
 
 class Conversions(StreamJob):
@@ -67,9 +68,9 @@ class Conversions(StreamJob):
         return self._conversions.read()
 
     def _attribute(self, events: DataFrame, batch_id: int) -> None:
-        keys = ["period", "user_id"]
+        keys = self._ledger.keys
         arrived = events.groupBy(*keys, *ARM, "order_id", "at").agg(*_coverage(F.lit(True)))
-        known = record_and_recall(self._ledger, arrived, batch_id, keys)
+        known = record_and_recall(self._ledger, arrived, batch_id)
         windows = (
             known.where(F.col("order_id").isNull())
             .groupBy(*keys, *ARM)
@@ -84,19 +85,19 @@ class Conversions(StreamJob):
             .agg(F.bool_and("is_new").alias("is_new"))
         )
         converted = (
-            purchases.join(windows, keys)
+            join_totals(purchases, windows, keys, "inner")
             .where(_covered("now") & (F.col("is_new") | ~_covered("before")))
             .withColumn(PURCHASED, F.timestamp_micros("at"))
         )
-        self._conversions.append(converted, batch_id)
+        self._conversions.write(converted, batch_id)
 
     @property
-    def _ledger(self) -> BatchedTable:
+    def _ledger(self) -> Ledger:
         schema = """
             period bigint, user_id bigint, order_id bigint, at bigint,
             test_name string, test_variant string, opens bigint, ends bigint
         """
-        return BatchedTable(self.spark, self.path("ledger"), schema)
+        return Ledger(self.spark, self.path("ledger"), schema, ["period", "user_id"])
 
     @property
     def _conversions(self) -> BatchedTable:

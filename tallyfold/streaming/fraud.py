@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from tallyfold.functions.numbers import percent, ratio, sums, total
 from tallyfold.operators.joins import join_totals
 from tallyfold.operators.reshape import stack
 from tallyfold.session import materialize
-from tallyfold.sources.incremental import BatchedTable, KeyedTable
+from tallyfold.sources.incremental import KeyedTable, Ledger
 from tallyfold.streaming.job import StreamJob, first_seen, record_and_recall
 
 
@@ -27,7 +27,7 @@ class DailyKpis(StreamJob):
     def start(self, transactions: DataFrame) -> StreamingQuery:
         """Upsert the days that each batch touches."""
         kpis = daily.with_rates(daily.daily_counters(transactions))
-        return self._start_batches(kpis, self._days.upsert, "update")
+        return self._start_batches(kpis, self._days.write, "update")
 
     def read(self) -> DataFrame:
         """The KPIs of every day so far."""
@@ -77,7 +77,7 @@ class ThresholdDrift(StreamJob):
             "rolling_avg_fraud_rate": baseline,
             "drift_status": drift.drift_status(rates[0], baseline),
         }
-        self._accounts.upsert(accounts.withColumns(status), batch_id)
+        self._accounts.write(accounts.withColumns(status), batch_id)
 
     @property
     def _accounts(self) -> KeyedTable:
@@ -92,9 +92,15 @@ class ThresholdDrift(StreamJob):
 class SlaBreaches(StreamJob):
     """Emits the cases that missed their service target. It needs no state."""
 
-    def start(self, alerts: DataFrame, as_of: datetime) -> StreamingQuery:
-        """Append each breach once, measuring open cases up to ``as_of``."""
-        return self._start_appending(sla_breaches(alerts, as_of), "breaches")
+    def start(self, alerts: DataFrame, as_of: datetime | None) -> StreamingQuery:
+        """Append each breach once, measuring open cases up to ``as_of``, by default the present.
+
+        An alert is judged only when it arrives, so a job that keeps running needs a fixed time.
+        ``CaseBacklog`` follows open cases as they age.
+        """
+        if as_of is None and self.interval:
+            raise ValueError("with an interval, breaches need a fixed as-of time instead of 'now'")
+        return self._start_appending(sla_breaches(alerts, as_of or datetime.now(UTC)), "breaches")
 
     def read(self) -> DataFrame:
         """All breaches so far."""
@@ -138,7 +144,7 @@ class ChargebackRates(StreamJob):
 
     def _merge(self, events: DataFrame, batch_id: int) -> None:
         arrived = events.groupBy("transaction_id", "account_id").agg(*chargeback_totals())
-        known = record_and_recall(self._ledger, arrived, batch_id, ["transaction_id"])
+        known = record_and_recall(self._ledger, arrived, batch_id)
         gains = materialize(self._gains(known))
         accounts = (
             stack([gains, self._accounts.lookup(gains, batch_id)])
@@ -146,7 +152,7 @@ class ChargebackRates(StreamJob):
             .agg(*sums("transactions", *self.DISPUTE_FIGURES))
             .withColumn("chargeback_rate_pct", percent("chargebacks", "transactions"))
         )
-        self._accounts.upsert(accounts, batch_id)
+        self._accounts.write(accounts, batch_id)
 
     def _gains(self, known: DataFrame) -> DataFrame:
         """What a batch adds to each account.
@@ -178,12 +184,12 @@ class ChargebackRates(StreamJob):
         )
 
     @property
-    def _ledger(self) -> BatchedTable:
+    def _ledger(self) -> Ledger:
         schema = """
             transaction_id bigint, account_id bigint,
             chargebacks bigint, charged decimal(28,2), recovered decimal(28,2)
         """
-        return BatchedTable(self.spark, self.path("ledger"), schema)
+        return Ledger(self.spark, self.path("ledger"), schema, ["transaction_id"])
 
     @property
     def _accounts(self) -> KeyedTable:

@@ -6,7 +6,7 @@ lies in RocksDB or in Parquet, never on the heap, and is reduced before every sh
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyfold.operators.reshape import stack
 from tallyfold.session import prepare, temporary_settings
-from tallyfold.sources.incremental import BatchedTable
+from tallyfold.sources.incremental import Ledger
 
 # Applied to a stream unless the session has a choice of its own.
 STATE_SETTINGS = {
@@ -74,20 +74,12 @@ def first_seen(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates()
 
 
-def record_and_recall(
-    ledger: BatchedTable, arrived: DataFrame, batch_id: int, keys: Sequence[str]
-) -> DataFrame:
+def record_and_recall(ledger: Ledger, arrived: DataFrame, batch_id: int) -> DataFrame:
     """Add a batch's rows to a ledger; return them with all earlier rows of the same keys.
 
     ``is_new`` tells the two apart. This matches two streams across any delay. A stream-stream join
-    would keep every row in state for good, with all rows of a hot key in one task. The first key
-    should rise with time: the ledger is sorted by it, and its range lets the scan skip older rows.
+    would keep every row in state for good, with all rows of a hot key in one task.
     """
-    arrived = ledger.append(arrived.sortWithinPartitions(*keys), batch_id)
-    lowest, highest = arrived.agg(F.min(keys[0]), F.max(keys[0])).first()
-    earlier = (
-        ledger.read(before=batch_id)
-        .where(F.col(keys[0]).between(F.lit(lowest), F.lit(highest)))
-        .join(arrived.select(*keys).distinct(), list(keys), "left_semi")
-    )
+    arrived = ledger.write(arrived, batch_id)
+    earlier = ledger.lookup(arrived, batch_id)
     return stack(rows.withColumn("is_new", F.lit(rows is arrived)) for rows in (arrived, earlier))

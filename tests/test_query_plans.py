@@ -12,7 +12,9 @@ from tallyfold.commerce import queries as commerce
 from tallyfold.fraud import queries as fraud
 from tallyfold.operators.joins import join_totals
 from tallyfold.session import materialize, temporary_settings
+from tallyfold.sources.incremental import Ledger
 from tallyfold.sources.tables import load_tables
+from tallyfold.streaming.job import record_and_recall
 
 # Thresholds at which a few thousand rows are treated as a cluster would treat billions.
 SCALED_DOWN = {
@@ -98,3 +100,15 @@ def test_a_customer_with_half_of_the_orders_is_split_among_tasks(spark, large_so
             joined.collect()
             joined.explain()
             assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_hot_key_of_a_stream_ledger_is_split_among_tasks(spark, tmp_path, capsys):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(60_000).select(key, F.xxhash64("id").alias("value"))
+    ledger = Ledger(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    ledger.write(rows, 0)
+    with temporary_settings(spark, SCALED_DOWN):
+        known = record_and_recall(ledger, rows.limit(50), 1)
+        assert len(known.collect()) == 50 + 30_025
+        known.explain()
+    assert "skew=true" in capsys.readouterr().out

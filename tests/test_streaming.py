@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -12,20 +13,24 @@ from tallyfold.cards import models
 from tallyfold.commerce.experiments import SPLIT_MISMATCH, SPLIT_OK
 from tallyfold.commerce.orders import PERSON, PURCHASED
 from tallyfold.fraud import drift
+from tallyfold.fraud.alerts import SLA_TARGET_HOURS
 from tallyfold.functions.dates import DEFAULT_AS_OF
+from tallyfold.sources import incremental
 from tallyfold.sources.schemas import CARD_COMPONENTS
 from tallyfold.sources.tables import stream_table
-from tallyfold.streaming import customers, experiments, fraud
+from tallyfold.streaming import cases, customers, experiments, fraud
 from tests.support import assert_same_rows, make_table
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path, monkeypatch):
     """Deliver rows to a job step by step and return its result.
 
     After every step the job is stopped, and its last batch is marked as unfinished, as if it had
-    died just after writing its tables. A new instance then takes over.
+    died just after writing its tables. A new instance then takes over. Stored tables are merged
+    after two batches already, so that a third looks its keys up in merged files.
     """
+    monkeypatch.setattr(incremental, "MERGED_AT_ONCE", 2)
 
     def deliver(job_type, steps, *more):
         def resume():
@@ -83,6 +88,38 @@ def test_each_breach_is_emitted_once(run):
     assert found == [(1, *case.values(), 4, 5, True)]
 
 
+def test_a_running_breach_stream_refuses_a_frozen_present(spark, tmp_path):
+    job = fraud.SlaBreaches(spark, str(tmp_path), interval="1 minute")
+    with pytest.raises(ValueError, match="fixed as-of time"):
+        job.start(make_table(spark, "fraud_alerts", []), None)
+
+
+def test_the_backlog_equals_counting_each_day_whatever_the_event_order(run):
+    random, events, ages = Random(8), [], defaultdict(list)
+    for alert in range(120):
+        opened = datetime(2024, 5, 20) + timedelta(minutes=30 * random.randrange(600))
+        resolved = random.choice(
+            [None, *[opened + timedelta(hours=random.randrange(-30, 120))] * 9]
+        )
+        tier, opened = random.choice(["P1", "P2", "P3", "p1", None]), opened if alert % 10 else None
+        for kind, time, named in ((cases.OPENED, opened, tier), (cases.RESOLVED, resolved, None)):
+            event = {
+                "alert_id": alert, "event_type": kind, "event_time": time, "priority_tier": named
+            }
+            events += [event] * random.randint(1, 2)
+        for day in (date(2024, 5, number) for number in range(1, 31)):
+            is_open = opened and opened.date() <= day and not (resolved and resolved.date() <= day)
+            if is_open and tier in SLA_TARGET_HOURS:
+                ages[day, tier].append(24 * (day.day - opened.day + 1) - opened.hour)
+    random.shuffle(events)
+    expected = [
+        (day, tier, len(own), sum(age > SLA_TARGET_HOURS[tier] for age in own), sum(own) / len(own))
+        for (day, tier), own in ages.items()
+    ]
+    steps = {"case_events": [events[n::3] for n in range(3)]}
+    assert_same_rows(run(cases.CaseBacklog, steps, DEFAULT_AS_OF), expected)
+
+
 def test_chargebacks_match_whichever_side_comes_first(run):
     def paid(transaction, account):
         return {"transaction_id": transaction, "account_id": account, "is_recovered": 1}
