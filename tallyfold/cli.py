@@ -23,9 +23,13 @@ from tallyfold.plans import (
     fraud_detection,
     fraud_monitoring,
     ingest,
+    segment_migration,
+    shop_intake,
 )
 from tallyfold.session import build_session, temporary_settings
-from tallyfold.sources.tables import ID_TYPE_SETTING, load_table, stream_table
+from tallyfold.sources.schemas import SCHEMAS
+from tallyfold.sources.tables import ID_TYPE_SETTING, OTHER_TABLES, load_table, stream_table
+from tallyfold.streaming.cases import CaseBacklog
 from tallyfold.streaming.customers import CohortCounts, CustomerPurchases, DailyFunnel
 from tallyfold.streaming.experiments import Conversions, SplitMonitor
 from tallyfold.streaming.fraud import (
@@ -48,13 +52,17 @@ class BatchCommand:
     @property
     def options(self) -> Sequence[str]:
         """The names of all options that the command takes."""
-        return (*self.job_options, "text_ids")
+        return (*self.job_options, "table", "text_ids")
 
     def run(self, spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         """Run the job to its end."""
         chosen = {name: getattr(given, name) for name in self.job_options}
+        chosen |= {name: datetime.now(UTC) for name in TIMES & chosen.keys() if not chosen[name]}
+        source = given.source
+        if given.table or not source:
+            source = dict(given.table) | ({OTHER_TABLES: source} if source else {})
         with temporary_settings(spark, {ID_TYPE_SETTING: "string"} if given.text_ids else {}):
-            return self.job(spark, given.source, given.out, **chosen)
+            return self.job(spark, source, given.out, **chosen)
 
 
 @dataclass(frozen=True)
@@ -83,22 +91,29 @@ class StreamCommand:
         return job.read()
 
 
+BOUNDED_FIT = ["max_training_rows"]
+TIMES = {"as_of", "history_until", "cut_off"}
+
 COMMANDS = {
-    "fraud-detection": BatchCommand(fraud_detection.run),
+    "fraud-detection": BatchCommand(fraud_detection.run, BOUNDED_FIT),
+    "validate-threshold": BatchCommand(cards.threshold_validation, BOUNDED_FIT),
     "fraud-monitoring": BatchCommand(fraud_monitoring.run, ["as_of"]),
-    "refresh-daily-kpis": BatchCommand(fraud.refresh_daily_kpis),
-    "train-scoring-forest": BatchCommand(cards.train_scoring_forest),
+    "refresh-daily-kpis": BatchCommand(fraud.refresh_daily_kpis, ["history_until"]),
+    "train-scoring-forest": BatchCommand(cards.train_scoring_forest, BOUNDED_FIT),
     "commerce-reports": BatchCommand(commerce_reports.run, ["as_of", "test_name"]),
     "dashboard-export": BatchCommand(dashboard_export.run),
     "customer-segmentation": BatchCommand(customer_segmentation.run),
+    "segment-migration": BatchCommand(segment_migration.run, ["cut_off"]),
     "churn-exploration": BatchCommand(churn_exploration.run),
-    "churn-prediction": BatchCommand(churn_prediction.run),
-    "retention-targets": BatchCommand(churn.retention_targets, ["model_dir"]),
+    "churn-prediction": BatchCommand(churn_prediction.run, BOUNDED_FIT),
+    "retention-targets": BatchCommand(churn.retention_targets, ["model_dir", *BOUNDED_FIT]),
     "load-shop": BatchCommand(ingest.load_shop),
+    "shop-intake": BatchCommand(shop_intake.run),
     "ingest-cards": BatchCommand(ingest.ingest_card_payments),
     "stream-daily-kpis": StreamCommand(DailyKpis, ["account_transactions"]),
     "stream-drift": StreamCommand(ThresholdDrift, ["account_transactions"]),
     "stream-sla-breaches": StreamCommand(SlaBreaches, ["fraud_alerts"], start_options=["as_of"]),
+    "stream-case-backlog": StreamCommand(CaseBacklog, ["case_events"], start_options=["as_of"]),
     "stream-chargebacks": StreamCommand(ChargebackRates, ["account_transactions", "chargebacks"]),
     "stream-card-scoring": StreamCommand(CardScoring, ["card_payments"], start_options=["forest"]),
     "stream-funnel": StreamCommand(DailyFunnel, ["user_sessions"]),
@@ -109,13 +124,31 @@ COMMANDS = {
 }
 
 
-def parse_time(text: str) -> datetime:
-    """An ISO 8601 time, or the word ``now``."""
-    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+def parse_time(text: str) -> datetime | None:
+    """An ISO 8601 time, or None for the word ``now``, which is read off the clock when needed."""
+    return None if text == "now" else datetime.fromisoformat(text)
+
+
+def parse_table(text: str) -> tuple[str, str]:
+    """The name and the path in ``NAME=PATH``."""
+    name, _, path = text.partition("=")
+    if name not in SCHEMAS or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH with one of {', '.join(SCHEMAS)}")
+    return name, path
 
 
 OPTIONS = {
     "as_of": {"type": parse_time, "default": "now", "help": "the reports' time, ISO 8601 in UTC"},
+    "history_until": {"type": parse_time, "default": "now", "help": "where a first build stops"},
+    "cut_off": {"type": parse_time, "required": True, "help": "the earlier segmentation's time"},
+    "max_training_rows": {"type": int, "help": "the most rows to fit on; all are still scored"},
+    "table": {
+        "type": parse_table,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=PATH",
+        "help": "read one table from a path of its own; may be repeated",
+    },
     "test_name": {"default": DEFAULT_TEST, "help": "the experiment to read out"},
     "text_ids": {"action": "store_true", "help": "read ids as text instead of as numbers"},
     "model_dir": {"help": "output folder of churn-prediction; without it a model is trained"},
@@ -132,7 +165,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         summary = command.job.__doc__.splitlines()[0]
         own = commands.add_parser(name, help=summary, description=summary)
-        own.add_argument("--source", required=True, help="input folder, file or catalog:<database>")
+        own.add_argument(
+            "--source",
+            required="table" not in command.options,
+            help="input folder, file or catalog:<database>",
+        )
         own.add_argument("--out", required=True, help="output folder")
         for option in command.options:
             own.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])

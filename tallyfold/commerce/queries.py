@@ -11,7 +11,7 @@ from tallyfold.commerce.experiments import DEFAULT_TEST
 from tallyfold.functions.dates import DEFAULT_AS_OF
 from tallyfold.session import materialize
 from tallyfold.sources.outputs import OutputFolder
-from tallyfold.sources.tables import load_table, load_tables
+from tallyfold.sources.tables import Source, load_table, load_tables
 
 BUYER_TABLES = ("shop_orders", "shop_customers")
 ORDER_TABLES = (*BUYER_TABLES, "order_items")
@@ -20,137 +20,141 @@ EXPERIMENT_TABLES = ("ab_test_assignments", "shop_orders")
 
 
 def funnel_by_channel(
-    spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Conversion from product view to order per channel, over three months."""
     return funnel.funnel_by_channel(load_table(spark, source, "user_sessions"), as_of)
 
 
 def approximate_funnel(
-    spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The three-month funnel from sketches, for when session ids are too many to shuffle."""
     return funnel.approximate_funnel(load_table(spark, source, "user_sessions"), as_of)
 
 
 def cart_abandonment(
-    spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Revenue lost in abandoned carts per channel and stage, over three months."""
     return funnel.cart_abandonment(load_table(spark, source, "user_sessions"), as_of)
 
 
 def channel_scorecard(
-    spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Traffic, conversion, buyers and revenue per channel, over three months."""
     tables = load_tables(spark, source, "user_sessions", *ORDER_TABLES)
     return funnel.channel_scorecard(*tables, as_of)
 
 
-def cohort_retention_long(spark: SparkSession, source: str) -> DataFrame:
+def cohort_retention_long(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly retention of customer accounts by the month of their first delivered order."""
     accounts = cohorts.months_by_account(load_table(spark, source, "shop_orders"))
     return cohorts.retention_long(cohorts.cohort_cells(accounts))
 
 
-def cohort_counts(spark: SparkSession, source: str) -> DataFrame:
+def cohort_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct persons who buy in each month since their first purchase."""
     return cohorts.cohort_counts(_person_cells(spark, source))
 
 
-def cohort_count_matrix(spark: SparkSession, source: str) -> DataFrame:
+def cohort_count_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Active persons pivoted to one column per month since the first purchase."""
     return cohorts.count_matrix(materialize(_person_cells(spark, source)))
 
 
-def cohort_retention_matrix(spark: SparkSession, source: str) -> DataFrame:
+def cohort_retention_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Active persons and retention as one wide row per cohort."""
     return cohorts.retention_matrix(_person_cells(spark, source))
 
 
-def cohort_retention_grid(spark: SparkSession, source: str) -> DataFrame:
+def cohort_retention_grid(spark: SparkSession, source: Source) -> DataFrame:
     """Retention of persons in long form, empty cells included."""
     return cohorts.retention_grid(_person_cells(spark, source))
 
 
-def cohort_heatmap(spark: SparkSession, source: str) -> DataFrame:
+def cohort_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     """Retention of the earliest 18 cohorts of persons over their first 12 months."""
     return cohorts.retention_heatmap(_person_cells(spark, source))
 
 
-def repeat_rate_by_channel(spark: SparkSession, source: str) -> DataFrame:
+def repeat_rate_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """Repeat-purchase rate and lifetime value of customer accounts per channel."""
     return buyers.repeat_rate_by_channel(*load_tables(spark, source, *ORDER_TABLES))
 
 
-def repeat_order_rate_by_channel(spark: SparkSession, source: str) -> DataFrame:
+def repeat_order_rate_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """The repeat-purchase rate when only a second order, not a second line, makes a repeat."""
     tables = load_tables(spark, source, *ORDER_TABLES)
     return buyers.repeat_rate_by_channel(*tables, distinct_orders=True)
 
 
-def repeat_buyers_by_channel(spark: SparkSession, source: str) -> DataFrame:
+def repeat_buyers_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """Persons who place a second order, ever and within 30 days, per channel."""
     return buyers.repeat_buyers_by_channel(*load_tables(spark, source, *BUYER_TABLES))
 
 
-def active_buyers(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def active_buyers(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Distinct buyers per week, per month and overall, estimated from stored daily sketches."""
     daily = buyers.daily_buyer_sketches(*load_tables(spark, source, *BUYER_TABLES))
     out = OutputFolder.for_job(spark, out_dir, "active-buyers")
     return buyers.active_buyers(out.write_table("daily_buyer_sketches", daily))
 
 
-def split_check(spark: SparkSession, source: str, test_name: str = DEFAULT_TEST) -> DataFrame:
+def split_check(spark: SparkSession, source: Source, test_name: str = DEFAULT_TEST) -> DataFrame:
     """Check an experiment for a sample ratio mismatch."""
     return experiments.split_check(load_table(spark, source, "ab_test_assignments"), test_name)
 
 
-def variant_metrics(spark: SparkSession, source: str, test_name: str = DEFAULT_TEST) -> DataFrame:
+def variant_metrics(
+    spark: SparkSession, source: Source, test_name: str = DEFAULT_TEST
+) -> DataFrame:
     """Conversion, revenue and uplift per variant within 14 days of assignment."""
     tables = load_tables(spark, source, *EXPERIMENT_TABLES, "order_items")
     return experiments.variant_metrics(*tables, test_name)
 
 
-def z_test(spark: SparkSession, source: str, test_name: str = DEFAULT_TEST) -> DataFrame:
+def z_test(spark: SparkSession, source: Source, test_name: str = DEFAULT_TEST) -> DataFrame:
     """The two-proportion z-test of an experiment's variant B against its control."""
     return experiments.z_test(*load_tables(spark, source, *EXPERIMENT_TABLES), test_name)
 
 
-def experiment_readout(spark: SparkSession, source: str) -> DataFrame:
+def experiment_readout(spark: SparkSession, source: Source) -> DataFrame:
     """Split check, user conversion and significance of all experiments at once."""
     return experiments.readout(*load_tables(spark, source, *EXPERIMENT_TABLES))
 
 
-def weekly_revenue(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def weekly_revenue(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Weekly orders, customers, revenue and growth over six months."""
     return orders.weekly_revenue(*load_tables(spark, source, "shop_orders", "order_items"), as_of)
 
 
-def order_master(spark: SparkSession, source: str) -> DataFrame:
+def order_master(spark: SparkSession, source: Source) -> DataFrame:
     """One analysis-ready row per delivered order."""
     return orders.money_as_double(_master(spark, source))
 
 
-def export_orders(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def export_orders(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Write the dashboard's order extract as CSV and return it as read back."""
     out = OutputFolder.for_job(spark, out_dir, "orders-export")
     return out.write_export("orders", orders.order_extract(_master(spark, source)))
 
 
-def monthly_kpis(spark: SparkSession, source: str) -> DataFrame:
+def monthly_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly orders, revenue, buyers, punctuality and growth."""
     return orders.monthly_kpis(_master(spark, source))
 
 
-def seller_delivery(spark: SparkSession, source: str) -> DataFrame:
+def seller_delivery(spark: SparkSession, source: Source) -> DataFrame:
     """Delivery time, punctuality and review score of sellers with at least ten orders."""
     return sellers.seller_delivery(*load_tables(spark, source, *SELLER_TABLES))
 
 
 def export_seller_scorecard(
-    spark: SparkSession, source: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Write the seller scorecard, in which each order counts once, and return it as read back."""
     scorecard = sellers.seller_scorecard(*load_tables(spark, source, *SELLER_TABLES))
@@ -158,10 +162,10 @@ def export_seller_scorecard(
     return out.write_export("seller_scorecard", scorecard)
 
 
-def _master(spark: SparkSession, source: str) -> DataFrame:
+def _master(spark: SparkSession, source: Source) -> DataFrame:
     return orders.order_master(*load_tables(spark, source, *ORDER_TABLES))
 
 
-def _person_cells(spark: SparkSession, source: str) -> DataFrame:
+def _person_cells(spark: SparkSession, source: Source) -> DataFrame:
     persons = cohorts.months_by_person(*load_tables(spark, source, *BUYER_TABLES))
     return cohorts.cohort_cells(persons)

@@ -11,17 +11,17 @@ from tallyfold.fraud import accounts, alerts, daily, drift
 from tallyfold.functions.dates import DEFAULT_AS_OF, instant, week_start
 from tallyfold.operators import evaluation, tiers
 from tallyfold.sources.outputs import OutputFolder
-from tallyfold.sources.tables import load_table, load_tables
+from tallyfold.sources.tables import Source, load_table, load_tables
 
 
-def daily_kpis(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def daily_kpis(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Fraud rate, recovery rate and case turnaround of each of the last 30 days."""
     return daily.daily_kpis(load_table(spark, source, "account_transactions"), as_of)
 
 
 def refresh_daily_kpis(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     history_until: datetime = DEFAULT_AS_OF - timedelta(weeks=1),
 ) -> DataFrame:
@@ -39,30 +39,34 @@ def refresh_daily_kpis(
     return table.read()
 
 
-def threshold_drift(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def threshold_drift(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Accounts' fraud rates this week against their four preceding active weeks."""
     return drift.threshold_drift(load_table(spark, source, "account_transactions"), as_of)
 
 
-def drift_history(spark: SparkSession, source: str) -> DataFrame:
+def drift_history(spark: SparkSession, source: Source) -> DataFrame:
     """The drift monitor backfilled for every account and week."""
     return drift.drift_history(load_table(spark, source, "account_transactions"))
 
 
 def false_positive_mix(
-    spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Last month's false-positive alerts by transaction type and amount range."""
     return alerts.false_positive_mix(load_table(spark, source, "fraud_alerts"), as_of)
 
 
-def sla_compliance(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def sla_compliance(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Last month's case resolution times against the target of each priority."""
     return alerts.sla_compliance(load_table(spark, source, "fraud_alerts"), as_of)
 
 
 def chargeback_anomaly(
-    spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Accounts' chargeback rates over three months against the mean of all accounts."""
     tables = load_tables(spark, source, "account_transactions", "chargebacks")
@@ -70,57 +74,57 @@ def chargeback_anomaly(
 
 
 def account_watchlist(
-    spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Anomalous accounts with their fraud, disputes, alerts and open cases."""
     tables = load_tables(spark, source, "account_transactions", "chargebacks", "fraud_alerts")
     return accounts.account_watchlist(*tables, as_of)
 
 
-def alert_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
+def alert_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Precision, recall, F1 and false positives of the alert score at 80 thresholds."""
     return evaluation.threshold_sweep(_reviewed(spark, source)).select(*evaluation.SWEEP_COLUMNS)
 
 
-def alert_best_threshold(spark: SparkSession, source: str) -> DataFrame:
+def alert_best_threshold(spark: SparkSession, source: Source) -> DataFrame:
     """The alert threshold with the best F1 beside the default of 0.50."""
     return evaluation.threshold_tradeoff(evaluation.threshold_sweep(_reviewed(spark, source)))
 
 
-def alert_roc_auc(spark: SparkSession, source: str) -> DataFrame:
+def alert_roc_auc(spark: SparkSession, source: Source) -> DataFrame:
     """The exact area under the ROC curve of the alert score."""
     return evaluation.roc_auc(_reviewed(spark, source))
 
 
-def alert_classification_report(spark: SparkSession, source: str) -> DataFrame:
+def alert_classification_report(spark: SparkSession, source: Source) -> DataFrame:
     """Per-class precision, recall and F1 of the alert score at the default threshold."""
     flagged = F.col("score") >= evaluation.DEFAULT_THRESHOLD
     report = evaluation.classification_report(_reviewed(spark, source), flagged)
     return report.drop("predicted", "correct")
 
 
-def alert_kpi_summary(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def alert_kpi_summary(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Publish the formatted detection KPIs of the alert score at its best threshold."""
     scored = _reviewed(spark, source)
     kpis = evaluation.detection_kpis(evaluation.threshold_sweep(scored), evaluation.roc_auc(scored))
     return OutputFolder.for_job(spark, out_dir, "alert-kpis").write_summary("kpi_summary", kpis)
 
 
-def alert_risk_tiers(spark: SparkSession, source: str) -> DataFrame:
+def alert_risk_tiers(spark: SparkSession, source: Source) -> DataFrame:
     """Confirmed fraud in five exact quantile tiers of the alert score."""
     return tiers.tier_outcomes(_reviewed(spark, source)).withColumnsRenamed(
         {"row_count": "alerts", "positives": "confirmed", "positive_rate_pct": "confirmed_rate_pct"}
     )
 
 
-def weekly_alert_roc_auc(spark: SparkSession, source: str) -> DataFrame:
+def weekly_alert_roc_auc(spark: SparkSession, source: Source) -> DataFrame:
     """An approximate ROC-AUC of the alert score for every week."""
     dated = load_table(spark, source, "fraud_alerts").where(F.col("alert_date").isNotNull())
     scored = alerts.reviewed_scores(dated, week_start("alert_date").alias("week_start"))
     return evaluation.approximate_roc_auc(scored, "week_start")
 
 
-def alert_review_queue(spark: SparkSession, source: str) -> DataFrame:
+def alert_review_queue(spark: SparkSession, source: Source) -> DataFrame:
     """Every scored alert with its risk tier by approximate quintiles."""
     scored = (
         load_table(spark, source, "fraud_alerts")
@@ -130,5 +134,5 @@ def alert_review_queue(spark: SparkSession, source: str) -> DataFrame:
     return tiers.with_approximate_tiers(scored).withColumnRenamed("score", "fraud_score")
 
 
-def _reviewed(spark: SparkSession, source: str) -> DataFrame:
+def _reviewed(spark: SparkSession, source: Source) -> DataFrame:
     return alerts.reviewed_scores(load_table(spark, source, "fraud_alerts"))

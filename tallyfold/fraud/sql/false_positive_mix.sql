@@ -1,14 +1,13 @@
 -- Last month's false-positive alerts by transaction type and amount range.
-WITH noise AS (
-    SELECT *, len(list_filter([50, 200, 1000], lambda top: amount < top)) AS limits_above
-    FROM fraud_alerts
-    WHERE alert_outcome = 'FALSE_POSITIVE' AND alert_date >= TIMESTAMP '2024-04-30'
-)
 SELECT transaction_type,
-       ['Under $50', '$50-$200', '$200-$1K', 'Over $1K'][4 - limits_above] AS amount_bucket,
+       CASE WHEN amount < 50 THEN 'Under $50'
+            WHEN amount < 200 THEN '$50-$200'
+            WHEN amount < 1000 THEN '$200-$1K'
+            ELSE 'Over $1K' END AS amount_bucket,
        count(*) AS false_positive_count,
-       100 * count(*) / (SELECT count(*) FROM noise) AS pct_of_total_fp,
+       100 * count(*) / sum(count(*)) OVER () AS pct_of_total_fp,
        avg(fraud_score) AS avg_fraud_score,
        avg(amount) AS avg_txn_amount
-FROM noise
-GROUP BY transaction_type, limits_above
+FROM fraud_alerts
+WHERE alert_outcome = 'FALSE_POSITIVE' AND alert_date >= TIMESTAMP '2024-04-30'
+GROUP BY ALL

@@ -14,13 +14,14 @@ from tallyfold.functions.dates import DEFAULT_AS_OF
 from tallyfold.operators.profiling import row_counts
 from tallyfold.session import run_together
 from tallyfold.sources.outputs import OutputFolder
+from tallyfold.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
 
 def run(
     spark: SparkSession,
-    source: str,
+    source: Source,
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     test_name: str = DEFAULT_TEST,
@@ -39,7 +40,7 @@ def run(
 
 
 def _publish_shop_reports(
-    spark: SparkSession, source: str, as_of: datetime, out: OutputFolder
+    spark: SparkSession, source: Source, as_of: datetime, out: OutputFolder
 ) -> dict[str, DataFrame]:
     return out.write_all(
         tables={
@@ -54,7 +55,7 @@ def _publish_shop_reports(
 
 
 def _publish_experiment(
-    spark: SparkSession, source: str, test_name: str, out: OutputFolder
+    spark: SparkSession, source: Source, test_name: str, out: OutputFolder
 ) -> dict[str, DataFrame]:
     """The split check goes out first, because a mismatch voids the results that follow."""
     split = out.write_table("ab_srm_check", queries.split_check(spark, source, test_name))

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.fraud import queries
 from tallyfold.functions.dates import DEFAULT_AS_OF
 from tallyfold.operators.profiling import row_counts
-from tallyfold.session import run_together
 from tallyfold.sources.outputs import OutputFolder
+from tallyfold.sources.tables import Source
 
 REPORTS = {
     "fraud_daily_kpis": queries.daily_kpis,
@@ -23,16 +22,12 @@ REPORTS = {
 
 
 def run(
-    spark: SparkSession, source: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Publish the five fraud operations reports.
 
     Writes each as a table of its own, and returns the number of rows read back from each.
     """
     out = OutputFolder.for_job(spark, out_dir, "fraud-monitoring")
-
-    def publish(name: str) -> tuple[str, DataFrame]:
-        return name, out.write_table(name, REPORTS[name](spark, source, as_of))
-
-    written = run_together(spark, *[partial(publish, name) for name in REPORTS])
-    return row_counts(dict(written), "report_name")
+    reports = {name: report(spark, source, as_of) for name, report in REPORTS.items()}
+    return row_counts(out.write_all(tables=reports), "report_name")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +17,19 @@ from tallyfold.plans.fraud_detection import publish_quality_report
 from tallyfold.session import materialize, run_together
 from tallyfold.sources import storage
 from tallyfold.sources.outputs import OutputFolder
-from tallyfold.sources.tables import CATALOG_PREFIX, load_table
+from tallyfold.sources.tables import CATALOG_PREFIX, Source, load_table, locate_table
 
 log = logging.getLogger(__name__)
 
 SHOP_TABLES = ("shop_orders", "order_items", "shop_customers", "order_reviews")
 
 
-def load_shop(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def load_shop(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Parse the shop's exports once into Parquet tables, and return their control totals.
 
     Each table also becomes a temporary view under its own name.
     """
-    out = _apart_from(spark, source, out_dir, "shop-load")
-    tables = out.write_all(tables={name: load_table(spark, source, name) for name in SHOP_TABLES})
+    out, tables = store_shop_tables(spark, source, out_dir, "shop-load")
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     totals = out.write_summary("control_totals", control_totals(tables))
@@ -36,9 +37,21 @@ def load_shop(spark: SparkSession, source: str, out_dir: str | None = None) -> D
     return totals
 
 
-def ingest_card_payments(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def store_shop_tables(
+    spark: SparkSession, source: Source, out_dir: str | None, job: str
+) -> tuple[OutputFolder, dict[str, DataFrame]]:
+    """Write the four tables, once all have been found, and return their folder and their rows."""
+    out = _apart_from(spark, source, SHOP_TABLES, out_dir, job)
+    loads = [partial(load_table, spark, source, name) for name in SHOP_TABLES]
+    loaded = dict(zip(SHOP_TABLES, run_together(spark, *loads), strict=True))
+    return out, out.write_all(tables=loaded)
+
+
+def ingest_card_payments(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
     """Check the card payment export, store it without exact copies, and reconcile each class."""
-    out = _apart_from(spark, source, out_dir, "card-ingest")
+    out = _apart_from(spark, source, ["card_payments"], out_dir, "card-ingest")
     counted = materialize(quality.count_copies(load_table(spark, source, "card_payments")))
     stored, _ = run_together(
         spark,
@@ -59,9 +72,12 @@ def ingest_card_payments(spark: SparkSession, source: str, out_dir: str | None =
     )
 
 
-def _apart_from(spark: SparkSession, source: str, out_dir: str | None, job: str) -> OutputFolder:
-    """The output folder. Its tables are named like the inputs, which they must not replace."""
-    from_files = not source.startswith(CATALOG_PREFIX)
-    if out_dir and from_files and storage.same_place(spark, source, out_dir):
-        raise ValueError("the output folder must differ from the source")
-    return OutputFolder.for_job(spark, out_dir, job)
+def _apart_from(
+    spark: SparkSession, source: Source, names: Sequence[str], out_dir: str | None, job: str
+) -> OutputFolder:
+    """The output folder. It must hold none of the inputs, which its tables could replace."""
+    out = OutputFolder.for_job(spark, out_dir, job)
+    for place in (locate_table(spark, source, name) for name in names):
+        if not place.startswith(CATALOG_PREFIX) and storage.lies_within(spark, place, out.root):
+            raise ValueError(f"the output folder must differ from the one that holds {place}")
+    return out

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.sources.schemas import HEADING_ALIASES, OPTIONAL_COLUMNS, ddl
+from tallyfold.operators.reshape import stack
+from tallyfold.sources.schemas import HEADING_ALIASES, ddl, require_columns
 
 DIALECT = {
     "header": True,
@@ -16,20 +19,27 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+RECORD_ENDS = ("\n", "\r\n", "\r")
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    columns: Mapping[str, str],
+    record_end: str | None = "\n",
+) -> DataFrame:
     """Read CSV files that have exactly the given columns. Empty fields and NaN become null.
 
     Another header or a value that does not fit its type fails the read rather than turning into
-    null. Text may hold line breaks, so files with text columns are read one per task; purely
-    numeric files are split among tasks.
+    null. With a ``record_end``, text may hold line breaks, and each file is read by one task. With
+    None every line is a record, and files are split among tasks.
     """
     rows = spark.read.csv(
         path,
         schema=ddl(columns),
-        multiLine="string" in columns.values(),
+        multiLine=record_end is not None,
+        lineSep=record_end,
         enforceSchema=False,
         mode="FAILFAST",
         **DIALECT,
@@ -48,16 +58,17 @@ def read_foreign_csv(spark: SparkSession, path: str, columns: Mapping[str, str])
     """Read another system's CSV export, finding the given columns by their headings.
 
     Order, case, spaces and underscores do not matter, so ``TotalCharges`` is ``total_charges``.
-    Further columns are ignored, and a missing one is an error unless it is optional.
+    Further columns are ignored, and a missing one is an error unless it is optional. Files are
+    split among tasks, except those whose text does hold line breaks.
     """
     wanted = {_plain(name): name for name in columns}
     wanted |= {alias: name for alias, name in HEADING_ALIASES.items() if name in columns}
     names = {head: wanted.get(_plain(head)) for head in spark.read.csv(path, **DIALECT).columns}
     found = {name: F.col(f"`{head}`") for head, name in names.items() if name}
-    if missing := columns.keys() - found.keys() - OPTIONAL_COLUMNS:
-        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    require_columns(path, columns, found)
     as_exported = {head: columns.get(name, "string") for head, name in names.items()}
-    return read_csv(spark, path, as_exported).select(
+    groups = _files_by_record_end(spark, path) if "string" in as_exported.values() else {None: path}
+    return stack(read_csv(spark, files, as_exported, end) for end, files in groups.items()).select(
         *[found.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in columns.items()]
     )
 
@@ -67,5 +78,25 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     rows.write.csv(path, mode=mode, timestampFormat=TIMESTAMP_FORMAT, **DIALECT)
 
 
+def _files_by_record_end(spark: SparkSession, path: str) -> dict[str | None, list[str]]:
+    """The files that have line breaks inside records, by how records end; the others under None.
+
+    A parallel scan tells them apart: such a break leaves an unclosed quote or a stray return.
+    """
+    line, quotes = F.col("value"), F.length("value") - F.length(F.replace("value", F.lit('"')))
+    is_broken = (quotes % 2 == 1) | F.instr(line, "\r").between(1, F.length(line) - 1)
+    # A file's records end as its header does, which is the first line of its first block.
+    place = F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id())
+    ending = F.when(~line.contains("\r"), 0).when(~is_broken, 1).otherwise(2)
+    origin = ["_metadata.file_path", "_metadata.file_block_start"]
+    lines = spark.read.text(path, lineSep="\n").select("value", *origin)
+    lines = lines.withColumns({"broken": is_broken, "ending": ending, "place": place})
+    files = lines.groupBy("file_path").agg(F.bool_or("broken"), F.min_by("ending", "place"))
+    groups = defaultdict(list)
+    for file, has_breaks, header_ending in sorted(files.collect()):
+        groups[RECORD_ENDS[header_ending] if has_breaks else None].append(unquote(file))
+    return groups
+
+
 def _plain(heading: str) -> str:
     return "".join(filter(str.isalnum, heading)).lower()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 MONEY = "decimal(12,2)"
 
@@ -34,6 +34,12 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "opened_at": "timestamp",
         "resolved_at": "timestamp",
     },
+    "case_events": {
+        "alert_id": "bigint",
+        "event_type": "string",
+        "event_time": "timestamp",
+        "priority_tier": "string",
+    },
     "chargebacks": {
         "chargeback_id": "bigint",
         "transaction_id": "bigint",
@@ -136,6 +142,12 @@ HEADING_ALIASES = {"time": "time_s", "class": "class_label"}
 OPTIONAL_COLUMNS = {"payment_id", "acquisition_channel"}
 
 
+def require_columns(place: str, wanted: Iterable[str], found: Iterable[str]) -> None:
+    """Fail, naming them, if a source lacks wanted columns that are not optional."""
+    if missing := set(wanted) - {name.lower() for name in found} - OPTIONAL_COLUMNS:
+        raise ValueError(f"{place} lacks the columns {', '.join(sorted(missing))}")
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as the schema string that Spark's readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
+PARQUET_MARK = b"PAR1"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -16,15 +20,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def same_place(spark: SparkSession, one: str, other: str) -> bool:
-    """Whether two paths are equal once both are made absolute."""
-    located = [_locate(spark, path) for path in (one, other)]
-    first, second = (file_system.makeQualified(location) for file_system, location in located)
-    return first.equals(second)
-
-
-def finished_writes(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders of ``folder`` whose Spark write ran to its end, sorted."""
-    file_system, pattern = _locate(spark, f"{folder}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is a folder or lies below it, once both are made absolute."""
+    located = [_locate(spark, own) for own in (path, folder)]
+    inner, outer = (system.makeQualified(location).toString() for system, location in located)
+    return f"{inner}/".startswith(f"{outer.rstrip('/')}/")
+
+
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a file, or a data file of a folder, begins as Parquet files do."""
+    files = spark.read.format("binaryFile").load(path).inputFiles()
+    if not files:
+        raise FileNotFoundError(f"{path} holds no files")
+    file_system, location = _locate(spark, unquote(files[0]))
+    stream = file_system.open(location)
+    try:
+        return [stream.read() for _ in PARQUET_MARK] == list(PARQUET_MARK)
+    finally:
+        stream.close()

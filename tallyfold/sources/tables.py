@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,37 +13,48 @@ from pyspark.sql.types import StructType
 from tallyfold.session import prepare
 from tallyfold.sources import storage
 from tallyfold.sources.csv_files import read_foreign_csv
-from tallyfold.sources.schemas import SCHEMAS, ddl
+from tallyfold.sources.schemas import SCHEMAS, ddl, require_columns
 
 CATALOG_PREFIX = "catalog:"
+SUFFIXES = (".parquet", ".csv")
+
+# Where a job's tables lie: in one place, or each where a mapping from table names says. The
+# mapping's entry for OTHER_TABLES is the place of those that it does not name.
+Source = str | Mapping[str, str]
+OTHER_TABLES = "*"
 
 # Set this to "string" for batch jobs whose sources have text ids, such as hashes.
 ID_TYPE_SETTING = "spark.tallyfold.idType"
 
 
-def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The input table ``name``.
 
     ``source`` is a folder that holds ``<name>.parquet``, ``<name>.csv`` or a Parquet folder
     ``<name>``; the path of the one ``.parquet`` or ``.csv`` input itself; or ``catalog:<database>``
-    for warehouse tables.
+    for warehouse tables. It may also map the table to a CSV or Parquet file or folder of any name,
+    or to ``catalog:<database>.<table>``. A missing path or column is an error that names it.
     """
     id_type = prepare(spark).conf.get(ID_TYPE_SETTING, "bigint")
     columns = {
         column: id_type if column.endswith("_id") and kind == "bigint" else kind
         for column, kind in SCHEMAS[name].items()
     }
-    if source.startswith(CATALOG_PREFIX):
-        table = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+    place = locate_table(spark, source, name)
+    if place.startswith(CATALOG_PREFIX):
+        table = spark.table(place.removeprefix(CATALOG_PREFIX))
         return table.select(*[F.col(column).cast(kind) for column, kind in columns.items()])
-    path = _table_path(spark, source.rstrip("/"), name)
-    if path.endswith(".csv"):
-        return read_foreign_csv(spark, path, columns)
-    return spark.read.schema(ddl(columns)).parquet(path)
+    is_named = place.endswith(SUFFIXES)
+    if not (place.endswith(".parquet") if is_named else storage.holds_parquet(spark, place)):
+        return read_foreign_csv(spark, place, columns)
+    require_columns(place, columns, spark.read.parquet(place).columns)
+    return spark.read.schema(ddl(columns)).parquet(place)
 
 
-def load_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
+def load_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Several input tables of one source, in the order of ``names``."""
+    if len(names) > 1 and isinstance(source, str) and source.rstrip("/").endswith(SUFFIXES):
+        raise ValueError(f"{source} is one table, but the job reads {', '.join(names)}")
     return [load_table(spark, source, name) for name in names]
 
 
@@ -64,11 +75,23 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _table_path(spark: SparkSession, source: str, name: str) -> str:
-    suffixes = (".parquet", ".csv")
-    if source.endswith(suffixes):
-        return source
-    for suffix in (*suffixes, ""):
-        if storage.exists(spark, f"{source}/{name}{suffix}"):
-            return f"{source}/{name}{suffix}"
-    raise FileNotFoundError(f"{source} holds no {name}.parquet, {name}.csv or {name}")
+def locate_table(spark: SparkSession, source: Source, name: str) -> str:
+    """The path of a table, or ``catalog:`` and its name there."""
+    if isinstance(source, Mapping):
+        if name not in source:
+            if OTHER_TABLES not in source:
+                raise ValueError(f"no path is given for {name}")
+            return locate_table(spark, source[OTHER_TABLES], name)
+        place = source[name].rstrip("/")
+        if not place.startswith(CATALOG_PREFIX) and not storage.exists(spark, place):
+            raise FileNotFoundError(f"{place}, given for {name}, does not exist")
+        return place
+    if source.startswith(CATALOG_PREFIX):
+        return f"{source}.{name}"
+    folder = source.rstrip("/")
+    if folder.endswith(SUFFIXES):
+        return folder
+    for suffix in (*SUFFIXES, ""):
+        if storage.exists(spark, f"{folder}/{name}{suffix}"):
+            return f"{folder}/{name}{suffix}"
+    raise FileNotFoundError(f"{folder} holds no {name}.parquet, {name}.csv or {name}")

@@ -10,13 +10,15 @@ import pandas as pd
 import pytest
 
 from tallyfold import cli
-from tallyfold.commerce.orders import EXPORT_COLUMNS
+from tallyfold.commerce.orders import DELIVERED, EXPORT_COLUMNS, PERSON, PURCHASED
+from tallyfold.fraud.daily import DailyKpiTable
 from tallyfold.operators.tiers import RISK_TIERS
 from tallyfold.plans import ingest
 from tallyfold.segmentation.segments import RECOMMENDATIONS
+from tallyfold.sources.csv_files import write_csv
 from tallyfold.sources.tables import load_table
 from tallyfold.sqltext import defining_sql
-from tests.support import run_sql
+from tests.support import make_table, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -78,7 +80,11 @@ def test_churn_prediction_and_targeting_with_its_model(large_source, tmp_path):
     assert tiers["churn_rate_pct"].is_monotonic_increasing
     kept = read(out / "cleaning_summary")["customers_kept"][0]
     assert tiers["customers"].sum() == pytest.approx(kept / 5, abs=2)
-    assert read(out / "feature_importance")["feature_name"].str.startswith("contract_").any()
+    ranked = read(out / "feature_importance")
+    assert "contract_Two year" in ranked["feature_name"].tolist()
+    assert not ranked["feature_name"][:5].str.endswith("_charges").any()
+    assert metrics["Contract importance share"] == f"{ranked['contract_share'][0]:.1%}"
+    assert sweep["f1_score"].max() >= 0.54
 
     run("retention-targets", large_source, targets, "--model-dir", str(out))
     remaining = read(targets / "retention_targets")
@@ -173,7 +179,56 @@ def test_shop_csv_files_become_named_tables(spark, medium_source, tmp_path):
     pd.testing.assert_frame_equal(loaded[figures], original[figures])
 
 
+def test_the_intake_flags_rows_and_stores_them_all_for_the_dashboard(spark, tmp_path):
+    placed = {"customer_id": 1, "order_status": "delivered", PURCHASED: "2024-01-02"}
+    review = {"review_id": 1, "order_id": 9}
+    exports = {
+        "shop_customers": [{"customer_id": 1, PERSON: 5}, {"customer_id": 2}],
+        "shop_orders": [
+            {**placed, "order_id": 1, DELIVERED: "2024-01-01"},
+            {**placed, "order_id": 2, "customer_id": 3},
+        ],
+        "order_items": [
+            {"order_id": 1, "price": 0, "freight_value": 1}, {"order_id": 9, "price": 1}
+        ],
+        "order_reviews": [review, review, {**review, "review_comment_message": ""}],
+    }
+    options = []
+    for number, (name, rows) in enumerate(exports.items()):
+        write_csv(make_table(spark, name, rows), f"{tmp_path}/export-{number}")
+        options += ["--table", f"{name}={tmp_path}/export-{number}"]
+    cli.main(["shop-intake", "--out", f"{tmp_path}/out", *options])
+    summary = read(tmp_path / "out" / "intake_summary")
+    assert summary["stored_rows"].tolist() == [2] * 7 + [3, 3]
+    assert summary["flagged_rows"].tolist() == [1] * 7 + [3, 2]
+    flagged = read(tmp_path / "out" / "flagged_shop_orders").set_index("check_name")["order_id"]
+    assert flagged.pop("delivered_before_purchase") == 1
+    assert flagged.to_dict() == dict.fromkeys(
+        ["unknown_customer", "no_items", "no_delivery_date"], 2
+    )
+    run("dashboard-export", tmp_path / "out", tmp_path / "dashboard")
+    assert len(read(tmp_path / "dashboard" / "orders")) == 2
+
+
+def test_monitoring_one_file_fails_before_it_publishes_anything(medium_source, tmp_path):
+    with pytest.raises(ValueError, match="lacks the columns alert_date"):
+        run("fraud-monitoring", f"{medium_source}/account_transactions.parquet", tmp_path)
+    assert not any(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize(
+    "options, has_merged", [([], False), (["--history-until", "2024-04-01"], True)]
+)
+def test_the_first_build_of_the_daily_kpis_ends_where_told(
+    spark, medium_source, tmp_path, options, has_merged
+):
+    run("refresh-daily-kpis", medium_source, tmp_path, *options)
+    days = DailyKpiTable(spark, f"{tmp_path}/daily_kpis").read().collect()
+    assert any(day["refreshed"] for day in days) == has_merged
+
+
 def test_an_ingest_will_not_replace_its_own_source(tmp_path):
+    (tmp_path / "card_payments").mkdir()
     with pytest.raises(ValueError, match="must differ"):
         run("ingest-cards", tmp_path, f"file:{tmp_path}/")
 
@@ -198,8 +253,14 @@ def test_a_second_refresh_leaves_the_daily_kpis_unchanged(medium_source, tmp_pat
 def test_every_stream_runs_from_the_command_line(spark, data_root, tmp_path, name):
     command, tables = cli.COMMANDS[name], Path(data_root, "sf0.001")
     for table in command.streamed:
-        (tmp_path / table).mkdir()
-        shutil.copy(tables / f"{table}.parquet", tmp_path / table)
+        if table == "case_events":
+            opening = {"alert_id": 1, "event_type": "opened", "event_time": "2024-05-01"}
+            make_table(
+                spark, table, [opening], priority_tier="P1"
+            ).write.parquet(f"{tmp_path}/{table}")
+        else:
+            (tmp_path / table).mkdir()
+            shutil.copy(tables / f"{table}.parquet", tmp_path / table)
     for table in command.fixed:
         shutil.copy(tables / f"{table}.parquet", tmp_path)
     options = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,11 +10,18 @@ from types import SimpleNamespace
 import pytest
 
 from tallyfold import session
+from tallyfold.sources import incremental
 from tallyfold.sources.csv_files import write_csv
-from tallyfold.sources.incremental import BatchedTable, KeyedTable
+from tallyfold.sources.incremental import BatchedTable, KeyedTable, Ledger, ReplacedTable
 from tallyfold.sources.outputs import OutputFolder
 from tallyfold.sources.schemas import CARD_COMPONENTS, SCHEMAS
-from tallyfold.sources.tables import ID_TYPE_SETTING, load_table, small_table
+from tallyfold.sources.tables import (
+    ID_TYPE_SETTING,
+    OTHER_TABLES,
+    load_table,
+    load_tables,
+    small_table,
+)
 from tests.support import assert_same_rows, make_table
 
 # Made up for the test: comments that a careless CSV dialect would damage.
@@ -62,6 +70,64 @@ def test_csv_from_another_tool_is_parsed(spark, tmp_path):
     )
 
 
+def test_quoted_line_breaks_survive_whatever_ends_the_records(spark, tmp_path):
+    """One folder holds a file for each kind of record end, and one without any quoted break."""
+    columns = [
+        "review_id", "order_id", "review_score", "review_creation_date", "review_comment_message"
+    ]
+    files = {"a b": ("\r\n", AWKWARD_TEXT), "c": ("\n", AWKWARD_TEXT), "d": ("\r\n", ['"plain"'])}
+    (folder := tmp_path / "order_reviews.csv").mkdir()
+    for name, (record_end, texts) in files.items():
+        with (folder / name).open("w", newline="", encoding="utf-8") as file:
+            records = [columns, *([1, 2, 3, None, text] for text in texts)]
+            csv.writer(file, lineterminator=record_end).writerows(records)
+    found = load_table(spark, str(tmp_path), "order_reviews").collect()
+    assert_same_rows(
+        found, [(1, 2, 3, text, None) for _, texts in files.values() for text in texts]
+    )
+
+
+@pytest.mark.parametrize("last_city, is_split", [("Rio", True), ("Rio\n9,9,x,y,z", False)])
+def test_a_large_csv_is_split_unless_its_text_has_a_line_break(
+    spark, tmp_path, last_city, is_split
+):
+    rows = [(number, number, 'São "P", X', "SP", "ads") for number in range(5000)]
+    rows.append((-1, -1, last_city, "RJ", "ads"))
+    with (tmp_path / "shop_customers.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([SCHEMAS["shop_customers"], *rows])
+    with session.temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        found = load_table(spark, str(tmp_path), "shop_customers")
+        assert (found.selectExpr("spark_partition_id()").distinct().count() > 5) == is_split
+        assert_same_rows(found.collect(), rows)
+
+
+def test_an_absent_parquet_column_is_named(spark, medium_source, tmp_path):
+    transactions = load_table(spark, medium_source, "account_transactions").limit(1)
+    transactions.drop("is_fraud").write.parquet(f"{tmp_path}/account_transactions.parquet")
+    with pytest.raises(ValueError, match="lacks the columns is_fraud"):
+        load_table(spark, str(tmp_path), "account_transactions")
+
+
+def test_one_file_cannot_stand_for_several_tables(spark, medium_source):
+    with pytest.raises(ValueError, match="is one table"):
+        load_tables(spark, f"{medium_source}/chargebacks.parquet", "chargebacks", "fraud_alerts")
+
+
+def test_each_table_may_have_a_path_of_any_name(spark, medium_source, tmp_path):
+    rows = make_table(spark, "chargebacks", [{"chargeback_id": 1}])
+    rows.write.parquet(f"{tmp_path}/first export")
+    write_csv(rows, f"{tmp_path}/second")
+    for name in ("first export", "second"):
+        source = {"chargebacks": f"{tmp_path}/{name}", OTHER_TABLES: medium_source}
+        chargebacks, alerts = load_tables(spark, source, "chargebacks", "fraud_alerts")
+        assert chargebacks.collect() == rows.collect()
+        assert not alerts.isEmpty()
+    with pytest.raises(FileNotFoundError, match="third, given for chargebacks"):
+        load_table(spark, {"chargebacks": f"{tmp_path}/third"}, "chargebacks")
+    with pytest.raises(ValueError, match="no path is given for fraud_alerts"):
+        load_table(spark, {}, "fraud_alerts")
+
+
 def test_headings_are_matched_by_name_and_ids_may_be_text(spark, tmp_path):
     heading = "Customer State,zip.code,customerID,CustomerUniqueId,customer_city"
     (tmp_path / "shop_customers.csv").write_text(f"\ufeff{heading}\nSP,123,0a-f1,9e,Springfield\n")
@@ -128,11 +194,12 @@ def pairs(spark, entries):
     return small_table(spark, entries.items(), "key string, value int")
 
 
-def test_keyed_table_merges_batches_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], snapshot_every=2)
+def test_keyed_table_merges_batches_across_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGED_AT_ONCE", 3)
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
     expected = {}
     for batch_id, changes in enumerate([{"a": 1, None: 2}, {}, {"a": None, "b": 3}, {None: 4}]):
-        table.upsert(pairs(spark, changes), batch_id)
+        table.write(pairs(spark, changes), batch_id)
         assert dict(table.read(before=batch_id).collect()) == expected
         expected |= changes
         assert_same_rows(table.read().collect(), list(expected.items()))
@@ -141,17 +208,43 @@ def test_keyed_table_merges_batches_across_snapshots(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+@pytest.mark.parametrize("table_type", [Ledger, KeyedTable])
+def test_a_lookup_with_a_late_key_skips_untouched_files(spark, tmp_path, monkeypatch, table_type):
+    monkeypatch.setattr(incremental, "MERGED_AT_ONCE", 2)
+    monkeypatch.setattr(incremental, "ROWS_PER_FILE", 20)
+    table = table_type(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    for batch_id in range(4):
+        table.write(
+            spark.range(batch_id, 400, 4, 1).selectExpr("id AS key", "-id AS value"), batch_id
+        )
+    found = table.lookup(small_table(spark, [(3,), (390,), (399,), (500,)], "key bigint"), before=4)
+    assert sorted(found.collect()) == [(3, -3), (390, -390), (399, -399)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 20)
+
+
+def test_a_table_needs_none_of_the_folders_that_were_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGED_AT_ONCE", 2)
+    table = ReplacedTable(spark, str(tmp_path), "key string, value int")
+    for batch_id in range(4):
+        table.write(pairs(spark, {"a": batch_id}), batch_id)
+    for marker in tmp_path.glob("*/_SUCCESS"):
+        if marker.parent.name not in table.read().inputFiles()[0]:
+            marker.unlink()
+    table.write(pairs(spark, {"b": 4}), 4)
+    assert (table.read(before=4).collect(), table.read().collect()) == ([("a", 3)], [("b", 4)])
+
+
 def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_not_doubled(spark, tmp_path):
     table = BatchedTable(spark, str(tmp_path), "key string, value int")
-    table.append(pairs(spark, {"a": 1}), 0)
-    table.append(pairs(spark, {"b": 2}), 1)
+    table.write(pairs(spark, {"a": 1}), 0)
+    table.write(pairs(spark, {"b": 2}), 1)
     max(tmp_path.glob("*/_SUCCESS")).unlink()
     assert_same_rows(table.read().collect(), [("a", 1)])
     for _ in range(2):
-        table.append(pairs(spark, {"b": 2}), 1)
+        table.write(pairs(spark, {"b": 2}), 1)
     assert_same_rows(table.read().collect(), [("a", 1), ("b", 2)])
     with pytest.raises(ValueError, match="ahead of batch 0"):
-        table.append(pairs(spark, {"c": 3}), 0)
+        table.write(pairs(spark, {"c": 3}), 0)
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
