@@ -92,14 +92,21 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return distinct_by_key(docs).join(keys, "row_key", "left_semi").select("document.*")
 
 
+def draw(*identity: Column | str) -> Column:
+    """A pseudo-random number of 1 or more that is the same after any retry and in any layout."""
+    return F.abs(F.xxhash64(*identity).cast("double")) + 1
+
+
 def lowest(rows: DataFrame, priority: Column, limit: int, *columns: Column | str) -> DataFrame:
-    """``columns`` of the ``limit`` rows of lowest priority, in that order.
+    """``columns`` of the ``limit`` rows of lowest ``priority``, which is positive, in that order.
 
-    The cut is found on the priorities alone, so ``columns`` are computed for the sample only.
+    A histogram of the priorities first finds the cut, so few other rows are computed or sorted.
     """
-    priorities = rows.select(priority.alias("priority"))
-    cut = priorities.orderBy("priority").limit(limit).agg(F.max("priority")).first()[0]
-    chosen = rows.where(priority <= F.lit(cut)).select(priority.alias("priority"), *columns)
+    band, last, seen = F.floor(8 * F.log2(priority)), 0, 0
+    for last, size in sorted(rows.groupBy(band).count().collect()):
+        if (seen := seen + size) >= limit:
+            break
+    chosen = rows.where(band <= last).select(priority.alias("priority"), *columns)
     return chosen.orderBy("priority").limit(limit)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm import lstm
 from tallyfold.llm.batches import as_strings, sliced_udf
-from tallyfold.llm.corpus import lowest, settle, whole_text
+from tallyfold.llm.corpus import draw, lowest, settle, whole_text
 from tallyfold.llm.html_blocks import leaf_blocks
 from tallyfold.llm.html_examples import page_examples
 from tallyfold.llm.html_features import FEATURES, block_vectors
@@ -38,7 +38,7 @@ def fit(
     other layouts of their articles. Each gives at most ``max_training_blocks`` blocks.
     """
     filled = pages.select(whole_text("html").alias("html")).where(F.col("html") != "")
-    sample = lowest(filled, F.xxhash64("html"), max_training_pages, "html")
+    sample = lowest(filled, draw("html"), max_training_pages, "html")
     sample = settle(sample.repartition(TRAINING_TASKS))
     layouts_each = layouts // max(sample.count(), 1)
 

@@ -25,7 +25,7 @@ from tallyfold.llm.batches import (
     sliced_udf,
     slices,
 )
-from tallyfold.llm.corpus import lowest, quoted, spare_name, whole_text, with_fields
+from tallyfold.llm.corpus import draw, lowest, quoted, spare_name, whole_text, with_fields
 
 UNDETERMINED = "und"
 FEATURE_BITS = 18
@@ -128,7 +128,7 @@ def fit(docs: DataFrame, *, max_training_rows: int = 6000, ftrl: Ftrl = Ftrl())
 
     # Stretching the draws of a language by its size gives each language the same density of draws.
     size = F.map_from_arrays(F.lit(languages), F.lit(list(sizes.values())))[F.col("lang")]
-    priority = F.abs(F.xxhash64("doc_id", "text").cast("double")) * size
+    priority = draw("doc_id", "text") * size
     vector = sliced_udf(vectors, "features array<int>, values array<float>")("text").alias("vector")
     sample = lowest(labelled, priority, max_training_rows, "lang", vector).toArrow()
     features, values = sample["vector"].combine_chunks().flatten()

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.batches import as_bytes, lists, run_starts, sliced_udf, slices
-from tallyfold.llm.corpus import lowest, settle, whole_text
+from tallyfold.llm.corpus import draw, lowest, settle, whole_text
 from tallyfold.llm.toxicity_features import TIERS, Lexicon, dense_features, plain_words, word_terms
 from tallyfold.operators.layout import spread_evenly
 
@@ -97,11 +97,11 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _training_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     label = F.col("toxic").cast("int")
     by_id = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    chosen = lowest(by_id, F.xxhash64("doc_id"), limit, "doc_id", "label")
+    chosen = lowest(by_id, draw("doc_id"), limit, "doc_id", "label")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
-    draw = F.xxhash64("text")
-    return settle(distinct.withColumns({"draw": draw, "fold": F.pmod(draw, F.lit(FOLDS))}))
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS))
+    return settle(distinct.withColumns({"draw": draw("text"), "fold": fold}))
 
 
 def _learn_lexicon(sample: DataFrame, sizes: np.ndarray, limit: int) -> Lexicon:
