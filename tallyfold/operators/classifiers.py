@@ -74,16 +74,19 @@ def fit_logistic(training: TrainingSet, max_iterations: int = 1000) -> LogisticR
     so the penalty is divided likewise. With only one label there is no minimum, and the model
     gives every row that label.
     """
-    model = LogisticRegression(
+    regression = LogisticRegression(
         weightCol="weight",
         regParam=1 / training.size,
         standardization=False,
         maxIter=max_iterations,
         tol=1e-8,
-    ).fit(training.rows)
-    if not math.isfinite(model.intercept):
-        log.warning("the training rows have one label only, so the logistic score is constant")
-    return model
+    )
+    model = regression.fit(training.rows)
+    if math.isfinite(model.intercept):
+        return model
+    log.warning("the training rows have one label only, so the logistic score is constant")
+    # Told of two classes, MLlib takes a constant label to be 1. Untold, it looks.
+    return regression.fit(training.rows.withMetadata("label", {}))
 
 
 def fit_forest(

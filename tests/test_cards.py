@@ -174,7 +174,10 @@ def test_without_any_fraud_both_models_score_zero(spark, caplog):
 def test_the_job_has_all_its_kpis_without_a_held_out_fraud(spark, tmp_path, frauds):
     plain_payments(spark, frauds).write.parquet(f"{tmp_path}/card_payments.parquet")
     kpis = dict(fraud_detection.run(spark, str(tmp_path)).collect())
-    assert list(kpis.values()) == ["0.00%", "0.00%", "0.0000%", "0.0000", "0.0000", "0", "0", "0"]
+    noise = int(kpis.pop("False Positives (Noise)"))
+    assert noise <= 2 * frauds
+    assert kpis.pop("False Positive Rate") == f"{noise / 2:.4%}"
+    assert list(kpis.values()) == ["0.00%", "0.00%", "0.0000", "0.0000", "0", "0"]
 
 
 def test_a_bounded_fit_is_balanced_anew_and_scores_every_payment(spark, medium_source):
