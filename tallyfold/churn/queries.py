@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.churn import exploration, model, subscribers
 from tallyfold.churn.model import ChurnModel
 from tallyfold.operators import evaluation, profiling
 from tallyfold.sources.outputs import OutputFolder
-from tallyfold.sources.tables import Source, load_table, small_table
+from tallyfold.sources.tables import Source, load_table
 
 log = logging.getLogger(__name__)
 
@@ -21,13 +21,11 @@ log = logging.getLogger(__name__)
 def clean_subscribers(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Write the subscribers whose total charges are a number, and return them.
 
-    The same scan yields a summary of what was dropped and kept, which is written beside them.
+    A summary beside them has the rows dropped, the customers kept and their churn rate.
     """
-    out, counts = OutputFolder.for_job(spark, out_dir, "clean-subscribers"), Observation()
-    raw = _raw(spark, source).observe(counts, *subscribers.cleaning_counts())
+    out, raw = OutputFolder.for_job(spark, out_dir, "clean-subscribers"), _raw(spark, source)
     cleaned = out.write_table("clean_subscribers", subscribers.clean(raw))
-    schema = "rows_dropped bigint, customers_kept bigint, churn_rate_pct double"
-    out.write_summary("cleaning_summary", small_table(spark, [counts.get.values()], schema))
+    out.write_summary("cleaning_summary", subscribers.cleaning_summary(raw, cleaned))
     return cleaned
 
 

@@ -32,19 +32,17 @@ def clean(subscribers: DataFrame) -> DataFrame:
     return with_numeric_charges(subscribers).dropna(subset=["total_charges"])
 
 
-def cleaning_summary(subscribers: DataFrame) -> DataFrame:
-    """One row: what :func:`clean` drops and keeps, and the churn rate of those kept."""
-    return subscribers.agg(*cleaning_counts())
-
-
-def cleaning_counts() -> list[Column]:
-    """The aggregates of :func:`cleaning_summary`, over raw subscribers."""
-    kept = finite_number("total_charges").isNotNull()
-    return [
-        F.count_if(~kept).alias("rows_dropped"),
-        F.count_if(kept).alias("customers_kept"),
-        percent(F.sum(F.when(kept, churned())), F.count_if(kept)).alias("churn_rate_pct"),
-    ]
+def cleaning_summary(subscribers: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """One row: what :func:`clean` dropped and kept, and the churn rate of those kept.
+
+    The raw ``subscribers`` are only counted, so none of their columns is read.
+    """
+    kept = F.count("*")
+    return cleaned.agg(
+        (subscribers.count() - kept).alias("rows_dropped"),
+        kept.alias("customers_kept"),
+        percent(F.sum(churned()), kept).alias("churn_rate_pct"),
+    )
 
 
 def fit_encoding(cleaned: DataFrame) -> OneHotEncoding:

@@ -43,7 +43,7 @@ def _publish_overview(raw: DataFrame, out: OutputFolder) -> None:
     cleaned = subscribers.clean(raw)
     written = out.write_all(
         summaries={
-            "cleaning_summary": subscribers.cleaning_summary(raw),
+            "cleaning_summary": subscribers.cleaning_summary(raw, cleaned),
             "churn_counts": exploration.value_counts(cleaned, ["churn"]),
             "churn_by_contract": exploration.churn_by_attribute(cleaned, ["contract"]),
         }

@@ -22,13 +22,14 @@ def run(spark: SparkSession, source: Source, out_dir: str | None = None) -> Data
     Writes the sweep, the projection, the profiles and the customers, and returns the customers.
     """
     out = OutputFolder.for_job(spark, out_dir, "customer-segmentation")
-    tally = rfm.CleaningTally(load_table(spark, source, "retail_lines"))
-    points = segments.customer_points(tally.lines)
+    lines = load_table(spark, source, "retail_lines")
+    purchases = rfm.purchase_totals(rfm.clean_lines(lines))
+    points = segments.stored_points(rfm.measures(purchases))
     clusterings, axes, cleaning = run_together(
         spark,
         lambda: fit_kmeans(points, rfm.FEATURES, segments.SWEEP_COUNTS),
         lambda: PrincipalAxes.fit(points, rfm.FEATURES),
-        lambda: out.write_summary("cleaning_summary", tally.summary(points.count())),
+        lambda: out.write_summary("cleaning_summary", rfm.cleaning_summary(lines, purchases)),
     )
     log.info("cleaned invoice lines: %s", cleaning.first().asDict())
     named = segments.with_label(segments.with_segment(points, clusterings[segments.SEGMENTS]))

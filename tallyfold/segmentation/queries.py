@@ -16,13 +16,13 @@ from tallyfold.sources.tables import Source, load_table
 def clean_lines(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Write the real sales to known customers, and return them.
 
-    The same scan counts the rows removed and kept, for a summary that is written beside them.
+    A summary beside them has the rows removed and kept and the customers.
     """
     out = OutputFolder.for_job(spark, out_dir, "clean-lines")
-    tally = rfm.CleaningTally(_lines(spark, source))
-    sales = out.write_table("clean_lines", rfm.clean_lines(tally.lines))
-    customers = sales.select("customer_id").distinct().count()
-    out.write_summary("cleaning_summary", tally.summary(customers))
+    lines = _lines(spark, source)
+    sales = out.write_table("clean_lines", rfm.clean_lines(lines))
+    customers = sales.groupBy("customer_id").count()
+    out.write_summary("cleaning_summary", rfm.cleaning_summary(lines, customers))
     return sales
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import elapsed_days
+from tallyfold.functions.numbers import total
 from tallyfold.operators.scaling import Standardiser
 from tallyfold.session import materialize
-from tallyfold.sources.tables import small_table
 
 MEASURES = ("recency", "frequency", "monetary")
 FEATURES = tuple(f"{measure}_z" for measure in MEASURES)
@@ -19,24 +19,26 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.where(_is_sale()).withColumn("revenue", F.col("quantity") * F.col("price"))
 
 
-class CleaningTally:
-    """Counts what :func:`clean_lines` removes and keeps while a job first scans ``lines``."""
+def cleaning_summary(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row: the lines that :func:`clean_lines` removes and keeps, and the customers left.
 
-    def __init__(self, lines: DataFrame) -> None:
-        self._counts = Observation()
-        counts = F.count("*").alias("seen"), F.count_if(_is_sale()).alias("kept")
-        self.lines = lines.observe(self._counts, *counts)
-
-    def summary(self, customers: int) -> DataFrame:
-        """One row, once that scan has run: the lines removed and kept, and the customers left."""
-        # Spark drops the observations of a plan that turns out to be empty.
-        seen, kept = self._counts.get.values() if customers else (self.lines.count(), 0)
-        schema = "rows_removed bigint, rows_kept bigint, customers bigint"
-        return small_table(self.lines.sparkSession, [(seen - kept, kept, customers)], schema)
+    ``customers`` has the ``count`` of each one's kept lines, so no column of ``lines`` is read.
+    """
+    kept = total("count")
+    return customers.agg(
+        (lines.count() - kept).alias("rows_removed"),
+        kept.alias("rows_kept"),
+        F.count("*").alias("customers"),
+    )
 
 
 def rfm_by_customer(sales: DataFrame) -> DataFrame:
-    """Days since the last purchase, distinct invoices and summed revenue of every customer.
+    """Days since the last purchase, distinct invoices and summed revenue of every customer."""
+    return measures(purchase_totals(sales))
+
+
+def purchase_totals(sales: DataFrame) -> DataFrame:
+    """Every customer's last purchase, invoices, revenue and ``count`` of lines, stored.
 
     Spark folds the lines into invoices first, which spreads a wholesaler over all tasks.
     """
@@ -44,8 +46,14 @@ def rfm_by_customer(sales: DataFrame) -> DataFrame:
         F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("invoice").alias("frequency"),
         F.sum("revenue").alias("monetary"),
+        F.count("*").alias("count"),
     )
-    return with_recency(materialize(purchases)).select("customer_id", *MEASURES)
+    return materialize(purchases)
+
+
+def measures(purchases: DataFrame) -> DataFrame:
+    """The three measures of the customers of :func:`purchase_totals`."""
+    return with_recency(purchases).select("customer_id", *MEASURES)
 
 
 def with_recency(purchases: DataFrame) -> DataFrame:

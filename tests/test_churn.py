@@ -66,7 +66,8 @@ def test_cleaning_publishes_its_summary(spark, source, tmp_path):
 
 def test_cleaning_reports_what_it_drops(spark):
     rows = [{"total_charges": " "}, {"total_charges": " 5 ", "churn": "Yes"}, {"churn": "yes"}]
-    assert subscribers.cleaning_summary(telco(spark, rows)).first() == (1, 2, 50.0)
+    raw = telco(spark, rows)
+    assert subscribers.cleaning_summary(raw, subscribers.clean(raw)).first() == (1, 2, 50.0)
 
 
 def test_tenure_bands_include_their_last_month(spark):

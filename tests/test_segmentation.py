@@ -56,10 +56,10 @@ def test_recency_counts_whole_days_and_only_real_sales(spark):
     ]
     sale = {"invoice": "1", "description": "", "quantity": 2, "price": 1.5}
     lines = make_table(spark, "retail_lines", rows, **sale)
-    tally = rfm.CleaningTally(lines)
-    found = rfm.rfm_by_customer(rfm.clean_lines(tally.lines))
+    purchases = rfm.purchase_totals(rfm.clean_lines(lines))
+    found = rfm.measures(purchases)
     assert sorted(found.collect()) == [(1, 1, 1, 3.0), (2, 2, 2, 9.0)]
-    assert tally.summary(customers=2).first() == (2, 4, 2)
+    assert rfm.cleaning_summary(lines, purchases).first() == (2, 4, 2)
 
 
 def test_assignments_are_a_good_and_settled_clustering(spark, source):
