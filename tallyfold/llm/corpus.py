@@ -15,10 +15,19 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A Python worker holds a batch of texts and all that it derives from them, such as token ids.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
+
+
+def prepare_for_texts(spark: SparkSession) -> SparkSession:
+    """Apply the library's settings, and small Arrow batches unless the session chose a size."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES))
+    return prepare(spark)
+
 
 def load(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The Parquet table ``<source>/<name>.parquet`` with all its columns."""
-    return prepare(spark).read.parquet(f"{source.rstrip('/')}/{name}.parquet")
+    return prepare_for_texts(spark).read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -71,6 +80,7 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
+    prepare_for_texts(rows.sparkSession)
     name = spare_name(rows, "record")
     rows = rows.withColumn(name, record)
     fields = rows.schema[name].dataType.names
@@ -112,5 +122,5 @@ def lowest(rows: DataFrame, priority: Column, limit: int, *columns: Column | str
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
-    with temporary_settings(prepare(rows.sparkSession), FREE_SHUFFLE_FILES):
+    with temporary_settings(prepare_for_texts(rows.sparkSession), FREE_SHUFFLE_FILES):
         return materialize(rows.select("*"))

@@ -25,7 +25,15 @@ from tallyfold.llm.batches import (
     sliced_udf,
     slices,
 )
-from tallyfold.llm.corpus import draw, lowest, quoted, spare_name, whole_text, with_fields
+from tallyfold.llm.corpus import (
+    draw,
+    lowest,
+    prepare_for_texts,
+    quoted,
+    spare_name,
+    whole_text,
+    with_fields,
+)
 
 UNDETERMINED = "und"
 FEATURE_BITS = 18
@@ -114,6 +122,7 @@ def fit(docs: DataFrame, *, max_training_rows: int = 6000, ftrl: Ftrl = Ftrl())
     most ``max_training_rows`` of them, drawn by hash and evenly from the languages. Without any
     such row, the model knows no language and answers ``und``.
     """
+    prepare_for_texts(docs.sparkSession)
     labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter())
     sizes = dict(sorted(labelled.groupBy("lang").count().collect()))

@@ -47,7 +47,7 @@ def fit(
     *,
     max_training_rows: int = 40_000,
     lexicon_size: int = 50_000,
-    rounds: int = 25,
+    n_trees: int = 25,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
@@ -66,7 +66,7 @@ def fit(
     lexicon = _learn_lexicon(sample, sizes, lexicon_size)
     described = sample.select("draw", "fold", "label", _features(lexicon, F.col("fold")))
     described = settle(spread_evenly(described, sizes.sum(), "draw").sortWithinPartitions("draw"))
-    booster = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, maxBins=128, seed=0)
+    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, maxBins=128, seed=0)
     set_aside = sizes[CALIBRATION_FOLD]
     if not (set_aside.all() and (sizes.sum(axis=0) - set_aside).all()):
         return ToxicityModel(prior, lexicon, booster.fit(described))

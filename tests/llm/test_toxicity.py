@@ -35,7 +35,7 @@ def model(spark):
     odd = [(None, 1), (1, None), (5, 0), (9003, 0), (9003, 0), (9000, 0), (77_777, 1)]
     docs = with_clashing_columns(documents(spark, [*invented(1, 900), *odd_rows()]))
     return toxicity.fit(
-        docs, small_table(spark, labels + odd, LABELS), max_training_rows=600, rounds=4
+        docs, small_table(spark, labels + odd, LABELS), max_training_rows=600, n_trees=4
     )
 
 
@@ -86,7 +86,7 @@ def test_labels_of_one_kind_or_none_give_a_constant(spark, labels, expected):
 
 def test_two_labels_are_too_few_to_calibrate_but_still_rank(spark):
     docs = documents(spark, [(1, "fine"), (2, "YOU IDIOT")])
-    tiny = toxicity.fit(docs, small_table(spark, [(1, 0), (2, 1)], LABELS), rounds=2)
+    tiny = toxicity.fit(docs, small_table(spark, [(1, 0), (2, 1)], LABELS), n_trees=2)
     clean, toxic = (row["score"] for row in toxicity.score(docs, tiny).collect())
     assert tiny.calibration is None
     assert 0 <= clean < toxic <= 1
