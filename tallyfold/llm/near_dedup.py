@@ -1,8 +1,8 @@
 """Near-duplicate groups from HyperMinHash bands, with every link confirmed on full shingle sets.
 
 1. Documents with the same shingle set become one node, so copies cost nothing further.
-2. Nodes that share a band are compared with the band's anchor, its smallest set, and not with each
-   other. That joins a group of near copies of any size with work in proportion to its size.
+2. Nodes that share a band are compared with the band's anchor, its most central node, and not with
+   each other. That joins a group of near copies of any size with work in proportion to its size.
 3. Bands whose nodes still lie in several components are settled exactly: a prefix filter on rare
    shingles finds every pair across those components that could still be similar enough.
 
@@ -104,10 +104,9 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     candidates = settle(nodes.join(bands.select("node").distinct(), "node", "left_semi"))
     sets = settle(_full_sets(candidates, texts, similarity))
 
-    to_anchors = bands.where(F.col("node") != F.col("other")).select("node", "other").distinct()
     closest = Window.partitionBy("node").orderBy(F.desc("estimate"), "other")
     tried = (
-        _screened(to_anchors, candidates, similarity)
+        _screened(_pairs_with_anchors(bands), candidates, similarity)
         .withColumn("place", F.row_number().over(closest))
         .where(F.col("place") <= ANCHORS_TRIED)
     )
@@ -122,19 +121,24 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _shared_bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``band``, ``node`` and the band's anchor as ``other``, for bands of two nodes or more."""
+    """``band`` and ``node`` for bands of two nodes or more, with the node's ``centrality``.
+
+    A node is central if it lies in many large bands, as the original of many edited copies does.
+    """
     band_rows = hyperminhash.band_rows_for(similarity.percent / 100, similarity.miss_rate)
     keys = sliced_udf(partial(hyperminhash.band_keys, band_rows=band_rows), "array<long>")
-    rank = (F.shiftleft("size", 32) + F.crc32("set_digest")).alias("rank")
-    bands = nodes.select("node", rank, keys("registers").alias("keys")).select(
-        "node", "rank", F.explode("keys").alias("band")
-    )
-    anchors = (
-        bands.groupBy("band")
-        .agg(F.min_by("node", "rank").alias("other"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
+    bands = nodes.select("node", keys("registers").alias("keys")).select(
+        "node", F.explode("keys").alias("band")
     )
-    return join_totals(bands, anchors, "band", "inner").select("band", "node", "other")
+    shared = bands.groupBy("band").count().where(F.col("count") > 1)
+    centrality = F.sum(F.log("count")).over(Window.partitionBy("node")).alias("centrality")
+    return join_totals(bands, shared, "band", "inner").select("band", "node", centrality)
+
+
+def _pairs_with_anchors(bands: DataFrame) -> DataFrame:
+    anchor = F.max(F.struct("centrality", "node"))["node"].alias("other")
+    anchored = join_totals(bands, bands.groupBy("band").agg(anchor), "band", "inner")
+    return anchored.where(F.col("node") != F.col("other")).select("node", "other").distinct()
 
 
 def _full_sets(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -148,7 +152,7 @@ def _full_sets(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
 
 
 def _at_both_ends(pairs: DataFrame, facts: DataFrame, column: str) -> DataFrame:
-    """Add ``size`` and ``column`` of ``node``, and with the prefix ``other_`` those of ``other``."""
+    """Add ``size`` and ``column`` of ``node``, and prefixed by ``other_`` those of ``other``."""
     own = facts.select("node", "size", column)
     others = own.toDF("other", "other_size", f"other_{column}")
     return pairs.select("node", "other").join(own, "node").join(others, "other")
@@ -224,7 +228,9 @@ def _pairs_across(rare: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("is_outside", F.col("component") != F.col("largest"))
     )
     viable = settle(viable.select(*rare.columns, "is_outside"))
-    others = viable.toDF(*[name if name == "shingle" else f"other_{name}" for name in viable.columns])
+    others = viable.withColumnsRenamed(
+        {name: f"other_{name}" for name in viable.columns if name != "shingle"}
+    )
     reach = F.least("reach", "other_reach")
     return (
         viable.where("is_outside")
