@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a path is a folder or lies below it, once both are made absolute."""
     located = [_locate(spark, own) for own in (path, folder)]
