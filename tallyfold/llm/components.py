@@ -19,21 +19,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``component``, leaving out the nodes that are that smallest one. In each
     step, tasks collapse their own links into stars, and every link then jumps over its parent.
-    Links are partitioned by their larger end, so the centre of a huge star overloads no task.
+    Links are first partitioned by both ends, and once they point to a local minimum by their other
+    end, so the centre of a huge star overloads no task.
     """
     edges = links.select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent")
-    )
+    ).distinct()
     while True:
-        by_node = edges.distinct().repartition("node").sortWithinPartitions("node")
-        edges = settle(by_node.mapInArrow(_collapse, "node long, parent long"))
+        edges = settle(edges.mapInArrow(_collapse, "node long, parent long"))
         loose = settle(_loose_nodes(edges))
         if loose.isEmpty():
             return edges.distinct().withColumnRenamed("parent", "component")
         shortcuts = loose.select(F.col("node").alias("parent"), "lowest")
-        edges = edges.join(shortcuts, "parent", "left").select(
+        jumped = edges.join(shortcuts, "parent", "left").select(
             "node", F.coalesce("lowest", "parent").alias("parent")
         )
+        edges = jumped.repartition("node").sortWithinPartitions("node")
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
