@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from pathlib import Path
 
@@ -9,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.session import materialize, prepare, temporary_settings
+from tallyfold.sources import storage
 
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+MIN_PARTITION_BYTES = 4 << 20
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A Python worker holds a batch of texts and all that it derives from them, such as token ids.
@@ -121,6 +124,14 @@ def lowest(rows: DataFrame, priority: Column, limit: int, *columns: Column | str
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
-    with temporary_settings(prepare_for_texts(rows.sparkSession), FREE_SHUFFLE_FILES):
-        return materialize(rows.select("*"))
+    """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them.
+
+    Unlike files, a checkpoint is read by one task per partition however small it is, so small
+    partitions are merged here.
+    """
+    spark = prepare_for_texts(rows.sparkSession)
+    with temporary_settings(spark, FREE_SHUFFLE_FILES):
+        stored = materialize(rows.select("*"))
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    filled = math.ceil(storage.size_in_bytes(spark, folder) / MIN_PARTITION_BYTES)
+    return stored.coalesce(max(filled, spark.sparkContext.defaultParallelism))
