@@ -68,13 +68,14 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 3
 
-    def fit(self, rows: SparseRows, labels: np.ndarray, classes: int, order: Sequence[int]):
+    def fit(
+        self, rows: SparseRows, labels: np.ndarray, classes: int, order: Sequence[int]
+    ) -> np.ndarray:
         """Softmax weights by class and feature, from the rows in ``order``, one at a time."""
-        seen, columns = np.unique(rows.features, return_inverse=True)
-        pull, squares = np.zeros((2, len(seen), classes), np.float32)
+        pull, squares = np.zeros((2, FEATURES, classes), np.float32)
         for row in np.tile(order, self.epochs):
             part = slice(rows.bounds[row], rows.bounds[row + 1])
-            active, values = columns[part], rows.values[part]
+            active, values = rows.features[part], rows.values[part]
             own_pull, before = pull[active], squares[active]
             weights = self._weights(own_pull, before)
             error = softmax(values @ weights)
@@ -83,9 +84,7 @@ class Ftrl:
             squares[active] = after = before + gradient**2
             slowdown = (np.sqrt(after) - np.sqrt(before)) / self.alpha
             pull[active] = own_pull + gradient - slowdown * weights
-        weights = np.zeros((classes, FEATURES), np.float32)
-        weights[:, seen] = self._weights(pull, squares).T
-        return weights
+        return np.ascontiguousarray(self._weights(pull, squares).T)
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The closed-form minimiser. It is exactly 0 wherever the pull is within ``l1``."""
