@@ -11,11 +11,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.llm.corpus import WORD, distinct_by_key, row_key, settle, whole_text
-from tallyfold.operators.running import running_total
+from tallyfold.llm.corpus import WORD, quoted, row_key, settle, whole_text
+from tallyfold.operators.running import SLICE, running_total, task_per_slice
+
+# A source's shuffled documents are cut into this many stretches for each slice of the mix, so few
+# stretches lie across the border of two slices. At most MAX_ROUTES stretches are broadcast.
+STRETCHES_PER_SLICE, MAX_ROUTES = 16, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -64,15 +68,35 @@ def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return counted.select(*facts, taken, "copies", "source")
 
 
-def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix itself: each row as often as ``mix_report`` says, whole and in queue order."""
+def mix_documents(docs: DataFrame, recipe: Recipe, *, max_routes: int = MAX_ROUTES) -> DataFrame:
+    """The mix itself: each row as often as ``mix_report`` says, whole and in queue order.
+
+    Its partitions are consecutive slices with about equally many words. A row's source and draw
+    tell its stretch of the queue, and a table of at most ``max_routes`` stretches sends it straight
+    to its slices, so its text is shuffled once. Rows of other stretches look their slices up by a
+    join first. The result is the same either way, and extra columns come along unchanged.
+    """
     order = ["running_total", "epoch", "draw"]
-    taken = settle(fair_queue(docs, recipe).where("is_taken").select("row_key", *order))
-    return distinct_by_key(docs).join(taken, "row_key").orderBy(*order).select("document.*")
+    stretch = _stretch(F.col("draw"), _slice_count(docs))
+    queue = settle(fair_queue(docs, recipe).select("row_key", "size", stretch, SLICE, *order))
+    taken = queue.where(F.col(SLICE).isNotNull()).select("row_key", SLICE, *order)
+    parcels = _addressed(docs, recipe.seed, _routes(queue, max_routes), taken)
+    arrived = task_per_slice(parcels.unionByName(taken, allowMissingColumns=True))
+    parcels_first = (
+        Window.partitionBy(SLICE, "row_key")
+        .orderBy(F.asc_nulls_first("epoch"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    filled = arrived.withColumn("document", F.first("document").over(parcels_first))
+    entries = filled.where(F.col("epoch").isNotNull())
+    return entries.sortWithinPartitions(*order, "row_key").select("document.*")
 
 
 def fair_queue(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """One entry per row and epoch, with the mix's ``running_total`` of words and ``is_taken``."""
+    """One entry per row and epoch, with the mix's ``running_total`` of words and ``is_taken``.
+
+    ``range_slice`` numbers the slices of the mix, and is null for the entries that are not taken.
+    """
     shuffled = _shuffled(docs, recipe.seed)
     sources, budget = _source_targets(shuffled, recipe)
     served = F.col("epoch") * F.col("source_size") + F.col("running_total") - F.col("source_start")
@@ -83,7 +107,60 @@ def fair_queue(docs: DataFrame, recipe: Recipe) -> DataFrame:
         .drop("source_key", "source_start", "running_total")
     )
     queue = running_total(entries, ["finish", "epoch", "draw", "entry"], "size")
-    return queue.withColumn("is_taken", (F.col("target") > 0) & (F.col("running_total") <= budget))
+    is_taken = (F.col("target") > 0) & (F.col("running_total") <= budget)
+    place = F.floor(F.col("running_total") / (budget + 1) * _slice_count(docs)).cast("int")
+    return queue.withColumns({"is_taken": is_taken, SLICE: F.when(is_taken, place)})
+
+
+def _slice_count(docs: DataFrame) -> int:
+    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", whole_text())
+
+
+def _stretch(draw: Column, slices: int) -> Column:
+    """A key for the documents of one source whose draws lie close together."""
+    step = 2.0**64 / (slices * STRETCHES_PER_SLICE)
+    return F.xxhash64(F.col("source").cast("string"), F.floor(draw / step)).alias("stretch")
+
+
+def _routes(queue: DataFrame, limit: int) -> DataFrame:
+    """The ``slices`` of the stretches that no border cuts, and that hold their share of the mix.
+
+    That share is over one in ``limit`` of its words, so fewer than ``limit`` stretches have it.
+    """
+    place = F.coalesce(SLICE, F.lit(-1))
+    words = F.sum(F.when(place >= 0, F.col("size"))).alias("words")
+    is_whole = (F.min(place) == F.max(place)).alias("is_whole")
+    stretches = (
+        queue.groupBy("stretch", "epoch")
+        .agg(F.max(SLICE).alias(SLICE), is_whole, words)
+        .groupBy("stretch")
+        .agg(
+            F.collect_set(SLICE).alias("slices"),
+            F.bool_and("is_whole").alias("is_whole"),
+            F.sum("words").alias("words"),
+        )
+    )
+    is_large = F.col("words") * float(limit) > (queue.agg(words).first()[0] or 0)
+    return stretches.where(F.col("is_whole") & is_large).select("stretch", "slices")
+
+
+def _addressed(docs: DataFrame, seed: int, routes: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each row as ``row_key`` and a struct ``document``, for every slice that takes it."""
+    rows = docs.select(
+        row_key(docs).alias("row_key"),
+        F.struct(*map(quoted, docs.columns)).alias("document"),
+        _stretch(_draw(seed), _slice_count(docs)),
+    )
+    routes = F.broadcast(routes)
+    routed = rows.join(routes, "stretch").select(
+        "row_key", "document", F.explode("slices").alias(SLICE)
+    )
+    others = rows.join(routes, "stretch", "left_anti").drop("stretch").dropDuplicates(["row_key"])
+    return routed.unionByName(others.join(taken.select("row_key", SLICE).distinct(), "row_key"))
 
 
 def _shuffled(docs: DataFrame, seed: int) -> DataFrame:
@@ -97,7 +174,7 @@ def _shuffled(docs: DataFrame, seed: int) -> DataFrame:
         source.alias("source"),
         F.coalesce(F.concat(F.lit("0"), source), F.lit("1")).alias("source_key"),
         F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("draw"),
+        _draw(seed).alias("draw"),
         row_key(docs).alias("row_key"),
         F.monotonically_increasing_id().alias("entry"),
     )

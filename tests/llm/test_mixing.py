@@ -8,9 +8,10 @@ from random import Random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfold.llm import queries
-from tallyfold.llm.mixing import Recipe, fair_queue, mix_documents, mix_report
+from tallyfold.llm.mixing import MAX_ROUTES, Recipe, fair_queue, mix_documents, mix_report
 from tests.llm.support import documents, odd_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
@@ -67,6 +68,19 @@ def test_every_prefix_of_the_mix_has_the_named_weights(spark):
     assert all(abs(count - length / 4) <= 1 for length, count in enumerate(of_b, 1))
 
 
+@pytest.mark.parametrize("max_routes", [0, 300, MAX_ROUTES])
+def test_routed_and_joined_rows_form_the_queue_in_even_slices(spark, max_routes):
+    docs = documents(spark, [*skewed_rows(), *[(600, "the same row again", None, "a")] * 300])
+    queue = fair_queue(docs, queries.TRAINING_MIX).where("is_taken").collect()
+    queue.sort(key=lambda row: (row["running_total"], row["epoch"], row["draw"]))
+    mixed = mix_documents(docs, queries.TRAINING_MIX, max_routes=max_routes)
+    found = mixed.select("doc_id", "text", F.spark_partition_id()).collect()
+    assert [row["doc_id"] for row in found] == [row["doc_id"] for row in queue]
+    words = Counter(partition for _, text, partition in found for _ in words_of(text))
+    assert len(words) == 8
+    assert all(abs(count - words.total() / 8) <= 25 for count in words.values())
+
+
 def test_odd_rows_are_mixed_as_reported_in_any_layout(spark):
     rows = [*odd_rows(), *skewed_rows()]
     docs = with_clashing_columns(documents(spark, rows))
@@ -82,6 +96,7 @@ def test_odd_rows_are_mixed_as_reported_in_any_layout(spark):
 def test_without_words_nothing_is_taken(spark, rows):
     found = mix_report(documents(spark, rows), queries.TRAINING_MIX).collect()
     assert_same_rows(found, [(row[0], 0, 0, 0.0, 0, 0, None) for row in rows])
+    assert mix_documents(documents(spark, rows), queries.TRAINING_MIX).collect() == []
 
 
 def test_a_recipe_without_weights_is_refused():
