@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from fractions import Fraction
 from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -86,10 +88,12 @@ class ChurnModel:
         return top.withColumn("contract_share", F.lit(self.importance_share("contract")))
 
 
-def split_subscribers(cleaned: DataFrame) -> DataFrame:
-    """The cleaned subscribers with their label, and with a fifth of each label held out."""
+def split_subscribers(
+    cleaned: DataFrame, held_out: Mapping[str, Fraction] = splitting.TEST_ONLY
+) -> DataFrame:
+    """The cleaned subscribers with their label, by default with a fifth of each label held out."""
     drawn = splitting.with_draw(cleaned.withColumn(LABEL, subscribers.churned()), ["customer_id"])
-    return splitting.stratified_split(drawn, LABEL)
+    return splitting.stratified_split(drawn, LABEL, held_out)
 
 
 def churn_scores(split: DataFrame, model: ChurnModel) -> DataFrame:
@@ -103,9 +107,9 @@ def churn_scores(split: DataFrame, model: ChurnModel) -> DataFrame:
     )
 
 
-def held_out_scores(split: DataFrame, model: ChurnModel) -> DataFrame:
-    """``label`` and ``score`` of the test rows, stored so that the trees run once."""
-    scored = model.with_score(splitting.held_out_rows(split))
+def held_out_scores(split: DataFrame, model: ChurnModel, part: str = splitting.TEST) -> DataFrame:
+    """``label`` and ``score`` of one held-out part, stored so that the trees run once."""
+    scored = model.with_score(splitting.held_out_rows(split, part))
     return materialize(scored.select(F.col(LABEL).alias("label"), "score"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.churn import exploration, model, subscribers
 from tallyfold.churn.model import ChurnModel
-from tallyfold.operators import evaluation, profiling
+from tallyfold.operators import evaluation, profiling, splitting
 from tallyfold.sources.outputs import OutputFolder
 from tallyfold.sources.tables import Source, load_table
 
@@ -92,6 +92,27 @@ def threshold_sweep(
     return evaluation.threshold_sweep(held_out).select(*evaluation.SWEEP_COLUMNS, "is_best")
 
 
+def threshold_validation(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    max_training_rows: int | None = None,
+) -> DataFrame:
+    """Choose the churn threshold on validation subscribers and measure it on test subscribers.
+
+    Each part holds a fifth of each label, and the model learns from the rest. Writes both sweeps,
+    which it returns, and a summary of the chosen threshold against 0.50.
+    """
+    out = OutputFolder.for_job(spark, out_dir, "churn-threshold-validation")
+    split = model.split_subscribers(_cleaned(spark, source), splitting.TEST_AND_VALIDATION)
+    fitted = ChurnModel.fit(split, max_training_rows)
+    validation = model.held_out_scores(split, fitted, splitting.VALIDATION)
+    test = model.held_out_scores(split, fitted, splitting.TEST)
+    sweeps = out.write_summary("threshold_sweeps", evaluation.validated_sweep(validation, test))
+    out.write_summary("chosen_threshold", evaluation.validation_summary(sweeps))
+    return sweeps
+
+
 def retention_targets(
     spark: SparkSession,
     source: Source,

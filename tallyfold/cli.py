@@ -106,6 +106,7 @@ COMMANDS = {
     "segment-migration": BatchCommand(segment_migration.run, ["cut_off"]),
     "churn-exploration": BatchCommand(churn_exploration.run),
     "churn-prediction": BatchCommand(churn_prediction.run, BOUNDED_FIT),
+    "validate-churn-threshold": BatchCommand(churn.threshold_validation, BOUNDED_FIT),
     "retention-targets": BatchCommand(churn.retention_targets, ["model_dir", *BOUNDED_FIT]),
     "load-shop": BatchCommand(ingest.load_shop),
     "shop-intake": BatchCommand(shop_intake.run),

@@ -76,9 +76,9 @@ def training_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split_name") == TRAIN)
 
 
-def held_out_rows(split: DataFrame) -> DataFrame:
-    """The rows that are kept for evaluating a model."""
-    return split.where(F.col("split_name") == TEST)
+def held_out_rows(split: DataFrame, part: str = TEST) -> DataFrame:
+    """The rows of one part that is kept for evaluating a model."""
+    return split.where(F.col("split_name") == part)
 
 
 @dataclass(frozen=True)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tallyfold.churn import exploration, model, queries, subscribers
 from tallyfold.churn.model import ChurnModel
 from tallyfold.churn.subscribers import LABEL
-from tallyfold.operators import classifiers
+from tallyfold.operators import classifiers, splitting
 from tallyfold.operators.tiers import RISK_TIERS
 from tallyfold.sources.outputs import OutputFolder
+from tallyfold.sources.tables import load_table
 from tests.support import assert_same_rows, assert_sweep_matches, make_table, pairwise_auc
 
 # The mechanics are the same for any number of trees; the full model is tested with its job.
@@ -184,6 +185,25 @@ def test_the_model_reports_follow_from_the_scores(spark, medium_source, tmp_path
     assert_same_rows(ranked.collect(), saved.top_features(spark).collect())
 
 
+@pytest.mark.usefixtures("few_trees")
+def test_the_threshold_is_chosen_apart_from_the_test_rows(spark, medium_source, tmp_path):
+    sweeps = queries.threshold_validation(spark, medium_source, str(tmp_path)).toPandas()
+    cleaned = subscribers.clean(load_table(spark, medium_source, "telco_customers"))
+    split = model.split_subscribers(cleaned, splitting.TEST_AND_VALIDATION)
+    scores = model.churn_scores(split, ChurnModel.fit(split)).toPandas()
+    parts = {
+        name: own.sort_values("threshold", ignore_index=True)
+        for name, own in sweeps.groupby("split_name")
+    }
+    assert set(parts) == {"validation", "test"}
+    best = parts["validation"]["f1_score"].idxmax()
+    for name, sweep in parts.items():
+        own = scores[scores["split_name"] == name]
+        assert_sweep_matches(sweep, own[LABEL], own["churn_probability"])
+        assert sweep.index[sweep["is_chosen"]].tolist() == [best]
+    assert list((tmp_path / "chosen_threshold").glob("*.csv"))
+
+
 @pytest.mark.usefixtures("few_trees")
 def test_shuffled_labels_cannot_be_predicted(spark, medium_source, tmp_path):
     table = pd.read_parquet(f"{medium_source}/telco_customers.parquet", dtype_backend="pyarrow")
