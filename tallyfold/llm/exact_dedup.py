@@ -23,6 +23,9 @@ SORT_BUCKETS = 1 << 24
 # decides only where they are named. At most FREQUENT_VALUES can each hold such a share of it.
 PROBE_ONE_IN, FREQUENT_VALUES = 100, 4096
 
+# Rows that repeat in every column travel as one, and are written out again in runs of this length.
+REPEATS_PER_RUN = 1024
+
 
 def exact_duplicates(docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Group the rows whose whole texts are equal after lower-casing A-Z.
@@ -35,28 +38,19 @@ def exact_duplicates(docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> Data
     A text of twice the length takes one more level of naming. An empty table gives no rows.
     """
     rows = text_identities(docs, block_bytes)
-    groups = rows.groupBy("identity").agg(
-        F.max(F.struct("doc_id", "row_key")).alias("keeper"), F.sum("repeats").alias("group_size")
-    )
-    repeat = F.explode(F.sequence(F.lit(1), "repeats"))
-    return (
-        join_totals(rows, groups, "identity")
-        .withColumn("repeat", repeat)
-        .select(
-            "doc_id",
-            F.col("keeper.doc_id").alias("keep_id"),
-            "group_size",
-            ((F.col("row_key") == F.col("keeper.row_key")) & (F.col("repeat") == 1)).alias("kept"),
-            "text_sha256",
-            "row_key",
-        )
+    return join_totals(_each_repeat(rows), _groups(rows), "identity").select(
+        "doc_id",
+        F.col("keeper.doc_id").alias("keep_id"),
+        "group_size",
+        ((F.col("row_key") == F.col("keeper.row_key")) & (F.col("repeat") == 1)).alias("kept"),
+        "text_sha256",
+        "row_key",
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
-    verdicts = exact_duplicates(docs, block_bytes=block_bytes)
-    return keep_rows(docs, verdicts.where("kept").select("row_key"))
+    return keep_rows(docs, _groups(text_identities(docs, block_bytes)).select("keeper.row_key"))
 
 
 def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -79,6 +73,26 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     )
 
 
+def _groups(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("identity").agg(
+        F.max(F.struct("doc_id", "row_key")).alias("keeper"), F.sum("repeats").alias("group_size")
+    )
+
+
+def _each_repeat(rows: DataFrame) -> DataFrame:
+    """Each row once per ``repeat``, from 1. All runs but a row's first are dealt out to tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    run = F.lit(REPEATS_PER_RUN)
+    later_runs = (
+        rows.where(F.col("repeats") > run)
+        .withColumn("start", F.explode(F.sequence(run + 1, "repeats", run)))
+        .repartition(tasks, "row_key", "start")
+    )
+    runs = rows.withColumn("start", F.lit(1)).unionByName(later_runs)
+    last = F.least("repeats", F.col("start") + run - 1)
+    return runs.withColumn("repeat", F.explode(F.sequence("start", last)))
+
+
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """The ``width`` blocks of each text by ``position``. The first one carries the row's facts."""
     texts = docs.select(

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 from random import Random
 
 from tallyfold.llm import queries
-from tallyfold.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, text_identities
+from tallyfold.llm.exact_dedup import (
+    REPEATS_PER_RUN,
+    drop_exact_duplicates,
+    exact_duplicates,
+    text_identities,
+)
 from tests.llm.support import (
     ascii_lower,
     assert_matches_sql,
@@ -59,6 +64,13 @@ def test_odd_rows_have_one_keeper_per_text(spark):
     assert_same_rows(kept.select("doc_id").collect(), [row[:1] for row in expected if row[3]])
 
 
+def test_a_row_that_fills_the_table_comes_back_as_often_as_it_came(spark):
+    sizes = [1, REPEATS_PER_RUN, REPEATS_PER_RUN + 1, 5 * REPEATS_PER_RUN + 7]
+    rows = [(size, f"text {size % 2}") for size in sizes for _ in range(size)]
+    found = exact_duplicates(documents(spark, rows)).drop("row_key")
+    assert Counter(map(tuple, found.collect())) == Counter(grouped_by_text(rows))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 
