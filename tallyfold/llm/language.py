@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +45,8 @@ SPACE, MULTIPLIER = np.uint32(ord(" ")), np.uint32(0x9E3779B1)
 CALIBRATE_ONE_IN = 5
 TEMPERATURES = np.geomspace(0.05, 20, 121)
 
+FITTED_SCHEMA = "cells array<long>, weights array<float>, temperature double"
+
 
 class SparseRows(NamedTuple):
     """Row ``i`` has the ``values`` of the ``features`` in ``bounds[i]:bounds[i + 1]``."""
@@ -52,6 +55,11 @@ class SparseRows(NamedTuple):
     features: np.ndarray
     values: np.ndarray
 
+    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The features of one row and their values."""
+        part = slice(self.bounds[number], self.bounds[number + 1])
+        return self.features[part], self.values[part]
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with each row of ``weights``, as one column per row of weights."""
         sums = [run_sums(row[self.features] * self.values, self.bounds) for row in weights]
@@ -74,8 +82,7 @@ class Ftrl:
         """Softmax weights by class and feature, from the rows in ``order``, one at a time."""
         pull, squares = np.zeros((2, FEATURES, classes), np.float32)
         for row in np.tile(order, self.epochs):
-            part = slice(rows.bounds[row], rows.bounds[row + 1])
-            active, values = rows.features[part], rows.values[part]
+            active, values = rows.row(row)
             own_pull, before = pull[active], squares[active]
             weights = self._weights(own_pull, before)
             error = softmax(values @ weights)
@@ -118,9 +125,12 @@ def fit(docs: DataFrame, *, max_training_rows: int = 6000, ftrl: Ftrl = Ftrl())
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
     Document frequencies cover all those rows. The weights and the temperature are fitted on at
-    most ``max_training_rows`` of them, drawn by hash and evenly from the languages. Without any
-    such row, the model knows no language and answers ``und``.
+    most ``max_training_rows`` of them, drawn by hash and evenly from the languages. The task that
+    gathers this sample fits it and returns only the weights that are not zero. Without any such
+    row, the model knows no language and answers ``und``.
     """
+    if max_training_rows < 1:
+        raise ValueError("the fit needs a training row or more")
     prepare_for_texts(docs.sparkSession)
     labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter())
@@ -138,16 +148,12 @@ def fit(docs: DataFrame, *, max_training_rows: int = 6000, ftrl: Ftrl = Ftrl())
     size = F.map_from_arrays(F.lit(languages), F.lit(list(sizes.values())))[F.col("lang")]
     priority = draw("doc_id", "text") * size
     vector = sliced_udf(vectors, "features array<int>, values array<float>")("text").alias("vector")
-    sample = lowest(labelled, priority, max_training_rows, "lang", vector).toArrow()
-    features, values = sample["vector"].combine_chunks().flatten()
-    bounds = bounds_of(features.value_lengths())
-    rows = SparseRows(bounds, features.flatten().to_numpy(), values.flatten().to_numpy())
-    labels = np.array([languages.index(language) for language in sample["lang"].to_pylist()])
-    calibrates = _every_nth_of_a_class(labels, CALIBRATE_ONE_IN)
-    order = np.random.default_rng(0).permutation(np.flatnonzero(~calibrates))
-    weights = ftrl.fit(rows, labels, len(languages), order)
-    temperature = best_temperature(rows.times(weights)[calibrates], labels[calibrates])
-    return LanguageModel(languages, idf, weights, temperature)
+    sample = lowest(labelled, priority, max_training_rows, "lang", vector).coalesce(1)
+    fitted = sample.mapInArrow(partial(_train, languages, ftrl), FITTED_SCHEMA).toArrow()
+    cells, nonzero, temperature = (column[0] for column in fitted.columns)
+    weights = np.zeros((len(languages), FEATURES), np.float32)
+    weights.ravel()[cells.values.to_numpy()] = nonzero.values.to_numpy()
+    return LanguageModel(languages, idf, weights, temperature.as_py())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -260,6 +266,30 @@ def _inverse_document_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return (1 + np.log((1 + size) / (1 + holders))).astype(np.float32)
 
 
+def _train(
+    languages: list[str], ftrl: Ftrl, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row of ``FITTED_SCHEMA`` from the ``lang`` and ``vector`` of the whole sample."""
+    sample = pa.concat_batches(list(batches))
+    features, values = sample["vector"].flatten()
+    bounds = bounds_of(features.value_lengths())
+    rows = SparseRows(bounds, features.flatten().to_numpy(), values.flatten().to_numpy())
+    labels = np.array([languages.index(language) for language in sample["lang"].to_pylist()])
+    calibrates = _every_nth_of_a_class(labels, CALIBRATE_ONE_IN)
+    order = np.random.default_rng(0).permutation(np.flatnonzero(~calibrates))
+    weights = ftrl.fit(rows, labels, len(languages), order)
+    set_aside = map(rows.row, np.flatnonzero(calibrates))
+    logits = np.array([weights[:, active] @ amounts for active, amounts in set_aside], np.float64)
+    cells = np.flatnonzero(weights)
+    yield pa.record_batch(
+        {
+            "cells": lists(cells, [0, len(cells)]),
+            "weights": lists(weights.ravel()[cells], [0, len(cells)]),
+            "temperature": [best_temperature(logits, labels[calibrates])],
+        }
+    )
+
+
 def _every_nth_of_a_class(labels: np.ndarray, step: int) -> np.ndarray:
     chosen = np.zeros(len(labels), bool)
     for label in np.unique(labels):
