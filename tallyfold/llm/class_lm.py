@@ -3,58 +3,45 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Tokens are the runs of anything but ASCII white space, with A-Z lower-cased, and one end token.
-Exchange clustering works on units. A frequent word is a unit of its own, and rarer words, whose few
-contexts say little, share the unit of their ending. So every word has a class, unseen ones too.
-Emissions use each word's exact count from a vocabulary table that stays distributed.
+Exchange clustering works on units. Every word seen a minimum number of times is a unit of its own,
+however many there are. Rarer words, whose few contexts say little, share the unit of their ending.
+The bigrams, and the vocabulary with each word's exact count and class, stay distributed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.llm.batches import bounds_of, lists, records, run_sums, sliced_udf, slices
 from tallyfold.llm.corpus import settle, whole_text, with_fields
-from tallyfold.llm.exchange import class_bigrams, exchange_clustering
-from tallyfold.sources.tables import small_table
+from tallyfold.llm.sharded_exchange import cluster, pack, unpack
+from tallyfold.operators.joins import join_totals
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
 ENDING_CHARS = 3
 COUNTED_BYTES = 1 << 23
+SHARD_TOKENS = 1 << 22
+NO_CLASS = -1
 
 # Longer words never leave the vocabulary table, which bounds what tasks are sent.
 SHIPPED_WORD_BYTES = 32
 
 PARTS_SCHEMA = """
-    n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>
+    n_tokens long, n_known long, log_counts double, log_classes double,
+    rare array<string>, before array<int>, after array<int>
 """
 
 
-@dataclass(frozen=True)
-class Units:
-    """Numbers the units: ``words`` from the end token on, ``endings``, then all other endings."""
-
-    words: pa.Array
-    endings: pa.Array
-
-    def __len__(self) -> int:
-        return len(self.words) + len(self.endings) + 1
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word."""
-        ending = pc.index_in(pc.utf8_slice_codeunits(words, -ENDING_CHARS), self.endings)
-        by_ending = pc.add(ending.fill_null(len(self.endings)), len(self.words))
-        return pc.coalesce(pc.index_in(words, self.words), by_ending).to_numpy()
-
-
 @dataclass(frozen=True)
 class TaskTables:
     """The part of a model that every scoring task holds. Its size is set by parameters alone.
@@ -62,18 +49,23 @@ class TaskTables:
     ``log_steps[c, d]`` is log10 of P(d | c) divided by the smoothed count of class ``d``.
     """
 
-    units: Units
-    classes: np.ndarray
     log_steps: np.ndarray
     common_words: pa.Array
     common_counts: np.ndarray
+    common_classes: np.ndarray
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model: ``vocabulary`` has the ``count`` of each of the ``n_types`` tokens."""
+    """A fitted model: ``vocabulary`` has the ``count`` and ``class`` of all ``n_types`` tokens.
+
+    An unseen word takes the class that most words of its ending have, as listed in ``endings``, and
+    ``default_class`` if the ending is new too.
+    """
 
     vocabulary: DataFrame
+    endings: DataFrame
+    default_class: int
     n_tokens: int
     n_types: int
     smoothing: float
@@ -84,36 +76,45 @@ def fit(
     docs: DataFrame,
     *,
     classes: int = 48,
-    word_units: int = 1536,
-    ending_units: int = 510,
+    min_count: int = 5,
     max_sweeps: int = 20,
     smoothing: float = 0.1,
     shipped_words: int = 300_000,
 ) -> ClassModel:
     """Count every token and bigram of ``docs``, and cluster the units into ``classes``.
 
-    The ``word_units`` commonest words and the ``ending_units`` commonest endings of the others are
-    told apart. ``smoothing`` is added to the count of each word of a class and of one unseen word.
-    Up to ``shipped_words`` counts are sent to the tasks and the rest are joined, with the same
+    Words seen under ``min_count`` times are grouped by ending; at 1, none are.
+    ``smoothing`` is added to the count of each word of a class and of one unseen word.
+    Up to ``shipped_words`` words are sent to the tasks and the rest are joined, with the same
     result. Without documents, the model spreads its probability evenly over the classes.
     """
     if classes < 2 or smoothing <= 0:
         raise ValueError("the model needs two classes or more and a positive smoothing")
     texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
-    counts = texts.mapInArrow(_count_words, "word string, count long")
-    vocabulary = settle(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    units = _choose_units(vocabulary, word_units, ending_units)
-    bigrams = _tally(texts, partial(_bigram_cells, units), len(units) ** 2).reshape(len(units), -1)
-    types = _tally(vocabulary.select("word"), units.of, len(units))
-    assigned = exchange_clustering(bigrams, classes, max_sweeps)
-    log_steps = _log_steps(
-        class_bigrams(bigrams, assigned, classes), np.bincount(assigned, types, classes), smoothing
+    chunks = texts.mapInArrow(_encode, "word array<string>, count array<int>, tokens binary")
+    chunks = settle(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    counts = chunks.select(F.inline(F.arrays_zip("word", "count")))
+    counts = settle(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    n_tokens = counts.agg(F.sum("count")).first()[0] or 0
+    shards = max(math.ceil(n_tokens / SHARD_TOKENS), 1)
+    words = settle(_with_units(counts, min_count, shards))
+    assigned, pairs = cluster(settle(_unit_sequences(chunks, words)), shards, classes, max_sweeps)
+    vocabulary = settle(words.join(assigned.hint("shuffle_hash"), "unit").drop("unit"))
+    endings = vocabulary.groupBy(_ending().alias("ending")).agg(
+        F.mode("class", deterministic=True).alias("ending_class")
     )
+    types = np.zeros(classes)
+    for own, size in vocabulary.groupBy("class").count().collect():
+        types[own] = size
     common = _commonest(vocabulary, shipped_words)
     tables = TaskTables(
-        units, assigned, log_steps, common["word"].combine_chunks(), common["count"].to_numpy()
+        _log_steps(pairs, types, smoothing),
+        common["word"].combine_chunks(),
+        common["count"].to_numpy(),
+        common["class"].to_numpy(),
     )
-    return ClassModel(vocabulary, int(bigrams.sum()), int(types.sum()), smoothing, tables)
+    widest = 1 + int(types[1:].argmax())
+    return ClassModel(vocabulary, endings, widest, n_tokens, int(types.sum()), smoothing, tables)
 
 
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -129,15 +130,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     parts = sliced_udf(work, PARTS_SCHEMA, COUNTED_BYTES)(F.make_valid_utf8(whole_text()))
     scored = with_fields(docs.select("doc_id", "text"), parts).drop("text")
     scored = settle(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word", "left")
-        .groupBy("row")
-        .agg(
-            F.count("count").alias("rare_known"),
-            F.sum(F.log10(F.zeroifnull("count") + model.smoothing)).alias("rare_log_counts"),
-        )
-    )
+    rare = _rare_parts(scored, model)
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
     unigram_total = model.n_tokens + model.smoothing * (model.n_types + 1)
     joined = scored.join(rare, "row", "left").select(
@@ -145,7 +138,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
         (log_counts - F.col("n_tokens") * float(np.log10(unigram_total))).alias("base_score"),
-        (log_counts + F.col("log_classes")).alias("score"),
+        (log_counts + F.col("log_classes") + F.zeroifnull("rare_log_classes")).alias("score"),
     )
     return joined.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -156,51 +149,57 @@ def tokenize(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in (batch["text"] for batch in batches):
-        for rows in slices(texts, COUNTED_BYTES):
-            counted = tokenize(texts[rows]).flatten().value_counts()
-            yield pa.record_batch(counted.flatten(), names=["word", "count"])
-
+def _ending() -> Column:
+    return F.right("word", F.lit(ENDING_CHARS))
 
-def _choose_units(vocabulary: DataFrame, word_units: int, ending_units: int) -> Units:
-    def top(counts: DataFrame, limit: int) -> list[str]:
-        return [row[0] for row in counts.orderBy(F.desc("count"), "word").limit(limit).collect()]
 
-    is_short = F.octet_length("word").between(1, SHIPPED_WORD_BYTES)
-    words = [END, *top(vocabulary.where(is_short), word_units)]
-    own_units = small_table(vocabulary.sparkSession, zip(words), "word string")
-    endings = (
-        vocabulary.join(F.broadcast(own_units), "word", "left_anti")
-        .groupBy(F.right("word", F.lit(ENDING_CHARS)).alias("word"))
-        .agg(F.sum("count").alias("count"))
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per chunk of texts: its distinct words, their counts, and each token's word number."""
+    for texts in (batch["text"] for batch in batches):
+        for rows in slices(texts, COUNTED_BYTES):
+            tokens = tokenize(texts[rows]).flatten().dictionary_encode()
+            numbers, bounds = tokens.indices.to_numpy(), bounds_of([len(tokens.dictionary)])
+            yield pa.record_batch(
+                {
+                    "word": lists(tokens.dictionary, bounds),
+                    "count": lists(np.bincount(numbers).astype(np.int32), bounds),
+                    "tokens": [pack(numbers)],
+                }
+            )
+
+
+def _with_units(counts: DataFrame, min_count: int, shards: int) -> DataFrame:
+    """Add the number of each word's ``unit``. The end token is unit 0."""
+    is_own_unit = (F.col("count") >= min_count) | (F.col("word") == END)
+    # No word holds a space, so one in front tells an ending from a word.
+    name = F.when(is_own_unit, F.col("word")).otherwise(F.concat(F.lit(" "), _ending()))
+    named, is_end = counts.withColumn("name", name), F.col("name") == END
+    in_shard = Window.partitionBy("shard").orderBy(~is_end, F.desc("total"), "name")
+    place = F.row_number().over(in_shard).cast("long") - 1
+    units = (
+        named.groupBy("name")
+        .agg(F.sum("count").alias("total"))
+        .withColumn("shard", F.when(is_end, 0).otherwise(F.pmod(F.xxhash64("name"), F.lit(shards))))
+        .select("name", (place * shards + F.col("shard")).alias("unit"))
     )
-    return Units(pa.array(words), pa.array(top(endings, ending_units), pa.string()))
-
-
-def _bigram_cells(units: Units, texts: pa.Array) -> np.ndarray:
-    """The cell of each token and the one before it. An end token also opens the next text."""
-    tokens = tokenize(texts).flatten().dictionary_encode()
-    sequence = units.of(tokens.dictionary)[tokens.indices.to_numpy()]
-    return np.roll(sequence, 1) * len(units) + sequence
+    return named.join(units.hint("shuffle_hash"), "name").drop("name")
 
 
-def _tally(strings: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
-    """How often each of ``size`` cells comes up when ``cells_of`` is applied to all the strings."""
+def _unit_sequences(chunks: DataFrame, words: DataFrame) -> DataFrame:
+    """The tokens of each chunk as packed unit numbers."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for values in (batch.column(0) for batch in batches):
-            for rows in slices(values, COUNTED_BYTES):
-                np.add.at(counts, cells_of(values[rows]), 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts[cells]})
+    def renumber(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        units = np.zeros(len(found), np.int64)
+        units[found["number"].to_numpy()] = found["unit"].to_numpy()
+        return pa.table({"units": [pack(units[unpack(chunk["tokens"][0].as_py())])]})
 
-    by_task = strings.mapInArrow(count, "cell int, count long")
-    tally = np.zeros(size)
-    for batch in by_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow().to_batches():
-        tally[batch["cell"].to_numpy()] = batch["count"].to_numpy()
-    return tally
+    found = (
+        chunks.select(F.col("chunk").alias("source"), F.posexplode("word").alias("number", "word"))
+        .join(words.hint("shuffle_hash"), "word")
+        .select("source", "number", "unit")
+    )
+    both = chunks.select("chunk", "tokens").groupBy("chunk").cogroup(found.groupBy("source"))
+    return both.applyInArrow(renumber, "units binary")
 
 
 def _log_steps(pairs: np.ndarray, types: np.ndarray, smoothing: float) -> np.ndarray:
@@ -222,18 +221,57 @@ def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
 
 
 def _score_parts(tables: TaskTables, smoothing: float, texts: pa.Array) -> pa.Array:
-    """All of a score but the counts of the ``rare`` tokens, which the task does not hold."""
+    """All of a score but the counts and steps of the ``rare`` tokens, which the task does not hold.
+
+    ``before`` and ``after`` are the classes around each of them. A step between two rare tokens is
+    left to the second.
+    """
     by_text = tokenize(texts)
     bounds, tokens = by_text.offsets.to_numpy(), by_text.flatten().dictionary_encode()
     words, numbers = tokens.dictionary, tokens.indices.to_numpy()
-    classes = tables.classes[tables.units.of(words)][numbers]
     place = pc.index_in(words, tables.common_words).fill_null(-1).to_numpy()[numbers]
+    classes = np.append(tables.common_classes, NO_CLASS).astype(np.int32)[place]
+    before, after = np.roll(classes, 1), np.roll(classes, -1)
+    before[bounds[:-1]], after[bounds[1:] - 1] = 0, NO_CLASS
+    is_rare = place < 0
+    log_steps = np.where(is_rare | (before == NO_CLASS), 0, tables.log_steps[before, classes])
     log_counts = np.append(np.log10(tables.common_counts + smoothing), 0)
-    n_tokens, n_known = np.diff(bounds).astype(np.int64), run_sums(place >= 0, bounds)
+    n_tokens, n_known = np.diff(bounds).astype(np.int64), run_sums(~is_rare, bounds)
+    rare_bounds = bounds_of(n_tokens - n_known)
     return records(
         n_tokens=n_tokens,
         n_known=n_known,
         log_counts=run_sums(log_counts[place], bounds),
-        log_classes=run_sums(tables.log_steps[np.roll(classes, 1), classes], bounds),
-        rare=lists(words.take(numbers[place < 0]), bounds_of(n_tokens - n_known)),
+        log_classes=run_sums(log_steps, bounds),
+        rare=lists(words.take(numbers[is_rare]), rare_bounds),
+        before=lists(before[is_rare], rare_bounds),
+        after=lists(after[is_rare], rare_bounds),
+    )
+
+
+def _rare_parts(scored: DataFrame, model: ClassModel) -> DataFrame:
+    """What the rare tokens add to each ``row``, with their counts and classes joined in."""
+    steps, classes = F.lit(model.tables.log_steps.ravel()), len(model.tables.log_steps)
+    own = F.coalesce(
+        F.when(F.col("word") == END, 0), "class", "ending_class", F.lit(model.default_class)
+    )
+    last_rare = F.lag("class").over(Window.partitionBy("row").orderBy("position"))
+    before, after = (F.nullif(F.col(side), F.lit(NO_CLASS)) for side in ("before", "after"))
+    step_in = F.get(steps, F.col("before") * classes + F.col("class"))
+    step_out = F.get(steps, F.col("class") * classes + after)
+    tokens = F.posexplode(F.arrays_zip("rare", "before", "after")).alias("position", "token")
+    return (
+        scored.select("row", tokens)
+        .select("row", "position", F.col("token.rare").alias("word"), "token.before", "token.after")
+        .join(model.vocabulary.hint("shuffle_hash"), "word", "left")
+        .withColumn("ending", _ending())
+        .transform(join_totals, model.endings, "ending")
+        .withColumn("class", own)
+        .withColumn("before", F.coalesce(before, last_rare))
+        .groupBy("row")
+        .agg(
+            F.count("count").alias("rare_known"),
+            F.sum(F.log10(F.zeroifnull("count") + model.smoothing)).alias("rare_log_counts"),
+            F.sum(step_in + F.zeroifnull(step_out)).alias("rare_log_classes"),
+        )
     )

@@ -35,6 +35,48 @@ def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np
     return membership.T @ bigrams @ membership
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The part of the log likelihood that depends on the classes, from their bigram counts."""
+    return _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum()
+
+
+def best_classes(
+    pairs: np.ndarray,
+    own: np.ndarray,
+    following: np.ndarray,
+    preceding: np.ndarray,
+    loops: np.ndarray,
+) -> np.ndarray:
+    """For each unit, now in class ``own``, the likeliest class if no other unit moves.
+
+    ``following`` and ``preceding`` count its neighbours by class, and ``loops`` says how often it
+    follows itself. No unit is moved to class 0.
+    """
+    units, totals = np.arange(len(own)), following.sum(axis=1, keepdims=True)
+    is_own, loops = np.eye(len(pairs))[own], loops[:, None]
+    following, preceding = following - is_own * loops, preceding - is_own * loops
+    within = following + preceding + loops
+    sizes, inside = pairs.sum(axis=1) - is_own * totals, pairs.diagonal() - is_own * within
+    gains = _growth(inside, within) - 2 * _growth(sizes, totals)
+    for cells, added, opposite in ((pairs, following, preceding), (pairs.T, preceding, following)):
+        elsewhere = added * (1 - is_own)
+        for other, counts in enumerate(elsewhere.T):
+            at = np.flatnonzero(counts)
+            distinct, which = np.unique(counts[at], return_inverse=True)
+            growth = _growth(cells[:, other], distinct[:, None])
+            growth[:, other] = 0
+            gains[at] += growth[which]
+            # A unit's own class already holds its counts, so they are taken out first.
+            staying = _growth(cells[own[at], other] - counts[at], counts[at])
+            gains[at, own[at]] += staying - growth[which, own[at]]
+        at = np.flatnonzero(added[units, own])
+        without = cells.T[own[at]] - opposite[at]
+        gains[at] += _growth(without, added[at, own[at], None]) * (1 - is_own[at])
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    is_better = gains[units, best] > gains[units, own] + MIN_RELATIVE_GAIN * totals[:, 0]
+    return np.where(is_better, best, own)
+
+
 def _move(unit: int, bigrams: np.ndarray, assigned: np.ndarray, pairs: np.ndarray) -> None:
     """Take a unit out of its class and put it into the best one, updating the class ``pairs``."""
     own, loops = assigned[unit], bigrams[unit, unit]
@@ -66,5 +108,9 @@ def _move(unit: int, bigrams: np.ndarray, assigned: np.ndarray, pairs: np.ndarra
     place(assigned[unit], 1)
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -10,12 +10,11 @@ from random import Random
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 
-from tallyfold.llm import class_lm, queries
+from tallyfold.llm import class_lm, queries, sharded_exchange
 from tallyfold.llm.class_lm import END
-from tallyfold.llm.exchange import class_bigrams, exchange_clustering
+from tallyfold.llm.exchange import best_classes, class_bigrams, exchange_clustering
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
@@ -53,6 +52,12 @@ def by_definition(training, rows, class_of):
         yield doc_id, len(tokens), known, base, score, 10 ** (-score / len(tokens))
 
 
+def classes_of(model, words):
+    seen = dict(model.vocabulary.select("word", "class").collect())
+    endings = dict(model.endings.collect())
+    return {word: seen.get(word, endings.get(word[-3:], model.default_class)) for word in words}
+
+
 def log_likelihood(bigrams, assigned):
     pairs = class_bigrams(bigrams, assigned, CLASSES)
     cells, sizes = pairs[pairs > 0], pairs.sum(axis=1)[pairs.any(axis=1)]
@@ -85,6 +90,50 @@ def test_parts_of_speech_are_recovered():
     assert sorted([assigned[0], *parts[:, 0]]) == list(range(CLASSES))
 
 
+def test_the_best_class_of_each_unit_is_that_of_trying_all():
+    rng = np.random.default_rng(2)
+    bigrams = bigrams_of(np.repeat(rng.integers(40, size=600), rng.integers(1, 3, size=600)))
+    assigned = np.append(0, rng.integers(1, CLASSES, size=39))
+    members, pairs = np.eye(CLASSES)[assigned], class_bigrams(bigrams, assigned, CLASSES)
+    best = best_classes(pairs, assigned, bigrams @ members, bigrams.T @ members, bigrams.diagonal())
+    for unit in range(1, 40):
+        tried = [np.where(np.arange(40) == unit, target, assigned) for target in range(1, CLASSES)]
+        assert best[unit] == 1 + np.argmax([log_likelihood(bigrams, moved) for moved in tried])
+
+
+def test_thousands_of_words_with_one_ending_are_told_apart_by_context(spark):
+    # Made-up words that all end alike. Even and odd ones stand in different frames.
+    frames = ["see the {}ing", "{}ing is fun"]
+    training = [(n, frames[n % 2].format(n)) for n in range(3000)]
+    swapped = [(n, frames[1 - n % 2].format(n)) for n in range(3000)]
+    model = class_lm.fit(documents(spark, training * 5))
+    right, wrong = (
+        dict(class_lm.score(documents(spark, rows), model).select("doc_id", "score").collect())
+        for rows in (training, swapped)
+    )
+    assert sum(right[n] > wrong[n] + 1 for n in range(3000)) == 3000
+
+
+def test_no_word_of_any_shard_has_a_better_class(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "SHARD_TOKENS", 100)
+    monkeypatch.setattr(sharded_exchange, "START_UNITS", 4)
+    monkeypatch.setattr(sharded_exchange, "MERGED_KEYS", 8)
+    rng = Random(3)
+    texts = [" ".join(f"{part}{rng.randrange(4)}" for part in "abccd") for _ in range(50)]
+    docs = documents(spark, enumerate(texts)).repartition(4)
+    model = class_lm.fit(docs, classes=CLASSES, min_count=1, max_sweeps=50)
+    tokens = [token for text in texts for token in tokens_of(text)]
+    words, sequence = np.unique(tokens, return_inverse=True)
+    class_of = classes_of(model, words.tolist())
+    bigrams, assigned = bigrams_of(sequence), np.array(list(class_of.values()))
+    for unit in range(1, len(words)):
+        for target in range(1, CLASSES):
+            moved = np.where(np.arange(len(words)) == unit, target, assigned)
+            assert log_likelihood(bigrams, moved) <= log_likelihood(bigrams, assigned) + 1e-6
+    expected = list(by_definition(texts, enumerate(texts), class_of))
+    assert_same_rows(class_lm.score(docs, model).collect(), expected)
+
+
 @pytest.mark.parametrize("shipped_words", [0, 60, 10_000])
 def test_odd_rows_are_scored_by_the_definition_whatever_is_shipped(spark, shipped_words):
     rng = Random(5)
@@ -93,12 +142,10 @@ def test_odd_rows_are_scored_by_the_definition_whatever_is_shipped(spark, shippe
     model = class_lm.fit(
         with_clashing_columns(documents(spark, training)),
         classes=CLASSES,
-        word_units=20,
-        ending_units=10,
         shipped_words=shipped_words,
     )
     words = sorted({token for row in rows for token in tokens_of(row[1])})
-    class_of = dict(zip(words, model.tables.classes[model.tables.units.of(pa.array(words))]))
+    class_of = classes_of(model, words)
     found = class_lm.score(with_clashing_columns(documents(spark, rows)), model)
     assert len(model.tables.common_words) <= shipped_words
     assert_same_rows(
