@@ -27,7 +27,6 @@ def fit(
     pages: DataFrame,
     *,
     max_training_pages: int = 500,
-    max_training_blocks: int = 64,
     layouts: int = 1500,
     hidden: int = 24,
     updates: int = 300,
@@ -35,7 +34,7 @@ def fit(
     """Train the labeller on what the markup of some pages gives away; None if all are blank.
 
     The sample is at most ``max_training_pages`` pages, drawn by hash, and about ``layouts`` random
-    other layouts of their articles. Each gives at most ``max_training_blocks`` blocks.
+    other layouts of their articles. Each is learned from as one sequence of all its blocks.
     """
     filled = pages.select(whole_text("html").alias("html")).where(F.col("html") != "")
     sample = lowest(filled, draw("html"), max_training_pages, "html")
@@ -44,10 +43,7 @@ def fit(
 
     def make_examples(htmls: pa.Array) -> pa.Array:
         packed = [
-            [
-                np.column_stack(example).tobytes()
-                for example in page_examples(html, layouts_each, max_training_blocks)
-            ]
+            [np.column_stack(example).tobytes() for example in page_examples(html, layouts_each)]
             for html in as_strings(htmls)
         ]
         return pa.array(packed, pa.list_(pa.binary()))

@@ -79,21 +79,15 @@ def markup_labels(blocks: Sequence[Block]) -> np.ndarray:
     return np.array([is_article(block) for block in blocks], np.float32)
 
 
-def page_examples(
-    html: str, layouts: int, max_blocks: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Block vectors and labels of a page and of its article in ``layouts`` other layouts.
-
-    Of a sequence longer than ``max_blocks``, the two ends are the example.
-    """
+def page_examples(html: str, layouts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block vectors and labels of a whole page and of its article in ``layouts`` other layouts."""
     original = leaf_blocks(html)
     texts = [block.text for block, label in zip(original, markup_labels(original)) if label]
     rng = random.Random(html)
     others = [leaf_blocks(_random_layout(texts, rng)) for _ in range(layouts if texts else 0)]
     for blocks in filter(None, [original, *others]):
-        middle = slice(max_blocks // 2, max(len(blocks) - max_blocks // 2, 0))
         vectors = block_vectors([blocks], anonymous=rng.random() < 0.4)
-        yield np.delete(vectors, middle, axis=0), np.delete(markup_labels(blocks), middle)
+        yield vectors, markup_labels(blocks)
 
 
 def _random_layout(texts: Sequence[str], rng: random.Random) -> str:

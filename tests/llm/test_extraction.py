@@ -98,6 +98,14 @@ def test_unseen_layouts_give_the_article_alone(labeller, site):
     assert extraction.main_texts([SITES[site]], labeller) == ["\n".join([TITLE, *PARAGRAPHS])]
 
 
+def test_an_article_between_long_menus_and_comments_is_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(lstm, "train", lambda examples, **_: examples)
+    page = f"<nav>{LINKS * 8}</nav><article>{ARTICLE}</article><footer>{REMARK * 40}</footer>"
+    ((vectors, labels),) = extraction.fit(small_table(spark, [(1, "a", page)], PAGES), layouts=0)
+    assert labels.tolist() == [0] * 40 + [1] * 5 + [0] * 40
+    assert len(vectors) == 85
+
+
 def test_odd_pages_have_defined_texts(spark, labeller):
     long_page = f"<nav>{LINKS}</nav><article>{ARTICLE * 2000}</article><footer>{REMARK}</footer>"
     rows = [(1, "a", None), (None, None, ""), (2, "b", f"<nav>{LINKS}"), *[(3, "c", long_page)] * 2]
