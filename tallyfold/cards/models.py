@@ -9,18 +9,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml.classification import (
-    LogisticRegressionModel,
-    ProbabilisticClassificationModel,
-    RandomForestClassificationModel,
-)
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.cards.quality import LABEL, MEASURES, labelled
 from tallyfold.functions.columns import flag
 from tallyfold.operators import classifiers, evaluation, splitting
-from tallyfold.operators.classifiers import TrainingSet
+from tallyfold.operators.classifiers import Classifier, Forest, TrainingSet
 from tallyfold.operators.reshape import stack
 from tallyfold.operators.scaling import Standardiser
 from tallyfold.operators.splitting import ClassCounts
@@ -62,7 +58,7 @@ class ModelInput:
         train = splitting.training_rows(self.rows)
         return _balanced(train, self.counts, _scaled_features(), self.max_training_rows)
 
-    def scores(self, model: ProbabilisticClassificationModel) -> DataFrame:
+    def scores(self, model: Classifier) -> DataFrame:
         """Every payment with its fraud probability and predicted label."""
         return classifiers.with_score(self.rows, model, _scaled_features()).select(
             "payment_id",
@@ -73,9 +69,7 @@ class ModelInput:
             flag(_predicts_fraud()).alias("predicted_label"),
         )
 
-    def held_out_scores(
-        self, model: ProbabilisticClassificationModel, part: str = splitting.TEST
-    ) -> DataFrame:
+    def held_out_scores(self, model: Classifier, part: str = splitting.TEST) -> DataFrame:
         """``label`` and ``score`` of the test rows, or of another held-out ``part``."""
         held_out = self.rows.where(F.col("split_name") == part)
         scored = classifiers.with_score(held_out, model, _scaled_features())
@@ -92,7 +86,7 @@ def split_payments(distinct_payments: DataFrame) -> DataFrame:
     return splitting.stratified_split(drawn_payments(distinct_payments), LABEL)
 
 
-def fit_both(data: ModelInput) -> dict[str, ProbabilisticClassificationModel]:
+def fit_both(data: ModelInput) -> dict[str, Classifier]:
     """The logistic baseline and the forest by name, fitted side by side."""
     training = data.training_set
     logistic, forest = run_together(
@@ -120,16 +114,12 @@ def coefficients(spark: SparkSession, model: LogisticRegressionModel) -> DataFra
     return small_table(spark, rows, "feature_name string, coefficient double")
 
 
-def strongest_signals(
-    spark: SparkSession, forest: RandomForestClassificationModel, count: int = 15
-) -> DataFrame:
+def strongest_signals(spark: SparkSession, forest: Forest, count: int = 15) -> DataFrame:
     """The measures with the largest share of the forest's impurity decrease."""
-    return classifiers.top_features(spark, MEASURES, forest.featureImportances.toArray(), count)
+    return classifiers.top_features(spark, MEASURES, classifiers.impurity_shares(forest), count)
 
 
-def fit_scoring_forest(
-    payments: DataFrame, max_training_rows: int | None = None
-) -> RandomForestClassificationModel:
+def fit_scoring_forest(payments: DataFrame, max_training_rows: int | None = None) -> Forest:
     """A forest fitted on the distinct labelled payments: all, or at most ``max_training_rows``.
 
     It takes the measures unscaled, which makes no difference to trees, so the saved forest is all
@@ -140,7 +130,7 @@ def fit_scoring_forest(
     return classifiers.fit_forest(training)
 
 
-def score_payments(payments: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+def score_payments(payments: DataFrame, forest: Forest) -> DataFrame:
     """Score batch or streaming payments that have an amount with a scoring forest."""
     priced = payments.where(F.col("amount").isNotNull())
     return classifiers.with_score(priced, forest, F.array(*MEASURES)).select(

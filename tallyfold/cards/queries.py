@@ -145,7 +145,7 @@ def train_scoring_forest(
 ) -> DataFrame:
     """Save a forest for scoring new payments, and return its strongest signals."""
     forest = models.fit_scoring_forest(_payments(spark, source), max_training_rows)
-    forest.write().overwrite().save(OutputFolder(spark, out_dir).path("scoring_forest"))
+    classifiers.save(forest, OutputFolder(spark, out_dir).path("scoring_forest"))
     return models.strongest_signals(spark, forest)
 
 

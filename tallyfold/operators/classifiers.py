@@ -1,4 +1,4 @@
-"""Class-weighted binary classifiers, fitted by MLlib."""
+"""Class-weighted binary classifiers. MLlib fits them, except for trees over many rows."""
 
 from __future__ import annotations
 
@@ -22,6 +22,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.operators.ensemble import Ensemble
+from tallyfold.operators.forest import grow_forest
 from tallyfold.operators.layout import spread_evenly
 from tallyfold.operators.splitting import SEED
 from tallyfold.session import materialize
@@ -32,9 +34,16 @@ log = logging.getLogger(__name__)
 # MLlib grows no tree deeper than this.
 MAX_TREE_DEPTH = 30
 
+# MLlib holds every node of a forest as objects in one process, and needs the more passes the more
+# nodes there are. Beyond this many rows, the same kind of forest is grown in distributed branches.
+MLLIB_FOREST_ROWS = 50_000
+
 # Tells MLlib the number of classes, which saves it a scan and holds even if one class is absent.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+Classifier = ProbabilisticClassificationModel | Ensemble
+Forest = RandomForestClassificationModel | Ensemble
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -89,10 +98,10 @@ def fit_logistic(training: TrainingSet, max_iterations: int = 1000) -> LogisticR
     return regression.fit(training.rows.withMetadata("label", {}))
 
 
-def fit_forest(
-    training: TrainingSet, trees: int = 100, seed: int = SEED
-) -> RandomForestClassificationModel:
-    """Grow a random forest of deep trees."""
+def fit_forest(training: TrainingSet, trees: int = 100, seed: int = SEED) -> Forest:
+    """Grow a random forest of deep trees, each on a bootstrap of all training rows."""
+    if training.size > MLLIB_FOREST_ROWS:
+        return grow_forest(training.rows, training.size, trees, MAX_TREE_DEPTH, seed)
     return RandomForestClassifier(
         weightCol="weight",
         numTrees=trees,
@@ -125,6 +134,13 @@ def fit_boosted_trees(
     ).fit(training.rows)
 
 
+def impurity_shares(forest: Forest) -> list[float]:
+    """Each feature's share of the impurity decrease, averaged over the trees."""
+    if isinstance(forest, Ensemble):
+        return forest.importances
+    return forest.featureImportances.toArray().tolist()
+
+
 def mean_split_gains(model: GBTClassificationModel) -> list[float]:
     """Each feature's mean gain per split over all trees, 0 if unused, scaled to sum to 1.
 
@@ -136,10 +152,18 @@ def mean_split_gains(model: GBTClassificationModel) -> list[float]:
     return (means / (means.sum() or 1.0)).tolist()
 
 
-def with_score(
-    rows: DataFrame, model: ProbabilisticClassificationModel, features: Column
-) -> DataFrame:
+def save(model: Classifier, path: str) -> None:
+    """Store a model, replacing an earlier one."""
+    if isinstance(model, Ensemble):
+        model.save(path, mode="overwrite")
+    else:
+        model.write().overwrite().save(path)
+
+
+def with_score(rows: DataFrame, model: Classifier, features: Column) -> DataFrame:
     """Add ``score``, the model's probability of label 1, to batch or streaming rows."""
+    if isinstance(model, Ensemble):
+        return rows.withColumn("score", model.probability(features))
     predicted = model.transform(rows.withColumn("features", array_to_vector(features)))
     return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
