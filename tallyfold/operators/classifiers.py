@@ -19,6 +19,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import MLReadable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from tallyfold.operators.forest import grow_forest
 from tallyfold.operators.layout import spread_evenly
 from tallyfold.operators.splitting import SEED
 from tallyfold.session import materialize
+from tallyfold.sources import storage
 from tallyfold.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -160,6 +162,12 @@ def save(model: Classifier, path: str) -> None:
         model.write().overwrite().save(path)
 
 
+def load(spark: SparkSession, path: str, mllib_type: type[MLReadable]) -> Classifier:
+    """The trees saved at ``path``, which are of ``mllib_type`` if MLlib fitted them."""
+    is_mllib = storage.exists(spark, f"{path}/metadata")
+    return (mllib_type if is_mllib else Ensemble).load(path)
+
+
 def with_score(rows: DataFrame, model: Classifier, features: Column) -> DataFrame:
     """Add ``score``, the model's probability of label 1, to batch or streaming rows."""
     if isinstance(model, Ensemble):

@@ -14,6 +14,7 @@ from tallyfold.fraud import daily, drift
 from tallyfold.fraud.accounts import chargeback_totals
 from tallyfold.fraud.alerts import sla_breaches
 from tallyfold.functions.numbers import percent, ratio, sums, total
+from tallyfold.operators import classifiers
 from tallyfold.operators.joins import join_totals
 from tallyfold.operators.reshape import stack
 from tallyfold.session import materialize
@@ -205,7 +206,7 @@ class CardScoring(StreamJob):
 
     def start(self, payments: DataFrame, model_path: str) -> StreamingQuery:
         """Load the forest and append every new payment with its fraud probability."""
-        forest = RandomForestClassificationModel.load(model_path)
+        forest = classifiers.load(self.spark, model_path, RandomForestClassificationModel)
         return self._start_appending(score_payments(first_seen(payments), forest), "scored")
 
     def read(self) -> DataFrame:

@@ -15,7 +15,9 @@ from tallyfold.cards.quality import LABEL
 from tallyfold.operators import classifiers, forest
 from tallyfold.operators.ensemble import LEAF, NODE, ROOT
 from tallyfold.sources.schemas import CARD_COMPONENTS
-from tests.support import pairwise_auc
+from tallyfold.sources.tables import load_table, stream_table
+from tallyfold.streaming.fraud import CardScoring
+from tests.support import assert_same_rows, pairwise_auc
 
 
 def write_payments(folder, size):
@@ -93,3 +95,15 @@ def test_the_trees_are_the_same_wherever_their_nodes_are_split(spark, payments,
     assert classifiers.fit_forest(data.training_set).trees == whole.trees
     assert len(set(whole.trees)) == 10
     assert pairwise_auc(*zip(*data.held_out_scores(whole).collect(), strict=True)) > 0.95
+
+
+@pytest.mark.usefixtures("branched")
+def test_a_stream_scores_with_the_saved_forest(spark, payments, tmp_path):
+    table = load_table(spark, payments, "card_payments")
+    fitted = models.fit_scoring_forest(table)
+    fitted.save(f"{tmp_path}/forest")
+    table.union(table).write.parquet(f"{tmp_path}/card_payments")
+    job = CardScoring(spark, f"{tmp_path}/job")
+    arriving = stream_table(spark, str(tmp_path), "card_payments", files_per_batch=1)
+    job.start(arriving, f"{tmp_path}/forest").awaitTermination()
+    assert_same_rows(job.read().collect(), models.score_payments(table, fitted).collect())
