@@ -107,3 +107,13 @@ def test_a_stream_scores_with_the_saved_forest(spark, payments, tmp_path):
     arriving = stream_table(spark, str(tmp_path), "card_payments", files_per_batch=1)
     job.start(arriving, f"{tmp_path}/forest").awaitTermination()
     assert_same_rows(job.read().collect(), models.score_payments(table, fitted).collect())
+
+
+@pytest.mark.usefixtures("branched")
+def test_deep_trees_score_every_payment(spark, payments):
+    scores = queries.forest_scores(spark, payments).toPandas()
+    assert sorted(scores["payment_id"]) == list(range(3_000))
+    assert scores["fraud_probability"].between(0, 1).all()
+    for part, least in (("train", 0.999), ("test", 0.95)):
+        own = scores[scores["split_name"] == part]
+        assert pairwise_auc(own[LABEL], own["fraud_probability"]) > least
