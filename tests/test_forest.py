@@ -117,3 +117,11 @@ def test_deep_trees_score_every_payment(spark, payments):
     for part, least in (("train", 0.999), ("test", 0.95)):
         own = scores[scores["split_name"] == part]
         assert pairwise_auc(own[LABEL], own["fraud_probability"]) > least
+
+
+@pytest.mark.usefixtures("branched")
+def test_the_sweep_covers_all_held_out_frauds(spark, payments):
+    sweep = queries.threshold_tuning(spark, payments).toPandas()
+    assert (sweep["true_positives"] + sweep["false_negatives"]).tolist() == [60] * 80
+    assert sweep.index[sweep["is_best"]].tolist() == [sweep["f1_score"].idxmax()]
+    assert sweep["f1_score"].max() > 0.85
