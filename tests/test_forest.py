@@ -14,6 +14,7 @@ from tallyfold.cards.models import ModelInput
 from tallyfold.cards.quality import LABEL
 from tallyfold.operators import classifiers, forest
 from tallyfold.operators.ensemble import LEAF, NODE, ROOT
+from tallyfold.plans import fraud_detection
 from tallyfold.sources.schemas import CARD_COMPONENTS
 from tallyfold.sources.tables import load_table, stream_table
 from tallyfold.streaming.fraud import CardScoring
@@ -125,3 +126,10 @@ def test_the_sweep_covers_all_held_out_frauds(spark, payments):
     assert (sweep["true_positives"] + sweep["false_negatives"]).tolist() == [60] * 80
     assert sweep.index[sweep["is_best"]].tolist() == [sweep["f1_score"].idxmax()]
     assert sweep["f1_score"].max() > 0.85
+
+
+@pytest.mark.usefixtures("branched")
+def test_the_fraud_job_publishes_its_kpis(spark, payments, tmp_path):
+    kpis = dict(fraud_detection.run(spark, payments, str(tmp_path)).collect())
+    assert int(kpis["True Positives (Caught Fraud)"]) + int(kpis["Missed Fraud (FN)"]) == 60
+    assert float(kpis["ROC-AUC"]) > 0.95
