@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.llm.batches import bounds_of, lists, records, run_sums, sliced_udf, slices
-from tallyfold.llm.corpus import settle, whole_text, with_fields
+from tallyfold.llm.corpus import compact, settle, whole_text, with_fields
 from tallyfold.llm.sharded_exchange import cluster, pack, unpack
 from tallyfold.operators.joins import join_totals
 
@@ -92,7 +92,7 @@ def fit(
         raise ValueError("the model needs two classes or more and a positive smoothing")
     texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
     chunks = texts.mapInArrow(_encode, "word array<string>, count array<int>, tokens binary")
-    chunks = settle(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = compact(chunks.withColumn("chunk", F.monotonically_increasing_id()), "token-chunks")
     counts = chunks.select(F.inline(F.arrays_zip("word", "count")))
     counts = settle(counts.groupBy("word").agg(F.sum("count").alias("count")))
     n_tokens = counts.agg(F.sum("count")).first()[0] or 0
@@ -129,7 +129,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     work = partial(_score_parts, model.tables, model.smoothing)
     parts = sliced_udf(work, PARTS_SCHEMA, COUNTED_BYTES)(F.make_valid_utf8(whole_text()))
     scored = with_fields(docs.select("doc_id", "text"), parts).drop("text")
-    scored = settle(scored.withColumn("row", F.monotonically_increasing_id()))
+    scored = compact(scored.withColumn("row", F.monotonically_increasing_id()), "score-parts")
     rare = _rare_parts(scored, model)
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
     unigram_total = model.n_tokens + model.smoothing * (model.n_types + 1)

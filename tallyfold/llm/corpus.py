@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.session import materialize, prepare, temporary_settings
+from tallyfold.session import materialize, prepare, scratch_folder, temporary_settings
 from tallyfold.sources import storage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,6 +18,14 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MIN_PARTITION_BYTES = 4 << 20
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A row may hold megabytes, so the size of a row group is checked from its first row on.
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.block.size": 8 << 20,
+    "parquet.enable.dictionary": False,
+    "parquet.page.size.row.check.min": 1,
+}
+
 # A Python worker holds a batch of texts and all that it derives from them, such as token ids.
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
 
@@ -135,3 +143,12 @@ def settle(rows: DataFrame) -> DataFrame:
     folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
     filled = math.ceil(storage.size_in_bytes(spark, folder) / MIN_PARTITION_BYTES)
     return stored.coalesce(max(filled, spark.sparkContext.defaultParallelism))
+
+
+def compact(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`settle`, but as compressed columns, in which words take far less room."""
+    spark = prepare_for_texts(rows.sparkSession)
+    path = scratch_folder(spark, purpose)
+    with temporary_settings(spark, FREE_SHUFFLE_FILES):
+        rows.write.options(**COMPACT_PARQUET).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

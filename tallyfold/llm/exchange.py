@@ -59,16 +59,7 @@ def best_classes(
     sizes, inside = pairs.sum(axis=1) - is_own * totals, pairs.diagonal() - is_own * within
     gains = _growth(inside, within) - 2 * _growth(sizes, totals)
     for cells, added, opposite in ((pairs, following, preceding), (pairs.T, preceding, following)):
-        elsewhere = added * (1 - is_own)
-        for other, counts in enumerate(elsewhere.T):
-            at = np.flatnonzero(counts)
-            distinct, which = np.unique(counts[at], return_inverse=True)
-            growth = _growth(cells[:, other], distinct[:, None])
-            growth[:, other] = 0
-            gains[at] += growth[which]
-            # A unit's own class already holds its counts, so they are taken out first.
-            staying = _growth(cells[own[at], other] - counts[at], counts[at])
-            gains[at, own[at]] += staying - growth[which, own[at]]
+        _add_other_classes(gains, cells, own, added * (1 - is_own))
         at = np.flatnonzero(added[units, own])
         without = cells.T[own[at]] - opposite[at]
         gains[at] += _growth(without, added[at, own[at], None]) * (1 - is_own[at])
@@ -77,6 +68,30 @@ def best_classes(
     return np.where(is_better, best, own)
 
 
+def _add_other_classes(
+    gains: np.ndarray, cells: np.ndarray, own: np.ndarray, neighbours: np.ndarray
+) -> None:
+    """Add what each unit's ``neighbours`` outside its own class bring to the classes' ``cells``."""
+    at, others = np.nonzero(neighbours > 0)
+    units, counts = np.arange(len(own)), neighbours[at, others]
+    # A unit's own class already holds its counts, so they are taken out first.
+    staying = _growth(cells[own[at], others] - counts, counts)
+    staying = gains[units, own] + np.bincount(at, staying, len(own))
+    cases, which = np.unique(counts.astype(np.int64) * len(cells) + others, return_inverse=True)
+    amounts, columns = np.divmod(cases, len(cells))
+    growth = _x_log_x(cells.T[columns] + amounts[:, None]) - _x_log_x(cells.T)[columns]
+    growth[np.arange(len(columns)), columns] = 0
+    # With the units of most classes first, those that have an n-th one form a single slice.
+    lengths = np.bincount(at, minlength=len(own))
+    order = np.argsort(-lengths)
+    firsts, summed = (np.cumsum(lengths) - lengths)[order], gains[order]
+    for step in range(lengths.max(initial=0)):
+        size = np.count_nonzero(lengths > step)
+        summed[:size] += growth.take(which.take(firsts[:size] + step), axis=0)
+    gains[order] = summed
+    gains[units, own] = staying
+
+
 def _move(unit: int, bigrams: np.ndarray, assigned: np.ndarray, pairs: np.ndarray) -> None:
     """Take a unit out of its class and put it into the best one, updating the class ``pairs``."""
     own, loops = assigned[unit], bigrams[unit, unit]

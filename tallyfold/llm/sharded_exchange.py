@@ -69,6 +69,7 @@ def cluster(
         if not moves.value and share == 1:
             break
         if not moves.value or log_likelihood(new_pairs) > log_likelihood(pairs):
+            mail.cleanShuffleDependencies()
             mail, pairs, share = new_mail, new_pairs, min(1.25 * share, 1.0)
         else:
             share /= 2

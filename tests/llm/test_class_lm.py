@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyfold.llm import class_lm, queries, sharded_exchange
+from tallyfold.llm import class_lm, corpus, queries, sharded_exchange
 from tallyfold.llm.class_lm import END
 from tallyfold.llm.exchange import best_classes, class_bigrams, exchange_clustering
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words_of
@@ -177,3 +177,15 @@ def test_held_out_texts_are_likelier_than_under_unigrams(spark, medium_source):
     assert found["base_score"].tolist() == pytest.approx(expected)
     held_out = found[found["held_out"]]
     assert (held_out["score"] > held_out["base_score"]).mean() >= 0.9
+
+
+def test_stored_words_take_less_room_than_their_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(corpus, "scratch_folder", lambda _, purpose: str(tmp_path / purpose))
+    # Made-up words that each occur once, so that every one of them is stored.
+    texts = [" ".join(f"rareword{row}x{n}" for n in range(200)) for row in range(100)]
+    docs = documents(spark, enumerate(texts))
+    scores = class_lm.score(docs, class_lm.fit(docs, max_sweeps=1, shipped_words=0))
+    assert [row["n_known"] for row in scores.collect()] == [201] * 100
+    for purpose in ("token-chunks", "score-parts"):
+        stored = sum(file.stat().st_size for file in (tmp_path / purpose).iterdir())
+        assert 0 < stored < sum(map(len, texts))
