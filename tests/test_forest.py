@@ -133,3 +133,11 @@ def test_the_fraud_job_publishes_its_kpis(spark, payments, tmp_path):
     kpis = dict(fraud_detection.run(spark, payments, str(tmp_path)).collect())
     assert int(kpis["True Positives (Caught Fraud)"]) + int(kpis["Missed Fraud (FN)"]) == 60
     assert float(kpis["ROC-AUC"]) > 0.95
+
+
+@pytest.mark.usefixtures("branched")
+def test_the_forest_is_compared_with_the_baseline_on_the_same_rows(spark, payments):
+    report = queries.model_comparison(spark, payments).toPandas()
+    assert sorted(report["support"]) == [60, 60, 540, 540]
+    assert report.groupby("model_name")["predicted"].sum().tolist() == [600, 600]
+    assert (report["recall_score"] > 0.6).all()
