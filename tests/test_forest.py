@@ -141,3 +141,10 @@ def test_the_forest_is_compared_with_the_baseline_on_the_same_rows(spark, paymen
     assert sorted(report["support"]) == [60, 60, 540, 540]
     assert report.groupby("model_name")["predicted"].sum().tolist() == [600, 600]
     assert (report["recall_score"] > 0.6).all()
+
+
+@pytest.mark.usefixtures("branched")
+def test_the_planted_signals_rank_first(spark, payments):
+    ranked = queries.feature_importance(spark, payments).toPandas()
+    assert ranked["feature_name"][:2].tolist() == ["v3", "v7"]
+    assert 0.5 < ranked["importance"].sum() <= 1
