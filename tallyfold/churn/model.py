@@ -17,7 +17,7 @@ from tallyfold.functions.columns import flag
 from tallyfold.functions.formats import decimal_text, percent_text
 from tallyfold.functions.numbers import ratio
 from tallyfold.operators import classifiers, splitting, tiers
-from tallyfold.operators.classifiers import TrainingSet
+from tallyfold.operators.classifiers import BoostedTrees, TrainingSet
 from tallyfold.operators.encoding import OneHotEncoding
 from tallyfold.operators.evaluation import DEFAULT_THRESHOLD
 from tallyfold.operators.reshape import name_value_rows
@@ -36,7 +36,7 @@ class ChurnModel:
     """Everything needed to score a cleaned subscriber."""
 
     encoding: OneHotEncoding
-    trees: GBTClassificationModel
+    trees: BoostedTrees
 
     @classmethod
     def fit(
@@ -62,12 +62,13 @@ class ChurnModel:
     def load(cls, folder: OutputFolder) -> ChurnModel:
         """The model that was saved in ``folder``."""
         encoding = OneHotEncoding(**folder.read_settings(ENCODING_FOLDER))
-        return cls(encoding, GBTClassificationModel.load(folder.path(TREES_FOLDER)))
+        trees = classifiers.load(folder.spark, folder.path(TREES_FOLDER), GBTClassificationModel)
+        return cls(encoding, trees)
 
     def save(self, folder: OutputFolder) -> None:
         """Store the trees and their encoding, replacing an earlier model."""
         folder.write_settings(ENCODING_FOLDER, asdict(self.encoding))
-        self.trees.write().overwrite().save(folder.path(TREES_FOLDER))
+        classifiers.save(self.trees, folder.path(TREES_FOLDER))
 
     def with_score(self, cleaned: DataFrame) -> DataFrame:
         """Add ``score``, the probability of churn."""

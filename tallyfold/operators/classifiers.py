@@ -23,6 +23,7 @@ from pyspark.ml.util import MLReadable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.operators.boosting import boost
 from tallyfold.operators.ensemble import Ensemble
 from tallyfold.operators.forest import grow_forest
 from tallyfold.operators.layout import spread_evenly
@@ -40,11 +41,15 @@ MAX_TREE_DEPTH = 30
 # nodes there are. Beyond this many rows, the same kind of forest is grown in distributed branches.
 MLLIB_FOREST_ROWS = 50_000
 
+# MLlib's boosting passes start sooner but cost more per row, which outweighs that beyond this size.
+MLLIB_BOOSTING_ROWS = 500_000
+
 # Tells MLlib the number of classes, which saves it a scan and holds even if one class is absent.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 Classifier = ProbabilisticClassificationModel | Ensemble
 Forest = RandomForestClassificationModel | Ensemble
+BoostedTrees = GBTClassificationModel | Ensemble
 
 
 @dataclass(frozen=True)
@@ -121,11 +126,13 @@ def fit_boosted_trees(
     rate: float = 0.05,
     max_bins: int = 256,
     seed: int = SEED,
-) -> GBTClassificationModel:
+) -> BoostedTrees:
     """Fit gradient-boosted trees that choose among ``max_bins`` quantiles of each feature.
 
-    MLlib checkpoints the residuals in the shared folder every ten trees.
+    Every tree learns from all training rows. Progress is checkpointed in the shared folder.
     """
+    if training.size > MLLIB_BOOSTING_ROWS:
+        return boost(training.rows, training.size, trees, depth, rate, max_bins)
     return GBTClassifier(
         weightCol="weight",
         maxIter=trees,
@@ -143,11 +150,13 @@ def impurity_shares(forest: Forest) -> list[float]:
     return forest.featureImportances.toArray().tolist()
 
 
-def mean_split_gains(model: GBTClassificationModel) -> list[float]:
+def mean_split_gains(model: BoostedTrees) -> list[float]:
     """Each feature's mean gain per split over all trees, 0 if unused, scaled to sum to 1.
 
     MLlib's importances are the summed gains, which favour the features that offer many splits.
     """
+    if isinstance(model, Ensemble):
+        return model.importances
     used = np.array(re.findall(r"If \(feature (\d+)", model.toDebugString), int)
     splits = np.bincount(used, minlength=model.numFeatures)
     means = model.featureImportances.toArray() / np.maximum(splits, 1)
