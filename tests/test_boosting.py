@@ -10,9 +10,11 @@ from pyspark.ml.classification import GBTClassifier
 
 from tallyfold.churn import model, queries, subscribers
 from tallyfold.churn.model import ChurnModel
+from tallyfold.churn.subscribers import LABEL
 from tallyfold.operators import boosting, classifiers
+from tallyfold.plans import churn_prediction
 from tallyfold.sources.tables import load_table
-from tests.support import make_table
+from tests.support import make_table, pairwise_auc
 
 TREES, DEPTH = 4, 3
 
@@ -48,6 +50,11 @@ def by_mllib(split):
     return ChurnModel.fit(split, trees=TREES, depth=DEPTH)
 
 
+@pytest.fixture(scope="module")
+def scores(split, by_mllib):
+    return model.churn_scores(split, by_mllib).toPandas().set_index("customer_id")
+
+
 @pytest.fixture
 def by_histograms(monkeypatch):
     """Treat any number of rows as many, checkpoint early, and fail if MLlib is asked for trees."""
@@ -66,3 +73,10 @@ def test_the_mean_gains_are_those_of_mllib(spark, telco, by_mllib):
         for ranked in (queries.top_features(spark, telco), by_mllib.top_features(spark))
     )
     assert found == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.usefixtures("by_histograms")
+def test_the_churn_job_reports_the_same_auc(spark, telco, scores, tmp_path):
+    metrics = dict(churn_prediction.run(spark, telco, str(tmp_path)).collect())
+    test = scores[scores["split_name"] == "test"]
+    assert metrics["ROC-AUC"] == f"{pairwise_auc(test[LABEL], test['churn_probability']):.3f}"
