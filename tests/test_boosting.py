@@ -14,7 +14,7 @@ from tallyfold.churn.subscribers import LABEL
 from tallyfold.operators import boosting, classifiers
 from tallyfold.plans import churn_prediction
 from tallyfold.sources.tables import load_table
-from tests.support import make_table, pairwise_auc
+from tests.support import assert_same_rows, make_table, pairwise_auc
 
 TREES, DEPTH = 4, 3
 
@@ -80,3 +80,12 @@ def test_the_churn_job_reports_the_same_auc(spark, telco, scores, tmp_path):
     metrics = dict(churn_prediction.run(spark, telco, str(tmp_path)).collect())
     test = scores[scores["split_name"] == "test"]
     assert metrics["ROC-AUC"] == f"{pairwise_auc(test[LABEL], test['churn_probability']):.3f}"
+
+
+def test_the_same_threshold_is_validated(spark, telco, request):
+    with pytest.MonkeyPatch.context() as patch:
+        shortened = partial(classifiers.fit_boosted_trees, trees=TREES, depth=DEPTH)
+        patch.setattr(classifiers, "fit_boosted_trees", shortened)
+        expected = queries.threshold_validation(spark, telco).collect()
+    request.getfixturevalue("by_histograms")
+    assert_same_rows(queries.threshold_validation(spark, telco).collect(), expected)
