@@ -14,7 +14,7 @@ from tallyfold.churn.subscribers import LABEL
 from tallyfold.operators import boosting, classifiers
 from tallyfold.plans import churn_prediction
 from tallyfold.sources.tables import load_table
-from tests.support import assert_same_rows, make_table, pairwise_auc
+from tests.support import assert_same_rows, assert_sweep_matches, make_table, pairwise_auc
 
 TREES, DEPTH = 4, 3
 
@@ -89,3 +89,10 @@ def test_the_same_threshold_is_validated(spark, telco, request):
         expected = queries.threshold_validation(spark, telco).collect()
     request.getfixturevalue("by_histograms")
     assert_same_rows(queries.threshold_validation(spark, telco).collect(), expected)
+
+
+@pytest.mark.usefixtures("by_histograms")
+def test_the_sweep_has_the_same_counts(spark, telco, scores):
+    test = scores[scores["split_name"] == "test"]
+    sweep = queries.threshold_sweep(spark, telco).toPandas()
+    assert_sweep_matches(sweep, test[LABEL], test["churn_probability"])
