@@ -13,6 +13,7 @@ from tallyfold.churn.model import ChurnModel
 from tallyfold.churn.subscribers import LABEL
 from tallyfold.operators import boosting, classifiers
 from tallyfold.plans import churn_prediction
+from tallyfold.sources.outputs import OutputFolder
 from tallyfold.sources.tables import load_table
 from tests.support import assert_same_rows, assert_sweep_matches, make_table, pairwise_auc
 
@@ -96,3 +97,13 @@ def test_the_sweep_has_the_same_counts(spark, telco, scores):
     test = scores[scores["split_name"] == "test"]
     sweep = queries.threshold_sweep(spark, telco).toPandas()
     assert_sweep_matches(sweep, test[LABEL], test["churn_probability"])
+
+
+@pytest.mark.usefixtures("by_histograms")
+def test_reloaded_trees_replace_an_earlier_model(spark, telco, by_mllib, scores, tmp_path):
+    by_mllib.save(OutputFolder(spark, str(tmp_path)))
+    targets = queries.retention_targets(spark, telco, str(tmp_path))
+    staying = scores["churn_probability"][scores[LABEL] == 0].to_dict()
+    found = dict(targets.select("customer_id", "churn_probability").collect())
+    assert found == pytest.approx(staying, abs=1e-6)
+    assert ChurnModel.load(OutputFolder(spark, str(tmp_path))).trees.is_boosted
