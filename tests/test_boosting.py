@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
@@ -107,3 +108,13 @@ def test_reloaded_trees_replace_an_earlier_model(spark, telco, by_mllib, scores,
     found = dict(targets.select("customer_id", "churn_probability").collect())
     assert found == pytest.approx(staying, abs=1e-6)
     assert ChurnModel.load(OutputFolder(spark, str(tmp_path))).trees.is_boosted
+
+
+@pytest.mark.usefixtures("by_histograms")
+def test_the_risk_tiers_have_the_same_outcomes(spark, telco, scores):
+    test = scores[scores["split_name"] == "test"]
+    edges = test["churn_probability"].quantile([0.2, 0.4, 0.6, 0.8])
+    tier = pd.Categorical(np.searchsorted(edges, test["churn_probability"]), range(5))
+    expected = test[LABEL].groupby(tier, observed=False).agg(["size", "sum"])
+    found = queries.risk_tiers(spark, telco).toPandas()[["customers", "churned"]]
+    assert found.to_numpy().tolist() == expected.to_numpy().tolist()
