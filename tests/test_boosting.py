@@ -118,3 +118,9 @@ def test_the_risk_tiers_have_the_same_outcomes(spark, telco, scores):
     expected = test[LABEL].groupby(tier, observed=False).agg(["size", "sum"])
     found = queries.risk_tiers(spark, telco).toPandas()[["customers", "churned"]]
     assert found.to_numpy().tolist() == expected.to_numpy().tolist()
+
+
+@pytest.mark.usefixtures("by_histograms")
+def test_every_score_is_that_of_mllib(spark, telco, scores):
+    found = queries.churn_scores(spark, telco).select("customer_id", "churn_probability")
+    assert dict(found.collect()) == pytest.approx(scores["churn_probability"].to_dict(), abs=1e-6)
