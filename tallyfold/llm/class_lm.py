@@ -25,6 +25,7 @@ from tallyfold.llm.batches import bounds_of, lists, records, run_sums, sliced_ud
 from tallyfold.llm.corpus import compact, settle, whole_text, with_fields
 from tallyfold.llm.sharded_exchange import cluster, pack, unpack
 from tallyfold.operators.joins import join_totals
+from tallyfold.operators.workers import freeze_imports
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
@@ -155,6 +156,7 @@ def _ending() -> Column:
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per chunk of texts: its distinct words, their counts, and each token's word number."""
+    freeze_imports()
     for texts in (batch["text"] for batch in batches):
         for rows in slices(texts, COUNTED_BYTES):
             tokens = tokenize(texts[rows]).flatten().dictionary_encode()

@@ -14,12 +14,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Accumulator, StorageLevel
+from pyspark import RDD, Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.batches import run_starts
 from tallyfold.llm.exchange import best_classes, exchange_clustering, log_likelihood
+from tallyfold.operators.workers import freeze_imports
 
 # A bigram's key is its row (twice the unit's place, plus the side) above the neighbour's number.
 UNIT_BITS = 38
@@ -44,11 +45,15 @@ def cluster(
     """
     spark = sequences.sparkSession
     pieces = sequences.rdd.flatMap(partial(_count_bigrams, shards)).partitionBy(shards)
-    table = pieces.mapPartitions(partial(_build_shards, shards), preservesPartitioning=True)
-    table.persist(StorageLevel.DISK_ONLY).checkpoint()
-    table.count()
-    table.unpersist()
-    pieces.cleanShuffleDependencies()
+    # Coming out of a shuffle, the table is serialized as the mail is. Otherwise their union would
+    # convert each partition in a Python call of its own, even an empty one, on every visit.
+    built = pieces.mapPartitions(partial(_build_shards, shards)).partitionBy(shards)
+    # A checkpoint forgets its shuffles. It is taken of a copy, so that they can still be freed.
+    table = spark.sparkContext.union([built])
+    table.checkpoint()
+    bigrams = table.coalesce(shards)
+    start = exchange_clustering(_start_bigrams(bigrams), classes, max_sweeps)
+    built.cleanShuffleDependencies()
 
     def visit(mail: RDD, work: Callable[..., Iterable]) -> RDD:
         # Both sides are partitioned alike, so the union pairs their partitions without a shuffle.
@@ -58,8 +63,6 @@ def cluster(
         by_shard = visit(mail, partial(_class_pairs, classes))
         return by_shard.fold(np.zeros((classes, classes)), np.add)
 
-    bigrams = table.coalesce(shards)
-    start = exchange_clustering(_start_bigrams(bigrams), classes, max_sweeps)
     mail = bigrams.flatMap(partial(_send_start, start)).partitionBy(shards)
     pairs, share = class_pairs(mail), 1.0
     for sweep in range(max_sweeps):
@@ -88,12 +91,17 @@ def pack(numbers: np.ndarray) -> bytes:
 def unpack(packed: bytes) -> np.ndarray:
     """The integers that ``pack`` was given."""
     planes = pa.decompress(packed[9:], int.from_bytes(packed[1:9]), "zstd")
-    digits = np.stack(np.frombuffer(planes, np.uint8).reshape(packed[0], -1), axis=1)
-    return digits.ravel().view(f"<u{packed[0]}").astype(np.int64)
+    *lower, highest = np.frombuffer(planes, np.uint8).reshape(packed[0], -1)
+    numbers = highest.astype(f"u{packed[0]}")
+    for digits in reversed(lower):
+        numbers <<= 8
+        numbers |= digits
+    return numbers.astype(np.int64)
 
 
 def _count_bigrams(shards: int, row: tuple[bytes]) -> Iterator[tuple[int, tuple[bytes, bytes]]]:
     """Count a sequence's bigrams, and address each to the shards of both its units."""
+    freeze_imports()
     units = unpack(row[0])
     places, homes = np.divmod(units, shards)
     sides = np.roll(units, -1), np.roll(units, 1)
@@ -105,6 +113,7 @@ def _count_bigrams(shards: int, row: tuple[bytes]) -> Iterator[tuple[int, tuple[
 
 
 def _build_shards(shards: int, pieces: Iterable[tuple]) -> Iterator[tuple[int, dict]]:
+    freeze_imports()
     for number, own in groupby(pieces, itemgetter(0)):
         held, waiting = [], 0
         for _, (steps, counts) in own:
@@ -135,8 +144,10 @@ def _shard(number: int, shards: int, keys: np.ndarray, counts: np.ndarray) -> di
     targets, sent = np.divmod(borders[run_starts(borders)], size)
     starts = np.flatnonzero(run_starts(targets))
     routes = np.split(sent.astype(np.min_scalar_type(size)), starts[1:])
+    is_loop = (homes == number) & (rows == 2 * places + PRECEDING)
     return {
         "units": np.arange(size) * shards + number,
+        "loops": pack(np.bincount(places[is_loop], counts[is_loop], size).astype(np.int64)),
         "neighbours": pack(neighbours % span * shards + neighbours // span),
         "routes": list(zip(targets[starts].tolist(), routes, strict=True)),
         "sides": [
@@ -177,6 +188,7 @@ def _send(number: int, shard: dict, own: np.ndarray) -> Iterator[tuple]:
 
 def _visit(work: Callable[..., Iterable], entries: Iterable[tuple]) -> Iterator:
     """Call ``work`` with each shard, the classes of its units and those of their neighbours."""
+    freeze_imports()
     for number, group in groupby(entries, itemgetter(0)):
         shard, *mail = map(itemgetter(1), group)
         own, *near = map(itemgetter(1), sorted(mail, key=itemgetter(0)))
@@ -187,7 +199,8 @@ def _class_pairs(
     classes: int, _: int, shard: dict, own: np.ndarray, near: np.ndarray
 ) -> Iterator[np.ndarray]:
     lengths, slots, counts = map(unpack, shard["sides"][FOLLOWING])
-    cells = np.repeat(own.astype(np.int64) * classes, lengths) + near[slots]
+    cells = np.repeat(own.astype(np.int64) * classes, lengths)
+    cells += near.take(slots)
     yield np.bincount(cells, counts, classes**2).reshape(classes, -1)
 
 
@@ -202,16 +215,13 @@ def _sweep(
     near: np.ndarray,
 ) -> Iterator[tuple]:
     """Move a random ``share`` of a shard's units, each to the class that is best for it alone."""
-    classes, neighbours = len(pairs), unpack(shard["neighbours"])
-    contexts = []
-    for side, packed in enumerate(shard["sides"]):
+    classes, contexts = len(pairs), []
+    for packed in shard["sides"]:
         lengths, slots, counts = map(unpack, packed)
-        places = np.repeat(np.arange(len(own)), lengths)
-        sums = np.bincount(places * classes + near[slots], counts, len(own) * classes)
-        contexts.append(sums.reshape(-1, classes))
-        if side == PRECEDING:
-            is_loop = np.repeat(shard["units"], lengths) == neighbours[slots]
-            contexts.append(np.bincount(places[is_loop], counts[is_loop], len(own)))
+        cells = np.repeat(np.arange(len(own)) * classes, lengths)
+        cells += near.take(slots)
+        contexts.append(np.bincount(cells, counts, len(own) * classes).reshape(-1, classes))
+    contexts.append(unpack(shard["loops"]))
     is_drawn = np.random.default_rng([sweep, number]).random(len(own)) < share
     drawn = np.flatnonzero(is_drawn & (shard["units"] > 0))
     moved = own.astype(np.min_scalar_type(classes))

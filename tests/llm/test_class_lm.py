@@ -11,6 +11,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from tallyfold.llm import class_lm, corpus, queries, sharded_exchange
 from tallyfold.llm.class_lm import END
@@ -134,6 +135,24 @@ def test_no_word_of_any_shard_has_a_better_class(spark, monkeypatch):
     assert_same_rows(class_lm.score(docs, model).collect(), expected)
 
 
+def test_empty_partitions_cost_the_sweeps_no_python_calls(spark, monkeypatch):
+    rng = Random(4)
+    docs = documents(spark, enumerate(prose(rng, 40, "lu") for _ in range(30)))
+    expected = class_lm.fit(docs, classes=CLASSES, max_sweeps=2).vocabulary.collect()
+    partition_by, union, are_alike = RDD.partitionBy, RDD.union, []
+
+    def watched_union(first, second):
+        # Sides that are serialized differently are converted in Python, partition by partition.
+        are_alike.append(first._jrdd_deserializer == second._jrdd_deserializer)
+        return union(first, second)
+
+    monkeypatch.setattr(RDD, "partitionBy", lambda rdd, count: partition_by(rdd, count + 6))
+    monkeypatch.setattr(RDD, "union", watched_union)
+    found = class_lm.fit(docs, classes=CLASSES, max_sweeps=2).vocabulary.collect()
+    assert_same_rows(found, expected)
+    assert set(are_alike) == {True}
+
+
 @pytest.mark.parametrize("shipped_words", [0, 60, 10_000])
 def test_odd_rows_are_scored_by_the_definition_whatever_is_shipped(spark, shipped_words):
     rng = Random(5)
