@@ -11,7 +11,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, cloudpickle
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,16 +42,15 @@ class BinnedRows:
             if lowest != highest:
                 raise ValueError("all training rows of a label need the same weight")
             weights[int(label)] = lowest
-        plain = rows.withColumn("features", vector_to_array("features"))
         found = (
-            plain.mapInArrow(_summaries, "feature long, value double, weight double")
+            rows.mapInArrow(_summaries, "feature long, value double, weight double")
             .groupBy("feature")
             .applyInArrow(lambda own: _cuts(own, max_bins), "feature long, cuts array<double>")
         )
         cuts = [np.array(own, float) for _, own in sorted(found.collect())]
         cores = rows.sparkSession.sparkContext.defaultParallelism
         batches = (
-            plain.withColumn("id", F.xxhash64(F.monotonically_increasing_id()))
+            rows.withColumn("id", F.xxhash64(F.monotonically_increasing_id()))
             .mapInArrow(partial(_binned, cuts), "ids binary, bins binary, labels binary")
             .repartition(cores * math.ceil(size / (cores * block_rows)))
         )

@@ -56,7 +56,7 @@ BoostedTrees = GBTClassificationModel | Ensemble
 class TrainingSet:
     """``features``, ``label`` and ``weight`` of ``size`` training rows, stored for many passes."""
 
-    rows: DataFrame
+    stored: DataFrame
     size: int
 
     @classmethod
@@ -75,13 +75,18 @@ class TrainingSet:
             spread_evenly(named, size, "draw")
             .sortWithinPartitions("draw", "features")
             .select(
-                array_to_vector("features").alias("features"),
+                F.col("features").cast("array<double>"),
                 F.col(label).cast("double").alias("label", metadata=TWO_CLASSES),
                 "weight",
             )
         )
         return cls(materialize(rows), size)
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with their features as vectors, which only MLlib needs."""
+        return self.stored.withColumn("features", array_to_vector("features"))
+
 
 def fit_logistic(training: TrainingSet, max_iterations: int = 1000) -> LogisticRegressionModel:
     """Minimise the weighted sum of log losses plus half the squared coefficients.
@@ -108,7 +113,7 @@ def fit_logistic(training: TrainingSet, max_iterations: int = 1000) -> LogisticR
 def fit_forest(training: TrainingSet, trees: int = 100, seed: int = SEED) -> Forest:
     """Grow a random forest of deep trees, each on a bootstrap of all training rows."""
     if training.size > MLLIB_FOREST_ROWS:
-        return grow_forest(training.rows, training.size, trees, MAX_TREE_DEPTH, seed)
+        return grow_forest(training.stored, training.size, trees, MAX_TREE_DEPTH, seed)
     return RandomForestClassifier(
         weightCol="weight",
         numTrees=trees,
@@ -132,7 +137,7 @@ def fit_boosted_trees(
     Every tree learns from all training rows. Progress is checkpointed in the shared folder.
     """
     if training.size > MLLIB_BOOSTING_ROWS:
-        return boost(training.rows, training.size, trees, depth, rate, max_bins)
+        return boost(training.stored, training.size, trees, depth, rate, max_bins)
     return GBTClassifier(
         weightCol="weight",
         maxIter=trees,

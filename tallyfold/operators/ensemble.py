@@ -29,6 +29,9 @@ NODE = np.dtype([("id", "<i8"), ("gain", "<f8"), *STORED.descr])
 # Means that lie closer than this differ by rounding alone.
 SAME_MEAN = 1e-12
 SCORED_ROWS = 100_000
+
+# A node that more rows reach is tested on its own, and the others together.
+POOLED_ROWS = 500
 SAVED_SCHEMA = "position int, content binary"
 
 
@@ -90,15 +93,15 @@ def shares(amounts: np.ndarray) -> np.ndarray:
 
 
 def _gathered(batches: Iterator[pa.Array], cuts: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-    """The bins of enough rows at a time to be worth unpacking the trees, with a line per row."""
+    """The bins of enough rows at a time to be worth unpacking the trees, a line per feature."""
     held = []
     for features in batches:
         held.append(to_bins(features, cuts))
         if sum(own.shape[1] for own in held) >= SCORED_ROWS:
-            yield np.hstack(held).T.copy()
+            yield np.hstack(held)
             held = []
     if held:
-        yield np.hstack(held).T.copy()
+        yield np.hstack(held)
 
 
 def _leaf_values(tree: bytes, bins: np.ndarray) -> np.ndarray:
@@ -108,15 +111,23 @@ def _leaf_values(tree: bytes, bins: np.ndarray) -> np.ndarray:
     values, features, lasts = (
         np.frombuffer(content, kind, size, size * offset) for kind, offset in STORED.fields.values()
     )
-    # A leaf leads to itself, so that all rows can take the same number of steps.
-    is_leaf = features == LEAF
-    splits = np.cumsum(~is_leaf)
-    lefts = np.where(is_leaf, np.arange(size), 2 * splits - 1)
-    lasts = np.where(is_leaf, np.iinfo(lasts.dtype).max, lasts)
-    starts, places = np.arange(len(bins)) * bins.shape[1], np.zeros(len(bins), np.intp)
-    level_end = 0
-    while level_end < size - 1:
-        goes_right = bins.take(starts + features.take(places)) > lasts.take(places)
-        places = lefts.take(places) + goes_right
-        level_end = 2 * splits[level_end]
-    return values.take(places)
+    lefts, count = 2 * np.cumsum(features != LEAF) - 1, bins.shape[1]
+    found, waiting, pooled = np.empty(count), [(0, np.arange(count))], {}
+    while waiting:
+        place, rows = waiting.pop()
+        if features[place] == LEAF:
+            found[rows] = values[place]
+        elif len(rows) <= POOLED_ROWS:
+            pooled[place] = rows
+        else:
+            left, right = lefts[place], bins[features[place]].take(rows) > int(lasts[place])
+            waiting += [(left, rows.compress(~right)), (left + 1, rows.compress(right))]
+    rows = np.concatenate([np.zeros(0, np.intp), *pooled.values()])
+    places = np.repeat(list(pooled), list(map(len, pooled.values())))
+    starts = features * np.intp(count)
+    while len(rows):
+        places = lefts.take(places) + (bins.take(starts.take(places) + rows) > lasts.take(places))
+        found[rows] = values.take(places)
+        kept = np.flatnonzero(features.take(places) != LEAF)
+        rows, places = rows.take(kept), places.take(kept)
+    return found

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel, cloudpickle
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from tallyfold.operators.binning import BinnedRows, Block
 from tallyfold.operators.ensemble import LEAF, NODE, ROOT, Ensemble, pack, shares, split_gains
+from tallyfold.operators.workers import freeze_imports
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,8 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BINS, BIN_SHIFTS = 32, (0, 5, 10)
 BLOCK_ROWS, BRANCH_ROWS = 500_000, 100_000
 
-# Down to this share of a block, a node's rows are quicker to split as a mask than as positions.
-MASKED_SHARE = 1 / 32
+# Within a branch, a node of more rows is split on its own, and the smaller ones together.
+POOLED_ROWS = 4_000
 
 # The branches of this many trees are shuffled together, and their files freed before the next.
 SHUFFLED_TREES = 10
@@ -36,6 +37,9 @@ SHUFFLED_TREES = 10
 # How often a bootstrap draws a row, as the Poisson distribution in shares of 2 ** 16.
 DRAW_SHARES = (24109, 24109, 12055, 4018, 1005, 201, 33, 5, 1)
 
+# Given a feature and a bin, one bit for each row of a block: whether it lies above that bin.
+Sides = Callable[[int, int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Sapling:
@@ -79,8 +83,10 @@ def _split_level(blocks: RDD, saplings: list[Sapling], large: Mapping[int, list[
     """Split the ``large`` nodes of all trees in one pass."""
 
     def count(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+        freeze_imports()
+        sides = _sides(block)
         for tree, nodes in large.items():
-            yield tree, _count_block(saplings[tree], nodes, block)
+            yield tree, _count_block(saplings[tree], nodes, block, sides)
 
     def choose(entry: tuple[int, np.ndarray]) -> tuple:
         tree, counts = entry
@@ -91,7 +97,7 @@ def _split_level(blocks: RDD, saplings: list[Sapling], large: Mapping[int, list[
     for tree, finished, children, sizes in chosen.collect():
         for node in large[tree]:
             del saplings[tree].open[node]
-        saplings[tree].nodes.append(finished)
+        saplings[tree].nodes[:] = [np.concatenate([*saplings[tree].nodes, finished])]
         saplings[tree].open.update(zip(children.tolist(), sizes.tolist(), strict=True))
     chosen.cleanShuffleDependencies()
 
@@ -124,8 +130,10 @@ def _finish(blocks: RDD, saplings: list[Sapling]) -> list[tuple[bytes, np.ndarra
 
 def _draws(sapling: Sapling, ids: np.ndarray) -> np.ndarray:
     """How often each row is in the tree's bootstrap."""
-    times = np.repeat(np.arange(len(DRAW_SHARES), dtype=np.uint8), DRAW_SHARES)
-    return times.take((ids * (sapling.seed | 1) >> 48).view(np.int64))
+    times = b"".join(bytes([count]) * share for count, share in enumerate(DRAW_SHARES))
+    hashes = ids * (sapling.seed | 1)
+    hashes >>= 48
+    return np.frombuffer(times, np.uint8).take(hashes.view(np.int64))
 
 
 def _drawn_features(sapling: Sapling, nodes: np.ndarray) -> np.ndarray:
@@ -137,40 +145,53 @@ def _drawn_features(sapling: Sapling, nodes: np.ndarray) -> np.ndarray:
     return mixed.argsort(axis=1)[:, : math.ceil(math.sqrt(sapling.width))]
 
 
-def _reach(sapling: Sapling, nodes: Iterable[int], block: Block) -> Iterator[tuple]:
+def _sides(block: Block) -> Sides:
+    """Test each split once for all trees, so that the way to a node costs a bit per row."""
+    return cache(lambda feature, last: np.packbits(block[1][feature] > last))
+
+
+def _reach(sapling: Sapling, nodes: Iterable[int], block: Block, sides: Sides) -> Iterator[tuple]:
     """Each of some open nodes, the block's drawn rows in it, and how often they were drawn."""
-    ids, bins, _ = block
-    finished = np.concatenate(sapling.nodes)[["id", "feature", "bin"]].tolist()
+    finished = np.concatenate(sapling.nodes, dtype=NODE)[["id", "feature", "bin"]].tolist()
     splits = {node: (feature, last) for node, feature, last in finished}
     on_the_way = {node >> steps for node in nodes for steps in range(node.bit_length())}
-    draws = _draws(sapling, ids)
-    waiting = [(ROOT, draws > 0)] if on_the_way else []
+    draws = _draws(sapling, block[0])
+    waiting = [(ROOT, np.packbits(draws > 0))] if on_the_way else []
     while waiting:
-        node, rows = waiting.pop()
-        is_mask = rows.dtype == bool
-        if is_mask and (node in sapling.open or np.count_nonzero(rows) < MASKED_SHARE * len(ids)):
-            rows, is_mask = np.flatnonzero(rows), False
+        node, bits = waiting.pop()
         if node in sapling.open:
+            rows = np.flatnonzero(np.unpackbits(bits).view(bool))
             yield node, rows, draws.take(rows)
             continue
-        feature, last = splits[node]
-        goes_right = (bins[feature] if is_mask else bins[feature].take(rows)) > last
-        for child, is_own in ((2 * node, ~goes_right), (2 * node + 1, goes_right)):
-            if child in on_the_way:
-                waiting.append((child, rows & is_own if is_mask else rows.compress(is_own)))
+        right = bits & sides(*splits[node])
+        children = (2 * node, bits ^ right), (2 * node + 1, right)
+        waiting += [(child, own) for child, own in children if child in on_the_way]
 
 
-def _count_block(sapling: Sapling, nodes: list[int], block: Block) -> np.ndarray:
+def _count_block(sapling: Sapling, nodes: list[int], block: Block, sides: Sides) -> np.ndarray:
     """A block's draws by node, drawn feature, label and bin."""
     _, bins, labels = block
     features = dict(zip(nodes, _drawn_features(sapling, np.array(nodes)), strict=True))
-    counts = {}
-    for node, rows, draws in _reach(sapling, nodes, block):
-        cells, times = labels.take(rows) * BINS, draws.astype(float)
-        counts[node] = [
-            np.bincount(cells + bins[own].take(rows), times, 2 * BINS) for own in features[node]
-        ]
-    return np.array([counts[node] for node in nodes], float).reshape(len(nodes), -1, 2, BINS)
+    counts = {
+        node: _count_node(bins, features[node], rows, labels.take(rows), draws)
+        for node, rows, draws in _reach(sapling, nodes, block, sides)
+    }
+    return np.array([counts[node] for node in nodes])
+
+
+def _count_node(
+    bins: np.ndarray, features: np.ndarray, rows: np.ndarray, labels: np.ndarray, draws: np.ndarray
+) -> np.ndarray:
+    """The ``draws`` of some rows by feature, label and bin. Two features are counted at a time."""
+    counts, times = np.empty((len(features), 2, BINS)), draws.astype(float)
+    for first in range(0, len(features), 2):
+        second = min(first + 1, len(features) - 1)
+        cells = (labels * BINS + bins[features[first]].take(rows)).astype(np.uint16)
+        cells *= BINS
+        cells += bins[features[second]].take(rows)
+        joint = np.bincount(cells, times, 2 * BINS**2).reshape(2, BINS, BINS)
+        counts[first], counts[second] = joint.sum(axis=2), joint.sum(axis=1)
+    return counts
 
 
 def _split(
@@ -209,35 +230,59 @@ def _branch_rows(saplings: list[Sapling], block: Block) -> Iterator[tuple]:
     _, bins, labels = block
     thirds = np.resize(bins, (3, math.ceil(len(bins) / 3), len(labels)))
     shifted = (own.astype(np.uint16) << by for own, by in zip(thirds, BIN_SHIFTS, strict=True))
-    words = sum(shifted).T.copy()
+    words, sides = sum(shifted).T.copy(), _sides(block)
     for tree, sapling in enumerate(saplings):
-        for node, rows, draws in _reach(sapling, sapling.open, block):
+        for node, rows, draws in _reach(sapling, sapling.open, block, sides):
             yield (tree, node), (words.take(rows, axis=0), 2 * draws + labels.take(rows))
 
 
 def _grow_branch(sapling: Sapling, top: int, pieces: Iterable[tuple]) -> np.ndarray:
     """All nodes from ``top`` down, given all its rows."""
     words, marks = map(np.concatenate, zip(*pieces, strict=True))
-    bins = np.hstack([(words >> by).astype(np.uint8) & BINS - 1 for by in BIN_SHIFTS])
-    times, label_cells = (marks >> 1).astype(float), (marks & 1) * BINS
-    starts, places = np.arange(len(bins)) * bins.shape[1], np.zeros(len(bins), np.intp)
-    nodes, grown = np.array([top]), []
+    words = words.T.copy()
+    bins = np.vstack([(words >> by).astype(np.uint8) & BINS - 1 for by in BIN_SHIFTS])
+    waiting, pooled, grown = [(top, np.arange(len(marks)))], {}, []
+    while waiting:
+        node, rows = waiting.pop()
+        if len(rows) <= POOLED_ROWS:
+            pooled[node] = rows
+            continue
+        nodes, own = np.array([node]), marks.take(rows)
+        features = _drawn_features(sapling, nodes)
+        counts = _count_node(bins, features[0], rows, own & 1, own >> 1)
+        finished, children, _ = _split(sapling, nodes, features, counts[None])
+        grown.append(finished)
+        right = bins[finished["feature"][0]].take(rows) > int(finished["bin"][0])
+        for child in children.tolist():
+            waiting.append((child, rows.compress(right if child % 2 else ~right)))
+    if pooled:
+        grown += _grow_pooled(sapling, pooled, bins, marks)
+    return np.concatenate(grown, dtype=NODE)
+
+
+def _grow_pooled(
+    sapling: Sapling, pooled: Mapping[int, np.ndarray], bins: np.ndarray, marks: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Finish many small nodes, given the rows of each, and all below them a level at a time."""
+    nodes = np.array(sorted(pooled))
+    rows = np.concatenate([pooled[node] for node in nodes])
+    places = np.repeat(np.arange(len(nodes)), [len(pooled[node]) for node in nodes])
+    times, label_cells = (marks.take(rows) >> 1).astype(float), (marks.take(rows) & 1) * BINS
     while len(nodes):
         features, cells = _drawn_features(sapling, nodes), places * (2 * BINS) + label_cells
         counts = [
-            np.bincount(cells + bins.take(starts + own.take(places)), times, len(nodes) * 2 * BINS)
-            for own in features.T
+            np.bincount(cells + bins.take(rows + own.take(places)), times, len(nodes) * 2 * BINS)
+            for own in features.T * len(marks)
         ]
         by_node = np.reshape(counts, (-1, len(nodes), 2, BINS)).swapaxes(0, 1)
         finished, children, _ = _split(sapling, nodes, features, by_node)
-        grown.append(finished)
-        tested = bins.take(starts + finished["feature"].take(places))
+        yield finished
+        tested = bins.take(rows + (finished["feature"] * np.intp(len(marks))).take(places))
         sides = 2 * places + (tested > finished["bin"].take(places))
         next_places = np.full(2 * len(nodes), -1)
         next_places[2 * nodes.searchsorted(children // 2) + children % 2] = range(len(children))
         nodes, places = children, next_places.take(sides)
         kept = np.flatnonzero(places >= 0)
         if len(kept) < len(places):
-            held = places, starts, times, label_cells
-            places, starts, times, label_cells = (own.take(kept) for own in held)
-    return np.concatenate(grown)
+            held = places, rows, times, label_cells
+            places, rows, times, label_cells = (own.take(kept) for own in held)

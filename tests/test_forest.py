@@ -12,7 +12,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from tallyfold.cards import models, queries
 from tallyfold.cards.models import ModelInput
 from tallyfold.cards.quality import LABEL
-from tallyfold.operators import classifiers, forest
+from tallyfold.operators import classifiers, ensemble, forest
 from tallyfold.operators.ensemble import LEAF, NODE, ROOT
 from tallyfold.plans import fraud_detection
 from tallyfold.sources.schemas import CARD_COMPONENTS
@@ -88,6 +88,52 @@ def test_each_split_lowers_the_gini_impurity_most():
     assert not reached
 
 
+def noisy_block(size):
+    """Made-up rows of seven features whose labels are random, so that trees grow deep."""
+    random = np.random.default_rng(2)
+    bins = random.integers(forest.BINS, size=(7, size), dtype=np.uint8)
+    ids = random.integers(2**64, size=size, dtype=np.uint64)
+    return ids, bins, (random.random(size) < 0.2).astype(np.uint8)
+
+
+def whole_tree(block):
+    sapling = forest.Sapling(np.uint64(7), 7, 30, np.ones(2), [np.zeros(0, NODE)], {ROOT: 1})
+    ((_, piece),) = forest._branch_rows([sapling], block)
+    return np.sort(forest._grow_branch(sapling, ROOT, [piece]), order="id")
+
+
+def test_a_split_that_trees_share_is_tested_once():
+    ids, bins, _ = block = noisy_block(1_003)
+    sides, top = forest._sides(block), np.array([(1, 0, 0, 2, 9), (3, 0, 0, 4, 20)], NODE)
+    for seed in np.random.SeedSequence(1).generate_state(5, np.uint64):
+        sapling = forest.Sapling(seed, 7, 30, np.ones(2), [top], {6: 1})
+        ((_, rows, _),) = forest._reach(sapling, [6], block, sides)
+        is_reached = (bins[2] > 9) & (bins[4] <= 20) & (forest._draws(sapling, ids) > 0)
+        assert rows.tolist() == np.flatnonzero(is_reached).tolist()
+    assert sides.cache_info().misses == 2
+
+
+@pytest.mark.parametrize("pooled_rows", [0, 50])
+def test_a_branch_is_the_same_whichever_nodes_are_pooled(monkeypatch, pooled_rows):
+    expected = whole_tree(noisy_block(1_003))
+    monkeypatch.setattr(forest, "POOLED_ROWS", pooled_rows)
+    assert whole_tree(noisy_block(1_003)).tolist() == expected.tolist()
+
+
+@pytest.mark.parametrize("pooled_rows", [0, 50, 2_000])
+def test_every_row_gets_the_value_of_its_leaf(monkeypatch, pooled_rows):
+    monkeypatch.setattr(ensemble, "POOLED_ROWS", pooled_rows)
+    _, bins, _ = block = noisy_block(1_003)
+    tree = whole_tree(block)
+    nodes, expected = {node["id"]: node for node in tree}, []
+    for row in bins.T:
+        node = nodes[ROOT]
+        while node["feature"] != LEAF:
+            node = nodes[2 * node["id"] + (row[node["feature"]] > node["bin"])]
+        expected.append(node["value"])
+    assert ensemble._leaf_values(ensemble.pack(tree), bins).tolist() == expected
+
+
 @pytest.mark.usefixtures("branched")
 def test_the_trees_are_the_same_wherever_their_nodes_are_split(spark, payments, monkeypatch):
     data = ModelInput.of(models.split_payments(queries.distinct_payments(spark, payments)))
