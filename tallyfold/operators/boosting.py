@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tallyfold.operators.binning import BinnedRows, Block
 from tallyfold.operators.ensemble import LEAF, NODE, ROOT, Ensemble, pack, shares, split_gains
+from tallyfold.operators.workers import freeze_imports
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -126,6 +127,7 @@ def _tally(slices: RDD, fields: Fields, pending: list[np.ndarray], paths: list[P
 def _histograms(
     fields: Fields, pending: list[np.ndarray], paths: list[Path], slices: Iterable[Slice]
 ) -> Iterator[np.ndarray]:
+    freeze_imports()
     cells = 1 << max(shift + bits for _, shift, bits in fields)
     bundled = np.zeros((max(fields)[0] + 1, len(paths), 2, 2, cells))
     for label, codes, margins in map(partial(_advance, fields, pending), slices):
@@ -135,9 +137,9 @@ def _histograms(
             for feature, last, side in path:
                 is_own &= _goes_right(fields, codes, feature, last) == side
             rows = np.flatnonzero(is_own)
-            own_gradients = gradients.take(rows)
+            own_gradients = gradients.take(rows) if path else gradients
             for line, (counts, sums) in zip(codes, bundled[:, place, label], strict=True):
-                own = line.take(rows).astype(np.intp)
+                own = (line.take(rows) if path else line).astype(np.intp)
                 counts += np.bincount(own, minlength=cells)
                 sums += np.bincount(own, own_gradients, cells)
     by_code = np.moveaxis(bundled, -1, 1).copy()

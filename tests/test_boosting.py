@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from functools import partial
 
 import numpy as np
@@ -124,3 +125,15 @@ def test_the_risk_tiers_have_the_same_outcomes(spark, telco, scores):
 def test_every_score_is_that_of_mllib(spark, telco, scores):
     found = queries.churn_scores(spark, telco).select("customer_id", "churn_probability")
     assert dict(found.collect()) == pytest.approx(scores["churn_probability"].to_dict(), abs=1e-6)
+
+
+def test_only_the_first_pass_freezes_what_a_worker_holds(request):
+    request.addfinalizer(gc.unfreeze)
+    gc.unfreeze()
+    rows, held = (1, np.array([[0, 1, 1]], np.uint16), np.zeros(3)), []
+    for _ in range(2):
+        held.append([])
+        (counted,) = boosting._histograms([(0, 0, 1)], [], [(), ((0, 0, True),)], [rows])
+        assert counted[:, 1, 0].tolist() == [[1, 2], [0, 2]]
+    collectable = set(map(id, gc.get_objects()))
+    assert [id(own) in collectable for own in held] == [False, True]
