@@ -4,6 +4,9 @@ Large nodes are split a level at a time, from counts that are summed over all bl
 smaller node are shuffled to one task, which grows the whole branch below it. So the number of
 passes is bounded by the depth, however many nodes there are. Every tree learns from a bootstrap of
 all rows. Random choices are hashes of the row or node, so where a node is split changes nothing.
+
+With a rare label, most splits set few rows apart. So only the smaller child is counted, in all
+features, and the larger one keeps what is left of its parent's counts.
 """
 
 from __future__ import annotations
@@ -26,7 +29,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A bin takes five bits, so three of them travel in two bytes.
 BINS, BIN_SHIFTS = 32, (0, 5, 10)
-BLOCK_ROWS, BRANCH_ROWS = 500_000, 100_000
+BLOCK_ROWS, BRANCH_ROWS = 500_000, 500_000
+
+# From this many rows on, the three bins of a word are counted together.
+JOINT_ROWS = 8_000
 
 # Within a branch, a node of more rows is split on its own, and the smaller ones together.
 POOLED_ROWS = 4_000
@@ -39,6 +45,8 @@ DRAW_SHARES = (24109, 24109, 12055, 4018, 1005, 201, 33, 5, 1)
 
 # Given a feature and a bin, one bit for each row of a block: whether it lies above that bin.
 Sides = Callable[[int, int], np.ndarray]
+# Some drawn rows: their words, and their marks, which are twice the draws plus the label.
+Piece = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -56,56 +64,87 @@ class Sapling:
 def grow_forest(rows: DataFrame, size: int, trees: int, depth: int, seed: int) -> Ensemble:
     """Split by Gini impurity, each node among as many features as the root of their number."""
     binned = BinnedRows.of(rows, size, BINS, BLOCK_ROWS)
-    blocks = binned.blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    blocks = binned.blocks.map(lambda block: (block, _words(block[1])))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     saplings = [
         Sapling(own, len(binned.cuts), depth, binned.weights, [np.zeros(0, NODE)], {ROOT: size})
         for own in np.random.SeedSequence(seed % 2**64).generate_state(trees, np.uint64)
     ]
-    while large := _large_nodes(saplings):
-        _split_level(blocks, saplings, large)
+    if size > BRANCH_ROWS:
+        _grow_tops(blocks, saplings)
     grown = []
     for first in range(0, trees, SHUFFLED_TREES):
-        grown += _finish(blocks, saplings[first : first + SHUFFLED_TREES])
+        grown += _finish(blocks.keys(), saplings[first : first + SHUFFLED_TREES])
     blocks.unpersist()
     packed, gains = zip(*grown, strict=True)
     return Ensemble(list(packed), binned.cuts, shares(sum(gains)).tolist(), is_boosted=False)
 
 
-def _large_nodes(saplings: list[Sapling]) -> dict[int, list[int]]:
-    return {
-        tree: nodes
-        for tree, sapling in enumerate(saplings)
-        if (nodes := [node for node, size in sapling.open.items() if size > BRANCH_ROWS])
-    }
+def _grow_tops(blocks: RDD, saplings: list[Sapling]) -> None:
+    """Split the large nodes of all trees, with one pass for each level."""
+    wanted, parents = {tree: [ROOT] for tree in range(len(saplings))}, {}
+    while wanted:
+        counted, wanted = _count_level(blocks, saplings, wanted), {}
+        for tree, counts in counted.items():
+            if above := parents.get(tree):
+                counts |= {node ^ 1: above[node // 2] - own for node, own in counts.items()}
+            sapling = saplings[tree]
+            parents[tree] = {node: own for node, own in counts.items() if _is_large(sapling, node)}
+            if smaller := _split_large(sapling, parents[tree]):
+                wanted[tree] = smaller
+
+
+def _is_large(sapling: Sapling, node: int) -> bool:
+    return sapling.open.get(node, 0) > BRANCH_ROWS
 
 
-def _split_level(blocks: RDD, saplings: list[Sapling], large: Mapping[int, list[int]]) -> None:
-    """Split the ``large`` nodes of all trees in one pass."""
+def _count_level(
+    blocks: RDD, saplings: list[Sapling], wanted: Mapping[int, list[int]]
+) -> dict[int, dict[int, np.ndarray]]:
+    """The draws by feature, label and bin in each tree's ``wanted`` nodes."""
 
-    def count(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    def count(entry: tuple[Block, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         freeze_imports()
+        block, words = entry
         sides = _sides(block)
-        for tree, nodes in large.items():
-            yield tree, _count_block(saplings[tree], nodes, block, sides)
+        for tree, nodes in wanted.items():
+            pieces = _pieces(saplings[tree], nodes, block, words, sides)
+            counts = {node: _count_rows(*piece) for node, piece in pieces}
+            yield tree, np.array([counts[node] for node in nodes])
+
+    summed = blocks.flatMap(count).reduceByKey(np.add, blocks.context.defaultParallelism)
+    found = {tree: dict(zip(wanted[tree], own, strict=True)) for tree, own in summed.collect()}
+    summed.cleanShuffleDependencies()
+    return found
+
+
+def _split_large(sapling: Sapling, counts: Mapping[int, np.ndarray]) -> list[int]:
+    """Split the counted nodes. Returns the smaller child of each that has a large one."""
+    nodes = np.array(list(counts))
+    features = _drawn_features(sapling, nodes)
+    drawn = np.array([own[at] for own, at in zip(counts.values(), features, strict=True)])
+    finished, children, sizes = _split(sapling, nodes, features, drawn)
+    for node in counts:
+        del sapling.open[node]
+    sapling.nodes[:] = [np.concatenate([*sapling.nodes, finished])]
+    sapling.open.update(zip(children.tolist(), sizes.tolist(), strict=True))
+    return [
+        2 * node + _smaller_side(counts[node], feature, last)
+        for node, feature, last in finished[["id", "feature", "bin"]].tolist()
+        if _is_large(sapling, 2 * node) or _is_large(sapling, 2 * node + 1)
+    ]
 
-    def choose(entry: tuple[int, np.ndarray]) -> tuple:
-        tree, counts = entry
-        sapling, nodes = saplings[tree], np.array(large[tree])
-        return tree, *_split(sapling, nodes, _drawn_features(sapling, nodes), counts)
 
-    chosen = blocks.flatMap(count).reduceByKey(np.add).map(choose)
-    for tree, finished, children, sizes in chosen.collect():
-        for node in large[tree]:
-            del saplings[tree].open[node]
-        saplings[tree].nodes[:] = [np.concatenate([*saplings[tree].nodes, finished])]
-        saplings[tree].open.update(zip(children.tolist(), sizes.tolist(), strict=True))
-    chosen.cleanShuffleDependencies()
+def _smaller_side(counts: np.ndarray, feature: int, last: int) -> bool:
+    """Whether fewer draws lie above the bin ``last`` than up to it."""
+    return bool(counts[feature, :, last + 1 :].sum() < counts[feature, :, : last + 1].sum())
 
 
 def _finish(blocks: RDD, saplings: list[Sapling]) -> list[tuple[bytes, np.ndarray]]:
     """Grow all open branches. Returns each packed tree with its features' shares of the gain."""
 
     def grow(entry: tuple[tuple[int, int], Iterable[tuple]]) -> tuple[int, np.ndarray]:
+        freeze_imports()
         (tree, node), pieces = entry
         return tree, _grow_branch(saplings[tree], node, pieces)
 
@@ -151,49 +190,68 @@ def _sides(block: Block) -> Sides:
 
 
 def _reach(sapling: Sapling, nodes: Iterable[int], block: Block, sides: Sides) -> Iterator[tuple]:
-    """Each of some open nodes, the block's drawn rows in it, and how often they were drawn."""
+    """Each of some unsplit nodes, the block's drawn rows in it, and how often they were drawn."""
     finished = np.concatenate(sapling.nodes, dtype=NODE)[["id", "feature", "bin"]].tolist()
-    splits = {node: (feature, last) for node, feature, last in finished}
+    splits = {node: (feature, last) for node, feature, last in finished if feature != LEAF}
     on_the_way = {node >> steps for node in nodes for steps in range(node.bit_length())}
-    draws = _draws(sapling, block[0])
-    waiting = [(ROOT, np.packbits(draws > 0))] if on_the_way else []
+    ids = block[0]
+    waiting = [(ROOT, np.full(math.ceil(len(ids) / 8), 255, np.uint8))] if on_the_way else []
     while waiting:
         node, bits = waiting.pop()
-        if node in sapling.open:
-            rows = np.flatnonzero(np.unpackbits(bits).view(bool))
-            yield node, rows, draws.take(rows)
+        if node not in splits:
+            rows = np.flatnonzero(np.unpackbits(bits, count=len(ids)).view(bool))
+            draws = _draws(sapling, ids.take(rows))
+            drawn = np.flatnonzero(draws > 0)
+            yield node, rows.take(drawn), draws.take(drawn)
             continue
         right = bits & sides(*splits[node])
         children = (2 * node, bits ^ right), (2 * node + 1, right)
         waiting += [(child, own) for child, own in children if child in on_the_way]
 
 
-def _count_block(sapling: Sapling, nodes: list[int], block: Block, sides: Sides) -> np.ndarray:
-    """A block's draws by node, drawn feature, label and bin."""
-    _, bins, labels = block
-    features = dict(zip(nodes, _drawn_features(sapling, np.array(nodes)), strict=True))
-    counts = {
-        node: _count_node(bins, features[node], rows, labels.take(rows), draws)
-        for node, rows, draws in _reach(sapling, nodes, block, sides)
-    }
-    return np.array([counts[node] for node in nodes])
-
-
-def _count_node(
-    bins: np.ndarray, features: np.ndarray, rows: np.ndarray, labels: np.ndarray, draws: np.ndarray
-) -> np.ndarray:
-    """The ``draws`` of some rows by feature, label and bin. Two features are counted at a time."""
-    counts, times = np.empty((len(features), 2, BINS)), draws.astype(float)
-    for first in range(0, len(features), 2):
-        second = min(first + 1, len(features) - 1)
-        cells = (labels * BINS + bins[features[first]].take(rows)).astype(np.uint16)
-        cells *= BINS
-        cells += bins[features[second]].take(rows)
-        joint = np.bincount(cells, times, 2 * BINS**2).reshape(2, BINS, BINS)
-        counts[first], counts[second] = joint.sum(axis=2), joint.sum(axis=1)
+def _pieces(
+    sapling: Sapling, nodes: Iterable[int], block: Block, words: np.ndarray, sides: Sides
+) -> Iterator[tuple[int, Piece]]:
+    for node, rows, draws in _reach(sapling, nodes, block, sides):
+        yield node, (words.take(rows, axis=0), 2 * draws + block[2].take(rows))
+
+
+def _words(bins: np.ndarray) -> np.ndarray:
+    """Pack bins in threes, with a line per row."""
+    thirds = np.resize(bins, (3, math.ceil(len(bins) / 3), bins.shape[1]))
+    shifted = (own.astype(np.uint16) << by for own, by in zip(thirds, BIN_SHIFTS, strict=True))
+    return sum(shifted).T.copy()
+
+
+def _bins(words: np.ndarray) -> np.ndarray:
+    """Unpack words, with a line per feature."""
+    lines = words.T.copy()
+    return np.concatenate([(lines >> by).astype(np.uint8) & BINS - 1 for by in BIN_SHIFTS])
+
+
+def _count_rows(words: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The draws of a piece by feature, label and bin."""
+    if len(marks) < JOINT_ROWS:
+        return _count_singly(words, marks)
+    labels = marks & 1
+    common = int(2 * np.count_nonzero(labels) > len(labels))
+    rare = np.flatnonzero(labels != common)
+    counts = _count_rows(words.take(rare, axis=0), marks.take(rare))
+    times, width = (marks >> 1).astype(float), words.shape[1]
+    times[rare] = 0
+    for place, line in enumerate(words.T):
+        joint = np.bincount(line, times, BINS**3).reshape(BINS, BINS**2)
+        lower = joint.sum(axis=0).reshape(BINS, BINS)
+        counts[place::width, common] = lower.sum(axis=0), lower.sum(axis=1), joint.sum(axis=1)
     return counts
 
 
+def _count_singly(words: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    cells, times = _bins(words) + (marks & 1) * BINS, (marks >> 1).astype(float)
+    counts = [np.bincount(line, times, 2 * BINS) for line in cells]
+    return np.array(counts, float).reshape(-1, 2, BINS)
+
+
 def _split(
     sapling: Sapling, nodes: np.ndarray, features: np.ndarray, counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -227,47 +285,55 @@ def _split(
 
 def _branch_rows(saplings: list[Sapling], block: Block) -> Iterator[tuple]:
     """Address a block's rows to the open branches that they fall into."""
-    _, bins, labels = block
-    thirds = np.resize(bins, (3, math.ceil(len(bins) / 3), len(labels)))
-    shifted = (own.astype(np.uint16) << by for own, by in zip(thirds, BIN_SHIFTS, strict=True))
-    words, sides = sum(shifted).T.copy(), _sides(block)
+    words, sides = _words(block[1]), _sides(block)
     for tree, sapling in enumerate(saplings):
-        for node, rows, draws in _reach(sapling, sapling.open, block, sides):
-            yield (tree, node), (words.take(rows, axis=0), 2 * draws + labels.take(rows))
+        for node, piece in _pieces(sapling, sapling.open, block, words, sides):
+            yield (tree, node), piece
+
 
+def _grow_branch(sapling: Sapling, top: int, pieces: Iterable[Piece]) -> np.ndarray:
+    """All nodes from ``top`` down, given all its rows.
 
-def _grow_branch(sapling: Sapling, top: int, pieces: Iterable[tuple]) -> np.ndarray:
-    """All nodes from ``top`` down, given all its rows."""
-    words, marks = map(np.concatenate, zip(*pieces, strict=True))
-    words = words.T.copy()
-    bins = np.vstack([(words >> by).astype(np.uint8) & BINS - 1 for by in BIN_SHIFTS])
-    waiting, pooled, grown = [(top, np.arange(len(marks)))], {}, []
+    A larger child's rows stay where they are. Only the smaller one's are copied and counted.
+    """
+    waiting, pooled, grown = [(top, *map(np.concatenate, zip(*pieces, strict=True)), None)], {}, []
     while waiting:
-        node, rows = waiting.pop()
-        if len(rows) <= POOLED_ROWS:
-            pooled[node] = rows
+        node, words, marks, counts = waiting.pop()
+        if len(marks) <= POOLED_ROWS:
+            pooled[node] = words, marks
             continue
-        nodes, own = np.array([node]), marks.take(rows)
-        features = _drawn_features(sapling, nodes)
-        counts = _count_node(bins, features[0], rows, own & 1, own >> 1)
-        finished, children, _ = _split(sapling, nodes, features, counts[None])
-        grown.append(finished)
-        right = bins[finished["feature"][0]].take(rows) > int(finished["bin"][0])
-        for child in children.tolist():
-            waiting.append((child, rows.compress(right if child % 2 else ~right)))
+        counts = _count_rows(words, marks) if counts is None else counts
+        lines, stays, children = words.T.copy(), np.ones(len(marks), bool), [node]
+        while node in children and np.count_nonzero(stays) > POOLED_ROWS:
+            nodes = np.array([node])
+            features = _drawn_features(sapling, nodes)
+            finished, children, _ = _split(sapling, nodes, features, counts[features])
+            grown.append(finished)
+            if not (children := children.tolist()):
+                break
+            feature, last = int(finished["feature"][0]), int(finished["bin"][0])
+            side, (third, place) = _smaller_side(counts, feature, last), divmod(feature, len(lines))
+            right = (lines[place] & BINS - 1 << BIN_SHIFTS[third]) > last << BIN_SHIFTS[third]
+            rows = np.flatnonzero(stays & (right if side else ~right))
+            piece = words.take(rows, axis=0), marks.take(rows)
+            smaller, own = 2 * node + side, _count_rows(*piece)
+            if smaller in children:
+                waiting.append((smaller, *piece, own))
+            node, counts, stays[rows] = smaller ^ 1, counts - own, False
+        if node in children:
+            pooled[node] = words.compress(stays, axis=0), marks.compress(stays)
     if pooled:
-        grown += _grow_pooled(sapling, pooled, bins, marks)
+        grown += _grow_pooled(sapling, pooled)
     return np.concatenate(grown, dtype=NODE)
 
 
-def _grow_pooled(
-    sapling: Sapling, pooled: Mapping[int, np.ndarray], bins: np.ndarray, marks: np.ndarray
-) -> Iterator[np.ndarray]:
+def _grow_pooled(sapling: Sapling, pooled: Mapping[int, Piece]) -> Iterator[np.ndarray]:
     """Finish many small nodes, given the rows of each, and all below them a level at a time."""
     nodes = np.array(sorted(pooled))
-    rows = np.concatenate([pooled[node] for node in nodes])
-    places = np.repeat(np.arange(len(nodes)), [len(pooled[node]) for node in nodes])
-    times, label_cells = (marks.take(rows) >> 1).astype(float), (marks.take(rows) & 1) * BINS
+    words, marks = map(np.concatenate, zip(*map(pooled.get, nodes), strict=True))
+    bins, rows = _bins(words), np.arange(len(marks))
+    places = np.repeat(np.arange(len(nodes)), [len(pooled[node][1]) for node in nodes])
+    times, label_cells = (marks >> 1).astype(float), (marks & 1) * BINS
     while len(nodes):
         features, cells = _drawn_features(sapling, nodes), places * (2 * BINS) + label_cells
         counts = [

@@ -120,6 +120,33 @@ def test_a_branch_is_the_same_whichever_nodes_are_pooled(monkeypatch, pooled_row
     assert whole_tree(noisy_block(1_003)).tolist() == expected.tolist()
 
 
+@pytest.mark.parametrize("joint_rows", [1, 2_000])
+@pytest.mark.parametrize("flipped", [0, 1])
+def test_packed_rows_are_counted_in_every_feature(monkeypatch, joint_rows, flipped):
+    monkeypatch.setattr(forest, "JOINT_ROWS", joint_rows)
+    ids, bins, labels = noisy_block(1_003)
+    labels, draws = labels ^ flipped, (ids % 4).astype(np.uint8)
+    expected = np.zeros((7, 2, forest.BINS))
+    np.add.at(expected, (np.arange(7)[:, None], labels, bins), np.tile(draws, (7, 1)))
+    counted = forest._count_rows(forest._words(bins), 2 * draws + labels)
+    assert counted[:7].tolist() == expected.tolist()
+
+
+def test_only_the_smaller_child_of_a_split_is_counted(monkeypatch):
+    count_rows, counted = forest._count_rows, []
+
+    def watched(words, marks):
+        counted.append(int((marks >> 1).sum()))
+        return count_rows(words, marks)
+
+    monkeypatch.setattr(forest, "POOLED_ROWS", 0)
+    monkeypatch.setattr(forest, "_count_rows", watched)
+    tree = whole_tree(noisy_block(1_003))
+    root, *children = counted
+    assert len(children) <= (tree["feature"] != LEAF).sum()
+    assert max(children) <= root / 2
+
+
 @pytest.mark.parametrize("pooled_rows", [0, 50, 2_000])
 def test_every_row_gets_the_value_of_its_leaf(monkeypatch, pooled_rows):
     monkeypatch.setattr(ensemble, "POOLED_ROWS", pooled_rows)
