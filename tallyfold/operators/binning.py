@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -69,15 +69,18 @@ def _bin_type(cuts: Sequence[np.ndarray]) -> np.dtype:
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each feature's quantiles over a partition, with the weight from one up to the next."""
-    if not (held := list(batches)):
+    parts, weights = [], []
+    for batch in batches:
+        parts.append(batch["features"].flatten().to_numpy().reshape(len(batch), -1).T.copy())
+        weights.append(batch["weight"].to_numpy().copy())
+    if not parts:
         return
-    parts = [batch["features"].flatten().to_numpy().reshape(len(batch), -1).T for batch in held]
-    weights = np.concatenate([batch["weight"].to_numpy() for batch in held])
+    weights = np.concatenate(weights)
+    groups = {weight: np.flatnonzero(weights == weight) for weight in np.unique(weights)}
     for feature, column in enumerate(zip(*parts, strict=True)):
-        values, places = np.unique(np.concatenate(column), return_inverse=True)
+        values, running = _running_weights(np.concatenate(column), groups)
         if not np.isfinite(values).all():
             raise ValueError("training features must not be NaN or infinite")
-        running = np.bincount(places, weights).cumsum()
         if len(values) > SUMMARY_VALUES:
             kept = np.unique(running.searchsorted(np.linspace(0, running[-1], SUMMARY_VALUES)))
             values, running = values[kept], running[kept]
@@ -85,6 +88,21 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["feature", "value", "weight"])
 
 
+def _running_weights(
+    column: np.ndarray, groups: Mapping[float, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and the weight up to each, given the rows of each weight.
+
+    Sorting the bare values of one weight is several times quicker than ranking all rows.
+    """
+    counted = [np.unique(column.take(rows), return_counts=True) for rows in groups.values()]
+    values = np.unique(np.concatenate([own for own, _ in counted]))
+    totals = np.zeros(len(values))
+    for weight, (own, counts) in zip(groups, counted, strict=True):
+        totals[values.searchsorted(own)] += weight * counts
+    return values, totals.cumsum()
+
+
 def _cuts(summaries: pa.Table, max_bins: int) -> pa.Table:
     """Cut midway between values: all of them, or those that give bins of about equal weight."""
     ordered = summaries.sort_by("weight")
