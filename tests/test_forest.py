@@ -221,3 +221,19 @@ def test_the_planted_signals_rank_first(spark, payments):
     ranked = queries.feature_importance(spark, payments).toPandas()
     assert ranked["feature_name"][:2].tolist() == ["v3", "v7"]
     assert 0.5 < ranked["importance"].sum() <= 1
+
+
+@pytest.mark.usefixtures("branched")
+def test_a_pass_never_counts_both_children_of_a_split(spark, payments, monkeypatch):
+    expected = queries.model_comparison(spark, payments).collect()
+    count_level, counted = forest._count_level, set()
+
+    def watched(blocks, saplings, wanted):
+        counted.update((tree, node) for tree, nodes in wanted.items() for node in nodes)
+        return count_level(blocks, saplings, wanted)
+
+    monkeypatch.setattr(forest, "BRANCH_ROWS", 1_000)
+    monkeypatch.setattr(forest, "_count_level", watched)
+    assert_same_rows(queries.model_comparison(spark, payments).collect(), expected)
+    assert len(counted) > 10
+    assert not any((tree, node ^ 1) in counted for tree, node in counted)
