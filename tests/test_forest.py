@@ -237,3 +237,11 @@ def test_a_pass_never_counts_both_children_of_a_split(spark, payments, monkeypat
     assert_same_rows(queries.model_comparison(spark, payments).collect(), expected)
     assert len(counted) > 10
     assert not any((tree, node ^ 1) in counted for tree, node in counted)
+
+
+@pytest.mark.usefixtures("branched")
+def test_the_ranking_is_the_same_however_rows_are_counted(spark, payments, monkeypatch):
+    expected = queries.feature_importance(spark, payments).collect()
+    for name, rows in (("BRANCH_ROWS", 2_000), ("POOLED_ROWS", 50), ("JOINT_ROWS", 100)):
+        monkeypatch.setattr(forest, name, rows)
+    assert queries.feature_importance(spark, payments).collect() == expected
