@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.reshape import long_form
 
+# Comparing a row with this many levels costs less than looking it up and joining arrays.
+COMPARED_LEVELS = 48
+
 
 @dataclass(frozen=True)
 class OneHotEncoding:
@@ -41,9 +44,12 @@ class OneHotEncoding:
     def features(self, missing: float | None = None) -> Column:
         """The feature array, with ``missing`` in place of null numbers.
 
-        A null or unknown level sets no indicator. The expression does not grow with the levels.
+        A null or unknown level sets no indicator. The expression stays small with many levels.
         """
         numbers = [F.coalesce(name, F.lit(missing)) for name in self.numeric]
+        if len(self._indicators) <= COMPARED_LEVELS:
+            hot = [F.col(name).cast("string").eqNullSafe(level) for name, level in self._indicators]
+            return F.array(*numbers, *[own.cast("double") for own in hot]).cast("array<double>")
         parts = [F.array(*numbers).cast("array<double>")]
         for name, own in self.levels.items():
             place = self._place(name)

@@ -168,6 +168,17 @@ def test_encoding_drops_the_first_level_by_code_point(spark):
     assert list(features.values()) == [[None, 0, 0]] * 3
 
 
+def test_few_levels_are_encoded_alike_without_joining_arrays(spark, monkeypatch):
+    rows = [(1, "a", 5), (None, "b", 7), (3, None, None), (4, "", 9), (5, "b ", 7), (6, "new", 8)]
+    table = small_table(spark, rows, "size int, kind string, code int")
+    encoding = OneHotEncoding.fit(table.where("kind != 'new'"), ["size"], ["kind", "code"])
+    compared = encoding.features(-1e300)
+    assert "array_repeat" not in str(compared)
+    monkeypatch.setattr("tallyfold.operators.encoding.COMPARED_LEVELS", 0)
+    for found, looked_up in table.select(compared, encoding.features(-1e300)).collect():
+        assert found == looked_up
+
+
 def test_encoding_takes_thousands_of_levels(spark):
     table = spark.range(6000).select(F.format_string("%04d", "id").alias("code"))
     encoding = OneHotEncoding.fit(table, [], ["code"])
