@@ -52,11 +52,14 @@ def boost(
     slices.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     grown, pending, guesses = [], [], []
     for number in range(trees):
+        stored = slices
         if len(pending) == STORED_TREES:
             slices = _store(slices, fields, pending, number % CHECKPOINTED_TREES == 0)
             pending = []
         tally = partial(_tally, slices, fields, pending)
         tree, guesses = _grow(tally, fields, binned.weights, depth, guesses)
+        if stored is not slices:
+            stored.unpersist()
         # At a margin of 0 the gradient is twice the label, which is what the first tree fits.
         tree["value"] *= rate if number else 1 / 2
         tree["gain"] *= 1 if number else 1 / 4
@@ -91,13 +94,11 @@ def _slices(fields: Fields, block: Block) -> Iterator[Slice]:
 
 
 def _store(slices: RDD, fields: Fields, trees: list[np.ndarray], checkpoint: bool) -> RDD:
-    """Replace the stored slices by ones whose margins include ``trees``."""
+    """Slices whose margins include ``trees``. The next pass over them stores them."""
     advanced = slices.map(partial(_advance, fields, trees))
     advanced.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     if checkpoint:
         advanced.checkpoint()
-    advanced.count()
-    slices.unpersist()
     return advanced
 
 

@@ -137,3 +137,17 @@ def test_only_the_first_pass_freezes_what_a_worker_holds(request):
         assert counted[:, 1, 0].tolist() == [[1, 2], [0, 2]]
     collectable = set(map(id, gc.get_objects()))
     assert [id(own) in collectable for own in held] == [False, True]
+
+
+@pytest.mark.usefixtures("by_histograms")
+def test_margins_are_stored_without_a_pass_of_their_own(split, monkeypatch):
+    store, stored = boosting._store, []
+
+    def watched(*arguments):
+        stored.append(store(*arguments))
+        assert not stored[-1].isCheckpointed()
+        return stored[-1]
+
+    monkeypatch.setattr(boosting, "_store", watched)
+    ChurnModel.fit(split, trees=5)
+    assert [(own.isCheckpointed(), own.is_cached) for own in stored] == [(True, False)] * 2
