@@ -30,8 +30,11 @@ NODE = np.dtype([("id", "<i8"), ("gain", "<f8"), *STORED.descr])
 SAME_MEAN = 1e-12
 SCORED_ROWS = 100_000
 
-# A node that more rows reach is tested on its own, and the others together.
-POOLED_ROWS = 500
+# A node that more rows reach masks a whole line of bins, and the others are tested together.
+POOLED_ROWS = 4_000
+
+# Pooled rows go down this many levels before those that have reached a leaf are set aside.
+POOLED_STEPS = 3
 SAVED_SCHEMA = "position int, content binary"
 
 
@@ -104,6 +107,14 @@ def _gathered(batches: Iterator[pa.Array], cuts: Sequence[np.ndarray]) -> Iterat
         yield np.hstack(held)
 
 
+def _links(features: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's left child and the last bin that goes there. A leaf sends all bins to itself."""
+    splits = np.flatnonzero(features != LEAF)
+    lefts, bounds = np.arange(len(features)), np.full_like(lasts, np.iinfo(lasts.dtype).max)
+    lefts[splits], bounds[splits] = np.arange(1, len(features), 2), lasts.take(splits)
+    return lefts, bounds
+
+
 def _leaf_values(tree: bytes, bins: np.ndarray) -> np.ndarray:
     """The value of the leaf that each row reaches."""
     content = zlib.decompress(tree)
@@ -111,22 +122,24 @@ def _leaf_values(tree: bytes, bins: np.ndarray) -> np.ndarray:
     values, features, lasts = (
         np.frombuffer(content, kind, size, size * offset) for kind, offset in STORED.fields.values()
     )
-    lefts, count = 2 * np.cumsum(features != LEAF) - 1, bins.shape[1]
-    found, waiting, pooled = np.empty(count), [(0, np.arange(count))], {}
+    (lefts, lasts), count = _links(features, lasts), bins.shape[1]
+    found, waiting, pooled = np.empty(count), [(0, np.ones(count, bool))], {}
     while waiting:
-        place, rows = waiting.pop()
+        place, is_own = waiting.pop()
         if features[place] == LEAF:
-            found[rows] = values[place]
-        elif len(rows) <= POOLED_ROWS:
-            pooled[place] = rows
+            found[np.flatnonzero(is_own)] = values[place]
+        elif np.count_nonzero(is_own) <= POOLED_ROWS:
+            pooled[place] = np.flatnonzero(is_own)
         else:
-            left, right = lefts[place], bins[features[place]].take(rows) > int(lasts[place])
-            waiting += [(left, rows.compress(~right)), (left + 1, rows.compress(right))]
+            left, right = lefts[place], is_own & (bins[features[place]] > int(lasts[place]))
+            waiting += [(left, is_own ^ right), (left + 1, right)]
     rows = np.concatenate([np.zeros(0, np.intp), *pooled.values()])
     places = np.repeat(list(pooled), list(map(len, pooled.values())))
-    starts = features * np.intp(count)
+    starts = features.clip(0) * np.intp(count)
     while len(rows):
-        places = lefts.take(places) + (bins.take(starts.take(places) + rows) > lasts.take(places))
+        for _ in range(POOLED_STEPS):
+            tested = bins.take(starts.take(places) + rows)
+            places = lefts.take(places) + (tested > lasts.take(places))
         found[rows] = values.take(places)
         kept = np.flatnonzero(features.take(places) != LEAF)
         rows, places = rows.take(kept), places.take(kept)

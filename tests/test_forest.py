@@ -245,3 +245,12 @@ def test_the_ranking_is_the_same_however_rows_are_counted(spark, payments, monke
     for name, rows in (("BRANCH_ROWS", 2_000), ("POOLED_ROWS", 50), ("JOINT_ROWS", 100)):
         monkeypatch.setattr(forest, name, rows)
     assert queries.feature_importance(spark, payments).collect() == expected
+
+
+@pytest.mark.parametrize("steps", [1, 5])
+def test_a_row_stays_in_its_leaf_while_others_go_deeper(monkeypatch, steps):
+    monkeypatch.setattr(ensemble, "POOLED_STEPS", steps)
+    leaves = [(node, 0, node / 10, LEAF, 0) for node in (3, 4, 5)]
+    tree = ensemble.pack(np.array([(1, 0, 0, 0, 300), (2, 0, 0, 1, 0), *leaves], NODE))
+    bins = np.array([[301, 300, 0, 65_535], [0, 0, 65_535, 65_535]], np.uint16)
+    assert ensemble._leaf_values(tree, bins).tolist() == [0.3, 0.4, 0.5, 0.3]
