@@ -65,9 +65,11 @@ class Ensemble:
     def probability(self, features: Column) -> Column:
         """The probability of label 1. A task unpacks one tree at a time."""
         trees, cuts, is_boosted = self.trees, self.cuts, self.is_boosted
+        # Deep trees grow with their training rows, so more rows must share the cost of unpacking.
+        rows = max([SCORED_ROWS, *map(len, trees)])
 
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for bins in _gathered(batches, cuts):
+            for bins in _gathered(batches, cuts, rows):
                 total = sum(_leaf_values(tree, bins) for tree in trees)
                 yield pa.array((1 + np.tanh(total)) / 2 if is_boosted else total / len(trees))
 
@@ -95,12 +97,14 @@ def shares(amounts: np.ndarray) -> np.ndarray:
     return amounts / (amounts.sum() or 1.0)
 
 
-def _gathered(batches: Iterator[pa.Array], cuts: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-    """The bins of enough rows at a time to be worth unpacking the trees, a line per feature."""
+def _gathered(
+    batches: Iterator[pa.Array], cuts: Sequence[np.ndarray], rows: int
+) -> Iterator[np.ndarray]:
+    """The bins of at least ``rows`` rows at a time and then of the rest, a line per feature."""
     held = []
     for features in batches:
         held.append(to_bins(features, cuts))
-        if sum(own.shape[1] for own in held) >= SCORED_ROWS:
+        if sum(own.shape[1] for own in held) >= rows:
             yield np.hstack(held)
             held = []
     if held:

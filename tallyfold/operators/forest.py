@@ -34,6 +34,9 @@ BLOCK_ROWS, BRANCH_ROWS = 500_000, 500_000
 # From this many rows on, the three bins of a word are counted together.
 JOINT_ROWS = 8_000
 
+# Fewer rows than this take less room than their counts, so a pass shuffles them uncounted.
+COUNTED_ROWS = 700
+
 # Within a branch, a node of more rows is split on its own, and the smaller ones together.
 POOLED_ROWS = 4_000
 
@@ -47,6 +50,8 @@ DRAW_SHARES = (24109, 24109, 12055, 4018, 1005, 201, 33, 5, 1)
 Sides = Callable[[int, int], np.ndarray]
 # Some drawn rows: their words, and their marks, which are twice the draws plus the label.
 Piece = tuple[np.ndarray, np.ndarray]
+# Some rows of a node: the counts of those that were counted, or 0, and the piece that is left.
+Tally = tuple[np.ndarray | int, Piece]
 
 
 @dataclass(frozen=True)
@@ -103,19 +108,34 @@ def _count_level(
 ) -> dict[int, dict[int, np.ndarray]]:
     """The draws by feature, label and bin in each tree's ``wanted`` nodes."""
 
-    def count(entry: tuple[Block, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    def count(entry: tuple[Block, np.ndarray]) -> Iterator[tuple[tuple[int, int], Tally]]:
         freeze_imports()
         block, words = entry
         sides = _sides(block)
         for tree, nodes in wanted.items():
-            pieces = _pieces(saplings[tree], nodes, block, words, sides)
-            counts = {node: _count_rows(*piece) for node, piece in pieces}
-            yield tree, np.array([counts[node] for node in nodes])
+            for node, piece in _pieces(saplings[tree], nodes, block, words, sides):
+                yield (tree, node), _tally(0, piece)
 
-    summed = blocks.flatMap(count).reduceByKey(np.add, blocks.context.defaultParallelism)
-    found = {tree: dict(zip(wanted[tree], own, strict=True)) for tree, own in summed.collect()}
+    summed = blocks.flatMap(count).reduceByKey(_add_tallies, blocks.context.defaultParallelism)
+    found = summed.mapValues(lambda tally: tally[0] + _count_rows(*tally[1])).collectAsMap()
     summed.cleanShuffleDependencies()
-    return found
+    return {tree: {node: found[tree, node] for node in nodes} for tree, nodes in wanted.items()}
+
+
+def _tally(counts: np.ndarray | int, piece: Piece) -> Tally:
+    """Add a piece to ``counts`` if that saves room.
+
+    Both nodes and blocks multiply with the rows, so counts for each pair would grow by the square.
+    """
+    words, marks = piece
+    if len(marks) < COUNTED_ROWS:
+        return counts, piece
+    return counts + _count_rows(words, marks), (words[:0].copy(), marks[:0].copy())
+
+
+def _add_tallies(first: Tally, second: Tally) -> Tally:
+    piece = tuple(map(np.concatenate, zip(first[1], second[1], strict=True)))
+    return _tally(first[0] + second[0], piece)
 
 
 def _split_large(sapling: Sapling, counts: Mapping[int, np.ndarray]) -> list[int]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import RandomForestClassifier
 
 from tallyfold.cards import models, queries
@@ -15,6 +17,7 @@ from tallyfold.cards.quality import LABEL
 from tallyfold.operators import classifiers, ensemble, forest
 from tallyfold.operators.ensemble import LEAF, NODE, ROOT
 from tallyfold.plans import fraud_detection
+from tallyfold.session import temporary_settings
 from tallyfold.sources.schemas import CARD_COMPONENTS
 from tallyfold.sources.tables import load_table, stream_table
 from tallyfold.streaming.fraud import CardScoring
@@ -254,3 +257,40 @@ def test_a_row_stays_in_its_leaf_while_others_go_deeper(monkeypatch, steps):
     tree = ensemble.pack(np.array([(1, 0, 0, 0, 300), (2, 0, 0, 1, 0), *leaves], NODE))
     bins = np.array([[301, 300, 0, 65_535], [0, 0, 65_535, 65_535]], np.uint16)
     assert ensemble._leaf_values(tree, bins).tolist() == [0.3, 0.4, 0.5, 0.3]
+
+
+@pytest.mark.parametrize("block_count", [1, 4, 100])
+def test_a_pass_shuffles_no_more_than_its_rows(spark, monkeypatch, block_count):
+    ids, bins, labels = block = noisy_block(6_000)
+    top = np.array([(1, 0, 0, 2, 9), (3, 0, 0, 4, 20)], NODE)
+    sapling = forest.Sapling(np.uint64(7), 7, 30, np.ones(2), [top], {})
+    parts = zip(*(np.array_split(own, block_count, axis=-1) for own in block), strict=True)
+    blocks = spark.sparkContext.parallelize([(own, forest._words(own[1])) for own in parts], 4)
+    reduce_by_key, shuffled = RDD.reduceByKey, []
+
+    def watched(pairs, *arguments):
+        shuffled.extend(pairs.collect())
+        return reduce_by_key(pairs, *arguments)
+
+    monkeypatch.setattr(RDD, "reduceByKey", watched)
+    counted = forest._count_level(blocks, [sapling], {0: [2, 7]})[0]
+    for node, is_own in ((2, bins[2] <= 9), (7, (bins[2] > 9) & (bins[4] > 20))):
+        expected, draws = np.zeros((7, 2, forest.BINS)), forest._draws(sapling, ids) * is_own
+        np.add.at(expected, (np.arange(7)[:, None], labels, bins), np.tile(draws, (7, 1)))
+        assert counted[node][:7].tolist() == expected.tolist()
+    assert len(pickle.dumps(shuffled)) < len(pickle.dumps(block))
+
+
+def test_a_large_tree_is_unpacked_for_many_rows_at_once(spark, monkeypatch):
+    _, bins, _ = block = noisy_block(1_003)
+    tree, cuts = ensemble.pack(whole_tree(block)), [np.arange(forest.BINS - 1) + 0.5] * 7
+    rows = spark.createDataFrame(zip(bins.T[:200].tolist()), "features array<int>").coalesce(1)
+
+    def rows_at_once(_, gathered):
+        return np.full(gathered.shape[1], float(gathered.shape[1]))
+
+    monkeypatch.setattr(ensemble, "SCORED_ROWS", 10)
+    monkeypatch.setattr(ensemble, "_leaf_values", rows_at_once)
+    score = ensemble.Ensemble([tree], cuts, [], is_boosted=False).probability(rows["features"])
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert [own for (own,) in rows.select(score).collect()] == [200] * 200
