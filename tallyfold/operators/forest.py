@@ -37,6 +37,9 @@ JOINT_ROWS = 8_000
 # Fewer rows than this take less room than their counts, so a pass shuffles them uncounted.
 COUNTED_ROWS = 700
 
+# At most this many nodes of a level are split by masks over a whole block. Others list their rows.
+MASKED_NODES = 256
+
 # Within a branch, a node of more rows is split on its own, and the smaller ones together.
 POOLED_ROWS = 4_000
 
@@ -214,19 +217,38 @@ def _reach(sapling: Sapling, nodes: Iterable[int], block: Block, sides: Sides) -
     finished = np.concatenate(sapling.nodes, dtype=NODE)[["id", "feature", "bin"]].tolist()
     splits = {node: (feature, last) for node, feature, last in finished if feature != LEAF}
     on_the_way = {node >> steps for node in nodes for steps in range(node.bit_length())}
-    ids = block[0]
-    waiting = [(ROOT, np.full(math.ceil(len(ids) / 8), 255, np.uint8))] if on_the_way else []
-    while waiting:
-        node, bits = waiting.pop()
-        if node not in splits:
-            rows = np.flatnonzero(np.unpackbits(bits, count=len(ids)).view(bool))
-            draws = _draws(sapling, ids.take(rows))
-            drawn = np.flatnonzero(draws > 0)
-            yield node, rows.take(drawn), draws.take(drawn)
+    ids, bins, _ = block
+    masked, listed = [(ROOT, np.packbits(np.ones(len(ids), bool)))] if on_the_way else [], []
+    while masked:
+        node, bits = masked.pop()
+        if node not in splits or np.count_nonzero(bits) * MASKED_NODES < len(ids):
+            listed.append((node, _set_bits(bits)))
             continue
         right = bits & sides(*splits[node])
         children = (2 * node, bits ^ right), (2 * node + 1, right)
-        waiting += [(child, own) for child, own in children if child in on_the_way]
+        masked += [(child, own) for child, own in children if child in on_the_way]
+    while listed:
+        node, rows = listed.pop()
+        if not len(rows):
+            continue
+        if node in splits:
+            feature, last = splits[node]
+            right = bins[feature].take(rows) > last
+            children = (2 * node, ~right), (2 * node + 1, right)
+            listed += [(child, rows[own]) for child, own in children if child in on_the_way]
+        else:
+            draws = _draws(sapling, ids.take(rows))
+            drawn = np.flatnonzero(draws > 0)
+            yield node, rows.take(drawn), draws.take(drawn)
+
+
+def _set_bits(bits: np.ndarray) -> np.ndarray:
+    """The rows of a mask. Of a sparse one, only the bytes that hold any are unpacked."""
+    if 16 * np.count_nonzero(bits) > len(bits):
+        return np.flatnonzero(np.unpackbits(bits).view(bool))
+    filled = np.flatnonzero(bits != 0)
+    places = np.flatnonzero(np.unpackbits(bits.take(filled)).view(bool))
+    return 8 * filled.take(places >> 3) + (places & 7)
 
 
 def _pieces(
@@ -257,12 +279,13 @@ def _count_rows(words: np.ndarray, marks: np.ndarray) -> np.ndarray:
     common = int(2 * np.count_nonzero(labels) > len(labels))
     rare = np.flatnonzero(labels != common)
     counts = _count_rows(words.take(rare, axis=0), marks.take(rare))
-    times, width = (marks >> 1).astype(float), words.shape[1]
+    times, width = (marks >> 1).astype(np.int32), words.shape[1]
     times[rare] = 0
     for place, line in enumerate(words.T):
-        joint = np.bincount(line, times, BINS**3).reshape(BINS, BINS**2)
-        lower = joint.sum(axis=0).reshape(BINS, BINS)
-        counts[place::width, common] = lower.sum(axis=0), lower.sum(axis=1), joint.sum(axis=1)
+        joint = np.zeros((BINS, BINS, BINS), np.int32)
+        np.add.at(joint.reshape(-1), line.astype(np.intp), times)
+        lower, upper = joint.sum(axis=0, dtype=np.int32), joint.sum(axis=(1, 2), dtype=np.int32)
+        counts[place::width, common] = lower.sum(axis=0), lower.sum(axis=1), upper
     return counts
 
 

@@ -294,3 +294,20 @@ def test_a_large_tree_is_unpacked_for_many_rows_at_once(spark, monkeypatch):
     score = ensemble.Ensemble([tree], cuts, [], is_boosted=False).probability(rows["features"])
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         assert [own for (own,) in rows.select(score).collect()] == [200] * 200
+
+
+@pytest.mark.parametrize("size", [5, 20_003])
+def test_small_nodes_find_their_rows_without_scanning_the_block(size):
+    whole = noisy_block(20_003)
+    ids, bins, _ = block = tuple(own[..., :size] for own in whole)
+    tree, sides = whole_tree(whole), forest._sides(block)
+    tree["value"] = tree["id"]
+    leaves = tree["id"][tree["feature"] == LEAF].tolist()
+    sapling, found = forest.Sapling(np.uint64(7), 7, 30, np.ones(2), [tree], {}), np.zeros(size)
+    reached = list(forest._reach(sapling, leaves, block, sides))
+    for node, rows, _ in reached:
+        found[rows] += node
+    expected = ensemble._leaf_values(ensemble.pack(tree), bins) * (forest._draws(sapling, ids) > 0)
+    assert found.tolist() == expected.tolist()
+    assert len(reached) <= size
+    assert sides.cache_info().hits + sides.cache_info().misses < len(leaves) / 4
