@@ -31,6 +31,9 @@ STORED_TREES, CHECKPOINTED_TREES = 5, 50
 # Gradients are whole multiples of this, so that their sums do not depend on the order of adding.
 GRADIENT_UNIT = 2.0**-24
 
+# The low bits of a sum count the rows of a slice, and the bits above add up their gradients.
+COUNT_BITS = SLICE_ROWS.bit_length()
+
 # The pass for a root also counts the children of this many of the last root's best splits.
 GUESSED_SPLITS = 4
 
@@ -132,17 +135,14 @@ def _histograms(
     cells = 1 << max(shift + bits for _, shift, bits in fields)
     bundled = np.zeros((max(fields)[0] + 1, len(paths), 2, 2, cells))
     for label, codes, margins in map(partial(_advance, fields, pending), slices):
-        gradients = np.rint(4 / GRADIENT_UNIT / (1 + np.exp((4 * label - 2) * margins)))
+        terms = _terms(label, margins)
         for place, path in enumerate(paths):
             is_own = np.ones(len(margins), bool)
             for feature, last, side in path:
                 is_own &= _goes_right(fields, codes, feature, last) == side
             rows = np.flatnonzero(is_own)
-            own_gradients = gradients.take(rows) if path else gradients
-            for line, (counts, sums) in zip(codes, bundled[:, place, label], strict=True):
-                own = (line.take(rows) if path else line).astype(np.intp)
-                counts += np.bincount(own, minlength=cells)
-                sums += np.bincount(own, own_gradients, cells)
+            own = (codes.take(rows, axis=1), terms.take(rows)) if path else (codes, terms)
+            _add_rows(bundled[:, place, label], *own)
     by_code = np.moveaxis(bundled, -1, 1).copy()
     by_feature = [
         by_code[bundle].reshape(-1, 1 << bits, 1 << shift, len(paths), 2, 2).sum(0).sum(1)
@@ -151,6 +151,21 @@ def _histograms(
     yield np.moveaxis(np.concatenate(by_feature), 0, -1)
 
 
+def _terms(label: int, margins: np.ndarray) -> np.ndarray:
+    """What each row adds to its bins: the size of its gradient, above a count of 1."""
+    gradients = np.rint(4 / GRADIENT_UNIT / (1 + np.exp((4 * label - 2) * margins)))
+    return gradients.astype(np.int64) << COUNT_BITS | 1
+
+
+def _add_rows(totals: np.ndarray, codes: np.ndarray, terms: np.ndarray) -> None:
+    """Add rows of one slice to each bundle's counts and gradients, in one sweep for both."""
+    sums = np.zeros((len(codes), totals.shape[-1]), np.int64)
+    for line, own in zip(codes, sums, strict=True):
+        np.add.at(own, line.astype(np.intp), terms)
+    totals[:, 0] += sums & (1 << COUNT_BITS) - 1
+    totals[:, 1] += sums >> COUNT_BITS
+
+
 def _grow(
     tally: Callable[[list[Path]], np.ndarray],
     fields: Fields,

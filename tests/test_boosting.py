@@ -151,3 +151,12 @@ def test_margins_are_stored_without_a_pass_of_their_own(split, monkeypatch):
     monkeypatch.setattr(boosting, "_store", watched)
     ChurnModel.fit(split, trees=5)
     assert [(own.isCheckpointed(), own.is_cached) for own in stored] == [(True, False)] * 2
+
+
+def test_one_sum_holds_the_rows_and_the_largest_gradients_of_a_full_slice(request, monkeypatch):
+    request.addfinalizer(gc.unfreeze)
+    size = boosting.SLICE_ROWS
+    rows = 1, np.ones((1, size), np.uint16), np.full(size, -50.0)
+    monkeypatch.setattr(np, "bincount", None)
+    (counted,) = boosting._histograms([(0, 0, 1)], [], [()], [rows] * 3)
+    assert counted[0, 1].tolist() == [[0, 3 * size], [0, 3 * size * 4 / boosting.GRADIENT_UNIT]]
