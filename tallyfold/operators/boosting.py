@@ -134,15 +134,9 @@ def _histograms(
     freeze_imports()
     cells = 1 << max(shift + bits for _, shift, bits in fields)
     bundled = np.zeros((max(fields)[0] + 1, len(paths), 2, 2, cells))
-    for label, codes, margins in map(partial(_advance, fields, pending), slices):
-        terms = _terms(label, margins)
-        for place, path in enumerate(paths):
-            is_own = np.ones(len(margins), bool)
-            for feature, last, side in path:
-                is_own &= _goes_right(fields, codes, feature, last) == side
-            rows = np.flatnonzero(is_own)
-            own = (codes.take(rows, axis=1), terms.take(rows)) if path else (codes, terms)
-            _add_rows(bundled[:, place, label], *own)
+    for rows in slices:
+        for place, own in enumerate(_node_terms(fields, pending, paths, rows)):
+            _add_rows(bundled[:, place, rows[0]], *own)
     by_code = np.moveaxis(bundled, -1, 1).copy()
     by_feature = [
         by_code[bundle].reshape(-1, 1 << bits, 1 << shift, len(paths), 2, 2).sum(0).sum(1)
@@ -151,6 +145,35 @@ def _histograms(
     yield np.moveaxis(np.concatenate(by_feature), 0, -1)
 
 
+def _node_terms(
+    fields: Fields, pending: list[np.ndarray], paths: list[Path], rows: Slice
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The codes and terms of the rows on each path. Rows on none of them need no gradient."""
+    label, codes, margins = rows
+    if () in paths:
+        terms = _terms(label, _advance(fields, pending, rows)[2])
+        for path in paths:
+            if path:
+                own = _rows_on(fields, codes, path)
+                yield codes.take(own, axis=1), terms.take(own)
+            else:
+                yield codes, terms
+        return
+    reached = [_rows_on(fields, codes, path) for path in paths]
+    kept, ends = np.concatenate(reached), np.cumsum(list(map(len, reached)))[:-1]
+    codes, margins = codes.take(kept, axis=1), margins.take(kept)
+    terms = _terms(label, _advance(fields, pending, (label, codes, margins))[2])
+    yield from zip(np.split(codes, ends, axis=1), np.split(terms, ends), strict=True)
+
+
+def _rows_on(fields: Fields, codes: np.ndarray, path: Path) -> np.ndarray:
+    is_own = np.ones(codes.shape[1], bool)
+    for feature, last, side in path:
+        right = _goes_right(fields, codes, feature, last)
+        is_own &= right if side else ~right
+    return np.flatnonzero(is_own)
+
+
 def _terms(label: int, margins: np.ndarray) -> np.ndarray:
     """What each row adds to its bins: the size of its gradient, above a count of 1."""
     gradients = np.rint(4 / GRADIENT_UNIT / (1 + np.exp((4 * label - 2) * margins)))

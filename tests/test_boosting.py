@@ -14,6 +14,7 @@ from tallyfold.churn import model, queries, subscribers
 from tallyfold.churn.model import ChurnModel
 from tallyfold.churn.subscribers import LABEL
 from tallyfold.operators import boosting, classifiers
+from tallyfold.operators.ensemble import LEAF, NODE
 from tallyfold.plans import churn_prediction
 from tallyfold.sources.outputs import OutputFolder
 from tallyfold.sources.tables import load_table
@@ -160,3 +161,23 @@ def test_one_sum_holds_the_rows_and_the_largest_gradients_of_a_full_slice(reques
     monkeypatch.setattr(np, "bincount", None)
     (counted,) = boosting._histograms([(0, 0, 1)], [], [()], [rows] * 3)
     assert counted[0, 1].tolist() == [[0, 3 * size], [0, 3 * size * 4 / boosting.GRADIENT_UNIT]]
+
+
+def test_only_the_rows_of_counted_nodes_go_through_the_latest_trees(request, monkeypatch):
+    request.addfinalizer(gc.unfreeze)
+    random, fields = np.random.default_rng(6), [(0, 0, 2), (0, 2, 2)]
+    rows = 0, np.arange(1_600, dtype=np.uint16)[None] % 16, random.normal(size=1_600)
+    pending = [np.array([(1, 0, 0, 1, 1), (2, 0, -0.3, LEAF, 0), (3, 0, 0.4, LEAF, 0)], NODE)]
+    paths = [((0, 0, False),), ((0, 3, True),), ((0, 0, True), (1, 2, True))]
+    (expected,) = boosting._histograms(fields, pending, [(), *paths], [rows])
+    advance, advanced = boosting._advance, []
+
+    def watched(*arguments):
+        advanced.append(len(arguments[-1][2]))
+        return advance(*arguments)
+
+    monkeypatch.setattr(boosting, "_advance", watched)
+    (counted,) = boosting._histograms(fields, pending, paths, [rows])
+    assert counted.tolist() == expected[1:].tolist()
+    assert counted[:, 0, 0, :4].sum(axis=1).tolist() == [400, 0, 300]
+    assert advanced == [700]
